@@ -3,25 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a call's last output prints the arguments of its on-chain step. The first "]" ends the list.
-ARGUMENT_LIST = r"(?is)arguments:\s*\[(.*?)\]"
-
+# A call's inputs or outputs, once decoded.
+SLOTS = "array<struct<type: string, value: string>>"
 
-def slots(json_list: Column | str) -> Column:
-    """A call's inputs or outputs, given as JSON text, as an array of (type, value)."""
-    return F.from_json(json_list, "array<struct<type: string, value: string>>")
+# How a call's last output prints the arguments of its on-chain step. The first "]" ends the list.
+ARGUMENT_LIST = r"(?i)arguments:\s*\[([^\]]*)\]"
 
 
-def slot_values(json_list: Column | str) -> Column:
-    return slots(json_list)["value"]
+def input_value(position: int) -> Column:
+    """The value of one of the row's decoded `inputs`, counted from 0; null if it is absent."""
+    return F.expr(f"get(inputs, {position}).value")
 
 
-def arguments(outputs: Column | str) -> Column:
-    """The argument list in the last of `outputs` (JSON text), without white space and opening brackets."""
-    listed = F.regexp_extract(F.try_element_at(slot_values(outputs), F.lit(-1)), ARGUMENT_LIST, 1)
-    return F.split(F.regexp_replace(listed, r"[\s\[]+", ""), ",")
+def arguments(outputs: str) -> Column:
+    """The argument list in the last of the decoded `outputs`, without white space and opening brackets."""
+    listed = f"regexp_extract(try_element_at({outputs}, -1).value, r'{ARGUMENT_LIST}', 1)"
+    return F.expr(rf"split(regexp_replace({listed}, r'[\s\[]+', ''), ',')")
 
 
 def argument(argument_list: Column | str, position: Column | int) -> Column:
     """One argument, counted from 0; null if it is absent or empty, or if the position is null."""
     return F.nullif(F.get(argument_list, position), F.lit(""))
+
+
+def public_total(inputs: str) -> Column:
+    """The sum of the public u64 values among the decoded `inputs`; null if there are none."""
+    return F.expr(
+        rf"""aggregate(
+            filter({inputs}, slot -> slot.type = 'public' and slot.value rlike r'\A[0-9]+u64\z'),
+            cast(null as decimal(38, 0)),
+            (total, slot) -> try_add(coalesce(total, 0), try_cast(replace(slot.value, 'u64') as decimal(38, 0))))"""
+    )

@@ -8,48 +8,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = '{"_end_of_text":true}'
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
-
-
-def whole_json(text: Column | str) -> Column:
-    """The text as a VARIANT, or null unless all of it is one valid JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
-    complete = F.filter(
-        F.array(F.try_variant_get(wrapped, "$", "array<variant>")),
-        lambda items: (F.array_size(items) == 2) & F.try_variant_get(F.get(items, 1), "$._end_of_text", "boolean"),
-    )
-    return F.get(F.get(complete, 0), 0)
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+)
+
+
+def _whole_json(text: str) -> str:
+    """SQL for the text as a VARIANT, or null unless all of it is one valid JSON value."""
+    items = f"try_cast(try_parse_json('[' || {text} || ',{_END_MARK}]') as array<variant>)"
+    is_whole = "array_size(found) = 2 and try_variant_get(get(found, 1), '$._end_of_text', 'boolean')"
+    return f"get(get(filter(array({items}), found -> {is_whole}), 0), 0)"
 
 
-def read_object(text: Column | str, members: str) -> Column:
+def read_object(text: str, members: str) -> Column:
     """A generator of exactly one row with the columns `readable` and `content`.
 
-    `readable` says whether all of the text is one valid JSON value. `content` is a struct of the `members`
-    (such as "a: int, b: string"); it is null unless the text is a readable object.
+    `readable` says whether all of the column `text` is one valid JSON value. `content` is a struct of the
+    `members` (such as "a: int, b: string"); it is null unless the text is a readable object.
 
     The text is parsed once, skipping all other members; only texts that fail are looked at again. Being a
     generator keeps it so, because Catalyst would copy a plain expression into every filter on its result.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_MARK}]}}"))
+    wrapped = f"""'{{"items":[' || {text} || ',{_END_MARK}]}}'"""
     schema = f"items array<struct<{members}, _end_of_text: boolean>>, damage string"
-
-    def verdict(parsed: Column) -> Column:
-        items = parsed["items"]
-        clean = parsed["damage"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)["_end_of_text"]
-        readable = F.when(clean, True).otherwise(whole_json(text).isNotNull())
-        return F.struct(readable.alias("readable"), F.when(readable, F.get(items, 0)).alias("content"))
-
-    return F.inline(F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), verdict))
+    is_clean = "parsed.damage is null and array_size(parsed.items) = 2 and get(parsed.items, 1)._end_of_text"
+    return F.expr(
+        f"""inline(transform(
+            array(from_json({wrapped}, '{schema}', {_STANDARD_JSON})),
+            parsed -> if(
+                ({is_clean}) or {_whole_json(text)} is not null,
+                struct(true as readable, get(parsed.items, 0) as content),
+                struct(false as readable, null as content))))"""
+    )
 
 
-def has_member(text: Column, name: str) -> Column:
-    """Whether the text is a valid JSON object with this top-level member, be it JSON null. Never null.
+def has_member(text: str, name: str) -> Column:
+    """Whether the column `text` is a valid JSON object with this top-level member, be it JSON null. Never null.
 
     Only texts that could spell the name, plainly or by escapes, are parsed.
     """
-    could_spell = text.contains(f'"{name}"') | text.contains("\\u")
-    return F.when(could_spell, F.try_variant_get(whole_json(text), f"$.{name}", "variant").isNotNull()).otherwise(False)
+    could_spell = rf"""contains({text}, '"{name}"') or contains({text}, r'\u')"""
+    return F.expr(f"if({could_spell}, try_variant_get({_whole_json(text)}, '$.{name}') is not null, false)")

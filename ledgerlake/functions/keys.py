@@ -10,5 +10,5 @@ NULL_TEXT = "_dbt_utils_surrogate_key_null_"
 
 def surrogate_key(*columns: str) -> Column:
     """The MD5 hex digest of the columns' values as text; never null."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT)) for name in columns]
-    return F.md5(F.concat_ws(SEPARATOR, *parts))
+    parts = ", ".join(f"coalesce(string({name}), '{NULL_TEXT}')" for name in columns)
+    return F.expr(f"md5(concat_ws('{SEPARATOR}', {parts}))")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import chain
 
-_LIMB_BITS = 48
-_LIMB_MASK = 2**_LIMB_BITS - 1
+_LIMB = 2**48
 
 
 def digits(text: Column) -> Column:
@@ -24,29 +23,25 @@ def before_unit(literal: Column) -> Column:
     return F.substring_index(literal, "u", 1)
 
 
-def in_coins(base_units: Column) -> Column:
-    """An amount of base units, as a number or as digits of any length, in whole coins."""
-    return base_units.cast("double") / chain.UNITS_PER_COIN
+def in_coins(base_units: str) -> Column:
+    """An amount of base units in whole coins. The amount is SQL for a number, or for digits of any length."""
+    return F.expr(f"double({base_units}) / {chain.UNITS_PER_COIN}")
 
 
-def packed_text(number: Column) -> Column:
+def packed_text(number: str) -> Column:
     """Decode text that was packed into a 128-bit integer: its shortest big-endian bytes, read as UTF-8.
 
-    Null unless `number` spells an integer from 1 to 2^128 - 1 whose bytes are valid UTF-8. Such integers have
-    up to 39 digits, one more than a Spark decimal, so the digits are folded into three 48-bit limbs.
+    Null unless the column `number` spells an integer from 1 to 2^128 - 1 whose bytes are valid UTF-8. Such
+    integers have up to 39 digits, one more than a Spark decimal, so the digits are folded into three 48-bit limbs.
     """
-
-    def append_digit(limbs: Column, digit: Column) -> Column:
-        low = limbs[2] * 10 + digit.cast("bigint")
-        middle = limbs[1] * 10 + F.shiftright(low, _LIMB_BITS)
-        high = limbs[0] * 10 + F.shiftright(middle, _LIMB_BITS)
-        return F.array(high, middle.bitwiseAND(_LIMB_MASK), low.bitwiseAND(_LIMB_MASK))
-
-    def to_bytes(limbs: Column) -> Column:
-        padded = F.array_join(F.transform(limbs, lambda limb: F.lpad(F.hex(limb), _LIMB_BITS // 4, "0")), "")
-        fits = limbs[0] < 2 ** (128 - 2 * _LIMB_BITS)
-        return F.when(fits, F.unhex(F.regexp_replace(padded, "^(00)+", "")))
-
-    significant = F.nullif(F.regexp_extract(number, r"\A0*([1-9][0-9]{0,38})\z", 1), F.lit(""))
-    packed = F.aggregate(F.split(significant, ""), F.expr("array(0L, 0L, 0L)"), append_digit, to_bytes)
-    return F.try_validate_utf8(packed.cast("string"))
+    significant = rf"nullif(regexp_extract({number}, r'\A0*([1-9][0-9]{{0,38}})\z', 1), '')"
+    low = "(limbs[2] * 10 + bigint(digit))"
+    middle = f"(limbs[1] * 10 + {low} div {_LIMB})"
+    high = f"(limbs[0] * 10 + {middle} div {_LIMB})"
+    in_hex = "array_join(transform(limbs, limb -> lpad(hex(limb), 12, '0')), '')"
+    packed = f"""aggregate(
+        split({significant}, ''),
+        array(0L, 0L, 0L),
+        (limbs, digit) -> array({high}, {middle} % {_LIMB}, {low} % {_LIMB}),
+        limbs -> if(limbs[0] < {2**128 // _LIMB**2}, unhex(regexp_replace({in_hex}, '^(00)+', '')), null))"""
+    return F.expr(f"try_validate_utf8(string({packed}))")

@@ -27,7 +27,7 @@ def suggest_address_types(warehouse: Warehouse, run: Run) -> DataFrame:
 
 def estimate_fees(warehouse: Warehouse, run: Run, train_before: datetime) -> DataFrame:
     """Estimate the fees of the executions from `train_before` on, learned from the earlier ones."""
-    parents = map(warehouse.rows, ("fact_transactions", "fact_transitions"))
+    parents = map(warehouse.rows, ("transaction_outcomes", "decoded_calls"))
     executions = materialize(fee_estimates.describe_transactions(*parents, train_before))
     path, model = _store_and_load(warehouse, "fee_estimates", fee_estimates.fit(executions))
     estimates = fee_estimates.estimate(model, executions)

@@ -13,7 +13,7 @@ from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import delete_insert, high_water_mark
 from ledgerlake.plans.blocks import silver_blocks
 from ledgerlake.plans.metrics import HOUR, block_metrics_hourly, ez_core_metrics_hourly, tx_metrics_hourly
-from ledgerlake.plans.transactions import inclusions, inclusions_of, settle_inclusions, silver_transactions
+from ledgerlake.plans.transactions import inclusions, inclusions_of, transaction_outcomes
 from ledgerlake.runs import Run
 from ledgerlake.sources.scratch import staged
 from ledgerlake.sources.tables import Table, by_block_date, by_date
@@ -59,7 +59,7 @@ def refresh_from_deliveries(warehouse: Warehouse, run: Run, prices: DataFrame) -
     digests, included = _track_blocks(warehouse, run)
     start = _earliest_hour(digests.unseen_by(table))
     candidates = inclusions_of(included.read(), since(included.read(), start)) if start else included.read()
-    hours = hourly_rows(digests.read(), settle_inclusions(candidates), prices, run, start)
+    hours = hourly_rows(digests.read(), transaction_outcomes(candidates), prices, run, start)
     delete_insert(table, hours, run_id=run.id, absorbing=[digests])
 
 
@@ -91,6 +91,6 @@ def _track_blocks(warehouse: Warehouse, run: Run) -> tuple[Table, Table]:
     if digests.exists:
         arrived = arrived.join(digests.read(), ["block_id", "digest"], "left_anti")
     with staged(arrived) as touched:
-        delete_insert(included, inclusions(silver_transactions(touched)), also_delete=touched, run_id=run.id)
+        delete_insert(included, inclusions(touched), also_delete=touched, run_id=run.id)
         delete_insert(digests, run.stamp(touched.drop("document")), run_id=run.id)
     return digests, included

@@ -5,7 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.plans import blocks, deliveries, dimensions, exchange, prices, transactions, transfers, worklist
+from ledgerlake.plans import (
+    blocks,
+    deliveries,
+    dimensions,
+    exchange,
+    prices,
+    transactions,
+    transfers,
+    transitions,
+    worklist,
+)
 from ledgerlake.sources.tables import Layout, by_block_date, by_date
 
 HEIGHTS_PER_PARTITION = 1_000_000
@@ -51,20 +61,40 @@ _SILVER_CHAIN = {
         transactions.silver_transactions, ("silver_blocks",), by_block_date("block_id", "tx_id"), row_local=True
     ),
     "silver_transitions": Model(
-        transactions.silver_transitions, ("silver_transactions",), by_block_date(*_CALL_KEY), row_local=True
+        transitions.silver_transitions, ("silver_transactions",), by_block_date(*_CALL_KEY), row_local=True
     ),
     "transitions_fee": Model(
         transactions.transitions_fee, ("silver_transactions",), by_block_date("block_id", "tx_id"), row_local=True
     ),
     "silver_programs": Model(dimensions.silver_programs, ("silver_transactions",)),
-    "all_transfers": Model(transfers.all_transfers, ("silver_transitions",), row_local=True),
     "native_transfers": Model(
-        transfers.native_transfers, ("silver_transitions",), by_block_date(*_TRANSFER_KEY), row_local=True
+        transfers.native_transfers, ("decoded_transitions",), by_block_date(*_TRANSFER_KEY), row_local=True
     ),
     "nonnative_transfers": Model(
-        transfers.nonnative_transfers, ("silver_transitions",), by_block_date(*_TRANSFER_KEY), row_local=True
+        transfers.nonnative_transfers, ("decoded_transitions",), by_block_date(*_TRANSFER_KEY), row_local=True
     ),
-    "token_registrations": Model(dimensions.token_registrations, ("fact_transitions",)),
+    "token_registrations": Model(dimensions.token_registrations, ("market_calls",)),
+}
+
+# Typed views for tables and marts that don't need JSON text.
+_DECODED = {
+    "inclusions": Model(transactions.inclusions, ("silver_blocks",), row_local=True),
+    "transaction_outcomes": Model(
+        transactions.without_messages,
+        ("fact_transactions",),
+        shortcut=Model(transactions.transaction_outcomes, ("inclusions",)),
+    ),
+    "decoded_transitions": Model(
+        transitions.decode,
+        ("silver_transitions",),
+        row_local=True,
+        shortcut=Model(transitions.decoded_from_blocks, ("silver_blocks",), row_local=True),
+    ),
+    "decoded_calls": Model(
+        transitions.decode, ("fact_transitions",), shortcut=Model(transitions.fact_transitions, ("decoded_transitions",))
+    ),
+    "all_transfers": Model(transfers.all_transfers, ("decoded_transitions",), row_local=True),
+    "market_calls": Model(exchange.market_calls, ("decoded_calls",)),
 }
 
 _GOLD_CHAIN = {
@@ -87,7 +117,7 @@ _GOLD_CHAIN = {
         by_block_date("fact_transactions_id", lookup_columns=("tx_id", "fee_payer")),
     ),
     "fact_transitions": Model(
-        transactions.fact_transitions,
+        transitions.fact_transitions,
         ("silver_transitions",),
         by_block_date("fact_transitions_id", lookup_columns=("tx_id", "transition_id")),
     ),
@@ -107,7 +137,7 @@ _GOLD_CHAIN = {
 _EXCHANGE = {
     "silver_swaps": Model(
         exchange.silver_swaps,
-        ("fact_transitions",),
+        ("market_calls",),
         by_block_date("transition_id"),
         lookups=("dim_token_registrations",),
     ),
@@ -115,7 +145,7 @@ _EXCHANGE = {
         exchange.fact_swaps, ("silver_swaps",), by_block_date("fact_swaps_id", lookup_columns=("swapper",))
     ),
     "silver_liquidity_actions": Model(
-        exchange.silver_liquidity_actions, ("fact_transitions",), lookups=("dim_token_registrations",)
+        exchange.silver_liquidity_actions, ("market_calls",), lookups=("dim_token_registrations",)
     ),
     "fact_liquidity_actions": Model(
         exchange.fact_liquidity_actions,
@@ -164,4 +194,4 @@ _PRICES = {
     ),
 }
 
-MODELS: dict[str, Model] = _INGEST | _SILVER_CHAIN | _GOLD_CHAIN | _EXCHANGE | _PRICES
+MODELS: dict[str, Model] = _INGEST | _SILVER_CHAIN | _DECODED | _GOLD_CHAIN | _EXCHANGE | _PRICES

@@ -28,31 +28,36 @@ def delivery_rank() -> list[Column]:
     return [F.desc("delivered_at"), F.desc("file_name"), F.desc("document")]
 
 
-def _reward(kind: str) -> Column:
-    leading = F.slice("content.ratifications", 1, REWARD_POSITIONS)
-    return F.get(F.filter(leading, lambda item: item["type"] == kind), 0)["amount"].alias(kind)
+def _reward(kind: str) -> str:
+    leading = f"slice(content.ratifications, 1, {REWARD_POSITIONS})"
+    return f"get(filter({leading}, item -> item.type = '{kind}'), 0).amount as {kind}"
 
 
 def block_versions(documents: DataFrame) -> DataFrame:
     """One typed row per delivered block document, which it carries along with its origin."""
-    return documents.select("*", "content.header.metadata").select(
-        F.col("height").alias("block_id"),
-        from_epoch_seconds("metadata.timestamp").alias("block_timestamp"),
-        F.col("metadata.network").alias("network_id"),
-        F.coalesce(F.array_size("content.transactions"), F.lit(0)).alias("tx_count"),
+    computed = {
+        "metadata": F.expr("content.header.metadata"),
+        "block_timestamp": from_epoch_seconds("content.header.metadata.timestamp"),
+        "blocks_id": surrogate_key("height"),
+    }
+    return documents.withColumns(computed).selectExpr(
+        "height as block_id",
+        "block_timestamp",
+        "metadata.network as network_id",
+        "coalesce(array_size(content.transactions), 0) as tx_count",
         "content.block_hash",
         "content.previous_hash",
         "metadata.round",
-        F.sort_array(F.map_keys("content.authority.subdag.subdag")).alias("rounds"),
+        "sort_array(map_keys(content.authority.subdag.subdag)) as rounds",
         "metadata.coinbase_target",
         "metadata.cumulative_proof_target",
         "metadata.cumulative_weight",
         _reward("block_reward"),
         _reward("puzzle_reward"),
-        surrogate_key("height").alias("blocks_id"),
+        "blocks_id",
         "file_name",
-        F.col("inserted_timestamp").alias("delivered_at"),
-        F.col("payload").alias("document"),
+        "inserted_timestamp as delivered_at",
+        "payload as document",
     )
 
 
@@ -63,15 +68,11 @@ def silver_blocks(documents: DataFrame) -> DataFrame:
 
 def fact_blocks(blocks: DataFrame) -> DataFrame:
     """Blocks with the name of their network. The first block pays no rewards."""
-
-    def paid(reward: str) -> Column:
-        return F.when(F.col("block_id") == 0, 0).otherwise(F.col(reward)).alias(reward)
-
-    return blocks.select(
+    return blocks.selectExpr(
         "block_id",
         "block_hash",
         "block_timestamp",
-        F.when(F.col("network_id") == chain.MAIN_NETWORK_ID, chain.MAIN_NETWORK_NAME).alias("network"),
+        f"if(network_id = {chain.MAIN_NETWORK_ID}, '{chain.MAIN_NETWORK_NAME}', null) as network",
         "tx_count",
         "previous_hash",
         "round",
@@ -79,9 +80,9 @@ def fact_blocks(blocks: DataFrame) -> DataFrame:
         "coinbase_target",
         "cumulative_proof_target",
         "cumulative_weight",
-        paid("block_reward"),
-        paid("puzzle_reward"),
-        surrogate_key("block_id").alias("fact_blocks_id"),
+        "if(block_id = 0, 0, block_reward) as block_reward",
+        "if(block_id = 0, 0, puzzle_reward) as puzzle_reward",
+        "blocks_id as fact_blocks_id",
     )
 
 
@@ -91,23 +92,27 @@ def silver_block_solutions(blocks: DataFrame) -> DataFrame:
     The share is rounded to 6 decimals in exact arithmetic before it is applied. Targets are totalled inside
     the block's own list, so nothing is shuffled.
     """
-    zero = F.lit(0).cast("decimal(38, 0)")
-    listed = blocks.select(
+    listed = blocks.selectExpr(
         "block_id",
         "block_timestamp",
-        F.col("puzzle_reward").alias("block_puzzle_reward"),
-        F.from_json("document", SOLUTIONS)["solutions"]["solutions"]["solutions"].alias("solutions"),
+        "puzzle_reward",
+        f"from_json(document, '{SOLUTIONS}').solutions.solutions.solutions as found",
     )
-    total = F.aggregate("solutions.target", zero, lambda so_far, target: so_far + F.coalesce(target, zero))
-    solutions = listed.withColumn("total", total).select("*", F.inline(F.array_compact("solutions")))
+    total = "aggregate(found, cast(0 as decimal(38, 0)), (so_far, item) -> so_far + coalesce(item.target, 0))"
+    # Unnesting a bare column would make Catalyst add a filter on it, and parse each document again for that.
+    solutions = listed.withColumn("total", F.expr(total)).selectExpr("*", "inline(array_compact(found))")
 
-    share = F.try_divide(F.col("target").cast("decimal(38, 0)"), "total")
-    reward = F.col("block_puzzle_reward")
+    share = "try_divide(cast(target as decimal(38, 0)), total)"
     # The exact product has room for 32 digits; floating point takes over beyond them.
-    reward_raw = F.coalesce(F.try_multiply(share, reward).cast("double"), share.cast("double") * reward)
-    return solutions.select(
-        "block_id", "block_timestamp", reward, "partial_solution.*", "target", reward_raw.alias("reward_raw")
-    ).withColumn("reward", in_coins(F.col("reward_raw")))
+    reward = f"coalesce(double(try_multiply({share}, puzzle_reward)), double({share}) * puzzle_reward)"
+    return solutions.selectExpr(
+        "block_id",
+        "block_timestamp",
+        "puzzle_reward as block_puzzle_reward",
+        "partial_solution.*",
+        "target",
+        f"{reward} as reward_raw",
+    ).withColumn("reward", in_coins("reward_raw"))
 
 
 def fact_block_solutions(solutions: DataFrame) -> DataFrame:
@@ -116,9 +121,9 @@ def fact_block_solutions(solutions: DataFrame) -> DataFrame:
 
 def silver_block_round_batches(blocks: DataFrame) -> DataFrame:
     """One row per batch that a validator proposed in one of a block's consensus rounds."""
-    subdag = F.from_json("document", BATCHES)["authority"]["subdag"]["subdag"]
-    rounds = blocks.select("block_id", "block_timestamp", F.explode(subdag).alias("round", "batches"))
-    return rounds.select("block_id", "block_timestamp", "round", F.inline("batches.batch_header"))
+    subdag = f"from_json(document, '{BATCHES}').authority.subdag.subdag"
+    rounds = blocks.selectExpr("block_id", "block_timestamp", f"explode({subdag}) as (round, batches)")
+    return rounds.selectExpr("block_id", "block_timestamp", "round", "inline(batches.batch_header)")
 
 
 def fact_block_round_batches(batches: DataFrame) -> DataFrame:

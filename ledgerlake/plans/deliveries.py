@@ -55,24 +55,26 @@ def delivered_by(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
 
 def bronze_blocks(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
     """The files' responses, unchanged, without those that report an error. Unreadable ones stay."""
-    kept = delivered_by(raw_blocks, files).where(~has_member(F.col("payload"), "error"))
+    kept = delivered_by(raw_blocks, files).where(~has_member("payload", "error"))
     return kept.select("block_number", "partition_key", "file_name", "inserted_timestamp", "payload")
 
 
 def inspect(responses: DataFrame) -> DataFrame:
     """Parse each payload once, adding its `content`, its `height` and the `defect` that keeps it from being a block."""
-    height = F.col("content.header.metadata.height")
-    defect = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.isnotnull("content.error"), "error_response")
-        .when(height.isNull(), "no_height")
+    return responses.select("*", read_object("payload", OUTLINE)).selectExpr(
+        "*",
+        "content.header.metadata.height as height",
+        """case
+            when not readable then 'unreadable'
+            when content.error is not null then 'error_response'
+            when content.header.metadata.height is null then 'no_height'
+        end as defect""",
     )
-    return responses.select("*", read_object("payload", OUTLINE)).withColumns({"height": height, "defect": defect})
 
 
 def block_documents(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
     """The files' responses that are block documents, as `inspect` returns them."""
-    return inspect(delivered_by(raw_blocks, files)).where("defect is null")
+    return inspect(delivered_by(raw_blocks, files)).where("defect is null and height is not null")
 
 
 def all_block_documents(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """The dimensions of the core warehouse: programs, tokens and address labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import chain
-from ledgerlake.functions.calls import slot_values
+from ledgerlake.functions.calls import input_value
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import before_unit, digits, packed_text
 from ledgerlake.operators.dedupe import first_by, newest_version
@@ -51,29 +51,29 @@ def dim_programs(programs: DataFrame) -> DataFrame:
     return everything.withColumn("dim_program_id", surrogate_key("program_id", "edition"))
 
 
-def registration_calls(transitions: DataFrame) -> DataFrame:
-    return transitions.where(f"program_id = '{chain.TOKEN_PROGRAM}' and function = 'register_token' and succeeded")
+def is_registration() -> Column:
+    return F.expr(f"program_id = '{chain.TOKEN_PROGRAM}' and function = 'register_token' and succeeded")
 
 
-def token_registrations(transitions: DataFrame) -> DataFrame:
+def token_registrations(calls: DataFrame) -> DataFrame:
     """The first successful token registration of each transaction, with its name and symbol unpacked."""
-    calls = first_by(registration_calls(transitions), ["tx_id"], ["index", "transition_id"])
-    token_id, name, symbol, decimals, supply, needs_auth, auth_party = (F.get("values", place) for place in range(7))
-    registrations = calls.withColumn("values", slot_values("inputs")).select(
-        F.col("tx_id").alias("tx_id_created"),
-        F.col("block_id").alias("block_id_created"),
-        F.col("block_timestamp").alias("block_timestamp_created"),
+    token_id, name, symbol, decimals, supply, needs_auth, auth_party = map(input_value, range(7))
+    firsts = first_by(calls.where(is_registration()), ["tx_id"], ["index", "transition_id"])
+    encoded = firsts.withColumns({"name_encoded": before_unit(name), "symbol_encoded": before_unit(symbol)})
+    return encoded.where(F.length("symbol_encoded") < SYMBOL_LENGTH_LIMIT).select(
+        F.expr("tx_id as tx_id_created"),
+        F.expr("block_id as block_id_created"),
+        F.expr("block_timestamp as block_timestamp_created"),
         token_id.alias("token_id"),
-        packed_text(before_unit(name)).alias("token_name"),
-        packed_text(before_unit(symbol)).alias("symbol"),
+        packed_text("name_encoded").alias("token_name"),
+        packed_text("symbol_encoded").alias("symbol"),
         digits(before_unit(decimals)).try_cast("int").alias("decimals"),
         before_unit(supply).alias("max_supply"),
         F.when(needs_auth.isin("true", "false"), needs_auth == "true").alias("external_auth_required"),
         auth_party.alias("external_auth_party"),
-        before_unit(name).alias("name_encoded"),
-        before_unit(symbol).alias("symbol_encoded"),
+        "name_encoded",
+        "symbol_encoded",
     )
-    return registrations.where(F.length("symbol_encoded") < SYMBOL_LENGTH_LIMIT)
 
 
 def dim_token_registrations(registrations: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import chain
-from ledgerlake.functions.calls import slot_values
+from ledgerlake.functions.calls import input_value
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import before_unit, digits, without_unit
 from ledgerlake.operators.dedupe import first_by
 from ledgerlake.operators.joins import lookup
+from ledgerlake.plans.dimensions import is_registration
 
 TRADE = ("block_timestamp", "block_id", "tx_id", "succeeded")
 SWAP_COLUMNS = (
@@ -32,8 +33,14 @@ def _root_action() -> Column:
     return F.concat_ws("/", "program_id", "function").alias("root_action")
 
 
-def exchange_calls(transitions: DataFrame) -> DataFrame:
-    return transitions.where(F.col("program_id").rlike(f"(?i)^{chain.EXCHANGE_PROGRAM_PREFIX}"))
+def _is_exchange_call() -> Column:
+    return F.col("program_id").rlike(f"(?i)^{chain.EXCHANGE_PROGRAM_PREFIX}")
+
+
+def market_calls(calls: DataFrame) -> DataFrame:
+    """The small part of all calls that trades and their tokens are read from."""
+    relevant = calls.where(_is_exchange_call() | is_registration())
+    return relevant.selectExpr(*TRADE, "transition_id", "index", "program_id", "function", "inputs")
 
 
 def _with_tokens(trades: DataFrame, tokens: DataFrame, *sides: str) -> DataFrame:
@@ -45,13 +52,13 @@ def _with_tokens(trades: DataFrame, tokens: DataFrame, *sides: str) -> DataFrame
     return trades
 
 
-def silver_swaps(transitions: DataFrame, tokens: DataFrame) -> DataFrame:
+def silver_swaps(calls: DataFrame, tokens: DataFrame) -> DataFrame:
     """One row per reported hop of each transaction that swaps; its last swap call is the root action."""
-    calls = exchange_calls(transitions)
+    calls = calls.where(_is_exchange_call())
     roots = first_by(calls.where(_function_mentions("swap")), ["tx_id"], [F.desc("index"), F.desc("transition_id")])
     reports = calls.where(f"program_id = '{chain.EXCHANGE_REPORT_PROGRAM}' and function = 'report'")
-    swapper, _, from_id, to_id, from_amount, to_amount = (F.get("values", place) for place in range(6))
-    hops = reports.withColumn("values", slot_values("inputs")).select(
+    swapper, _, from_id, to_id, from_amount, to_amount = map(input_value, range(6))
+    hops = reports.select(
         "transition_id",
         "index",
         *TRADE,
@@ -77,14 +84,14 @@ def fact_swaps(hops: DataFrame) -> DataFrame:
     return with_swap_key(last.select(*SWAP_COLUMNS))
 
 
-def silver_liquidity_actions(transitions: DataFrame, tokens: DataFrame) -> DataFrame:
+def silver_liquidity_actions(calls: DataFrame, tokens: DataFrame) -> DataFrame:
     """One row per transaction that adds to or removes from a pool, described by its first report."""
-    calls = exchange_calls(transitions).where(~_function_mentions("credits"))
+    calls = calls.where(_is_exchange_call() & ~_function_mentions("credits"))
     action = F.when(_function_mentions("add"), "Add").when(_function_mentions("remove"), "Remove").otherwise("OTHER")
     roots = calls.where(_function_mentions("liq")).select("tx_id", _root_action(), action.alias("liquidity_action"))
     reports = first_by(calls.where("function = 'report'"), ["tx_id"], ["index", "transition_id"])
-    provider, token1, token2, amount1, amount2 = (F.get("values", place) for place in range(1, 6))
-    moves = reports.withColumn("values", slot_values("inputs")).select(
+    provider, token1, token2, amount1, amount2 = map(input_value, range(1, 6))
+    moves = reports.select(
         *TRADE,
         provider.alias("liquidity_provider"),
         token1.alias("token1_id"),

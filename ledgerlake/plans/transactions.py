@@ -1,9 +1,13 @@
-"""Transactions, their program calls (transitions) and their fees."""
+"""Transactions and their fees.
 
-from pyspark.sql import Column, DataFrame
+Stored tables hand message parts on as JSON text, so that nothing of the source is lost. Questions that need
+only a few values start from `inclusions`, which reads those in one typed pass over each document.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.calls import argument, arguments, slots
+from ledgerlake.functions.calls import SLOTS, argument, arguments, public_total
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import in_coins
 from ledgerlake.operators.dedupe import first_by
@@ -12,113 +16,105 @@ from ledgerlake.operators.joins import lookup
 ORIGIN = ("block_id", "block_timestamp", "tx_id")
 MESSAGES = ("fee_msg", "execution_msg", "deployment_msg", "owner_msg", "finalize_msg", "rejected_msg")
 
-# The line of a program's source that names it, and a fee input that states an amount.
+# The line of a program's source that names it.
 PROGRAM_DECLARATION = r"program\s+(\S+);"
-FEE_AMOUNT = r"\A([0-9]+)u64\z"
-
-# Objects and lists that are declared as strings are handed on as JSON text.
-TRANSACTIONS = """
-    transactions array<struct<
-        index: int, status: string, type: string, finalize: string, rejected: string,
-        transaction: struct<id: string, fee: string, execution: string, deployment: string, owner: string>>>"""
-CALL = "struct<id: string, program: string, function: string, inputs: string, outputs: string>"
-
 
-def _executed_calls(call_type: str) -> Column:
-    return F.from_json("execution_msg", f"transitions array<{call_type}>")["transitions"]
+# Parts of a document. An object or list that is declared as a string is handed on as JSON text.
+CALL_AS_TEXT = "struct<id: string, program: string, function: string, inputs: string, outputs: string>"
+_FEE = f"struct<transition: struct<inputs: {SLOTS}, outputs: {SLOTS}>>"
+_COUNTED_CALLS = "struct<transitions: array<struct<>>>"
 
 
-def _rejected_calls(call_type: str) -> Column:
-    return F.from_json("rejected_msg", f"execution struct<transitions: array<{call_type}>>")["execution"]["transitions"]
+def listed_transactions(blocks: DataFrame, own_members: str, inner_members: str) -> DataFrame:
+    """Each transaction with an id in each block, with some members of its list entry and of its `transaction`."""
+    schema = f"transactions array<struct<{own_members}, transaction: struct<id: string, {inner_members}>>>"
+    listed = blocks.selectExpr("block_id", "block_timestamp", f"inline(from_json(document, '{schema}').transactions)")
+    return listed.where("transaction.id is not null").withColumn("tx_id", F.expr("transaction.id"))
 
 
 def silver_transactions(blocks: DataFrame) -> DataFrame:
-    """One row per transaction with an id in each block, with its message parts as JSON text."""
-    listed = blocks.select("block_id", "block_timestamp", F.inline(F.from_json("document", TRANSACTIONS)["transactions"]))
-    parts = listed.where("transaction.id is not null").selectExpr(
+    """One row per transaction in each block, with its message parts as JSON text."""
+    listed = listed_transactions(
+        blocks,
+        "index: int, status: string, type: string, finalize: string, rejected: string",
+        "fee: string, execution: string, deployment: string, owner: string",
+    )
+    source = "from_json(transaction.deployment, 'program string').program"
+    executed = f"from_json(transaction.execution, '{_COUNTED_CALLS}').transitions"
+    refused = f"from_json(rejected, 'execution {_COUNTED_CALLS}').execution.transitions"
+    return listed.selectExpr(
         "block_id",
         "block_timestamp",
         "index",
-        "transaction.id as tx_id",
+        "tx_id",
         "status",
         "type as tx_type",
         "transaction.fee as fee_msg",
         "transaction.execution as execution_msg",
         "transaction.deployment as deployment_msg",
-        "cast(null as string) as program_id",
+        f"nullif(regexp_extract({source}, r'{PROGRAM_DECLARATION}', 1), '') as program_id",
         "transaction.owner as owner_msg",
         "finalize as finalize_msg",
         "rejected as rejected_msg",
-    )
-    source = F.from_json("deployment_msg", "program string")["program"]
-    return parts.withColumns(
-        {
-            "program_id": F.nullif(F.regexp_extract(source, PROGRAM_DECLARATION, 1), F.lit("")),
-            "transition_count": F.array_size(F.coalesce(_executed_calls("struct<>"), _rejected_calls("struct<>"))),
-            "transactions_id": surrogate_key("tx_id"),
-        }
-    )
+        f"array_size(coalesce({executed}, {refused})) as transition_count",
+    ).withColumn("transactions_id", surrogate_key("tx_id"))
 
 
-def silver_transitions(transactions: DataFrame) -> DataFrame:
-    """One row per executed and per rejected program call, in one pass. Fee calls are not among them."""
-    lists = transactions.select(
-        *ORIGIN,
-        F.coalesce(_executed_calls(CALL), F.array()).alias("executed"),
-        F.coalesce(_rejected_calls(CALL), F.array()).alias("rejected"),
-    )
-    calls = lists.withColumn("executed_count", F.array_size("executed")).select(
-        *ORIGIN, "executed_count", F.posexplode(F.concat("executed", "rejected")).alias("position", "call")
+def _with_payment(rows: DataFrame, decoded_fee: str = f"from_json(fee_msg, '{_FEE}')") -> DataFrame:
+    """Add `has_fee`, `fee_raw` and `fee_payer` from each row's own fee. Private fees name no payer."""
+    payment = {
+        "has_fee": F.isnotnull("decoded_fee"),
+        "fee_raw": public_total("decoded_fee.transition.inputs"),
+        "fee_payer": argument(arguments("decoded_fee.transition.outputs"), 0),
+    }
+    return rows.withColumn("decoded_fee", F.expr(decoded_fee)).withColumns(payment).drop("decoded_fee")
+
+
+def transitions_fee(transactions: DataFrame) -> DataFrame:
+    """The fee call of each transaction that has one. Rejected transactions pay too."""
+    paid = _with_payment(transactions.where("fee_msg is not null"))
+    calls = paid.selectExpr(
+        *ORIGIN, "fee_raw", "fee_payer", f"from_json(fee_msg, 'transition {CALL_AS_TEXT}').transition as call"
     )
-    return calls.selectExpr(
+    return calls.select(
         *ORIGIN,
-        "if(position < executed_count, position, position - executed_count) as index",
-        "call.id as transition_id",
-        "position < executed_count as succeeded",
-        "'execution' as type",
-        "call.program as program_id",
+        F.expr("true as succeeded"),
+        F.expr("call.id as transition_id"),
+        F.expr("call.program as program_id"),
         "call.function",
         "call.inputs",
         "call.outputs",
-    ).withColumn("transitions_id", surrogate_key("tx_id", "transition_id"))
-
-
-def _public_total(inputs: str) -> Column:
-    """The sum of a call's public u64 inputs; null if it has none."""
-
-    def amount(slot: Column) -> Column:
-        return F.when(slot["type"] == "public", F.regexp_extract(slot["value"], FEE_AMOUNT, 1).try_cast("decimal(38, 0)"))
-
-    amounts = F.array_compact(F.transform(slots(inputs), amount))
-    nothing = F.lit(None).cast("decimal(38, 0)")
-    return F.aggregate(amounts, nothing, lambda total, value: F.try_add(F.coalesce(total, F.lit(0)), value))
-
-
-def _with_fee(transactions: DataFrame) -> DataFrame:
-    """Add each row's own `fee_call`, `fee_raw` and `fee_payer`. Private fees name no payer."""
-    called = transactions.withColumn("fee_call", F.from_json("fee_msg", f"transition {CALL}")["transition"])
-    return called.withColumns(
-        {"fee_raw": _public_total("fee_call.inputs"), "fee_payer": argument(arguments("fee_call.outputs"), 0)}
+        "fee_raw",
+        in_coins("fee_raw").alias("fee"),
+        "fee_payer",
+        surrogate_key("tx_id", "call.id").alias("transitions_fee_id"),
     )
 
 
-def transitions_fee(transactions: DataFrame) -> DataFrame:
-    """The fee call of each transaction that has one. Rejected transactions pay too."""
-    return _with_fee(transactions.where("fee_msg is not null")).select(
+def inclusions(blocks: DataFrame) -> DataFrame:
+    """Each inclusion of a transaction in a block with its own fee, but without message parts."""
+    listed = listed_transactions(
+        blocks,
+        f"index: int, status: string, type: string, rejected: struct<execution: {_COUNTED_CALLS}>",
+        f"fee: {_FEE}, execution: {_COUNTED_CALLS}",
+    )
+    return _with_payment(listed, "transaction.fee").selectExpr(
         *ORIGIN,
-        F.lit(True).alias("succeeded"),
-        F.col("fee_call.id").alias("transition_id"),
-        F.col("fee_call.program").alias("program_id"),
-        "fee_call.function",
-        "fee_call.inputs",
-        "fee_call.outputs",
+        "index",
+        "status",
+        "type as tx_type",
+        "array_size(coalesce(transaction.execution.transitions, rejected.execution.transitions)) as transition_count",
+        "has_fee",
         "fee_raw",
-        in_coins(F.col("fee_raw")).alias("fee"),
         "fee_payer",
-        surrogate_key("tx_id", "fee_call.id").alias("transitions_fee_id"),
     )
 
 
+def inclusions_of(included: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every inclusion, in whichever block, of the transactions that occur in `wanted`."""
+    return lookup(included, wanted.select("tx_id").distinct(), "tx_id", "left_semi")
+
+
 def settle(transactions: DataFrame, fees: DataFrame, *fee_columns: str) -> DataFrame:
     """Each transaction at its highest block, with the `fee_columns` of its highest fee of the same date."""
     highest = [F.desc("block_id")]
@@ -130,49 +126,45 @@ def settle(transactions: DataFrame, fees: DataFrame, *fee_columns: str) -> DataF
     return first_by(transactions, ["tx_id"], highest).join(matches, same_day, "left").drop("fee_tx_id", "fee_date")
 
 
+def _settle_own_fees(included: DataFrame) -> DataFrame:
+    """Like `settle` for rows that carry their own fee, reading them once.
+
+    Rows are first reduced to two per transaction and date, so a transaction in every block crowds no task.
+    """
+    highest = [F.desc("block_id")]
+    daily = first_by(included.withColumn("day", F.to_date("block_timestamp")), ["tx_id", "day", "has_fee"], highest)
+    same_day = Window.partitionBy("tx_id").orderBy("day").rangeBetween(Window.currentRow, Window.currentRow)
+    paid = {name: F.expr(f"max(if(day is null, null, {name}))").over(same_day) for name in ("fee_raw", "fee_payer")}
+    return first_by(daily.withColumns(paid), ["tx_id"], highest)
+
+
 def publish_transactions(settled: DataFrame) -> DataFrame:
-    """The fact columns of settled transactions; missing counts and fees are 0."""
-    fee_raw = F.coalesce("fee_raw", F.lit(0))
+    """The fact columns of settled transactions, with the message parts they have. Missing counts and fees are 0."""
     return settled.select(
         *ORIGIN,
         "index",
         F.expr("status <=> 'accepted' as tx_succeeded"),
         "tx_type",
-        *MESSAGES,
-        F.coalesce("transition_count", F.lit(0)).alias("transition_count"),
-        fee_raw.alias("fee_raw"),
-        in_coins(fee_raw).alias("fee"),
+        *[name for name in MESSAGES if name in settled.columns],
+        F.expr("coalesce(transition_count, 0) as transition_count"),
+        F.expr("coalesce(fee_raw, 0) as fee_raw"),
+        in_coins("coalesce(fee_raw, 0)").alias("fee"),
         "fee_payer",
         surrogate_key("tx_id").alias("fact_transactions_id"),
     )
 
 
-def fact_transactions(transactions: DataFrame, fees: DataFrame) -> DataFrame:
-    """One row per transaction with its outcome, call count, fee and payer."""
+def fact_transactions(transactions: DataFrame, fees: DataFrame | None = None) -> DataFrame:
+    """One row per transaction with its outcome, call count, fee and payer. Without `fees`, they are decoded here."""
+    if fees is None:
+        return transaction_outcomes(_with_payment(transactions))
     return publish_transactions(settle(transactions, fees, "fee_raw", "fee_payer"))
 
 
-def inclusions(transactions: DataFrame) -> DataFrame:
-    """Each inclusion of a transaction in a block, cut down to what hourly metrics need."""
-    return _with_fee(transactions).selectExpr(
-        *ORIGIN, "status <=> 'accepted' as tx_succeeded", "fee_msg is not null as has_fee", "fee_raw", "fee_payer"
-    )
+def transaction_outcomes(included: DataFrame) -> DataFrame:
+    """The transaction fact from `inclusions`."""
+    return publish_transactions(_settle_own_fees(included))
 
 
-def inclusions_of(included: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every inclusion, in whichever block, of the transactions that occur in `wanted`."""
-    return lookup(included, wanted.select("tx_id").distinct(), "tx_id", "left_semi")
-
-
-def settle_inclusions(included: DataFrame) -> DataFrame:
-    """The outcome, fee and payer that `fact_transactions` would show, from `inclusions` alone."""
-    return settle(included.drop("fee_raw", "fee_payer"), included.where("has_fee"), "fee_raw", "fee_payer")
-
-
-def fact_transitions(transitions: DataFrame) -> DataFrame:
-    """One row per transition id, from the highest block that includes it."""
-    identified = transitions.where("transition_id is not null").select(
-        *ORIGIN, "index", "transition_id", "succeeded", "type", "program_id", "function", "inputs", "outputs"
-    )
-    latest = first_by(identified, ["transition_id"], [F.desc("block_id")])
-    return latest.withColumn("fact_transitions_id", surrogate_key("transition_id"))
+def without_messages(transactions: DataFrame) -> DataFrame:
+    return transactions.drop(*MESSAGES)

@@ -50,58 +50,53 @@ def _value(role: str) -> Column:
     return argument("arguments", F.expr(f"case {cases} end"))
 
 
-def all_transfers(transitions: DataFrame) -> DataFrame:
-    """Coin and token transfers in one pass. Failed and garbled calls stay, with nulls for what can't be read.
+def all_transfers(calls: DataFrame) -> DataFrame:
+    """Coin and token transfers among decoded calls. Failed and garbled ones stay, with nulls for what is unreadable.
 
     `amount` always has the coin's scale, whatever a token's decimals; `amount_raw` is the exact integer.
     """
-    is_native = F.col("program_id") == chain.COIN_PROGRAM
-    is_transfer = F.lit(False)
-    for program, functions in ARGUMENT_POSITIONS.items():
-        is_transfer |= (F.col("program_id") == program) & F.col("function").isin(*functions)
-    calls = transitions.where(is_transfer).withColumn("arguments", arguments("outputs"))
-    units = without_unit(_value("amount"), F.when(is_native, "u64").otherwise("u128"))
-    return calls.withColumn("units", units).select(
+    is_transfer = " or ".join(
+        f"(program_id = '{program}' and function in {tuple(functions)})"
+        for program, functions in ARGUMENT_POSITIONS.items()
+    )
+    is_native = F.expr(f"program_id = '{chain.COIN_PROGRAM}'")
+    transfers = calls.where(is_transfer).withColumns({"arguments": arguments("outputs"), "is_native": is_native})
+    values = {role: _value(role) for role in ("token", "sender", "receiver")}
+    units = without_unit(_value("amount"), F.expr("if(is_native, 'u64', 'u128')"))
+    decoded = transfers.withColumns({**values, "units": units}).withColumn("amount", in_coins("units"))
+    return decoded.selectExpr(
         "block_id",
         "block_timestamp",
         "tx_id",
         "transition_id",
         "index",
-        F.col("succeeded").alias("tx_succeeded"),
-        F.col("function").alias("transfer_type"),
-        _value("sender").alias("sender"),
-        _value("receiver").alias("receiver"),
-        in_coins(F.col("units")).alias("amount"),
-        F.col("units").try_cast("decimal(38, 0)").alias("amount_raw"),
-        is_native.alias("is_native"),
-        F.when(is_native, chain.COIN_TOKEN_ID).otherwise(_value("token")).alias("token_id"),
+        "succeeded as tx_succeeded",
+        "function as transfer_type",
+        "sender",
+        "receiver",
+        "amount",
+        "try_cast(units as decimal(38, 0)) as amount_raw",
+        "is_native",
+        f"if(is_native, '{chain.COIN_TOKEN_ID}', token) as token_id",
     )
 
 
-def native_transfers(transitions: DataFrame) -> DataFrame:
-    return all_transfers(transitions.where(F.col("program_id") == chain.COIN_PROGRAM))
+def native_transfers(calls: DataFrame) -> DataFrame:
+    return all_transfers(calls.where(F.col("program_id") == chain.COIN_PROGRAM))
 
 
-def nonnative_transfers(transitions: DataFrame) -> DataFrame:
-    return all_transfers(transitions.where(F.col("program_id") == chain.TOKEN_PROGRAM))
+def nonnative_transfers(calls: DataFrame) -> DataFrame:
+    return all_transfers(calls.where(F.col("program_id") == chain.TOKEN_PROGRAM))
 
 
 def fact_transfers(*transfer_tables: DataFrame) -> DataFrame:
     """One row per transition id over all given transfers, from the highest block that includes it."""
-    identified = union_all(transfer_tables).where("transition_id is not null")
-    return first_by(identified, ["transition_id"], [F.desc("block_id")]).select(
-        "block_id",
-        "block_timestamp",
-        "tx_id",
-        "tx_succeeded",
-        "transition_id",
-        "index",
-        "transfer_type",
-        "sender",
-        "receiver",
-        "amount",
-        "amount_raw",
-        "is_native",
-        F.col("token_id").alias("token_address"),
-        surrogate_key("tx_id", "transition_id", "transfer_type").alias("fact_transfers_id"),
+    identified = union_all(
+        transfers.where("transition_id is not null").selectExpr(
+            *("block_id", "block_timestamp", "tx_id", "tx_succeeded", "transition_id", "index", "transfer_type"),
+            *("sender", "receiver", "amount", "amount_raw", "is_native", "token_id as token_address"),
+        )
+        for transfers in transfer_tables
     )
+    latest = first_by(identified, ["transition_id"], [F.desc("block_id")])
+    return latest.withColumn("fact_transfers_id", surrogate_key("tx_id", "transition_id", "transfer_type"))

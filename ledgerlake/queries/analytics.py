@@ -41,7 +41,7 @@ def transfer_lookup(spark: SparkSession, folder: str, label_type: str = "bridge"
 
 def fee_payer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cohorts of new fee payers, and how many return on later days."""
-    return activity.fee_payer_retention(*_tables(spark, folder, "fact_transactions"))
+    return activity.fee_payer_retention(*_tables(spark, folder, "transaction_outcomes"))
 
 
 def prover_rewards_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def validator_participation_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def program_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily use, failures and distinct payers of every called program."""
-    return activity.program_usage_daily(*_tables(spark, folder, "fact_transitions", "fact_transactions", "dim_programs"))
+    return activity.program_usage_daily(*_tables(spark, folder, "decoded_calls", "transaction_outcomes", "dim_programs"))
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,13 +78,13 @@ def approx_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and all-time active addresses, estimated from one stored sketch per date."""
     warehouse = prepared(spark, folder)
     sketches = warehouse.table("address_sketches")
-    sketches.replace(estimates.daily_address_sketches(*map(warehouse.rows, ("fact_transactions", "fact_transfers"))))
+    sketches.replace(estimates.daily_address_sketches(*map(warehouse.rows, ("transaction_outcomes", "fact_transfers"))))
     return estimates.active_addresses(sketches.read())
 
 
 def approx_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail fees per day and transaction type."""
-    return estimates.fee_quantiles(*_tables(spark, folder, "fact_transactions"))
+    return estimates.fee_quantiles(*_tables(spark, folder, "transaction_outcomes"))
 
 
 def address_label_model(spark: SparkSession, folder: str) -> DataFrame:

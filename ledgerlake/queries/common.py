@@ -1,13 +1,15 @@
 """What the ready-made queries share: their default times, and a warehouse to work in."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import union_all
 from ledgerlake.runs import AUDIT_COLUMNS, Run
 from ledgerlake.session import side_by_side
+from ledgerlake.sources.constants import constant_rows
 from ledgerlake.warehouse import Warehouse
 
 # The times that queries use unless they are given others: three successive runs, the last of which is "now".
@@ -30,6 +32,11 @@ def loaded(warehouse: Warehouse, name: str, hidden: Iterable[str] = AUDIT_COLUMN
     return table.read().drop(*table.layout.partition_by, *hidden)
 
 
-def described(name: str, rows: DataFrame, *measures: str) -> DataFrame:
-    """One row of SQL aggregates over a table, headed by its `table_name`."""
-    return rows.selectExpr(*measures).select(F.lit(name).alias("table_name"), "*")
+def per_table(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
+    """One row of SQL aggregates per `table_name`, over tables with equal columns, in a single aggregation.
+
+    Every table gets a row of nulls so that empty ones appear too; `count(is_row)` counts the real rows.
+    """
+    rows = union_all(table.selectExpr(f"'{name}' as table_name", "true as is_row", "*") for name, table in tables.items())
+    blanks = constant_rows(rows.sparkSession, [{"table_name": name} for name in tables], rows.schema)
+    return rows.union(blanks).groupBy("table_name").agg(*map(F.expr, measures))

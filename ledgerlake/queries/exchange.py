@@ -8,8 +8,8 @@ from ledgerlake.warehouse import Warehouse
 
 
 def with_calls(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse in which the program calls are stored, since decoding a trade reads them several times."""
-    return prepared(spark, folder, ["fact_transitions"])
+    """A warehouse in which the relevant calls are computed once, since decoding a trade reads them often."""
+    return prepared(spark, folder).holding("market_calls")
 
 
 def silver_swaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.jobs.metrics import METRICS_TABLE, refresh_from_deliveries
+from ledgerlake.jobs.metrics import BY_HOUR, METRICS_TABLE, hourly_rows
+from ledgerlake.operators.upsert import delete_insert
 from ledgerlake.plans import metrics
 from ledgerlake.queries.common import AS_OF, prepared
 from ledgerlake.runs import AUDIT_COLUMNS, Run
@@ -17,14 +18,16 @@ def block_metrics_hourly(spark: SparkSession, folder: str, as_of: datetime = AS_
 
 def tx_metrics_hourly(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Transactions, outcomes, distinct payers and fees per completed hour."""
-    return metrics.tx_metrics_hourly(prepared(spark, folder).rows("fact_transactions"), as_of)
+    return metrics.tx_metrics_hourly(prepared(spark, folder).rows("transaction_outcomes"), as_of)
 
 
 def ez_core_metrics_hourly(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Block and transaction metrics per completed hour, with fees in coins and in USD."""
     warehouse = prepared(spark, folder)
-    refresh_from_deliveries(warehouse, Run.at(as_of), warehouse.rows("silver_native_prices"))
-    return warehouse.rows(METRICS_TABLE).drop(*AUDIT_COLUMNS, "block_date", "ez_core_metrics_hourly_id")
+    parents = map(warehouse.rows, ("fact_blocks", "transaction_outcomes", "silver_native_prices"))
+    table = warehouse.table(METRICS_TABLE, BY_HOUR)
+    delete_insert(table, hourly_rows(*parents, Run.at(as_of)))
+    return table.read().drop(*AUDIT_COLUMNS, "block_date", "ez_core_metrics_hourly_id")
 
 
 def max_block_by_date(spark: SparkSession, folder: str) -> DataFrame:

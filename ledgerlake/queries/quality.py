@@ -13,7 +13,7 @@ from ledgerlake.plans.prices import CANDLE_KEY
 from ledgerlake.quality import reconcile, suites
 from ledgerlake.quality.checks import NotNull, RowCheck, SequenceGaps, Unique, freshness, row_failures
 from ledgerlake.quality.slices import SLICE_DAYS, publish_recent_slices
-from ledgerlake.queries.common import AS_OF, RUN_TIMES, described, prepared
+from ledgerlake.queries.common import AS_OF, RUN_TIMES, per_table, prepared
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.warehouse import Warehouse
@@ -21,6 +21,7 @@ from ledgerlake.warehouse import Warehouse
 # The morning after the last run, when the daily checks are due.
 CHECK_TIME = datetime(2025, 3, 22, 6, 45)
 
+FULL_SUITE_VIEWS = [name for name in suites.FULL.whole if name != "silver_blocks"]
 UP_TO_YESTERDAY = "to_date(block_timestamp) < to_date(check_time)"
 UNIQUE_IDS = {
     "silver_transactions": "tx_id",
@@ -43,10 +44,9 @@ AUDIT_SUMMARY = (
 )
 
 
-def _with_facts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Warehouse:
-    """A warehouse that stores the tables which many checks read; the others are one cheap step away."""
-    layers = (["silver_blocks"], ["silver_transactions"], ["silver_transitions"], ["fact_swaps"])
-    return prepared(spark, folder, *layers, as_of=as_of)
+def _with_facts(spark: SparkSession, folder: str, *often_read: str) -> Warehouse:
+    """A warehouse with stored blocks, in which the tables that several checks read are computed once."""
+    return prepared(spark, folder, ["silver_blocks"]).holding("market_calls").holding(*often_read)
 
 
 def _by_column(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
@@ -110,7 +110,7 @@ def check_index_sequence_gaps(spark: SparkSession, folder: str, as_of: datetime
 def check_tx_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks whose declared transaction count differs from the transaction fact."""
     warehouse = prepared(spark, folder)
-    gaps = reconcile.transaction_count_gaps(warehouse.rows("silver_blocks"), warehouse.rows("fact_transactions"))
+    gaps = reconcile.transaction_count_gaps(warehouse.rows("silver_blocks"), warehouse.rows("transaction_outcomes"))
     return store_failures(warehouse, Run.at(AS_OF), "tx_gaps", gaps)
 
 
@@ -136,29 +136,29 @@ def check_recency(spark: SparkSession, folder: str, check_time: datetime = CHECK
 def recent_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the last few days of each fact table, and give each slice's start, rows and heights."""
     slices = publish_recent_slices(_with_facts(spark, folder), [name for name in SLICE_DAYS if name.startswith("fact_")])
-    measures = ("count(*) as row_count", "min(block_id) as min_block", "max(block_id) as max_block")
-    return union_all(
-        described(name, cut.rows, *measures).withColumn("start_date", F.lit(cut.start_date).cast("date"))
-        for name, cut in slices.items()
-    ).select("table_name", "start_date", "row_count", "min_block", "max_block")
+    heights = {name: cut.rows.select("block_id") for name, cut in slices.items()}
+    sizes = per_table(heights, "count(is_row) as row_count", "min(block_id) as min_block", "max(block_id) as max_block")
+    starts = [F.when(F.col("table_name") == name, F.lit(cut.start_date)) for name, cut in slices.items()]
+    start_date = F.coalesce(*starts).cast("date").alias("start_date")
+    return sizes.select("table_name", start_date, "row_count", "min_block", "max_block")
 
 
 def recent_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The results of the daily suite, which checks the last few days of the main facts."""
-    results = run_suite(_with_facts(spark, folder, as_of), Run.at(as_of), suites.RECENT)
+    results = run_suite(_with_facts(spark, folder, *suites.RECENT.recent), Run.at(as_of), suites.RECENT)
     return results.select("table_name", "check_name", "failures", "status")
 
 
 def full_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The results of the suite over all history. Those of its column and type checks are stored beside them."""
-    warehouse, run = _with_facts(spark, folder, as_of), Run.at(as_of)
+    warehouse, run = _with_facts(spark, folder, *FULL_SUITE_VIEWS), Run.at(as_of)
     run_suite(warehouse, run, suites.SCHEMA)
     return run_suite(warehouse, run, suites.FULL).select("table_name", "check_name", "column_name", "failures", "status")
 
 
 def suite_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the daily and the full suite, and sum each up in counts, messages and the decision to alert."""
-    warehouse, run = _with_facts(spark, folder, as_of), Run.at(as_of)
+    warehouse, run = _with_facts(spark, folder, *{*suites.RECENT.recent, *FULL_SUITE_VIEWS}), Run.at(as_of)
     for suite in (suites.RECENT, suites.FULL):
         run_suite(warehouse, run, suite)
     return summarize(warehouse, run)

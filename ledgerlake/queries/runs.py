@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.jobs import core, noncore
 from ledgerlake.operators.joins import union_all
-from ledgerlake.queries.common import AS_OF, RUN_TIMES, described, prepared
+from ledgerlake.queries.common import AS_OF, RUN_TIMES, per_table, prepared
 from ledgerlake.runs import Run
 
 # The height of a row, for the tables that don't call it `block_id`.
@@ -38,16 +39,16 @@ def core_full_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     """Rebuild the core warehouse, and give each table's rows and range of heights."""
     warehouse = prepared(spark, folder)
     core.full_refresh(warehouse, Run.at(as_of))
-    return union_all(
-        described(
-            name,
-            warehouse.rows(name).selectExpr(f"{HEIGHT_COLUMNS.get(name, 'block_id')} as height"),
-            "count(*) as row_count",
-            "count(distinct height) as block_count",
-            "min(height) as min_block",
-            "max(height) as max_block",
-        )
+    heights = {
+        name: warehouse.rows(name).selectExpr(f"{HEIGHT_COLUMNS.get(name, 'block_id')} as height")
         for name in core.CORE_TABLES
+    }
+    return per_table(
+        heights,
+        "count(is_row) as row_count",
+        "count(distinct height) as block_count",
+        "min(height) as min_block",
+        "max(height) as max_block",
     )
 
 
@@ -57,22 +58,17 @@ def core_incremental_run(spark: SparkSession, folder: str, run_times: Sequence[d
     reports = []
     for time in run_times:
         core.incremental_run(warehouse, Run.at(time))
-        for name in GOLD_CHAIN_TABLES:
-            rows = warehouse.rows(name).withColumn("run_time", timestamp(time))
-            counts = ("count_if(inserted_timestamp = run_time) as rows_inserted", "count(*) as row_count")
-            reports.append(described(name, rows, *counts).select(timestamp(time).alias("run_time"), "*"))
+        is_new = (F.col("inserted_timestamp") == timestamp(time)).alias("is_new")
+        stored = {name: warehouse.rows(name).select(is_new) for name in GOLD_CHAIN_TABLES}
+        counts = per_table(stored, "count_if(is_new) as rows_inserted", "count(is_row) as row_count")
+        reports.append(counts.select(timestamp(time).alias("run_time"), "*"))
     return union_all(reports)
 
 
 def noncore_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the non-core job on a freshly stored core, and give each mart's rows and span of time."""
-    warehouse = prepared(
-        spark, folder, ["fact_blocks", "fact_transactions", "fact_transitions"], ["dim_token_registrations"], as_of=as_of
-    )
+    """Run the non-core job on freshly stored core tables, and give each mart's rows and span of time."""
+    facts = ["fact_blocks", "fact_transactions", "fact_transitions"]
+    warehouse = prepared(spark, folder, ["silver_blocks"], facts, ["dim_token_registrations"], as_of=as_of)
     noncore.run_noncore(warehouse, Run.at(as_of))
-    return union_all(
-        described(
-            name, warehouse.rows(name), "count(*) as row_count", f"min({time}) as first_time", f"max({time}) as last_time"
-        )
-        for name, time in NONCORE_TIME_COLUMNS.items()
-    )
+    times = {name: warehouse.rows(name).selectExpr(f"{time} as moment") for name, time in NONCORE_TIME_COLUMNS.items()}
+    return per_table(times, "count(is_row) as row_count", "min(moment) as first_time", "max(moment) as last_time")

@@ -20,6 +20,7 @@ from ledgerlake.plans.blocks import block_versions, delivery_rank
 from ledgerlake.plans.deliveries import all_block_documents
 from ledgerlake.plans.metrics import HOUR, tx_metrics_hourly
 from ledgerlake.plans.transfers import all_transfers
+from ledgerlake.plans.transitions import decoded_from_blocks
 from ledgerlake.runs import Run
 from ledgerlake.sources.scratch import staged
 from ledgerlake.streaming.batches import start_stream
@@ -48,7 +49,7 @@ def replace_transfers(warehouse: Warehouse, run: Run) -> None:
     """Replace the rows of changed blocks in `live_transfers`, also where the new document has no transfers."""
     blocks, table = warehouse.table("silver_blocks"), warehouse.table("live_transfers", BY_BLOCK)
     changed = blocks.unseen_by(table)
-    transfers = all_transfers(tx.silver_transitions(tx.silver_transactions(changed)))
+    transfers = all_transfers(decoded_from_blocks(changed))
     delete_insert(table, run.stamp(transfers), also_delete=changed, run_id=run.id, absorbing=[blocks])
 
 
@@ -63,9 +64,9 @@ def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | Non
     changed = blocks.unseen_by(included)
 
     def hourly(inclusions: DataFrame) -> DataFrame:
-        return run.stamp(tx_metrics_hourly(tx.settle_inclusions(inclusions), as_of or run.time))
+        return run.stamp(tx_metrics_hourly(tx.transaction_outcomes(inclusions), as_of or run.time))
 
-    with staged(tx.inclusions(tx.silver_transactions(changed)).withColumn(HOUR, hour_of("block_timestamp"))) as added:
+    with staged(tx.inclusions(changed).withColumn(HOUR, hour_of("block_timestamp"))) as added:
         last_hour = high_water_mark(metrics, HOUR)
         before = included.read().drop("block_date") if included.exists else added.limit(0)
         after = before.join(changed, "block_id", "left_anti").unionByName(added)

@@ -1,7 +1,7 @@
 """A folder of stored tables, together with the inputs they are built from."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from ledgerlake.functions.times import timestamp
 from ledgerlake.models import MODELS, Model
 from ledgerlake.operators.upsert import high_water_mark, merge
 from ledgerlake.runs import Run
+from ledgerlake.session import side_by_side
 from ledgerlake.sources.inputs import SCHEMAS, Inputs
-from ledgerlake.sources.scratch import work_folder
+from ledgerlake.sources.scratch import materialize, work_folder
 from ledgerlake.sources.tables import Layout, MissingTableError, Table
 
 
@@ -22,6 +23,7 @@ class Warehouse:
 
     inputs: Inputs
     folder: str
+    held: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, input_folder: str, folder: str) -> "Warehouse":
@@ -40,6 +42,11 @@ class Warehouse:
         """The same tables, with only the input that had arrived by `moment`."""
         return replace(self, inputs=self.inputs.as_of(moment))
 
+    def holding(self, *names: str) -> "Warehouse":
+        """The same warehouse with these views computed once, now, for work that reads them several times."""
+        computed = side_by_side(self.spark, lambda name: materialize(self.rows(name)), names)
+        return replace(self, held={**self.held, **dict(zip(names, computed))})
+
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A stored table, in the layout that the catalog gives it unless another is named."""
         layout = layout or (MODELS[name].layout if name in MODELS else None)
@@ -107,6 +114,8 @@ class Warehouse:
     def _rows(self, name: str, read: Callable[[Table], DataFrame]) -> DataFrame:
         if name in SCHEMAS:
             return self.inputs.read(name)
+        if name in self.held:
+            return self.held[name]
         table = self.table(name)
         return read(table) if table.exists or name not in MODELS else self._derive(name, read)
 
@@ -116,5 +125,5 @@ class Warehouse:
 
     def _stays_clustered(self, name: str) -> bool:
         """Whether the table's rows come from a stored table without passing a shuffle."""
-        model = MODELS[name]
+        model = self._model(name)
         return model.row_local and all(self.table(p).exists or self._stays_clustered(p) for p in model.parents)
