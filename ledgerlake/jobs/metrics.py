@@ -1,6 +1,6 @@
-"""Keeping the stored hourly metrics current by recomputing only the hours from a start on."""
+"""Keeping the stored hourly metrics current by recomputing only hours that may have changed."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.times import hour_of
 from ledgerlake.jobs.ingest import documents_new_to
-from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.periods import since
-from ledgerlake.operators.upsert import delete_insert, high_water_mark
+from ledgerlake.operators.upsert import delete_insert
 from ledgerlake.plans.blocks import silver_blocks
 from ledgerlake.plans.metrics import HOUR, block_metrics_hourly, ez_core_metrics_hourly, tx_metrics_hourly
 from ledgerlake.plans.transactions import inclusions, inclusions_of, transaction_outcomes
@@ -25,26 +24,20 @@ BY_BLOCK = by_block_date("block_id")
 
 
 def refresh_from_facts(warehouse: Warehouse, run: Run, full: bool = False) -> None:
-    """Replace the hours from the earliest one that a changed block, transaction or price touches.
+    """Recompute and replace the hours of the dates on which a block, transaction or price came, changed or went.
 
-    Hours after the last stored one are always computed, since the previous run withheld them.
+    Which dates those are is read from the tables' versions, so a late block costs one day's work and not all
+    days since. Dates from the last stored one on always count, because the previous run withheld some hours.
     """
     table = warehouse.table(METRICS_TABLE, BY_HOUR)
-    time_columns = {
-        "fact_blocks": "block_timestamp",
-        "fact_transactions": "block_timestamp",
-        "silver_native_prices": "price_hour",
-    }
-    sources = [warehouse.table(name) for name in time_columns]
-    facts = [source.read() for source in sources]
-    last_hour = None if full else high_water_mark(table, HOUR)
-    if last_hour is None:
-        table.replace(hourly_rows(*facts, run), run.id, sources)
-        return
-    changes = union_all(s.unseen_by(table).selectExpr(f"{time_columns[s.name]} as block_timestamp") for s in sources)
-    start = min(filter(None, [_earliest_hour(changes), last_hour + timedelta(hours=1)]))
-    withdrawn = since(table.read().withColumn("block_timestamp", F.col(HOUR)), start)
-    delete_insert(table, hourly_rows(*facts, run, start), also_delete=withdrawn, run_id=run.id, absorbing=sources)
+    sources = [warehouse.table(name) for name in ("fact_blocks", "fact_transactions", "silver_native_prices")]
+    dates = None
+    if table.folders and not full:
+        last_stored = max(table.partitions)
+        dates = {date for date in sources[0].partitions if date and date >= last_stored}
+        dates = dates.union(*(source.partitions_unseen_by(table) for source in sources))
+    hours = hourly_rows(*(source.read(dates) for source in sources), run)
+    table.commit([table.write_load(hours)], replacing=dates, run_id=run.id, absorbing=sources)
 
 
 def refresh_from_deliveries(warehouse: Warehouse, run: Run, prices: DataFrame) -> None:
@@ -57,7 +50,7 @@ def refresh_from_deliveries(warehouse: Warehouse, run: Run, prices: DataFrame) -
     if run.id in table.runs:
         return
     digests, included = _track_blocks(warehouse, run)
-    start = _earliest_hour(digests.unseen_by(table))
+    start = digests.unseen_by(table).agg(hour_of(F.min("block_timestamp"))).first()[0]
     candidates = inclusions_of(included.read(), since(included.read(), start)) if start else included.read()
     hours = hourly_rows(digests.read(), transaction_outcomes(candidates), prices, run, start)
     delete_insert(table, hours, run_id=run.id, absorbing=[digests])
@@ -75,10 +68,6 @@ def hourly_rows(
     return run.stamp(hours.withColumn("ez_core_metrics_hourly_id", surrogate_key(HOUR)))
 
 
-def _earliest_hour(rows: DataFrame) -> datetime | None:
-    return rows.agg(hour_of(F.min("block_timestamp"))).first()[0]
-
-
 def _track_blocks(warehouse: Warehouse, run: Run) -> tuple[Table, Table]:
     """Update two narrow tables from new files: a digest of each block's document, and its transactions.
 

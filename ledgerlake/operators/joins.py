@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 MAX_PUSHED_VALUES = 500
 
 
+def detached(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, with Spark no longer aware that they are partitioned by `key`.
+
+    Adaptive execution splits a crowded join partition only when both sides come straight from a shuffle, and
+    a side that was just reduced by the join key would not get one.
+    """
+    return rows.withColumns({name: F.greatest(name, name) for name in key})
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts that may crowd on one key to a dimension that may be too large to broadcast.
 
-    Spark broadcasts the dimension if its size allows. Otherwise adaptive execution splits the crowded
-    partitions, but only when both sides come straight from a shuffle; a dimension that was just reduced by
-    the join key would not, so it is rebalanced first.
+    Spark broadcasts the dimension if its size allows, and otherwise splits the crowded partitions.
     """
-    return facts.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    return facts.join(detached(dimension, key), key, how)
 
 
 def prefilter(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:

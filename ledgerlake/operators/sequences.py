@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import union_all
+from ledgerlake.sources.constants import constant_rows
 
 # How many buckets of one level form a bucket of the next. The product covers all 64-bit integers.
 FAN_IN = (2**10, 2**22, 2**32)
 EXPANSION_CHUNK = 10_000
 
 
-def breaks_between(spans: DataFrame) -> DataFrame:
-    """Neighbouring spans (`first`, `last`) that don't join up, as the values `before` and `after` the break.
+def _stitch(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where spans (`first`, `last`) don't join up, as the values `before` and `after`; and the span around all.
 
     Spans must not overlap, though single values may repeat. Each is compared with its neighbour inside a small
     bucket; the bucket then shrinks to one span, and the same is done to buckets of buckets.
@@ -29,7 +30,7 @@ def breaks_between(spans: DataFrame) -> DataFrame:
         )
         found.append(linked.where("first - 1 != before").selectExpr("before", "first as after"))
         spans = linked.where("before is null").selectExpr("first", "bucket_last as last", "bucket")
-    return union_all(found)
+    return union_all(found), spans
 
 
 def as_spans(rows: DataFrame, column: str) -> DataFrame:
@@ -40,8 +41,8 @@ def as_spans(rows: DataFrame, column: str) -> DataFrame:
 
 def sequence_gaps(rows: DataFrame, column: str) -> DataFrame:
     """Values whose predecessor in the whole table is not 1 lower, with `prev_<column>` and the `gap` between."""
-    breaks = breaks_between(as_spans(rows, column))
-    return breaks.selectExpr(f"before as prev_{column}", f"after as {column}", "after - before - 1 as gap")
+    breaks, _ = _stitch(as_spans(rows, column))
+    return breaks.selectExpr(f"before as prev_{column}", f"after as {column}", "after - 1 - before as gap")
 
 
 def gaps_within(rows: DataFrame, group: str, column: str) -> DataFrame:
@@ -62,15 +63,14 @@ def fuse_spans(spans: DataFrame, group: str) -> DataFrame:
 
 def missing_ranges(spans: DataFrame, up_to: int | None = None) -> DataFrame:
     """The maximal runs of integers that no span covers, from 0 to `up_to` or else to the last covered one."""
-    fences = [-1]
     if up_to is not None:
-        fences.append(up_to + 1)
-        spans = spans.where(F.col("first") <= up_to).withColumn("last", F.least("last", F.lit(up_to)))
-    posts = spans.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(fences)).alias("post"))
-    breaks = breaks_between(spans.select("first", "last").unionByName(as_spans(posts, "post")))
-    return breaks.where("after > before").selectExpr(
-        "before + 1 as first_missing", "after - 1 as last_missing", "after - before - 1 as missing_count"
-    )
+        spans = spans.where(F.col("first") <= up_to)
+    below_zero = constant_rows(spans.sparkSession, [{"first": -1, "last": -1}], "first bigint, last bigint")
+    breaks, extent = _stitch(spans.select("first", "last").unionByName(below_zero))
+    missing = breaks.where("after > before").selectExpr("before + 1 as first_missing", "after - 1 as last_missing")
+    if up_to is not None:
+        missing = missing.union(extent.where(F.col("last") < up_to).select(F.col("last") + 1, F.lit(up_to)))
+    return missing.withColumn("missing_count", F.expr("try_add(last_missing - first_missing, 1)"))
 
 
 def expand_range(rows: DataFrame, first: Column | str, last: Column | str, name: str) -> DataFrame:

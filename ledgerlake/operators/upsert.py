@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.operators.dedupe import first_by
-from ledgerlake.operators.joins import union_all
+from ledgerlake.operators.joins import detached, union_all
 from ledgerlake.sources.scratch import staged
 from ledgerlake.sources.tables import Table
 
@@ -59,7 +59,7 @@ def within_time_range(time_column: str) -> Scope:
 def conflicting_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs more than once."""
     repeated = batch.groupBy(*key).count().where("count > 1")
-    return _join_keys(batch, repeated.hint("rebalance"), key, "left_semi")
+    return _join_keys(batch, detached(repeated, key), key, "left_semi")
 
 
 def merge(

@@ -46,11 +46,10 @@ def recent_registrations(block_files: DataFrame, as_of: datetime, lookback_days:
 def delivered_by(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
     """Responses from the given files whose partition key agrees with the file's name.
 
-    The partition key is a join key, so that raw blocks stored by it are pruned to the files' partitions. It
-    also gives the files a shuffle of their own, which lets Spark split a file that holds most of the rows.
+    The partition key is a join key, so that raw blocks stored by it are pruned to the files' partitions.
     """
     keyed = files.withColumn("partition_key", file_partition("file_name"))
-    return raw_blocks.join(keyed, ["partition_key", "file_name"])
+    return lookup(raw_blocks, keyed, ["partition_key", "file_name"], "inner")
 
 
 def bronze_blocks(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:

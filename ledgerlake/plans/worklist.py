@@ -41,10 +41,11 @@ def next_requests(missing: DataFrame, limit: int = REQUESTS_PER_RUN) -> DataFram
 
     Every range holds a height, so the lowest `limit` ranges suffice; only those are numbered and expanded.
     """
-    lowest = missing.orderBy("first_missing").limit(limit)
+    size = F.least(F.col("last_missing") - F.col("first_missing"), F.lit(limit)) + 1
+    lowest = missing.orderBy("first_missing").limit(limit).withColumn("size", size)
     earlier = Window.orderBy("first_missing").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lowest.withColumn("start", F.sum("missing_count").over(earlier) - F.col("missing_count"))
-    positions = F.sequence("start", F.least(F.col("start") + F.col("missing_count"), F.lit(limit)) - 1)
+    placed = lowest.withColumn("start", F.sum("size").over(earlier) - F.col("size"))
+    positions = F.sequence("start", F.least(F.col("start") + F.col("size"), F.lit(limit)) - 1)
     numbered = placed.where(F.col("start") < limit).withColumn("position", F.explode(positions))
     return numbered.withColumn("block_number", F.expr("first_missing + position - start")).select(
         "block_number",

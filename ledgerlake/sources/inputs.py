@@ -62,12 +62,22 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name == "raw_blocks":
+            return _spread(rows)
         if self.visible_until is None:
             return rows
-        arrival = next((column for column in ARRIVAL_COLUMNS if column in rows.columns), None)
-        return rows.where(F.col(arrival) <= timestamp(self.visible_until)) if arrival else rows
+        (arrival,) = [column for column in ARRIVAL_COLUMNS if column in rows.columns]
+        return rows.where(F.col(arrival) <= timestamp(self.visible_until))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(name))
+
+
+def _spread(raw_blocks: DataFrame) -> DataFrame:
+    """Deal out an input whose few splits would leave most cores idle while it is parsed; others stay as they are."""
+    cores = raw_blocks.sparkSession.sparkContext.defaultParallelism
+    if raw_blocks.rdd.getNumPartitions() * 2 > cores:
+        return raw_blocks
+    return raw_blocks.repartition(cores, "file_name", "block_number")
