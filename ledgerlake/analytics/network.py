@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.graph import connected_components, earliest_arrivals, page_rank
 from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.scratch import materialize
 
 # Wallets that serve everyone, and so say nothing about who belongs together.
 HUB_TYPES = ("cex", "bridge")
@@ -22,18 +21,13 @@ def _public_edges(transfers: DataFrame) -> DataFrame:
 
 def address_clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Groups of addresses that are connected by transfers which pass no hub, named by their least address."""
-    pairs = materialize(_public_edges(transfers).drop("time").distinct())
-    hubs = labelled_as(labels, *HUB_TYPES)
-    edges = pairs
+    edges, hubs = _public_edges(transfers), labelled_as(labels, *HUB_TYPES)
     for end in ("source", "target"):
-        edges = lookup(edges, hubs.toDF(end), end, "left_anti")
-    components = connected_components(edges).toDF("address", "cluster_id")
-
-    # A cluster's least address has no row of its own among the components, so it is counted on top.
-    addresses = pairs.selectExpr("explode(array(source, target)) as address").distinct().join(hubs, "address", "left_anti")
-    members = addresses.join(components, "address", "left").withColumn("cluster_id", F.coalesce("cluster_id", "address"))
-    sized = lookup(members, components.groupBy("cluster_id").count(), "cluster_id")
-    return sized.selectExpr("address", "cluster_id", "coalesce(count, 0) + 1 as cluster_size")
+        marked = lookup(edges, hubs.selectExpr(f"address as {end}", "true as is_hub"), end)
+        edges = marked.withColumn(end, F.expr(f"if(is_hub, null, {end})")).drop("is_hub")
+    # A transfer with a hub becomes a loop, which keeps the other address in the graph but connects nothing.
+    edges = edges.selectExpr("coalesce(source, target) as source", "coalesce(target, source) as target").dropna()
+    return connected_components(edges).toDF("address", "cluster_id", "cluster_size")
 
 
 def bridge_fund_tracing(transfers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,5 +39,4 @@ def bridge_fund_tracing(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 def address_rank(transfers: DataFrame) -> DataFrame:
     """The PageRank of each address among those who have paid or been paid by another."""
-    edges = _public_edges(transfers).drop("time").where("source != target").distinct()
-    return page_rank(edges).withColumnRenamed("node", "address")
+    return page_rank(_public_edges(transfers).where("source != target")).withColumnRenamed("node", "address")

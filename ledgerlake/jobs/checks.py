@@ -19,6 +19,7 @@ from ledgerlake.quality.suites import Suite
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.constants import constant_rows
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.tables import Layout, Load, MissingTableError, Table
 from ledgerlake.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 RESULTS_TABLE = "check_results"
 RESULTS = Layout(("suite", "run_id"), {"suite": "suite"}, key_fixes_partition=True)
 RESULT_SCHEMA = """
-    table_name string, scope string, check_name string, column_name string, row_filter string,
+    check_id string, table_name string, scope string, check_name string, column_name string, row_filter string,
     severity string, failures bigint, status string"""
 FAILURE_SCHEMA = """
     table_name string, scope string, check_number int, check_name string, column_name string, failing_row string"""
@@ -76,11 +77,11 @@ def run_suite(warehouse: Warehouse, run: Run, suite: Suite) -> DataFrame:
 
     tallies = failures.read().groupBy("table_name", "scope", "check_number").count().collect()
     counts = {tuple(row[:3]): row["count"] for row in tallies}
-    results = [
-        _result(t.table_name, t.scope, check, None if n in skipped else counts.get((t.table_name, t.scope, n), 0))
-        for t, (_, skipped) in zip(targets, outcomes)
-        for n, check in enumerate(t.checks)
-    ]
+    results = []
+    for target, (_, skipped) in zip(targets, outcomes):
+        for number, check in enumerate(target.checks):
+            found = None if number in skipped else counts.get((target.table_name, target.scope, number), 0)
+            results.append(_result(suite, target.table_name, target.scope, check, found))
     return _store_results(warehouse, run, suite.name, results)
 
 
@@ -88,8 +89,9 @@ def run_check(warehouse: Warehouse, run: Run, table_name: str, check: Check, ord
     """Apply one check, store its result, and return its stored failing rows with all their columns."""
     name = "_".join([table_name, check.name, *check.columns])
     failing = check.failing_rows(warehouse.rows(table_name), run.time)
-    stored = store_failures(warehouse, run, name, failing.orderBy(*order) if order else failing)
-    _store_results(warehouse, run, name, [_result(table_name, "whole", check, stored.count())])
+    # A sort samples its input first, which would apply the check twice.
+    stored = store_failures(warehouse, run, name, materialize(failing).orderBy(*order) if order else failing)
+    _store_results(warehouse, run, name, [_result(Suite(name), table_name, "whole", check, stored.count())])
     return stored
 
 
@@ -101,23 +103,16 @@ def store_failures(warehouse: Warehouse, run: Run, name: str, failing: DataFrame
 
 
 def summarize(warehouse: Warehouse, run: Run) -> DataFrame:
-    """One row per suite from the run's stored results: counts, messages, and whether to alert.
-
-    A check is named by its table and its own name, and by its column unless it is on a recent slice and the
-    only one of that name there. Warnings alone don't alert.
-    """
+    """One row per suite from the run's stored results: counts, messages, and whether to alert. Warnings don't."""
     results = warehouse.table(RESULTS_TABLE, RESULTS).read().where(F.col("run_id") == run.id)
-    named = results.selectExpr(
-        "*", "scope = 'recent' and count(*) over (partition by suite, table_name, check_name) = 1 as is_unambiguous"
-    ).selectExpr("*", "concat_ws('.', table_name, check_name, if(is_unambiguous, null, column_name)) as id")
-    message = F.expr("coalesce(concat(failures, ' record failure(s) in ', id), concat('could not apply ', id))")
+    message = F.expr("coalesce(failures || ' record failure(s) in ', 'could not apply ') || check_id")
     failed, warned = F.col("status").isin("fail", "error"), F.col("status") == "warn"
 
     def messages(chosen: Column) -> Column:
-        ordered = F.sort_array(F.collect_list(F.when(chosen, F.struct("id", message.alias("text")))))
+        ordered = F.sort_array(F.collect_list(F.when(chosen, F.struct("check_id", message.alias("text")))))
         return F.array_join(ordered["text"], "\n")
 
-    return named.groupBy("suite").agg(
+    return results.groupBy("suite").agg(
         F.count("*").alias("test_count"),
         F.count_if(warned).alias("warn_count"),
         F.count_if(failed).alias("fail_count"),
@@ -179,8 +174,9 @@ def _as_json(failing: DataFrame, number: Column) -> DataFrame:
     return failing.select(number.alias("check_number"), text.alias("failing_row"))
 
 
-def _result(table_name: str, scope: str, check: Check, failures: int | None) -> dict[str, object]:
+def _result(suite: Suite, table_name: str, scope: str, check: Check, failures: int | None) -> dict[str, object]:
     return {
+        "check_id": suite.check_id(table_name, scope, check),
         "table_name": table_name,
         "scope": scope,
         "check_name": check.name,

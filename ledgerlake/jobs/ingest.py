@@ -19,22 +19,22 @@ from ledgerlake.warehouse import Warehouse
 # How far before a high-water mark reading starts, to allow for clocks that disagree.
 OVERLAP = timedelta(minutes=5)
 
-WORK_LIST = Layout(("block_number",), {"producer_batch": "producer_batch"}, sort_by=("block_number",))
+WORK_LIST = Layout(("block_number",), {"producer_batch": "producer_batch"}, sort_by="block_number")
 QUARANTINE = Layout(partition_by={"reason": "reason"})
 
 
 def documents_in(inputs: Inputs, files: DataFrame) -> DataFrame:
     """The block documents of a few files; raw blocks of other partitions are skipped by the scan."""
     partitions = files.select(deliveries.file_partition("file_name"))
-    return deliveries.block_documents(prefilter(inputs.read("raw_blocks"), "partition_key", partitions), files)
+    return deliveries.block_documents_of(prefilter(inputs.read("raw_blocks"), "partition_key", partitions), files)
 
 
 def documents_new_to(table: Table, inputs: Inputs) -> DataFrame:
     """The documents of files registered since the table's latest `delivered_at`; all if the table is empty."""
-    files = deliveries.latest_registrations(inputs.read("block_files"))
     mark = high_water_mark(table, "delivered_at", OVERLAP)
     if mark is None:
-        return deliveries.block_documents(inputs.read("raw_blocks"), files)
+        return deliveries.block_documents(inputs.read("raw_blocks"), inputs.read("block_files"))
+    files = deliveries.latest_registrations(inputs.read("block_files"))
     return documents_in(inputs, files.where(F.col("inserted_timestamp") >= timestamp(mark)))
 
 
@@ -63,7 +63,11 @@ def run_ingest(warehouse: Warehouse, run: Run, limit: int = worklist.REQUESTS_PE
 
 def quarantine_deliveries(warehouse: Warehouse, run: Run) -> DataFrame:
     """Store the responses that can't become a block, with payload and reason, and return a report on them."""
-    judged = deliveries.triage(warehouse.rows("raw_blocks"), warehouse.rows("block_files"))
+    responses = warehouse.rows("raw_blocks")
+    # Unregistered files are usually few enough to broadcast, which all registrations are not.
+    strays = materialize(deliveries.unregistered_files(responses, warehouse.rows("block_files")))
+    marked = responses.join(strays.withColumn("is_stray", F.lit(True)), "file_name", "left")
+    judged = deliveries.triage(marked, F.isnull("is_stray")).drop("is_stray")
     verdicts = materialize(judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
     quarantine = warehouse.table("quarantine", QUARANTINE)
     quarantine.replace(run.stamp(verdicts.where("reason is not null")), run.id)

@@ -40,14 +40,14 @@ class Model:
 
 def by_height_range(height_column: str) -> Layout:
     first_height = f"{height_column} div {HEIGHTS_PER_PARTITION} * {HEIGHTS_PER_PARTITION}"
-    return Layout((height_column,), {"height_range": first_height}, key_fixes_partition=True, sort_by=(height_column,))
+    return Layout((height_column,), {"height_range": first_height}, key_fixes_partition=True, sort_by=height_column)
 
 
 _CALL_KEY = ("block_id", "tx_id", "succeeded", "index")
 _TRANSFER_KEY = ("block_id", "tx_id", "tx_succeeded", "index")
 
 _INGEST = {
-    "block_documents": Model(deliveries.all_block_documents, ("raw_blocks", "block_files")),
+    "block_documents": Model(deliveries.block_documents, ("raw_blocks", "block_files")),
     "blocks_complete": Model(worklist.blocks_complete, ("block_documents",), by_height_range("block_number")),
     "expected_heights": Model(worklist.expected_heights, ("chain_heads",), Layout()),
 }
@@ -97,24 +97,26 @@ _DECODED = {
     "market_calls": Model(exchange.market_calls, ("decoded_calls",)),
 }
 
+# Where an id is a digest of the height and more, the height is named in the key too, so that it can be searched for.
 _GOLD_CHAIN = {
-    "fact_blocks": Model(blocks.fact_blocks, ("silver_blocks",), by_block_date("fact_blocks_id"), row_local=True),
+    "fact_blocks": Model(blocks.fact_blocks, ("silver_blocks",), by_block_date("fact_blocks_id", "block_id"), row_local=True),
     "fact_block_solutions": Model(
         blocks.fact_block_solutions,
         ("silver_block_solutions",),
-        by_block_date("fact_block_solutions_id", lookup_columns=("solution_id", "address")),
+        by_block_date("fact_block_solutions_id", "block_id", lookup_columns=("solution_id", "address")),
         row_local=True,
     ),
     "fact_block_round_batches": Model(
         blocks.fact_block_round_batches,
         ("silver_block_round_batches",),
-        by_block_date("fact_block_round_batches_id", lookup_columns=("batch_id",)),
+        by_block_date("fact_block_round_batches_id", "block_id", lookup_columns=("batch_id",)),
         row_local=True,
     ),
     "fact_transactions": Model(
         transactions.fact_transactions,
         ("silver_transactions", "transitions_fee"),
         by_block_date("fact_transactions_id", lookup_columns=("tx_id", "fee_payer")),
+        shortcut=Model(transactions.fact_transactions, ("silver_transactions",)),
     ),
     "fact_transitions": Model(
         transitions.fact_transitions,

@@ -7,27 +7,52 @@ lost executor cost one step at most.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup, union_all
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import checkpointed, materialize
 
 EDGES_PER_SLICE = 10_000
+EDGES_PER_TASK = 1_000_000
 WAVES_PER_COMPACTION = 8
 
 
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with its degrees and an integer `id`, which is much cheaper to shuffle than a long name.
+
+    The ids are written out at once, so they can't change if a later step has to be recomputed.
+    """
+    ends = edges.selectExpr("stack(2, source, true, target, false) as (node, is_source)")
+    degrees = ends.groupBy("node").agg(
+        F.count_if(~F.col("is_source")).alias("in_degree"), F.count_if("is_source").alias("out_degree")
+    )
+    return materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _between_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with the rows of their two nodes as the structs `tail` and `head`."""
+    for end, role in (("source", "tail"), ("target", "head")):
+        edges = edges.join(nodes.selectExpr(f"node as {end}", f"struct(* except (node)) as {role}"), end)
+    return edges
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` with the least node of its undirected `component`; those least nodes get no row.
+    """Each `node` with the least node of its undirected `component`, and that component's `size`.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The number of edges never grows, and even a long chain takes logarithmically many steps.
     """
-    links = edges.selectExpr("greatest(source, target) as high", "least(source, target) as low").where("high != low")
-    links = materialize(links.distinct())
+    edges = materialize(edges.select("source", "target").distinct())
+    nodes = _numbered_nodes(edges)
+    links = _between_nodes(edges.where("source != target"), nodes)
+    links = materialize(links.selectExpr("greatest(tail.id, head.id) as high", "least(tail.id, head.id) as low"))
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    return links.selectExpr("high as node", "low as component")
+
+    members = nodes.join(links.withColumnRenamed("high", "id"), "id", "left").selectExpr("node", "nvl(low, id) as centre")
+    components = members.groupBy("centre").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, components, "centre", "inner").drop("centre")
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -80,40 +105,35 @@ def _best_arrivals(waves: list[DataFrame]) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank `score` of each `node`, with `in_degree` and `out_degree`. Edges must be distinct.
+    """The PageRank `score` of each `node`, with `in_degree` and `out_degree`. Repeated edges count once.
 
     A node without outgoing edges gives its score to all nodes. The edges are partitioned once, those of a
     busy node in several slices, and only scores travel in each iteration.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, true, target, false) as (node, is_source)")
-    degrees = ends.groupBy("node").agg(
-        F.count_if(~F.col("is_source")).alias("in_degree"), F.count_if("is_source").alias("out_degree")
+    edges = materialize(edges.select("source", "target").distinct())
+    nodes = _numbered_nodes(edges).withColumn("slices", F.ceil(F.col("out_degree") / EDGES_PER_SLICE))
+    node_count, edge_count = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(out_degree), 0)").first()
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(edge_count // EDGES_PER_TASK, min(edge_count // EDGES_PER_SLICE, cores - 1))
+    routes = _between_nodes(edges, nodes).selectExpr(
+        "tail.id", "pmod(hash(head.id), tail.slices) as slice", "tail.out_degree", "head.id as head_id", "head.slices"
     )
-    nodes = materialize(degrees.withColumn("slices", F.ceil(F.col("out_degree") / EDGES_PER_SLICE)))
-    node_count = max(nodes.count(), 1)
+    routes = routes.repartition(tasks, "id", "slice").persist()
 
-    with_source = edges.join(nodes.selectExpr("node as source", "out_degree", "slices as source_slices"), "source")
-    routes = with_source.join(nodes.selectExpr("node as target", "slices"), "target").selectExpr(
-        "source", "pmod(xxhash64(target), source_slices) as slice", "out_degree", "target", "slices"
-    )
-    routes = routes.repartition("source", "slice").persist()
+    def score(even_part: float) -> Column:
+        """What a node has received over edges, plus its even part of everything that travelled over none."""
+        return F.expr(f"coalesce(received, 0) + {even_part!r}d")
 
-    # A score is what the node has `received` over edges plus an even part of everything else.
-    received = nodes.selectExpr("node", "slices", "0d as received").limit(0)
-    even_part = F.lit(1 / node_count)
+    received, even_part = nodes.selectExpr("id", "slices", "0d as received").limit(0), 1 / node_count
     try:
         for _ in range(iterations):
-            offers = received.where("slices > 0").selectExpr(
-                "node as source", "explode(sequence(0, slices - 1)) as slice", "received"
-            )
-            share = damping * (even_part + F.coalesce("received", F.lit(0))) / F.col("out_degree")
-            flows = routes.join(offers, ["source", "slice"], "left").withColumn("share", share)
-            received = materialize(
-                flows.groupBy(F.col("target").alias("node"), "slices").agg(F.sum("share").alias("received"))
-            )
-            even_part = (1 - received.agg(F.sum("received")).scalar()) / node_count
+            offers = received.where("slices > 0").selectExpr("id", "explode(sequence(0, slices - 1)) as slice", "received")
+            # A task gets no more offers than it has routes, so they fit a hash table.
+            flows = routes.join(offers.hint("shuffle_hash"), ["id", "slice"], "left")
+            inflow = F.sum(damping * score(even_part) / F.col("out_degree")).alias("received")
+            received = checkpointed(flows.groupBy(F.expr("head_id as id"), "slices").agg(inflow))
+            even_part = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
     finally:
         routes.unpersist()
-    scored = nodes.join(received.drop("slices"), "node", "left")
-    return scored.select("node", (even_part + F.coalesce("received", F.lit(0))).alias("score"), "in_degree", "out_degree")
+    scored = nodes.join(received.drop("slices"), "id", "left")
+    return scored.select("node", score(even_part).alias("score"), "in_degree", "out_degree")

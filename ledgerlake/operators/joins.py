@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_PUSHED_VALUES = 500
+MAX_PUSHED_RANGES = 50
 
 
 def detached(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,5 +38,15 @@ def prefilter(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else rows
 
 
+def prefilter_near(rows: DataFrame, column: str, wanted: DataFrame, width: int = 100_000) -> DataFrame:
+    """Like `prefilter` for many integers that lie in a few stretches, such as the heights of one batch."""
+    stretches = wanted.select(F.floor(F.col(column).cast("decimal(20, 0)") / width)).distinct()
+    found = [row[0] for row in stretches.limit(MAX_PUSHED_RANGES + 1).collect()]
+    if len(found) > MAX_PUSHED_RANGES or None in found:
+        return rows
+    ranges = [f"`{column}` between {stretch * width} and {(stretch + 1) * width - 1}" for stretch in found]
+    return rows.where(" or ".join(ranges) or "false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.operators.dedupe import first_by
-from ledgerlake.operators.joins import detached, union_all
+from ledgerlake.operators.joins import detached, prefilter_near, union_all
 from ledgerlake.sources.scratch import staged
 from ledgerlake.sources.tables import Table
 
@@ -22,6 +22,9 @@ UNDATED = date(2099, 12, 31)
 
 KEPT_ON_UPDATE = ("inserted_timestamp",)
 
+# Up to this size, searching a whole table for keys is quicker than first working out where they can be.
+FOLDERS_SEARCHED_WHOLE = 100
+
 Scope = Callable[[Table, DataFrame], Column]
 
 
@@ -213,8 +216,10 @@ def _touched_partitions(
     if layout.key_fixes_partition:
         values = keys.selectExpr(layout.partition_by[column])
     else:
-        matches = _join_keys(table.read().where(in_scope), keys, layout.key, "left_semi")
-        values = matches.select(column).union(batch.select(column))
+        stored = table.read().where(in_scope)
+        if layout.sort_by in layout.key and len(table.folders) > FOLDERS_SEARCHED_WHOLE:
+            stored = prefilter_near(stored, layout.sort_by, keys)
+        values = _join_keys(stored, keys, layout.key, "left_semi").select(column).union(batch.select(column))
     return [row[0] for row in values.distinct().collect()]
 
 

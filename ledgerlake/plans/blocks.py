@@ -63,7 +63,10 @@ def block_versions(documents: DataFrame) -> DataFrame:
 
 def silver_blocks(documents: DataFrame) -> DataFrame:
     """One row per height, from its current document."""
-    return first_by(block_versions(documents), ["block_id"], delivery_rank())
+    # These columns follow from the document and decide nothing. Naming them stops Catalyst from pruning them for
+    # one branch of a query but not for another, so that all branches share one parse and one shuffle.
+    shared = ["block_timestamp", "tx_count", "puzzle_reward"]
+    return first_by(block_versions(documents), ["block_id"], [*delivery_rank(), *shared])
 
 
 def fact_blocks(blocks: DataFrame) -> DataFrame:

@@ -71,32 +71,32 @@ def inspect(responses: DataFrame) -> DataFrame:
     )
 
 
-def block_documents(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
-    """The files' responses that are block documents, as `inspect` returns them."""
-    return inspect(delivered_by(raw_blocks, files)).where("defect is null and height is not null")
+def _only_blocks(responses: DataFrame) -> DataFrame:
+    return inspect(responses).where("defect is null and height is not null")
 
 
-def all_block_documents(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
-    return block_documents(raw_blocks, latest_registrations(block_files))
+def block_documents(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
+    """The block documents of all registered files, as `inspect` returns them.
+
+    Nearly every response qualifies, so they are parsed before the join, which then carries only what is used.
+    """
+    return delivered_by(_only_blocks(raw_blocks), latest_registrations(block_files))
+
+
+def block_documents_of(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
+    """The block documents of a few files. The join comes first, so that no other response is parsed."""
+    return _only_blocks(delivered_by(raw_blocks, files))
 
 
-def triage(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
-    """Every response once, with the first `reason` to reject it; null for those that are accepted."""
+def unregistered_files(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
+    return raw_blocks.select("file_name").distinct().join(block_files, "file_name", "left_anti")
+
+
+def triage(responses: DataFrame, is_registered: Column) -> DataFrame:
+    """Add each response's `height` and the first `reason` to reject it, which is null if it is accepted."""
     misplaced = ~F.coalesce(F.col("partition_key") == file_partition("file_name"), F.lit(False))
-    reason = (
-        F.when(F.isnull("inserted_timestamp"), "unregistered_file")
-        .when(misplaced, "partition_mismatch")
-        .otherwise(F.col("defect"))
-    )
-    return inspect(lookup(raw_blocks, latest_registrations(block_files), "file_name")).select(
-        "block_number",
-        "partition_key",
-        "file_name",
-        "payload",
-        "height",
-        F.col("inserted_timestamp").alias("registered_on"),
-        reason.alias("reason"),
-    )
+    reason = F.when(~is_registered, "unregistered_file").when(misplaced, "partition_mismatch").otherwise(F.col("defect"))
+    return inspect(responses).select(*responses.columns, "height", reason.alias("reason"))
 
 
 def rejection_report(rejected: DataFrame, accepted: DataFrame) -> DataFrame:

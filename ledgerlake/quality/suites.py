@@ -14,11 +14,20 @@ Declarations = Mapping[str, Sequence[Check]]
 
 @dataclass(frozen=True)
 class Suite:
-    """Checks by table name: on the `whole` table, and on its `recent` slice."""
+    """Checks by table name: on the `whole` table, and on its `recent` slice.
+
+    A check's id names its table, the check and its columns; with `short_ids`, only the first two.
+    """
 
     name: str
     whole: Declarations = field(default_factory=dict)
     recent: Declarations = field(default_factory=dict)
+    short_ids: bool = False
+
+    def check_id(self, table_name: str, scope: str, check: Check) -> str:
+        if self.short_ids:
+            return f"{table_name}.{check.name}"
+        return f"{'recent_' if scope == 'recent' else ''}{table_name}.{check.name}.{check.column_name}"
 
 
 def filled(columns: str) -> list[Check]:
@@ -63,6 +72,7 @@ _LAST_THREE_HOURS = Recent("block_timestamp", timedelta(hours=3), trust_future=T
 
 RECENT = Suite(
     "recent",
+    short_ids=True,
     recent={
         "fact_blocks": [_LAST_THREE_HOURS, Unique("block_id"), HEIGHT_GAPS],
         "fact_transactions": [

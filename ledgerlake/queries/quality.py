@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import audit, core, noncore
-from ledgerlake.jobs.checks import run_check, run_suite, store_failures, summarize
+from ledgerlake.jobs.checks import BULKY_COLUMNS, run_check, run_suite, store_failures, summarize
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.prices import CANDLE_KEY
 from ledgerlake.quality import reconcile, suites
@@ -45,8 +45,9 @@ AUDIT_SUMMARY = (
 
 
 def _with_facts(spark: SparkSession, folder: str, *often_read: str) -> Warehouse:
-    """A warehouse with stored blocks, in which the tables that several checks read are computed once."""
-    return prepared(spark, folder, ["silver_blocks"]).holding("market_calls").holding(*often_read)
+    """A warehouse in which the blocks and the tables that several checks read are computed once."""
+    warehouse = prepared(spark, folder).holding("silver_blocks").holding("market_calls")
+    return warehouse.holding(*often_read, without=BULKY_COLUMNS)
 
 
 def _by_column(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:

@@ -78,6 +78,4 @@ class Inputs:
 def _spread(raw_blocks: DataFrame) -> DataFrame:
     """Deal out an input whose few splits would leave most cores idle while it is parsed; others stay as they are."""
     cores = raw_blocks.sparkSession.sparkContext.defaultParallelism
-    if raw_blocks.rdd.getNumPartitions() * 2 > cores:
-        return raw_blocks
-    return raw_blocks.repartition(cores, "file_name", "block_number")
+    return raw_blocks if raw_blocks.rdd.getNumPartitions() * 2 > cores else raw_blocks.repartition(cores)

@@ -40,6 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder; quicker than `materialize` for narrow rows that are read whole."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a copy that is needed only inside the block."""

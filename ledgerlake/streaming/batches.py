@@ -6,10 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.operators.joins import prefilter
 from ledgerlake.runs import Run
 from ledgerlake.warehouse import Warehouse
 
 
+def registrations_of(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """The file registrations that a micro-batch of responses needs, and possibly more."""
+    return prefilter(warehouse.rows("block_files"), "file_name", responses.select("file_name"))
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,

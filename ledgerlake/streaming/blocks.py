@@ -17,13 +17,13 @@ from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import delete_insert, high_water_mark, merge_best
 from ledgerlake.plans import transactions as tx
 from ledgerlake.plans.blocks import block_versions, delivery_rank
-from ledgerlake.plans.deliveries import all_block_documents
+from ledgerlake.plans.deliveries import block_documents
 from ledgerlake.plans.metrics import HOUR, tx_metrics_hourly
 from ledgerlake.plans.transfers import all_transfers
 from ledgerlake.plans.transitions import decoded_from_blocks
 from ledgerlake.runs import Run
 from ledgerlake.sources.scratch import staged
-from ledgerlake.streaming.batches import start_stream
+from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 
 Follower = Callable[[Warehouse, Run], None]
@@ -37,7 +37,7 @@ def follow_blocks(
     def apply(batch: DataFrame, run: Run) -> None:
         blocks = warehouse.table("silver_blocks")
         if run.id not in blocks.runs:
-            versions = block_versions(all_block_documents(batch, warehouse.rows("block_files")))
+            versions = block_versions(block_documents(batch, registrations_of(warehouse, batch)))
             merge_best(blocks, run.stamp(versions), delivery_rank(), run_id=run.id)
         for follower in followers:
             follower(warehouse, run)

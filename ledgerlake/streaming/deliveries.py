@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.jobs.ingest import QUARANTINE
 from ledgerlake.models import by_height_range
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.sequences import as_spans, fuse_spans, missing_ranges
 from ledgerlake.operators.upsert import delete_insert
-from ledgerlake.plans.deliveries import all_block_documents, triage
+from ledgerlake.plans.deliveries import block_documents, latest_registrations, triage
 from ledgerlake.runs import Run
 from ledgerlake.sources.scratch import staged
 from ledgerlake.sources.tables import by_date
-from ledgerlake.streaming.batches import start_stream
+from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 
 ACCEPTED = by_date("registered_date", "registered_on")
@@ -25,7 +26,8 @@ def route_deliveries(warehouse: Warehouse, responses: DataFrame, interval: str |
     """Append each response exactly once to `accepted_deliveries` or, with its reason, to `quarantine`."""
 
     def route(batch: DataFrame, run: Run) -> None:
-        with staged(run.stamp(triage(batch, warehouse.rows("block_files")))) as judged:
+        files = latest_registrations(registrations_of(warehouse, batch)).toDF("file_name", "registered_on")
+        with staged(run.stamp(triage(lookup(batch, files, "file_name"), F.isnotnull("registered_on")))) as judged:
             warehouse.table("accepted_deliveries", ACCEPTED).append(judged.where("reason is null").drop("reason"), run.id)
             warehouse.table("quarantine", QUARANTINE).append(judged.where("reason is not null"), run.id)
 
@@ -55,7 +57,7 @@ def track_missing_ranges(warehouse: Warehouse, responses: DataFrame, interval: s
 
     def track(batch: DataFrame, run: Run) -> None:
         present = warehouse.table("present_ranges", by_height_range("stretch"))
-        heights = as_spans(all_block_documents(batch, warehouse.rows("block_files")), "height").distinct()
+        heights = as_spans(block_documents(batch, registrations_of(warehouse, batch)), "height").distinct()
         stretch = F.col("first") - F.col("first") % HEIGHTS_PER_STRETCH
         with staged(heights.withColumn("stretch", stretch)) as spans:
             if present.exists:

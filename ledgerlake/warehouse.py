@@ -1,6 +1,6 @@
 """A folder of stored tables, together with the inputs they are built from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
@@ -42,9 +42,9 @@ class Warehouse:
         """The same tables, with only the input that had arrived by `moment`."""
         return replace(self, inputs=self.inputs.as_of(moment))
 
-    def holding(self, *names: str) -> "Warehouse":
-        """The same warehouse with these views computed once, now, for work that reads them several times."""
-        computed = side_by_side(self.spark, lambda name: materialize(self.rows(name)), names)
+    def holding(self, *names: str, without: Sequence[str] = ()) -> "Warehouse":
+        """The same warehouse with these views computed once, `without` some columns, for work that rereads them."""
+        computed = side_by_side(self.spark, lambda name: materialize(self.rows(name).drop(*without)), names)
         return replace(self, held={**self.held, **dict(zip(names, computed))})
 
     def table(self, name: str, layout: Layout | None = None) -> Table:

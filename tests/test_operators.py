@@ -92,7 +92,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         for a, b in edges:
             least[a] = least[b] = min(least[a], least[b])
     found = graph.connected_components(spark.createDataFrame(edges * 2, "source int, target int"))
-    assert rows_of(found) == sorted((node, root) for node, root in least.items() if node != root)
+    assert rows_of(found) == sorted((node, root, list(least.values()).count(root)) for node, root in least.items())
 
 
 def test_arrivals_agree_with_enumerating_all_paths(spark):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.dedupe import first_by
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.periods import since
-from ledgerlake.plans.deliveries import delivered_by, latest_registrations
+from ledgerlake.plans.deliveries import block_documents, delivered_by, latest_registrations
+from ledgerlake.plans.worklist import blocks_complete
+from ledgerlake.queries import analytics
 from ledgerlake.runs import Run
 from ledgerlake.sources.tables import by_block_date
 from ledgerlake.warehouse import Warehouse
@@ -59,6 +61,21 @@ def test_unnesting_a_stored_parent_shuffles_nothing(stored, name):
     assert "Exchange" not in plan_of(stored.derive(name))
 
 
+@pytest.mark.parametrize("query", [analytics.token_volume_daily, analytics.program_usage_daily])
+def test_the_branches_of_a_query_share_one_shuffle_of_the_documents(spark, sample_folder, query):
+    result = query(spark, sample_folder)
+    result.collect()
+    assert len(set(re.findall(r"Exchange hashpartitioning\(block_id#.*plan_id=(\d+)", plan_of(result)))) == 1
+
+
+def test_the_ledger_shuffles_no_payloads(spark, unstored, settings):
+    settings(AS_IF_HUGE)
+    raw_blocks = spark.read.parquet(unstored.inputs.path("raw_blocks"))
+    plan = plan_of(blocks_complete(block_documents(raw_blocks, unstored.rows("block_files"))))
+    before_the_parse = plan[plan.index("Generate") : plan.index("FileScan")]
+    assert "payload" not in plan[: plan.index("Generate")] and "Exchange" not in before_the_parse
+
+
 def test_wide_transaction_rows_are_shuffled_once(stored, settings):
     settings(AS_IF_HUGE)
     plan = plan_of(stored.derive("fact_transactions"))
