@@ -36,8 +36,14 @@ def prover_rewards_daily(solutions: DataFrame, labels: DataFrame) -> DataFrame:
     )
     ranked = rank_descending(materialize(work), "block_date", "total_target", "work_rank")
     return ranked.join(labels.select("address", "project_name"), "address", "left").select(
-        *("block_date", "address", "project_name", "solution_count", "block_count"),
-        *("total_target", "total_reward", "work_rank"),
+        "block_date",
+        "address",
+        "project_name",
+        "solution_count",
+        "block_count",
+        "total_target",
+        "total_reward",
+        "work_rank",
     )
 
 

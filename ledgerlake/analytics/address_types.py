@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Addresses whose MD5 digest starts with one of these, a quarter of all, are held out for testing.
 TEST_DIGITS = ("0", "1", "2", "3")
+ROWS_PER_TASK = 20_000
 
 # Aggregates over an address's transfers, each seen from that address, and over its prover solutions.
 TRANSFER_FEATURES = {
@@ -51,15 +52,18 @@ def describe_addresses(transfers: DataFrame, solutions: DataFrame, labels: DataF
         .when(F.substring(F.md5("address"), 1, 1).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
-    finite = [F.expr(f"if({name} < double('inf'), {name}, 0) as {name}") for name in FEATURES]
+    finite = [F.expr(f"if({name} < double('inf'), round({name}, 6), 0) as {name}") for name in FEATURES]
     return described.select("address", "known_type", split.alias("data_split"), *finite)
 
 
 def fit(addresses: DataFrame) -> PipelineModel | None:
     """Learn `known_type` from the training addresses; None if there are none."""
     training = addresses.where("data_split = 'train'")
-    if training.isEmpty():
+    size = training.count()
+    if size == 0:
         return None
+    # Trees sample rows by their position, so a fixed arrangement makes the model repeatable.
+    training = training.repartition(size // ROWS_PER_TASK + 1, "address").sortWithinPartitions("address")
     stages = [
         # The spare class that "keep" adds is never predicted, but lets the forest train on a single type.
         StringIndexer(inputCol="known_type", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc"),

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from ledgerlake.functions.times import timestamp
 PRICED_TERMS = 400
 # Training fees are clipped at this quantile, so that a few huge tips don't pull the prices up.
 TIP_QUANTILE = 0.99
+# The pull of rarely seen terms towards no effect, relative to the size of fees.
+RIDGE = 1e-4
 
 
 def describe_transactions(transactions: DataFrame, transitions: DataFrame, train_before: datetime) -> DataFrame:
@@ -32,15 +34,18 @@ def describe_transactions(transactions: DataFrame, transitions: DataFrame, train
 
 
 def fit(executions: DataFrame) -> PipelineModel | None:
-    """Fit a ridge regression on the training rows in one pass over them; None if there are none."""
+    """Fit a ridge regression on the training rows; None if there are none."""
     training = executions.where("is_training")
-    ceiling = training.agg(F.percentile_approx("fee", TIP_QUANTILE)).first()[0]
+    # Over steps of 5% there are few distinct fees, so the quantile is cheap, exact and the same in every run.
+    ceiling = training.agg(F.exp(F.percentile(F.ceil(F.ln("fee") * 20), TIP_QUANTILE) / 20)).first()[0]
     if ceiling is None:
         return None
+    uses = training.selectExpr("explode(terms) as term").groupBy("term").count()
+    vocabulary = [row["term"] for row in uses.orderBy(F.desc("count"), "term").limit(PRICED_TERMS).collect()]
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="term_counts", vocabSize=PRICED_TERMS),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_counts"),
         VectorAssembler(inputCols=["transition_count", "term_counts"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=ceiling * 1e-4, standardization=False),
+        LinearRegression(solver="normal", regParam=ceiling * RIDGE, standardization=False),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.least("fee", F.lit(ceiling))))
 

@@ -16,7 +16,9 @@ def _coin_payments(transfers: DataFrame) -> DataFrame:
 
 def labelled_flows_daily(transfers: DataFrame, labels: DataFrame, native_prices: DataFrame) -> DataFrame:
     """Coins moved per day between kinds of addresses, also in USD at the price of each transfer's hour."""
-    flows = _coin_payments(transfers).select(hour_of("block_timestamp").alias("price_hour"), "sender", "receiver", "amount")
+    flows = _coin_payments(transfers).select(
+        hour_of("block_timestamp").alias("price_hour"), "sender", "receiver", "amount"
+    )
     for side in ("sender", "receiver"):
         kind = F.expr(f"if({side} is null, 'private', coalesce(label_type, 'unlabelled'))")
         labelled = lookup(flows, labels.selectExpr(f"address as {side}", "label_type"), side)
@@ -75,7 +77,13 @@ def token_volume_daily(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     known = tokens.selectExpr("token_id as token_address", "symbol", "decimals")
     return daily.join(known, "token_address", "left").selectExpr(
-        *("block_date", "token_address", "symbol", "decimals", "transfer_count", "sender_count", "receiver_count"),
+        "block_date",
+        "token_address",
+        "symbol",
+        "decimals",
+        "transfer_count",
+        "sender_count",
+        "receiver_count",
         f"amount * {chain.UNITS_PER_COIN} / power(10, decimals) as volume",
     )
 
@@ -87,8 +95,13 @@ def transfer_history(transfers: DataFrame, addresses: DataFrame) -> DataFrame:
         return prefilter(transfers, own, addresses).selectExpr(
             f"{own} as address",
             f"'{direction}' as direction",
-            *("transition_id", "tx_id", "block_timestamp", "tx_succeeded"),
-            *(f"{other} as counterparty", "token_address", "amount"),
+            "transition_id",
+            "tx_id",
+            "block_timestamp",
+            "tx_succeeded",
+            f"{other} as counterparty",
+            "token_address",
+            "amount",
         )
 
     both = seen_from("out", "sender", "receiver").unionByName(seen_from("in", "receiver", "sender"))

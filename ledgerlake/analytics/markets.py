@@ -15,16 +15,21 @@ TOKEN_PRICE_ID = "complete_token_prices_id"
 def token_prices_per_hour(token_prices: DataFrame) -> DataFrame:
     """One price per asset and hour: that of its live listings first, then of the first chain, then by id."""
     listings = newest_version(token_prices, TOKEN_PRICE_ID).where("asset_id is not null")
-    preference = F.struct(
+    rank = F.struct(
         F.isnull("is_deprecated"), "is_deprecated", F.isnull("blockchain_id"), "blockchain_id", TOKEN_PRICE_ID
     )
     shown = ("symbol", "blockchain", "blockchain_id", "price", "is_imputed", "is_deprecated")
     hours = listings.groupBy("asset_id", "price_hour").agg(
-        F.min_by(F.struct("token_address", *shown, TOKEN_PRICE_ID), preference).alias("chosen"),
+        F.min_by(F.struct("token_address", *shown, TOKEN_PRICE_ID), rank).alias("chosen"),
         F.count("*").alias("listing_count"),
     )
     return hours.select("*", "chosen.*").select(
-        "asset_id", "price_hour", F.lower("token_address").alias("token_address"), *shown, "listing_count", TOKEN_PRICE_ID
+        "asset_id",
+        "price_hour",
+        F.lower("token_address").alias("token_address"),
+        *shown,
+        "listing_count",
+        TOKEN_PRICE_ID,
     )
 
 

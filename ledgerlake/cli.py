@@ -13,7 +13,7 @@ from ledgerlake.quality.suites import SUITES
 from ledgerlake.runs import Run
 from ledgerlake.session import build_session
 from ledgerlake.streaming.blocks import correct_hourly_metrics, follow_blocks, replace_transfers
-from ledgerlake.streaming.deliveries import route_deliveries, track_missing_ranges
+from ledgerlake.streaming.deliveries import ROUTED_TABLES, route_deliveries, track_missing_ranges
 from ledgerlake.streaming.prices import follow_candles
 from ledgerlake.warehouse import Warehouse
 
@@ -32,9 +32,11 @@ def _core(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     """Bring the silver tables, facts and dimensions up to date."""
     if options.full:
         core.full_refresh(warehouse, run)
-    else:
-        core.incremental_run(warehouse, run, options.lookback_days)
-        core.load_labels(warehouse, run)
+        return
+    if options.repair:
+        core.load_missed_blocks(warehouse, run)
+    core.incremental_run(warehouse, run, options.lookback_days)
+    core.load_labels(warehouse, run)
 
 
 def _noncore(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
@@ -50,13 +52,15 @@ def _mirror(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None
 
 def _audit(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     """Audit settled blocks for missing heights, transactions and calls."""
+    warehouse.require(*core.CORE_TABLES)
     for history in audit.run_audits(warehouse, run, options.full):
-        latest = history.orderBy("test_timestamp", ascending=False)
-        print("{}: {} tested, {} impacted".format(*latest["test_name", "blocks_tested", "blocks_impacted_count"].first()))
+        latest = history.drop("blocks_impacted", "failure_details").orderBy("test_timestamp", ascending=False).first()
+        print(f"{latest.test_name}: {latest.blocks_tested} tested, {latest.blocks_impacted_count} impacted")
 
 
 def _check(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     """Apply suites of checks; exits with status 1 if any check fails."""
+    warehouse.require(*core.CORE_TABLES)
     for name in options.suites:
         checks.run_suite(warehouse, run, SUITES[name])
     summary = checks.summarize(warehouse, run)
@@ -86,6 +90,17 @@ def _show(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     warehouse.rows(options.table).show()
 
 
+def _compact(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
+    """Merge the small files that the delivery stream appends. The stream must be stopped meanwhile."""
+    for name, layout in ROUTED_TABLES.items():
+        warehouse.table(name, layout).compact(run.id)
+
+
+def _unused(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
+    """List a table's folders that its latest version no longer needs."""
+    print(*warehouse.table(options.table).unused_folders(), sep="\n")
+
+
 def _utc(text: str) -> datetime:
     """An ISO time as zoneless UTC; one without an offset is taken to be UTC already."""
     moment = datetime.fromisoformat(text)
@@ -103,14 +118,17 @@ def _parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="JOB")
 
     def command(job) -> argparse.ArgumentParser:
-        added = choices.add_parser(job.__name__.lstrip("_"), parents=[shared], help=job.__doc__, description=job.__doc__)
+        added = choices.add_parser(
+            job.__name__.lstrip("_"), parents=[shared], help=job.__doc__, description=job.__doc__
+        )
         added.set_defaults(job=job)
         return added
 
-    for job in (_ingest, _quarantine, _mirror):
+    for job in (_ingest, _quarantine, _mirror, _compact):
         command(job)
     core_command = command(_core)
     core_command.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    core_command.add_argument("--repair", action="store_true", help="also load what the ingest ledger shows as missed")
     for added in (core_command, command(_noncore), command(_audit)):
         added.add_argument("--full", action="store_true", help="work on all history rather than on what changed")
     command(_check).add_argument("suites", nargs="+", choices=SUITES)
@@ -118,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     stream_command = command(_stream)
     stream_command.add_argument("name", choices=["deliveries", "blocks", "missing", "candles"])
     stream_command.add_argument("--interval", help='such as "1 minute"; default: stop once the input is drained')
-    command(_show).add_argument("table")
+    for job in (_show, _unused):
+        command(job).add_argument("table")
     return parser
 
 

@@ -69,7 +69,9 @@ def run_suite(warehouse: Warehouse, run: Run, suite: Suite) -> DataFrame:
 
     slices = publish_recent_slices(warehouse, suite.recent) if suite.recent else {}
     targets = [_Target(name, "whole", checks, read_whole) for name, checks in suite.whole.items()]
-    targets += [_Target(name, "recent", checks, lambda name: slices[name].rows) for name, checks in suite.recent.items()]
+    targets += [
+        _Target(name, "recent", checks, lambda name: slices[name].rows) for name, checks in suite.recent.items()
+    ]
 
     failures = failures_table(warehouse, suite.name)
     outcomes = side_by_side(warehouse.spark, lambda target: _write_failures(failures, target, run), targets)

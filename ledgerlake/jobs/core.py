@@ -12,6 +12,7 @@ from ledgerlake.plans import blocks, deliveries
 from ledgerlake.plans.transactions import fact_transactions, publish_transactions, settle
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
+from ledgerlake.sources.scratch import staged
 from ledgerlake.sources.tables import Table
 from ledgerlake.warehouse import Warehouse
 
@@ -46,8 +47,7 @@ def incremental_run(warehouse: Warehouse, run: Run, lookback_days: int = deliver
 def load_blocks(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.LOOKBACK_DAYS) -> None:
     """Merge the blocks of files that were registered within the look-back and written since the high-water mark.
 
-    A file that was written before the mark but registered after it is missed; the completeness audit reports
-    its heights, and a full refresh loads them.
+    A file that was written before the mark but registered after it is missed; `load_missed_blocks` makes up for it.
     """
     warehouse = warehouse.as_of(run.time)
     table = warehouse.table("silver_blocks")
@@ -63,6 +63,22 @@ def load_blocks(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.
     merge(table, run.stamp(blocks.silver_blocks(documents)), check_keys=False, run_id=run.id)
 
 
+def load_missed_blocks(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Merge the heights that aren't stored from the file which the ingest ledger names, and return them.
+
+    Only those files are parsed. The next incremental run carries the blocks on to the other tables.
+    """
+    warehouse.require("blocks_complete", "silver_blocks")
+    table, origin = warehouse.table("silver_blocks"), ["block_id", "file_name"]
+    fetched = warehouse.rows("blocks_complete").selectExpr("block_number as block_id", "file_name", "delivered_at")
+    repair = Run(run.time, f"{run.id}-missed")
+    with staged(fetched.join(table.read(), origin, "left_anti")) as missed:
+        files = missed.groupBy("file_name").agg(F.max("delivered_at").alias("inserted_timestamp"))
+        current = blocks.silver_blocks(documents_in(warehouse.inputs, files)).join(missed, origin, "left_semi")
+        merge(table, repair.stamp(current), check_keys=False, run_id=repair.id)
+    return table.read().where(F.col("run_id") == repair.id)
+
+
 def load_labels(warehouse: Warehouse, run: Run) -> None:
     """Merge the labels that their source changed at or after the latest change already stored."""
     table = warehouse.table("dim_labels")

@@ -35,7 +35,9 @@ def estimate_fees(warehouse: Warehouse, run: Run, train_before: datetime) -> Dat
     return estimates
 
 
-def _store_and_load(warehouse: Warehouse, name: str, model: PipelineModel | None) -> tuple[str | None, PipelineModel | None]:
+def _store_and_load(
+    warehouse: Warehouse, name: str, model: PipelineModel | None
+) -> tuple[str | None, PipelineModel | None]:
     """Each fit gets a folder of its own, so earlier models stay available."""
     if model is None:
         return None, None

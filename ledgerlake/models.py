@@ -48,6 +48,7 @@ _TRANSFER_KEY = ("block_id", "tx_id", "tx_succeeded", "index")
 
 _INGEST = {
     "block_documents": Model(deliveries.block_documents, ("raw_blocks", "block_files")),
+    "block_versions": Model(blocks.block_versions, ("block_documents",)),
     "blocks_complete": Model(worklist.blocks_complete, ("block_documents",), by_height_range("block_number")),
     "expected_heights": Model(worklist.expected_heights, ("chain_heads",), Layout()),
 }
@@ -91,7 +92,9 @@ _DECODED = {
         shortcut=Model(transitions.decoded_from_blocks, ("silver_blocks",), row_local=True),
     ),
     "decoded_calls": Model(
-        transitions.decode, ("fact_transitions",), shortcut=Model(transitions.fact_transitions, ("decoded_transitions",))
+        transitions.decode,
+        ("fact_transitions",),
+        shortcut=Model(transitions.fact_transitions, ("decoded_transitions",)),
     ),
     "all_transfers": Model(transfers.all_transfers, ("decoded_transitions",), row_local=True),
     "market_calls": Model(exchange.market_calls, ("decoded_calls",)),
@@ -99,7 +102,9 @@ _DECODED = {
 
 # Where an id is a digest of the height and more, the height is named in the key too, so that it can be searched for.
 _GOLD_CHAIN = {
-    "fact_blocks": Model(blocks.fact_blocks, ("silver_blocks",), by_block_date("fact_blocks_id", "block_id"), row_local=True),
+    "fact_blocks": Model(
+        blocks.fact_blocks, ("silver_blocks",), by_block_date("fact_blocks_id", "block_id"), row_local=True
+    ),
     "fact_block_solutions": Model(
         blocks.fact_block_solutions,
         ("silver_block_solutions",),

@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
 
-    members = nodes.join(links.withColumnRenamed("high", "id"), "id", "left").selectExpr("node", "nvl(low, id) as centre")
+    members = nodes.join(links, F.expr("id = high"), "left").selectExpr("node", "coalesce(low, id) as centre")
     components = members.groupBy("centre").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, components, "centre", "inner").drop("centre")
 
@@ -127,7 +127,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     received, even_part = nodes.selectExpr("id", "slices", "0d as received").limit(0), 1 / node_count
     try:
         for _ in range(iterations):
-            offers = received.where("slices > 0").selectExpr("id", "explode(sequence(0, slices - 1)) as slice", "received")
+            offers = received.where("slices > 0").selectExpr(
+                "id", "explode(sequence(0, slices - 1)) as slice", "received"
+            )
             # A task gets no more offers than it has routes, so they fit a hash table.
             flows = routes.join(offers.hint("shuffle_hash"), ["id", "slice"], "left")
             inflow = F.sum(damping * score(even_part) / F.col("out_degree")).alias("received")

@@ -32,7 +32,9 @@ class DuplicateKeyError(ValueError):
     """A merge was refused because its batch holds a key more than once."""
 
 
-def high_water_mark(table: Table, column: str = "modified_timestamp", overlap: timedelta = timedelta()) -> datetime | None:
+def high_water_mark(
+    table: Table, column: str = "modified_timestamp", overlap: timedelta = timedelta()
+) -> datetime | None:
     """The greatest stored time less the overlap. None for an absent or empty table, which loads in full."""
     latest = table.read().agg(F.max(column)).first()[0] if table.folders else None
     return latest - overlap if latest else None

@@ -95,8 +95,8 @@ def unregistered_files(raw_blocks: DataFrame, block_files: DataFrame) -> DataFra
 def triage(responses: DataFrame, is_registered: Column) -> DataFrame:
     """Add each response's `height` and the first `reason` to reject it, which is null if it is accepted."""
     misplaced = ~F.coalesce(F.col("partition_key") == file_partition("file_name"), F.lit(False))
-    reason = F.when(~is_registered, "unregistered_file").when(misplaced, "partition_mismatch").otherwise(F.col("defect"))
-    return inspect(responses).select(*responses.columns, "height", reason.alias("reason"))
+    file_fault = F.when(~is_registered, "unregistered_file").when(misplaced, "partition_mismatch")
+    return inspect(responses).select(*responses.columns, "height", F.coalesce(file_fault, "defect").alias("reason"))
 
 
 def rejection_report(rejected: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -19,8 +19,14 @@ TRADE = ("block_timestamp", "block_id", "tx_id", "succeeded")
 SWAP_COLUMNS = (
     *TRADE,
     "swapper",
-    *("from_amount_unadj", "from_amount", "from_symbol", "from_id"),
-    *("to_amount_unadj", "to_amount", "to_symbol", "to_id"),
+    "from_amount_unadj",
+    "from_amount",
+    "from_symbol",
+    "from_id",
+    "to_amount_unadj",
+    "to_amount",
+    "to_symbol",
+    "to_id",
     "root_action",
 )
 
@@ -102,9 +108,17 @@ def silver_liquidity_actions(calls: DataFrame, tokens: DataFrame) -> DataFrame:
     actions = moves.join(first_by(roots, ["tx_id"], ["root_action", "liquidity_action"]), "tx_id")
     return _with_tokens(actions, tokens, "token1", "token2").select(
         *TRADE,
-        *("root_action", "liquidity_action", "liquidity_provider"),
-        *("token1_id", "token1_symbol", "token1_amount_unadj", "token1_amount"),
-        *("token2_id", "token2_symbol", "token2_amount_unadj", "token2_amount"),
+        "root_action",
+        "liquidity_action",
+        "liquidity_provider",
+        "token1_id",
+        "token1_symbol",
+        "token1_amount_unadj",
+        "token1_amount",
+        "token2_id",
+        "token2_symbol",
+        "token2_amount_unadj",
+        "token2_amount",
     )
 
 

@@ -15,7 +15,7 @@ CANDLE_KEY = ("asset_id", "recorded_hour", "provider")
 CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 
-def listing_preference() -> list[Column]:
+def listing_rank() -> list[Column]:
     """The order among an asset's listings on several chains: live ones first, then by chain."""
     return [F.asc_nulls_last("is_deprecated"), F.asc_nulls_last("blockchain_id")]
 
@@ -38,15 +38,26 @@ def _as_own_token(listings: DataFrame) -> DataFrame:
 def silver_native_prices(native_prices: DataFrame) -> DataFrame:
     """The current hourly prices of the chain's own coins."""
     return _current(native_prices, "complete_native_prices_id", F.col("blockchain") == chain.NAME).select(
-        *("complete_native_prices_id", "price_hour", "asset_id", "symbol", "asset_name", "decimals", "price"),
-        *("blockchain", "is_imputed", "is_deprecated", "provider", "feed", *SOURCE_TIMES),
+        "complete_native_prices_id",
+        "price_hour",
+        "asset_id",
+        "symbol",
+        "asset_name",
+        "decimals",
+        "price",
+        "blockchain",
+        "is_imputed",
+        "is_deprecated",
+        "provider",
+        "feed",
+        *SOURCE_TIMES,
     )
 
 
 def silver_token_prices(token_prices: DataFrame) -> DataFrame:
     """The latest price of the wrapped coin's preferred listing: one row, not one per hour."""
     prices = _current(token_prices, "complete_token_prices_id", F.col("asset_id") == chain.COIN_ASSET_ID)
-    return _as_own_token(prices.orderBy(*listing_preference(), F.desc("price_hour"), "complete_token_prices_id").limit(1))
+    return _as_own_token(prices.orderBy(*listing_rank(), F.desc("price_hour"), "complete_token_prices_id").limit(1))
 
 
 def silver_native_asset_metadata(native_asset_metadata: DataFrame) -> DataFrame:
@@ -58,7 +69,7 @@ def silver_token_asset_metadata(token_asset_metadata: DataFrame) -> DataFrame:
     """The wrapped coin's preferred listing."""
     id_column = "complete_token_asset_metadata_id"
     listings = _current(token_asset_metadata, id_column, F.col("asset_id") == chain.COIN_ASSET_ID)
-    return _as_own_token(listings.orderBy(*listing_preference(), id_column).limit(1))
+    return _as_own_token(listings.orderBy(*listing_rank(), id_column).limit(1))
 
 
 def silver_provider_asset_metadata(provider_asset_metadata: DataFrame) -> DataFrame:
@@ -81,15 +92,26 @@ def silver_provider_prices(provider_prices: DataFrame, listings: DataFrame) -> D
 
 def fact_prices_ohlc_hourly(candles: DataFrame) -> DataFrame:
     return candles.selectExpr(
-        *("asset_id", "recorded_hour", *CANDLE_PRICES, "provider", *SOURCE_TIMES),
+        "asset_id",
+        "recorded_hour",
+        *CANDLE_PRICES,
+        "provider",
+        *SOURCE_TIMES,
         "complete_provider_prices_id as fact_prices_ohlc_hourly_id",
     )
 
 
 def dim_asset_metadata(listings: DataFrame) -> DataFrame:
     return listings.selectExpr(
-        *("token_address", "asset_id", "symbol", "asset_name", "platform as blockchain", "platform_id as blockchain_id"),
-        *("provider", *SOURCE_TIMES, "complete_provider_asset_metadata_id as dim_asset_metadata_id"),
+        "token_address",
+        "asset_id",
+        "symbol",
+        "asset_name",
+        "platform as blockchain",
+        "platform_id as blockchain_id",
+        "provider",
+        *SOURCE_TIMES,
+        "complete_provider_asset_metadata_id as dim_asset_metadata_id",
     )
 
 
@@ -98,8 +120,18 @@ def ez_prices_hourly(token_prices: DataFrame, native_prices: DataFrame) -> DataF
     token = token_prices.selectExpr("*", "false as is_native", "complete_token_prices_id as ez_prices_hourly_id")
     native = native_prices.selectExpr("*", "true as is_native", "complete_native_prices_id as ez_prices_hourly_id")
     return token.unionByName(native, allowMissingColumns=True).select(
-        *("price_hour", "token_address", "symbol", "asset_name", "decimals", "price", "blockchain"),
-        *("is_native", "is_imputed", "is_deprecated", *SOURCE_TIMES, "ez_prices_hourly_id"),
+        "price_hour",
+        "token_address",
+        "symbol",
+        "asset_name",
+        "decimals",
+        "price",
+        "blockchain",
+        "is_native",
+        "is_imputed",
+        "is_deprecated",
+        *SOURCE_TIMES,
+        "ez_prices_hourly_id",
     )
 
 
@@ -108,8 +140,16 @@ def ez_asset_metadata(token_metadata: DataFrame, native_metadata: DataFrame) ->
     token = token_metadata.withColumnRenamed("complete_token_asset_metadata_id", "ez_asset_metadata_id")
     native = native_metadata.withColumnRenamed("complete_native_asset_metadata_id", "ez_asset_metadata_id")
     return token.unionByName(native, allowMissingColumns=True).selectExpr(
-        *("token_address", "asset_id", "symbol", "asset_name", "decimals", "blockchain"),
-        *("true as is_native", "is_deprecated", *SOURCE_TIMES, "ez_asset_metadata_id"),
+        "token_address",
+        "asset_id",
+        "symbol",
+        "asset_name",
+        "decimals",
+        "blockchain",
+        "true as is_native",
+        "is_deprecated",
+        *SOURCE_TIMES,
+        "ez_asset_metadata_id",
     )
 
 

@@ -93,8 +93,19 @@ def fact_transfers(*transfer_tables: DataFrame) -> DataFrame:
     """One row per transition id over all given transfers, from the highest block that includes it."""
     identified = union_all(
         transfers.where("transition_id is not null").selectExpr(
-            *("block_id", "block_timestamp", "tx_id", "tx_succeeded", "transition_id", "index", "transfer_type"),
-            *("sender", "receiver", "amount", "amount_raw", "is_native", "token_id as token_address"),
+            "block_id",
+            "block_timestamp",
+            "tx_id",
+            "tx_succeeded",
+            "transition_id",
+            "index",
+            "transfer_type",
+            "sender",
+            "receiver",
+            "amount",
+            "amount_raw",
+            "is_native",
+            "token_id as token_address",
         )
         for transfers in transfer_tables
     )

@@ -132,7 +132,8 @@ class Recent(Check):
 
     def _find(self, rows: DataFrame, check_time: datetime) -> DataFrame:
         age = freshness(rows, self.column_name, check_time, self.trust_future)
-        return age.where(F.isnull("latest_timestamp") | (F.col("latest_timestamp") < timestamp(check_time - self.limit)))
+        latest = F.col("latest_timestamp")
+        return age.where(latest.isNull() | (latest < timestamp(check_time - self.limit)))
 
 
 class SequenceGaps(Check):
@@ -145,7 +146,9 @@ class SequenceGaps(Check):
         self.within = within
 
     def _find(self, rows: DataFrame, check_time: datetime) -> DataFrame:
-        return gaps_within(rows, self.within, self.column_name) if self.within else sequence_gaps(rows, self.column_name)
+        if self.within:
+            return gaps_within(rows, self.within, self.column_name)
+        return sequence_gaps(rows, self.column_name)
 
 
 class HasColumn(Check):

@@ -123,7 +123,8 @@ def _reconcile(declared: DataFrame, found: DataFrame, until: datetime | None, to
     )
     key = [name for name in found.columns if name != "found_count"]
     counted = in_range.join(found, key, "left").fillna({"found_count": 0})
-    failures = materialize(counted.selectExpr("*", "found_count - declared_count as difference").where("difference != 0"))
+    compared = counted.selectExpr("*", "found_count - declared_count as difference")
+    failures = materialize(compared.where("difference != 0"))
     lists = {
         "blocks_impacted_count": failures.agg(F.count("*")).scalar(),
         "min_impacted_block": failures.agg(F.min("block_id")).scalar(),

@@ -270,7 +270,8 @@ _GOLD: Declarations = {
     "dim_labels": [
         Unique("blockchain", "address"),
         Unique("dim_labels_id"),
-        *filled(f"blockchain creator address address_name label_type label_subtype project_name dim_labels_id {_STAMPS}"),
+        *filled(f"blockchain creator address address_name label_type label_subtype project_name {_STAMPS}"),
+        NotNull("dim_labels_id"),
     ],
     "fact_swaps": [
         Unique("fact_swaps_id"),

@@ -56,7 +56,9 @@ def validator_participation_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def program_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily use, failures and distinct payers of every called program."""
-    return activity.program_usage_daily(*_tables(spark, folder, "decoded_calls", "transaction_outcomes", "dim_programs"))
+    return activity.program_usage_daily(
+        *_tables(spark, folder, "decoded_calls", "transaction_outcomes", "dim_programs")
+    )
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:

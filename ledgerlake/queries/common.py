@@ -37,6 +37,8 @@ def per_table(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
 
     Every table gets a row of nulls so that empty ones appear too; `count(is_row)` counts the real rows.
     """
-    rows = union_all(table.selectExpr(f"'{name}' as table_name", "true as is_row", "*") for name, table in tables.items())
+    rows = union_all(
+        table.selectExpr(f"'{name}' as table_name", "true as is_row", "*") for name, table in tables.items()
+    )
     blanks = constant_rows(rows.sparkSession, [{"table_name": name} for name in tables], rows.schema)
     return rows.union(blanks).groupBy("table_name").agg(*map(F.expr, measures))

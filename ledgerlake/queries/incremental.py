@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs import core, feeds, metrics
+from ledgerlake.jobs import core, feeds, ingest, metrics
 from ledgerlake.jobs.checks import store_failures
 from ledgerlake.operators.compare import two_way_difference
 from ledgerlake.operators.upsert import DuplicateKeyError, merge
@@ -29,7 +29,9 @@ def _with_blocks_loaded(spark: SparkSession, folder: str, run_times: Sequence[da
 def blocks_incremental(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """The block table as kept by a high-water mark, with when each block was first and last written."""
     blocks = _with_blocks_loaded(spark, folder, run_times).rows("silver_blocks")
-    return blocks.select("block_id", "block_timestamp", "block_hash", "tx_count", "inserted_timestamp", "modified_timestamp")
+    return blocks.select(
+        "block_id", "block_timestamp", "block_hash", "tx_count", "inserted_timestamp", "modified_timestamp"
+    )
 
 
 def compare_incremental_to_full(
@@ -46,13 +48,26 @@ def compare_incremental_to_full(
     return store_failures(warehouse, Run.at(run_times[-1]), "block_drift", drift)
 
 
+def late_files_repair(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Load the blocks that the high-water mark missed because their files were registered late, and list them."""
+    warehouse, run = _with_blocks_loaded(spark, folder, run_times).as_of(run_times[-1]), Run.at(run_times[-1])
+    ingest.update_ledger(warehouse, run)
+    return core.load_missed_blocks(warehouse, run).select("block_id", "block_timestamp", "block_hash", "file_name")
+
+
 def labels_incremental(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """The label dimension as merged run by run, with when each address was first labelled."""
     warehouse = prepared(spark, folder)
     for time in run_times:
         core.load_labels(warehouse, Run.at(time))
     return warehouse.rows("dim_labels").select(
-        "address", "address_name", "label_type", "label_subtype", "project_name", "inserted_timestamp", "modified_timestamp"
+        "address",
+        "address_name",
+        "label_type",
+        "label_subtype",
+        "project_name",
+        "inserted_timestamp",
+        "modified_timestamp",
     )
 
 
@@ -62,8 +77,14 @@ def prices_merge_range(spark: SparkSession, folder: str, run_times: Sequence[dat
     for time in run_times:
         feeds.mirror_candles(warehouse, Run.at(time))
     return warehouse.rows(feeds.CANDLE_MIRROR).select(
-        *("complete_provider_prices_id", "asset_id", "recorded_hour", "provider", *CANDLE_PRICES),
-        *("modified_timestamp", "first_run", "last_run"),
+        "complete_provider_prices_id",
+        "asset_id",
+        "recorded_hour",
+        "provider",
+        *CANDLE_PRICES,
+        "modified_timestamp",
+        "first_run",
+        "last_run",
     )
 
 
@@ -73,8 +94,14 @@ def prices_delete_insert(spark: SparkSession, folder: str, run_times: Sequence[d
     for time in run_times:
         feeds.mirror_token_prices(warehouse, Run.at(time))
     return warehouse.rows(feeds.TOKEN_PRICE_MIRROR).select(
-        *("complete_token_prices_id", "price_hour", "token_address", "blockchain", "price", "is_imputed"),
-        *("modified_timestamp", "loaded_at"),
+        "complete_token_prices_id",
+        "price_hour",
+        "token_address",
+        "blockchain",
+        "price",
+        "is_imputed",
+        "modified_timestamp",
+        "loaded_at",
     )
 
 

@@ -39,8 +39,13 @@ AGE_LIMITS_IN_HOURS = {
     "fact_swaps": [168],
 }
 AUDIT_SUMMARY = (
-    *("min_block", "max_block", "min_block_timestamp", "max_block_timestamp"),
-    *("blocks_tested", "blocks_impacted_count", "blocks_impacted"),
+    "min_block",
+    "max_block",
+    "min_block_timestamp",
+    "max_block_timestamp",
+    "blocks_tested",
+    "blocks_impacted_count",
+    "blocks_impacted",
 )
 
 
@@ -136,7 +141,8 @@ def check_recency(spark: SparkSession, folder: str, check_time: datetime = CHECK
 
 def recent_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the last few days of each fact table, and give each slice's start, rows and heights."""
-    slices = publish_recent_slices(_with_facts(spark, folder), [name for name in SLICE_DAYS if name.startswith("fact_")])
+    facts = [name for name in SLICE_DAYS if name.startswith("fact_")]
+    slices = publish_recent_slices(_with_facts(spark, folder), facts)
     heights = {name: cut.rows.select("block_id") for name, cut in slices.items()}
     sizes = per_table(heights, "count(is_row) as row_count", "min(block_id) as min_block", "max(block_id) as max_block")
     starts = [F.when(F.col("table_name") == name, F.lit(cut.start_date)) for name, cut in slices.items()]
@@ -154,7 +160,8 @@ def full_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     """The results of the suite over all history. Those of its column and type checks are stored beside them."""
     warehouse, run = _with_facts(spark, folder, *FULL_SUITE_VIEWS), Run.at(as_of)
     run_suite(warehouse, run, suites.SCHEMA)
-    return run_suite(warehouse, run, suites.FULL).select("table_name", "check_name", "column_name", "failures", "status")
+    results = run_suite(warehouse, run, suites.FULL)
+    return results.select("table_name", "check_name", "column_name", "failures", "status")
 
 
 def suite_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -19,8 +19,14 @@ HEIGHT_COLUMNS = {
     "dim_labels": "cast(null as bigint)",
 }
 GOLD_CHAIN_TABLES = (
-    *("fact_blocks", "fact_transactions", "fact_transitions", "fact_transfers"),
-    *("fact_block_solutions", "fact_block_round_batches", "dim_programs", "dim_token_registrations"),
+    "fact_blocks",
+    "fact_transactions",
+    "fact_transitions",
+    "fact_transfers",
+    "fact_block_solutions",
+    "fact_block_round_batches",
+    "dim_programs",
+    "dim_token_registrations",
 )
 NONCORE_TIME_COLUMNS = {
     "silver_native_prices": "price_hour",

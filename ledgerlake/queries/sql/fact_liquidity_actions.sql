@@ -13,8 +13,10 @@ SELECT block_timestamp, block_id, tx_id, succeeded, root_action,
     CASE WHEN root_function ILIKE '%add%' THEN 'Add' WHEN root_function ILIKE '%remove%' THEN 'Remove' ELSE 'OTHER' END
         AS liquidity_action,
     inputs ->> '$[1].value' AS liquidity_provider,
-    token1_id, a.symbol AS token1_symbol, token1_amount_unadj, token1_amount_unadj / pow(10, a.decimals) AS token1_amount,
-    token2_id, b.symbol AS token2_symbol, token2_amount_unadj, token2_amount_unadj / pow(10, b.decimals) AS token2_amount,
+    token1_id, a.symbol AS token1_symbol, token1_amount_unadj,
+    token1_amount_unadj / pow(10, a.decimals) AS token1_amount,
+    token2_id, b.symbol AS token2_symbol, token2_amount_unadj,
+    token2_amount_unadj / pow(10, b.decimals) AS token2_amount,
     'Vorn Exchange' AS liquidity_pool_protocol,
     md5(tx_id || '-Vorn Exchange-' || coalesce(token1_id, '_dbt_utils_surrogate_key_null_') || '-'
         || coalesce(token2_id, '_dbt_utils_surrogate_key_null_')) AS fact_liquidity_pool_actions_id

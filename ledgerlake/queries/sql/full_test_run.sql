@@ -13,7 +13,8 @@ nulls(table_name, names, filled, total) AS (
         FROM transitions
     UNION ALL SELECT 'fact_block_solutions', ['target', 'reward_raw'], [count(target), count(reward_raw)], count(*)
         FROM solutions
-    UNION ALL SELECT 'fact_block_round_batches', ['author', 'committee_id'], [count(author), count(committee_id)], count(*)
+    UNION ALL SELECT 'fact_block_round_batches', ['author', 'committee_id'],
+        [count(author), count(committee_id)], count(*)
         FROM ${fact_block_round_batches}
     UNION ALL SELECT 'fact_swaps', ['from_amount', 'to_amount'], [count(from_amount), count(to_amount)], count(*)
         FROM ${fact_swaps}
@@ -21,7 +22,9 @@ nulls(table_name, names, filled, total) AS (
 results(table_name, check_name, column_name, failures) AS (
     SELECT table_name, 'not_null', unnest(names), total - unnest(filled) FROM nulls
     UNION ALL SELECT name, 'unique', id, (SELECT count(*) FROM repeats WHERE table_name = name) FROM (VALUES
-        ('silver_transitions', 'transition_id'), ('transitions_fee', 'transition_id'), ('fact_block_solutions', 'solution_id')
+        ('silver_transitions', 'transition_id'),
+        ('transitions_fee', 'transition_id'),
+        ('fact_block_solutions', 'solution_id')
     ) ids(name, id)
     UNION ALL SELECT 'silver_transactions', 'accepted_values', 'tx_type', count(DISTINCT tx_type)
         FROM transactions WHERE tx_type NOT IN ('deploy', 'execute', 'fee')

@@ -9,5 +9,6 @@ WITH times(table_name, moments) AS (
     UNION ALL SELECT 'fact_liquidity_actions', list(block_timestamp) FROM ${fact_liquidity_actions}
     UNION ALL SELECT 'ez_core_metrics_hourly', list(block_timestamp_hour) FROM ${ez_core_metrics_hourly}
 )
-SELECT table_name, coalesce(len(moments), 0) AS row_count, list_min(moments) AS first_time, list_max(moments) AS last_time
+SELECT table_name, coalesce(len(moments), 0) AS row_count,
+    list_min(moments) AS first_time, list_max(moments) AS last_time
 FROM times

@@ -13,7 +13,8 @@ keyed(table_name, id, block_timestamp) AS (
 ),
 per_table AS (
     SELECT table_name, max(newest) AS newest, count(*) FILTER (copies > 1) AS repeats
-    FROM unnest(['fact_blocks', 'fact_transactions', 'fact_transitions', 'fact_transfers', 'fact_swaps']) names(table_name)
+    FROM unnest(['fact_blocks', 'fact_transactions', 'fact_transitions', 'fact_transfers', 'fact_swaps'])
+        names(table_name)
     LEFT JOIN (SELECT table_name, id, count(*) AS copies, max(block_timestamp) AS newest FROM keyed GROUP BY 1, 2)
         USING (table_name)
     GROUP BY 1
@@ -26,7 +27,8 @@ results(table_name, check_name, failures) AS (
     UNION ALL SELECT 'fact_transitions', 'not_null_program_id', count(*) - count(program_id) FROM transitions
     UNION ALL SELECT 'fact_transitions', 'not_null_inputs', count(*) - count(inputs) FROM transitions
     UNION ALL SELECT 'fact_transitions', 'not_null_outputs', count(*) - count(outputs) FROM transitions
-    UNION ALL SELECT 'fact_transactions', 'not_null_tx_type', count(*) - count(tx_type) FROM transactions WHERE tx_succeeded
+    UNION ALL SELECT 'fact_transactions', 'not_null_tx_type', count(*) - count(tx_type)
+        FROM transactions WHERE tx_succeeded
     UNION ALL SELECT 'fact_blocks', 'sequence_gaps', count(*)
         FROM (FROM blocks QUALIFY block_id - lag(block_id) OVER (ORDER BY block_id) != 1)
 )

@@ -33,5 +33,6 @@ def start_stream(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, Run(datetime.now(UTC).replace(tzinfo=None), f"{name}-{stream_id}-{number}"))
 
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
+    progress = f"{warehouse.folder}/streams/{name}"
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

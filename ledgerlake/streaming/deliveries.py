@@ -16,7 +16,7 @@ from ledgerlake.sources.tables import by_date
 from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 
-ACCEPTED = by_date("registered_date", "registered_on")
+ROUTED_TABLES = {"accepted_deliveries": by_date("registered_date", "registered_on"), "quarantine": QUARANTINE}
 
 # Runs of present heights are cut at multiples of this, so that each stretch can be updated by itself.
 HEIGHTS_PER_STRETCH = 10_000
@@ -26,10 +26,11 @@ def route_deliveries(warehouse: Warehouse, responses: DataFrame, interval: str |
     """Append each response exactly once to `accepted_deliveries` or, with its reason, to `quarantine`."""
 
     def route(batch: DataFrame, run: Run) -> None:
+        accepted, quarantine = (warehouse.table(name, layout) for name, layout in ROUTED_TABLES.items())
         files = latest_registrations(registrations_of(warehouse, batch)).toDF("file_name", "registered_on")
         with staged(run.stamp(triage(lookup(batch, files, "file_name"), F.isnotnull("registered_on")))) as judged:
-            warehouse.table("accepted_deliveries", ACCEPTED).append(judged.where("reason is null").drop("reason"), run.id)
-            warehouse.table("quarantine", QUARANTINE).append(judged.where("reason is not null"), run.id)
+            accepted.append(judged.where("reason is null").drop("reason"), run.id)
+            quarantine.append(judged.where("reason is not null"), run.id)
 
     return start_stream(warehouse, "deliveries", responses, route, interval)
 

@@ -35,18 +35,26 @@ def small_network(warehouse_of):
         4: [("b", "cex"), ("bridge", "b")],
     }
     blocks = [
-        block(height, None, transaction(f"tx{height}", *[payment(f"{height}-{n}", *pair) for n, pair in enumerate(pairs)]))
+        block(
+            height, None, transaction(f"tx{height}", *[payment(f"{height}-{n}", *pair) for n, pair in enumerate(pairs)])
+        )
         for height, pairs in paid_in_block.items()
     ]
     refused = transaction("refused", rejected={"execution": {"transitions": [payment("5-0", "a", "customer")]}})
     blocks.append(block(5, None, refused, transaction("nothing", payment("5-1", "bridge", "early", units=0))))
-    return warehouse_of(*map(delivery, blocks), address_labels=[label("bridge", "bridge"), label("cex", "cex")]).inputs.folder
+    return warehouse_of(
+        *map(delivery, blocks), address_labels=[label("bridge", "bridge"), label("cex", "cex")]
+    ).inputs.folder
 
 
 def test_clusters_end_at_hubs(spark, small_network):
     assert rows_of(analytics.address_clusters(spark, small_network)) == [
-        *[("a", "a", 4), ("b", "a", 4), ("customer", "customer", 1)],
-        *[("early", "a", 4), ("same-block", "a", 4), ("self", "self", 1)],
+        ("a", "a", 4),
+        ("b", "a", 4),
+        ("customer", "customer", 1),
+        ("early", "a", 4),
+        ("same-block", "a", 4),
+        ("self", "self", 1),
     ]
 
 
@@ -78,7 +86,9 @@ def test_active_addresses_are_within_five_percent(spark, request, data):
 @pytest.mark.parametrize("data", ["unruly_folder", "large_folder"])
 def test_fee_quantiles_are_real_fees_of_nearly_the_right_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    statement = "SELECT block_timestamp::DATE, tx_type, list(fee ORDER BY fee) FROM ${fact_transactions} WHERE fee > 0 GROUP BY ALL"
+    statement = """
+        SELECT block_timestamp::DATE, tx_type, list(fee ORDER BY fee)
+        FROM ${fact_transactions} WHERE fee > 0 GROUP BY ALL"""
     groups = {(day, kind): fees for day, kind, fees in run_sql(expand(statement), folder)[1] if None not in (day, kind)}
     estimates = rows_of(analytics.approx_fee_quantiles(spark, folder))
     assert [row[:3] for row in estimates] == sorted((*group, len(fees)) for group, fees in groups.items())

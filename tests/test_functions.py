@@ -19,7 +19,14 @@ def evaluate(spark, column_type, values, *expressions):
 
 
 def test_only_whole_standard_json_is_readable(spark):
-    readable = {'{"a": 1}': 1, ' {"b": [], "a": 2}\n': 2, '{"a": "x"}': None, '"text"': None, "null": None, '[{"a": 1}]': None}
+    readable = {
+        '{"a": 1}': 1,
+        ' {"b": [], "a": 2}\n': 2,
+        '{"a": "x"}': None,
+        '"text"': None,
+        "null": None,
+        '[{"a": 1}]': None,
+    }
     unreadable = [None, "", "plain", '{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]}', "{'a': 1}"]
     unreadable += ['{"a": 1,}', '{"a": 1, "b": NaN}', '{"a": 1, "b": [tru]}', '{"a": 1, "b": "two\nlines"}']
     found = evaluate(spark, "string", [*readable, *unreadable], read_object("x", "a: int"))
@@ -31,7 +38,15 @@ def test_only_whole_standard_json_is_readable(spark):
 
 def test_a_member_counts_when_it_is_top_level_in_a_whole_object(spark):
     having = ['{"error": null}', '{"a": 1, "error": {}}', '{"\\u0065rror": 1}']
-    lacking = ['{"a": {"error": 1}}', '{"a": "error"}', '{"error": 1', '{"error": 1} x', '[{"error": 1}]', '"error"', None]
+    lacking = [
+        '{"a": {"error": 1}}',
+        '{"a": "error"}',
+        '{"error": 1',
+        '{"error": 1} x',
+        '[{"error": 1}]',
+        '"error"',
+        None,
+    ]
     assert evaluate(spark, "string", having + lacking, has_member("x", "error")) == [True] * 3 + [False] * 7
 
 
@@ -75,11 +90,15 @@ def test_arguments_come_from_the_last_output_up_to_its_first_closing_bracket(spa
 def test_only_public_u64_inputs_are_totalled(spark):
     widest = ("public", f"{2**64 - 1}u64")
     ignored = [("private", "5u64"), ("Public", "5u64"), ("public", "5u128"), ("public", "xu64"), ("public", None)]
-    assert evaluate(spark, SLOTS, [[widest, *ignored, widest], ignored, None], public_total("x")) == [2**65 - 2, None, None]
+    assert evaluate(
+        spark, SLOTS, [[widest, *ignored, widest], ignored, None], public_total("x")
+    ) == [2**65 - 2, None, None]
 
 
 def test_surrogate_keys_spell_out_nulls(spark):
-    key = spark.sql("select 7 as a, cast(null as string) as b, 'é' as c").select(surrogate_key("a", "b", "c")).first()[0]
+    key = spark.sql(
+        "select 7 as a, cast(null as string) as b, 'é' as c"
+    ).select(surrogate_key("a", "b", "c")).first()[0]
     assert key == hashlib.md5(f"7-{NULL_TEXT}-é".encode()).hexdigest()
 
 

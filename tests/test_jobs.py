@@ -62,6 +62,16 @@ def test_increments_keep_insert_times_and_replaced_rows_until_a_full_refresh(war
     assert rows_of(warehouse.rows("fact_transactions"), "tx_id") == [("other",), ("tx2",)]
 
 
+def test_a_file_registered_late_is_missed_until_the_ledger_points_it_out(warehouse_of):
+    warehouse = warehouse_of(day_of_trade(2), day_of_trade(1) | {"registered_on": march(3, 5)})
+    core.incremental_run(warehouse, Run.at(march(3)))
+    core.load_blocks(warehouse, Run.at(march(4)))
+    assert rows_of(warehouse.rows("silver_blocks"), "block_id") == [(2,)]
+    for job in (ingest.update_ledger, core.load_missed_blocks, core.incremental_run):
+        job(warehouse, Run.at(march(5)))
+    assert rows_of(warehouse.rows("fact_transfers"), "transition_id") == [("pay1",), ("pay2",)]
+
+
 def test_tables_built_from_stored_parents_equal_their_shortcuts(spark, unruly_folder, tmp_path):
     stored, unstored = (Warehouse.open(spark, unruly_folder, str(tmp_path / name)) for name in "ab")
     core.full_refresh(stored, Run.at(march(22)))
@@ -78,7 +88,9 @@ def test_the_noncore_job_needs_the_core_to_be_stored(warehouse_of):
 
 def test_the_noncore_job_follows_new_blocks_withheld_hours_and_late_prices(warehouse_of):
     def fees_in_usd():
-        return rows_of(warehouse.rows(metrics.METRICS_TABLE), "block_timestamp_hour", "total_fees_usd", "modified_timestamp")
+        return rows_of(
+            warehouse.rows(metrics.METRICS_TABLE), "block_timestamp_hour", "total_fees_usd", "modified_timestamp"
+        )
 
     days = [day_of_trade(day) for day in (1, 2, 3, 4)]
     prices = [coin_price(march(day, 1), 1.5, march(day, 2)) for day in (1, 2, 3)]
@@ -121,7 +133,9 @@ def test_the_work_list_holds_the_lowest_missing_heights_and_shrinks_as_they_arri
     assert [row[0] for row in requests] == [1, *range(3, 16_002)]
     assert requests[4998][:3] == (5000, 10_000, "{Service}/block/5000")
 
-    warehouse = warehouse_of(*fetched, *[delivery(block(height, None), march(3)) for height in (1, 2)], chain_heads=heads)
+    warehouse = warehouse_of(
+        *fetched, *[delivery(block(height, None), march(3)) for height in (1, 2)], chain_heads=heads
+    )
     for day in (4, 5):
         requests = ingest.run_ingest(warehouse, Run.at(march(day)), limit=801)
         assert rows_of(requests, "block_number", "producer_batch", "worker_batch")[-2:] == [(802, 0, 3), (803, 1, 4)]

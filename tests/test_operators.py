@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import graph, joins
 from ledgerlake.operators.compare import two_way_difference
 from ledgerlake.operators.ranking import rank_descending
-from ledgerlake.operators.sequences import as_spans, expand_range, fuse_spans, gaps_within, missing_ranges, sequence_gaps
+from ledgerlake.operators.sequences import (
+    as_spans,
+    expand_range,
+    fuse_spans,
+    gaps_within,
+    missing_ranges,
+    sequence_gaps,
+)
 from tests.builders import rows_of
 
 
@@ -23,7 +30,9 @@ def test_gaps_are_found_across_the_borders_of_all_bucket_levels(spark):
 
 
 def test_gaps_within_groups_report_repeats_and_cannot_overflow(spark):
-    rows = spark.createDataFrame([(1, 4), (1, 4), (1, 4), (1, 5), (2, -(2**31)), (2, 2**31 - 1), (2, None)], "g int, n int")
+    rows = spark.createDataFrame(
+        [(1, 4), (1, 4), (1, 4), (1, 5), (2, -(2**31)), (2, 2**31 - 1), (2, None)], "g int, n int"
+    )
     assert rows_of(gaps_within(rows, "g", "n"), "g", "gap") == [(1, -1), (1, -1), (2, 2**32 - 2)]
 
 
@@ -62,9 +71,14 @@ def test_a_long_range_is_expanded_whole_and_by_several_tasks(spark):
 
 def test_ranks_agree_with_counting(spark):
     dice = random.Random(2)
-    rows = [(dice.randrange(3), dice.choice([-1, 1]) * (10 ** dice.randrange(19) + dice.randrange(-1, 3))) for _ in range(400)]
+    rows = [
+        (dice.randrange(3), dice.choice([-1, 1]) * (10 ** dice.randrange(19) + dice.randrange(-1, 3)))
+        for _ in range(400)
+    ]
     expected = [(g, v, 1 + sum(other == g and w > v for other, w in rows)) for g, v in rows]
-    assert rows_of(rank_descending(spark.createDataFrame(rows, "g int, v bigint"), "g", "v", "rank")) == sorted(expected)
+    assert rows_of(
+        rank_descending(spark.createDataFrame(rows, "g int, v bigint"), "g", "v", "rank")
+    ) == sorted(expected)
 
 
 def test_the_difference_treats_nulls_as_equal_and_ignores_repeats(spark):
@@ -102,7 +116,9 @@ def test_arrivals_agree_with_enumerating_all_paths(spark):
     paths, pending = set(), [(0, -1, 0), (1, -1, 0)]
     while pending:
         node, reached, hops = pending.pop()
-        onward = {(target, time, hops + 1) for source, target, time in edges if source == node and time > reached} - paths
+        onward = {
+            (target, time, hops + 1) for source, target, time in edges if source == node and time > reached
+        } - paths
         paths |= onward
         pending += onward
     expected = [

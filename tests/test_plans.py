@@ -12,9 +12,12 @@ def test_the_current_document_is_the_last_registered_then_of_the_greatest_file_t
         return delivery(document, march(day), file_name=f"lake/kelm/blocks/0_{file}{day}.json")
 
     warehouse = warehouse_of(
-        *(version(1, "z", 2, "z"), version(1, "later", 3)),
-        *(version(2, "z", 2), version(2, "greater file", 2, "b")),
-        *(version(3, "text a", 2), version(3, "text b", 2)),
+        version(1, "z", 2, "z"),
+        version(1, "later", 3),
+        version(2, "z", 2),
+        version(2, "greater file", 2, "b"),
+        version(3, "text a", 2),
+        version(3, "text b", 2),
         delivery(block(3, march(1), error=None), march(9)),
     )
     assert rows_of(warehouse.rows("silver_blocks"), "block_id", "block_hash") == [
@@ -48,7 +51,9 @@ def test_each_unusable_response_is_quarantined_with_its_first_reason(warehouse_o
 def test_rewards_count_only_in_the_first_two_ratifications_and_never_in_the_first_block(warehouse_of):
     ratifications = [{"type": "other"}, {"type": "puzzle_reward", "amount": 5}, {"type": "block_reward", "amount": 7}]
     warehouse = warehouse_of(*[delivery(block(height, None, ratifications=ratifications)) for height in (0, 1)])
-    assert rows_of(warehouse.rows("fact_blocks"), "block_id", "block_reward", "puzzle_reward") == [(0, 0, 0), (1, None, 5)]
+    assert rows_of(
+        warehouse.rows("fact_blocks"), "block_id", "block_reward", "puzzle_reward"
+    ) == [(0, 0, 0), (1, None, 5)]
 
 
 def test_reward_shares_are_rounded_to_six_decimals_away_from_zero(warehouse_of):
@@ -59,8 +64,13 @@ def test_reward_shares_are_rounded_to_six_decimals_away_from_zero(warehouse_of):
 
     warehouse = warehouse_of(mined(1, 1, 2, None), mined(2, -1, 2_000_001), mined(3, -4, 4))
     assert rows_of(warehouse.rows("fact_block_solutions"), "target", "reward_raw") == [
-        *[(None, None), (-4, None), (-1, -3.0)],
-        *[(1, 999_999.0), (2, 2_000_001.0), (4, None), (2_000_001, 3_000_003.0)],
+        (None, None),
+        (-4, None),
+        (-1, -3.0),
+        (1, 999_999.0),
+        (2, 2_000_001.0),
+        (4, None),
+        (2_000_001, 3_000_003.0),
     ]
 
 
@@ -101,10 +111,14 @@ def test_each_transfer_function_reveals_its_own_sides(warehouse_of):
 
 def test_swaps_are_scaled_by_registered_tokens_and_the_coin_cannot_be_registered_over(warehouse_of):
     def register(token):
-        return transaction(token, call(token, chain.TOKEN_PROGRAM, "register_token", [token, packed("Gold"), packed("GLD"), "2u8"]))
+        return transaction(
+            token, call(token, chain.TOKEN_PROGRAM, "register_token", [token, packed("Gold"), packed("GLD"), "2u8"])
+        )
 
     def report(call_id, *tokens):
-        return call(call_id, chain.EXCHANGE_REPORT_PROGRAM, "report", ["7field", "7field", *tokens, "500u128", "500u128"])
+        return call(
+            call_id, chain.EXCHANGE_REPORT_PROGRAM, "report", ["7field", "7field", *tokens, "500u128", "500u128"]
+        )
 
     hops = [report("first", chain.COIN_TOKEN_ID, "gold"), report("second", "gold", "unknown")]
     swap = transaction("swap", *hops, call("root", "VORN_pool.kelm", "Swap_exact"))

@@ -75,7 +75,8 @@ def test_every_declared_check_fits_its_table(spark, sample_folder):
 
 def test_blocks_without_transaction_rows_are_reconciled_only_on_request(warehouse_of):
     warehouse = warehouse_of(
-        delivery(block(1, march(1), transaction(None))), delivery(block(2, march(1), transaction("a"), transaction(None)))
+        delivery(block(1, march(1), transaction(None))),
+        delivery(block(2, march(1), transaction("a"), transaction(None))),
     )
     tables = warehouse.rows("silver_blocks"), warehouse.rows("transaction_outcomes")
     assert rows_of(reconcile.transaction_count_gaps(*tables)) == [(2, 2, 1)]

@@ -47,7 +47,13 @@ def crowded(spark, settings):
 
 @pytest.mark.parametrize(
     "name, parses",
-    [("silver_blocks", 1), ("fact_block_solutions", 2), ("fact_block_round_batches", 2), ("fact_transfers", 2), ("transaction_outcomes", 2)],
+    [
+        ("silver_blocks", 1),
+        ("fact_block_solutions", 2),
+        ("fact_block_round_batches", 2),
+        ("fact_transfers", 2),
+        ("transaction_outcomes", 2),
+    ],
 )
 def test_documents_are_not_parsed_again_for_filters_or_columns(unstored, name, parses):
     assert plan_of(unstored.rows(name)).count("from_json(") == parses
@@ -55,7 +61,14 @@ def test_documents_are_not_parsed_again_for_filters_or_columns(unstored, name, p
 
 @pytest.mark.parametrize(
     "name",
-    ["silver_transactions", "silver_transitions", "transitions_fee", "native_transfers", "fact_block_solutions", "fact_blocks"],
+    [
+        "silver_transactions",
+        "silver_transitions",
+        "transitions_fee",
+        "native_transfers",
+        "fact_block_solutions",
+        "fact_blocks",
+    ],
 )
 def test_unnesting_a_stored_parent_shuffles_nothing(stored, name):
     assert "Exchange" not in plan_of(stored.derive(name))
@@ -110,5 +123,9 @@ def test_a_crowded_file_is_split_when_it_meets_its_registration(crowded):
 
 def test_a_crowded_date_is_written_by_several_tasks(crowded, new_table):
     table = new_table(by_block_date())
-    table.replace(crowded.selectExpr("key as block_id", "make_timestamp_ntz(2025, 3, 1 + key % 20, 0, 0, 0) as block_timestamp", "text"))
+    table.replace(
+        crowded.selectExpr(
+            "key as block_id", "make_timestamp_ntz(2025, 3, 1 + key % 20, 0, 0, 0) as block_timestamp", "text"
+        ),
+    )
     assert len(table.read([march(1).date()]).inputFiles()) > 1

@@ -28,7 +28,9 @@ def test_rows_are_stored_by_date_with_bloom_filters(spark, new_table):
     table = new_table(LAYOUT)
     assert rows_of(table.read(), "block_id", "block_date") == [(1, date(2025, 3, 1)), (2, date(2025, 3, 2)), (3, None)]
     assert rows_of(table.read([None, date(2025, 3, 2)]), "block_id") == [(2,), (3,)]
-    filtered = duckdb.sql(f"SELECT path_in_schema FROM parquet_metadata('{table.path}/**/*.parquet') WHERE bloom_filter_length")
+    filtered = duckdb.sql(
+        f"SELECT path_in_schema FROM parquet_metadata('{table.path}/**/*.parquet') WHERE bloom_filter_length"
+    )
     assert filtered.fetchall() == [("run_id",)] * 3
 
 
@@ -78,6 +80,15 @@ def test_a_run_appends_once(spark, new_table):
     assert rows_of(new_table(LAYOUT).read(), "run_id") == [("a",), ("b",)]
 
 
+def test_compacting_joins_the_folders_of_a_partition_and_keeps_its_rows(spark, new_table):
+    table = new_table(LAYOUT)
+    for run_id, time in zip("abcde", (march(1), march(2), march(2), None, None)):
+        table.append(blocks(spark, (1, time, run_id)), run_id)
+    rows, untouched = rows_of(table.read()), table.folders[0]
+    table.compact("f")
+    assert len(table.folders) == 3 and untouched in table.folders and rows_of(table.read()) == rows
+
+
 @pytest.mark.parametrize("remembered", [1, 1000])
 def test_a_follower_sees_each_later_run_however_far_it_is_behind(spark, new_table, monkeypatch, remembered):
     monkeypatch.setattr(tables, "REMEMBERED_RUNS", remembered)
@@ -119,4 +130,6 @@ def test_landed_lines_keep_their_payload_and_get_their_key_from_the_path(spark,
         (None, None, march(3)),
         (10000, payload, march(1)),
     ]
-    assert rows_of(read_landing_folder(spark, str(tmp_path), modified_after=march(2, 23)), "last_modified") == [(march(3),)]
+    assert rows_of(
+        read_landing_folder(spark, str(tmp_path), modified_after=march(2, 23)), "last_modified"
+    ) == [(march(3),)]

@@ -17,8 +17,19 @@ HEIGHTS = 120
 ADDRESSES = [f"kelm1{letter}" for letter in "abcdefghijklmnopqrstuvwxyzé"] + ["KELM1A"]
 TOKENS = ["1field", "2field", "3field", "4field", chain.COIN_TOKEN_ID]
 BORDERS = [
-    *(time - timedelta(minutes=back) for time in RUN_TIMES for back in (0, 5, 6, 20, 6 * 60, 12 * 60, 24 * 60, 72 * 60)),
-    *(march(8), march(8, 12), march(9, 2, 30), march(15), march(15, 12), march(21), march(22, 6, 45), march(23)),
+    *(
+        time - timedelta(minutes=back)
+        for time in RUN_TIMES
+        for back in (0, 5, 6, 20, 6 * 60, 12 * 60, 24 * 60, 72 * 60)
+    ),
+    march(8),
+    march(8, 12),
+    march(9, 2, 30),
+    march(15),
+    march(15, 12),
+    march(21),
+    march(22, 6, 45),
+    march(23),
 ]
 
 
@@ -39,7 +50,9 @@ class _Dice(random.Random):
 
     def amount(self, unit: str) -> str:
         widest = 2 ** int(unit[1:]) - 1
-        return self.mostly(f"{self.randrange(10**7)}{unit}", f"0{unit}", f"{widest}{unit}", f"-5{unit}", "1e3", unit, "12")
+        return self.mostly(
+            f"{self.randrange(10**7)}{unit}", f"0{unit}", f"{widest}{unit}", f"-5{unit}", "1e3", unit, "12"
+        )
 
     def transfer(self, call_id: str) -> dict:
         program = self.mostly(chain.COIN_PROGRAM, chain.TOKEN_PROGRAM)
@@ -74,7 +87,9 @@ class _Dice(random.Random):
             return self.thinned({"transitions": [self.thinned(make(call_ids.pop())) for _ in range(self.randrange(5))]})
 
         payer = self.mostly([self.choice(ADDRESSES)], [])
-        fee = call(call_ids.pop(), chain.COIN_PROGRAM, "fee", [self.mostly(f"{self.randrange(10**5)}u64", "9u64\n")], payer)
+        fee = call(
+            call_ids.pop(), chain.COIN_PROGRAM, "fee", [self.mostly(f"{self.randrange(10**5)}u64", "9u64\n")], payer
+        )
         fee["inputs"].append({"type": self.one_of("public", "private"), "value": "100u64"})
         source = self.one_of("program a.kelm;", "// é\nprogram  b.kelm;x;", "Program c;", "program credits.kelm;")
         deployment = self.thinned({"edition": self.randrange(2), "program": source, "verifying_keys": [["k", ["v"]]]})
@@ -98,7 +113,9 @@ class _Dice(random.Random):
 
     def document(self, height: int, time: datetime) -> dict:
         call_ids = [f"call{number}" for number in self.sample(range(max(0, height - 9) * 20, height * 20 + 60), 60)]
-        tx_ids = [f"tx{number}" for number in self.sample(range(max(0, height - 4) * 4, height * 4 + 5), self.randrange(5))]
+        tx_ids = [
+            f"tx{number}" for number in self.sample(range(max(0, height - 4) * 4, height * 4 + 5), self.randrange(5))
+        ]
         solutions = [
             {
                 "target": self.mostly(self.randrange(4), -1, -3, None, 2**63 - 1, 1_999_999),
@@ -109,7 +126,11 @@ class _Dice(random.Random):
         ]
         subdag = {
             str(number): [
-                {"batch_header": self.thinned({"author": author, "transmission_ids": tx_ids}) | {"batch_id": f"{number}{author}"}}
+                {
+                    "batch_header": self.thinned(
+                        {"author": author, "transmission_ids": tx_ids}
+                    ) | {"batch_id": f"{number}{author}"},
+                }
                 for author in self.sample(ADDRESSES[:4], self.randrange(3))
             ]
             for number in range(height, height + self.randrange(3))
@@ -119,7 +140,10 @@ class _Dice(random.Random):
             height,
             self.mostly(time, self.time(), self.time(), self.choice(BORDERS), None),
             *(self.transaction(tx_id, index, call_ids) for index, tx_id in enumerate(tx_ids)),
-            ratifications=[self.thinned({"type": kind, "amount": self.mostly(13_000_001, -7, 2**63 - 1)}) for kind in kinds],
+            ratifications=[
+                self.thinned({"type": kind, "amount": self.mostly(13_000_001, -7, 2**63 - 1)}) for kind in kinds
+            ],
+            block_hash=self.mostly(f"hash{height}", f"fork{height}"),
             solutions={"solutions": {"solutions": solutions}},
             authority={"subdag": self.thinned({"subdag": subdag})},
         )
@@ -129,16 +153,26 @@ class _Dice(random.Random):
     def deliveries(self) -> tuple[list[dict], list[dict]]:
         responses, registrations = [], []
         for number in range(HEIGHTS):
-            name = self.mostly(f"lake/kelm/blocks/0_{number}.json", f"a/b/c/00_{number}", f"{number}/b/c/0", f"x_{number}")
+            name = self.mostly(
+                f"lake/kelm/blocks/0_{number}.json", f"a/b/c/00_{number}", f"{number}/b/c/0", f"x_{number}"
+            )
             time = march(1) + timedelta(minutes=247 * number)
             for _ in range(self.mostly(1, 0, 2, 3)):
                 seen = self.mostly(time + timedelta(minutes=30), self.time(), self.choice(BORDERS))
-                registrations.append({"file_name": name, "registered_on": seen, "last_modified": self.mostly(seen, time)})
+                registrations.append(
+                    {"file_name": name, "registered_on": seen, "last_modified": self.mostly(seen, time)}
+                )
             for height in (0, number, self.mostly(number, self.randrange(HEIGHTS))):
                 made = self.document(height, time)
                 text = json.dumps(made, ensure_ascii=self.random() < 0.5, indent=self.mostly(None, 1))
-                damaged = (text[:-1], f"{text} x", text + text, f"[{text}]", json.dumps(made | {"error": None}), '"no"', None)
-                row = {"block_number": self.mostly(height, 1), "file_name": name, "payload": self.mostly(text, *damaged)}
+                damaged = (
+                    text[:-1], f"{text} x", text + text, f"[{text}]", json.dumps(made | {"error": None}), '"no"', None
+                )
+                row = {
+                    "block_number": self.mostly(height, 1),
+                    "file_name": name,
+                    "payload": self.mostly(text, *damaged),
+                }
                 responses += [row | {"partition_key": 0 if self.random() < 0.95 else None}] * self.mostly(1, 2)
         return responses, registrations
 
@@ -149,18 +183,30 @@ class _Dice(random.Random):
             hour, changed = march(self.one_of(8, 9, 20), self.randrange(8), self.mostly(0, 30)), self.time()
             low = self.mostly(1.25, 0.0, -1.0)
             optional = {
-                **dict.fromkeys(["price", "open_price"], self.uniform(1, 3)),
-                **{"low_price": low, "close_price": self.one_of(low, 2.0, 200.0), "high_price": 2.75},
-                **{"is_deprecated": self.random() < 0.5, "is_imputed": self.random() < 0.5, "decimals": 6},
-                **{"blockchain_id": self.one_of("a", "B", None), "project_name": self.one_of("p", " é ")},
+                "price": self.uniform(1, 3),
+                "open_price": self.uniform(1, 3),
+                "high_price": 2.75,
+                "low_price": low,
+                "close_price": self.one_of(low, 2.0, 200.0),
+                "is_deprecated": self.random() < 0.5,
+                "is_imputed": self.random() < 0.5,
+                "decimals": 6,
+                "blockchain_id": self.one_of("a", "B", None),
+                "project_name": self.one_of("p", " é "),
                 "label_type": self.mostly(self.one_of("dex", "games"), "bridge", "bridge", "cex"),
             }
             row = self.thinned(optional) | {
-                **{"blockchain": self.mostly("kelm", "Kelm", "other"), "asset_id": self.mostly("kelm", "kelm ", "gold")},
-                **{"symbol": self.mostly("KELM", "kelm"), "provider": self.one_of("p", "P", "", "a/b=é*")},
+                "blockchain": self.mostly("kelm", "Kelm", "other"),
+                "asset_id": self.mostly("kelm", "kelm ", "gold"),
+                "symbol": self.mostly("KELM", "kelm"),
+                "provider": self.one_of("p", "P", "", "a/b=é*"),
                 "token_address": self.one_of("0xAb", "0xab", "", None if "provider" in id_column else "0xc"),
-                **{"price_hour": hour, "recorded_hour": hour, "inserted_timestamp": hour},
-                **{id_column: self.choice(ids), "modified_timestamp": changed, "landed_at": self.mostly(changed, self.time())},
+                "price_hour": hour,
+                "recorded_hour": hour,
+                "inserted_timestamp": hour,
+                "modified_timestamp": changed,
+                "landed_at": self.mostly(changed, self.time()),
+                id_column: self.choice(ids),
             }
             versions[row[id_column], changed] = [row] * self.mostly(1, 2)
         return [row for copies in versions.values() for row in copies]
@@ -170,7 +216,14 @@ def unruly_inputs(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     dice = _Dice(seed)
     raw_blocks, block_files = dice.deliveries()
-    responses = [f'{{"data":{HEIGHTS + 3}}}', '{"data":900} x', '{"data":"901"}', '{"data":902.0}', '[{"data":903}]', None]
+    responses = [
+        f'{{"data":{HEIGHTS + 3}}}',
+        '{"data":900} x',
+        '{"data":"901"}',
+        '{"data":902.0}',
+        '[{"data":903}]',
+        None,
+    ]
     tables = {
         "raw_blocks": raw_blocks,
         "block_files": block_files,
