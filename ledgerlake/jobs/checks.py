@@ -1,12 +1,12 @@
 """The check job: apply a suite to the warehouse, store failing rows and results, and decide whether to alert."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.operators.joins import union_all
@@ -15,11 +15,11 @@ from ledgerlake.plans.metrics import tx_metrics_hourly
 from ledgerlake.plans.transactions import MESSAGES
 from ledgerlake.quality.checks import Check, HasColumn, RowCheck, row_failures
 from ledgerlake.quality.slices import publish_recent_slices
-from ledgerlake.quality.suites import Suite
+from ledgerlake.quality.suites import Suite, Target
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.constants import constant_rows
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import staging
 from ledgerlake.sources.tables import Layout, Load, MissingTableError, Table
 from ledgerlake.warehouse import Warehouse
 
@@ -30,27 +30,16 @@ RESULTS = Layout(("suite", "run_id"), {"suite": "suite"}, key_fixes_partition=Tr
 RESULT_SCHEMA = """
     check_id string, table_name string, scope string, check_name string, column_name string, row_filter string,
     severity string, failures bigint, status string"""
-FAILURE_SCHEMA = """
-    table_name string, scope string, check_number int, check_name string, column_name string, failing_row string"""
+FAILURE_SCHEMA = "check_id string, failing_row string"
 
 # Left out of stored failing rows, so that checking a table never reads its bulk. The keys lead back to them.
-BULKY_COLUMNS = ("document", *MESSAGES, "program", "verifying_keys")
+BULKY_COLUMNS = {"document", *MESSAGES, "program", "verifying_keys"}
 
 
 class ChecksFailedError(RuntimeError):
     """At least one check failed, or could not be applied."""
 
 
-@dataclass(frozen=True)
-class _Target:
-    """A table or its recent slice, with the checks on it."""
-
-    table_name: str
-    scope: str
-    checks: Sequence[Check]
-    read: Callable[[str], DataFrame]
-
-
 def failures_table(warehouse: Warehouse, suite_name: str) -> Table:
     """The rows that failed in the suite's latest run."""
     return warehouse.table(f"check_failures_{suite_name}")
@@ -61,39 +50,37 @@ def run_suite(warehouse: Warehouse, run: Run, suite: Suite) -> DataFrame:
 
     No outcome stops the run. A check that can't be applied, say for a missing column, gets the status "error".
     """
-
-    def read_whole(name: str) -> DataFrame:
-        if name == "tx_metrics_hourly":
-            return tx_metrics_hourly(warehouse.rows("fact_transactions"), run.time)
-        return warehouse.rows(name)
-
     slices = publish_recent_slices(warehouse, suite.recent) if suite.recent else {}
-    targets = [_Target(name, "whole", checks, read_whole) for name, checks in suite.whole.items()]
-    targets += [
-        _Target(name, "recent", checks, lambda name: slices[name].rows) for name, checks in suite.recent.items()
-    ]
-
     failures = failures_table(warehouse, suite.name)
-    outcomes = side_by_side(warehouse.spark, lambda target: _write_failures(failures, target, run), targets)
-    failures.commit([load for load, _ in outcomes], replacing=None, run_id=run.id)
-
-    tallies = failures.read().groupBy("table_name", "scope", "check_number").count().collect()
-    counts = {tuple(row[:3]): row["count"] for row in tallies}
-    results = []
-    for target, (_, skipped) in zip(targets, outcomes):
-        for number, check in enumerate(target.checks):
-            found = None if number in skipped else counts.get((target.table_name, target.scope, number), 0)
-            results.append(_result(suite, target.table_name, target.scope, check, found))
-    return _store_results(warehouse, run, suite.name, results)
-
+    loads, applied = [Load(StructType.fromDDL(FAILURE_SCHEMA), ())], set()
 
-def run_check(warehouse: Warehouse, run: Run, table_name: str, check: Check, order: Sequence[Column] = ()) -> DataFrame:
+    def apply(target: Target) -> None:
+        name = target.table_name
+        try:
+            rows = slices[name].rows if target.scope == "recent" else _whole_table(warehouse, name, run)
+        except MissingTableError:
+            log.error("Table %s can't be checked because it isn't stored.", name)
+            return
+        checks = {check_id: check for check_id, check in target.checks.items() if _fits(check_id, check, rows, run)}
+        loads.extend(_write_failures(failures, rows, checks, run, is_view=not warehouse.table(name).exists))
+        applied.update(checks)
+
+    side_by_side(warehouse.spark, apply, suite.targets())
+    failures.commit(loads, replacing=None, run_id=run.id)
+    counts = dict.fromkeys(applied, 0) | dict(failures.read().groupBy("check_id").count().collect())
+    return _store_results(warehouse, run, suite, counts)
+
+
+def run_check(
+    warehouse: Warehouse, run: Run, table_name: str, check: Check, order: Sequence[Column] = ()
+) -> DataFrame:
     """Apply one check, store its result, and return its stored failing rows with all their columns."""
-    name = "_".join([table_name, check.name, *check.columns])
+    suite = Suite("_".join([table_name, check.name, *check.columns]), {table_name: [check]})
     failing = check.failing_rows(warehouse.rows(table_name), run.time)
-    # A sort samples its input first, which would apply the check twice.
-    stored = store_failures(warehouse, run, name, materialize(failing).orderBy(*order) if order else failing)
-    _store_results(warehouse, run, name, [_result(Suite(name), table_name, "whole", check, stored.count())])
+    with staging() as stage:
+        # A sort samples its input first, which would apply the check twice.
+        stored = store_failures(warehouse, run, suite.name, stage(failing).orderBy(*order) if order else failing)
+    _store_results(warehouse, run, suite, {suite.check_id(table_name, "whole", check): stored.count()})
     return stored
 
 
@@ -130,71 +117,72 @@ def raise_on_alert(summary: DataFrame) -> None:
         raise ChecksFailedError("\n".join(f"Suite {row['suite']}:\n{row['fail_messages']}" for row in alerts))
 
 
-def _write_failures(failures: Table, target: _Target, run: Run) -> tuple[Load, set[int]]:
-    """Write the target's failing rows in one Spark job. Also returns the numbers of inapplicable checks."""
-    nothing = Load(constant_rows(failures.spark, [], FAILURE_SCHEMA).schema, ())
-    try:
-        rows = target.read(target.table_name)
-    except MissingTableError:
-        log.error("Table %s can't be checked because it isn't stored.", target.table_name)
-        return nothing, set(range(len(target.checks)))
-
-    parts, row_checks, skipped = [], {}, set()
-    for number, check in enumerate(target.checks):
-        if isinstance(check, HasColumn) and check.holds(rows.schema):
-            continue
-        try:
-            failing = check.failing_rows(rows, run.time)
-        except AnalysisException as problem:
-            log.error("Check %s can't be applied to %s: %s", check.name, target.table_name, problem.getCondition())
-            skipped.add(number)
-            continue
-        if isinstance(check, RowCheck):
-            row_checks[number] = check
-        else:
-            parts.append(_as_json(failing, F.lit(number)))
-    if row_checks:
-        failing = row_failures(rows, list(row_checks.values()), run.time)
-        parts.append(_as_json(failing, F.get(F.lit(list(row_checks)), "check_index")))
-    if not parts:
-        return nothing, skipped
-
-    described = union_all(parts).select(
-        F.lit(target.table_name).alias("table_name"),
-        F.lit(target.scope).alias("scope"),
-        "check_number",
-        F.get(F.lit([check.name for check in target.checks]), "check_number").alias("check_name"),
-        F.get(F.lit([check.column_name for check in target.checks]), "check_number").alias("column_name"),
-        "failing_row",
-    )
-    return failures.write_load(described), skipped
+def _whole_table(warehouse: Warehouse, name: str, run: Run) -> DataFrame:
+    """A table by name, including the one view that depends on the time."""
+    if name == "tx_metrics_hourly":
+        return tx_metrics_hourly(warehouse.rows("transaction_outcomes"), run.time)
+    return warehouse.rows(name)
 
 
-def _as_json(failing: DataFrame, number: Column) -> DataFrame:
-    shown = [name for name in failing.columns if name not in (*BULKY_COLUMNS, "check_index")]
-    text = F.to_json(F.struct(*shown), {"ignoreNullFields": "false"})
-    return failing.select(number.alias("check_number"), text.alias("failing_row"))
-
-
-def _result(suite: Suite, table_name: str, scope: str, check: Check, failures: int | None) -> dict[str, object]:
-    return {
-        "check_id": suite.check_id(table_name, scope, check),
-        "table_name": table_name,
-        "scope": scope,
-        "check_name": check.name,
-        "column_name": check.column_name,
-        "row_filter": check.where,
-        "severity": check.severity,
-        "failures": failures,
-        "status": "error" if failures is None else check.status(failures),
+def _fits(check_id: str, check: Check, rows: DataFrame, run: Run) -> bool:
+    """Whether Spark can make sense of the check on these rows. No data is read."""
+    try:
+        if not isinstance(check, HasColumn):
+            check.failing_rows(rows, run.time)
+    except AnalysisException as problem:
+        log.error("Check %s can't be applied: %s", check_id, problem.getCondition())
+        return False
+    return True
+
+
+def _write_failures(table: Table, rows: DataFrame, checks: Mapping[str, Check], run: Run, is_view: bool) -> list[Load]:
+    """Write the failing rows of all checks in one job. Row checks share a scan, and a view is computed once."""
+    row_checks = {check_id: check for check_id, check in checks.items() if isinstance(check, RowCheck)}
+    others = {
+        check_id: check
+        for check_id, check in checks.items()
+        if check_id not in row_checks and not (isinstance(check, HasColumn) and check.holds(rows.schema))
     }
+    scans = len(others) + bool(row_checks)
+    if not scans:
+        return []
+    with staging() as stage:
+        if is_view and scans > 1:
+            unused = [name for name in BULKY_COLUMNS if not any(check.mentions(name) for check in checks.values())]
+            rows = stage(rows.drop(*unused))
+        parts = [_as_json(check.failing_rows(rows, run.time), F.lit(check_id)) for check_id, check in others.items()]
+        if row_checks:
+            failing = row_failures(rows, list(row_checks.values()), run.time)
+            parts.append(_as_json(failing, F.get(F.lit(list(row_checks)), "check_index")))
+        return [table.write_load(union_all(parts))]
+
+
+def _as_json(failing: DataFrame, check_id: Column) -> DataFrame:
+    shown = [name for name in failing.columns if name not in {*BULKY_COLUMNS, "check_index"}]
+    text = F.to_json(F.struct(*shown), {"ignoreNullFields": "false"})
+    return failing.select(check_id.alias("check_id"), text.alias("failing_row"))
 
 
-def _store_results(warehouse: Warehouse, run: Run, suite_name: str, results: Sequence[dict]) -> DataFrame:
+def _store_results(warehouse: Warehouse, run: Run, suite: Suite, counts: Mapping[str, int]) -> DataFrame:
     """Add the run's results to those of earlier runs; a repeated run replaces its own."""
+    results = [
+        {
+            "check_id": check_id,
+            "table_name": table_name,
+            "scope": scope,
+            "check_name": check.name,
+            "column_name": check.column_name,
+            "row_filter": check.where,
+            "severity": check.severity,
+            "failures": counts.get(check_id),
+            "status": check.status(counts[check_id]) if check_id in counts else "error",
+        }
+        for table_name, scope, checks in suite.targets()
+        for check_id, check in checks.items()
+    ]
     rows = constant_rows(warehouse.spark, results, RESULT_SCHEMA).withColumns(
-        {"suite": F.lit(suite_name), "run_id": F.lit(run.id), "check_time": timestamp(run.time)}
+        {"suite": F.lit(suite.name), "run_id": F.lit(run.id), "check_time": timestamp(run.time)}
     )
     table = warehouse.table(RESULTS_TABLE, RESULTS)
     delete_insert(table, rows, run_id=run.id)
-    return table.read([suite_name]).where(F.col("run_id") == run.id)
+    return table.read([suite.name]).where(F.col("run_id") == run.id)

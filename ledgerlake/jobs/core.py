@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.jobs.ingest import OVERLAP, documents_in
-from ledgerlake.operators.joins import lookup, union_all
+from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import high_water_mark, merge
 from ledgerlake.plans import blocks, deliveries
 from ledgerlake.plans.transactions import fact_transactions, publish_transactions, settle
+from ledgerlake.plans.worklist import missed_deliveries
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.scratch import staged
@@ -64,17 +65,15 @@ def load_blocks(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.
 
 
 def load_missed_blocks(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Merge the heights that aren't stored from the file which the ingest ledger names, and return them.
+    """Merge the heights for which the ingest ledger knows a later delivery than the stored one, and return them.
 
-    Only those files are parsed. The next incremental run carries the blocks on to the other tables.
+    Only those deliveries' files are parsed. The next incremental run carries the blocks on to the other tables.
     """
     warehouse.require("blocks_complete", "silver_blocks")
-    table, origin = warehouse.table("silver_blocks"), ["block_id", "file_name"]
-    fetched = warehouse.rows("blocks_complete").selectExpr("block_number as block_id", "file_name", "delivered_at")
-    repair = Run(run.time, f"{run.id}-missed")
-    with staged(fetched.join(table.read(), origin, "left_anti")) as missed:
+    table, repair = warehouse.table("silver_blocks"), Run(run.time, f"{run.id}-missed")
+    with staged(missed_deliveries(table.read(), *map(warehouse.rows, ("blocks_complete", "block_files")))) as missed:
         files = missed.groupBy("file_name").agg(F.max("delivered_at").alias("inserted_timestamp"))
-        current = blocks.silver_blocks(documents_in(warehouse.inputs, files)).join(missed, origin, "left_semi")
+        current = blocks.silver_blocks(documents_in(warehouse.inputs, files)).join(missed, "block_id", "left_semi")
         merge(table, repair.stamp(current), check_keys=False, run_id=repair.id)
     return table.read().where(F.col("run_id") == repair.id)
 
@@ -99,10 +98,12 @@ def merge_late_fees(table: Table, transactions: DataFrame, fees: DataFrame, run:
         merge(table, run.stamp(fact_transactions(transactions, fees)), check_keys=False, run_id=run.id)
         return
     is_new = F.col("modified_timestamp") >= timestamp(mark)
-    changes = union_all(source.where(is_new).select("tx_id", "block_timestamp") for source in (transactions, fees))
-    earliest_date = changes.agg(F.to_date(F.min("block_timestamp")).cast("timestamp_ntz")).first()[0]
-    # A higher block can carry an earlier time, so inclusions are looked up by id; fees can be cut off by date.
-    candidates = lookup(transactions, changes.select("tx_id").distinct(), "tx_id", "left_semi")
-    recent_fees = since(fees, earliest_date).withColumn("fee_is_new", is_new)
-    changed = settle(candidates, recent_fees, "fee_raw", "fee_payer", "fee_is_new").where(is_new | F.col("fee_is_new"))
-    merge(table, run.stamp(publish_transactions(changed)), check_keys=False, run_id=run.id)
+    new_rows = union_all(source.where(is_new).select("tx_id", "block_timestamp") for source in (transactions, fees))
+    with staged(new_rows.groupBy("tx_id").agg(F.to_date(F.min("block_timestamp")).alias("day"))) as changes:
+        earliest_date = changes.agg(F.min("day").cast("timestamp_ntz")).first()[0]
+        # A higher block can carry an earlier time, so inclusions are looked up by id; fees can be cut off by date.
+        candidates = transactions.join(changes, "tx_id", "left_semi")
+        recent_fees = since(fees, earliest_date).withColumn("fee_is_new", is_new)
+        settled = settle(candidates, recent_fees, "fee_raw", "fee_payer", "fee_is_new")
+        changed = publish_transactions(settled.where(is_new | F.col("fee_is_new")))
+        merge(table, run.stamp(changed), check_keys=False, run_id=run.id)

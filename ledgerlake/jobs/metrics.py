@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.times import hour_of
 from ledgerlake.jobs.ingest import documents_new_to
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import delete_insert
 from ledgerlake.plans.blocks import silver_blocks
 from ledgerlake.plans.metrics import HOUR, block_metrics_hourly, ez_core_metrics_hourly, tx_metrics_hourly
-from ledgerlake.plans.transactions import inclusions, inclusions_of, transaction_outcomes
+from ledgerlake.plans.transactions import inclusions, transaction_outcomes
 from ledgerlake.runs import Run
 from ledgerlake.sources.scratch import staged
 from ledgerlake.sources.tables import Table, by_block_date, by_date
@@ -51,7 +52,9 @@ def refresh_from_deliveries(warehouse: Warehouse, run: Run, prices: DataFrame) -
         return
     digests, included = _track_blocks(warehouse, run)
     start = digests.unseen_by(table).agg(hour_of(F.min("block_timestamp"))).first()[0]
-    candidates = inclusions_of(included.read(), since(included.read(), start)) if start else included.read()
+    candidates = included.read()
+    if start:
+        candidates = lookup(candidates, since(candidates, start).select("tx_id").distinct(), "tx_id", "left_semi")
     hours = hourly_rows(digests.read(), transaction_outcomes(candidates), prices, run, start)
     delete_insert(table, hours, run_id=run.id, absorbing=[digests])
 

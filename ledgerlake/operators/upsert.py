@@ -1,8 +1,8 @@
 """Keyed changes to stored tables: merge, delete and insert, and best-row-wins.
 
-Each operator stages its batch, finds the partitions that the batch touches from the key columns alone,
-rewrites only those, and publishes them in one commit. Columns that the batch adds are added to the table;
-stored columns keep their types. An empty batch changes nothing.
+Each operator stages its batch, finds the partitions that hold the batch's keys from the key columns alone,
+rewrites only those, appends to the others, and publishes it all in one commit. Columns that the batch adds are
+added to the table; stored columns keep their types. An empty batch changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,6 +24,8 @@ KEPT_ON_UPDATE = ("inserted_timestamp",)
 
 # Up to this size, searching a whole table for keys is quicker than first working out where they can be.
 FOLDERS_SEARCHED_WHOLE = 100
+# A partition with more folders than this is rewritten rather than appended to.
+FOLDERS_PER_PARTITION = 32
 
 Scope = Callable[[Table, DataFrame], Column]
 
@@ -103,14 +105,14 @@ def merge(
         kept = [name for name in table.schema.names if name in keep or name not in supplied]
         in_scope = scope(table, batch) if scope else F.lit(True)
         batch = _conformed(batch, table)
-        partitions = _touched_partitions(table, batch, in_scope=in_scope)
+        partitions = _partitions_to_rewrite(table, batch, in_scope)
         stored = table.read(partitions).withColumn("_in_scope", in_scope)
 
         earlier = stored.where("_in_scope").select(*_renamed(key), F.struct("_in_scope", *kept).alias("_stored"))
         inherited = {name: F.expr(f"if(_stored is null, `{name}`, _stored.`{name}`)") for name in kept}
         changed = batch.join(earlier, _same_key(key), "left").withColumns(inherited).select(batch.columns)
         unchanged = stored.join(batch.select(_renamed(key)), _same_key(key) & F.col("_in_scope"), "left_anti")
-        _rewrite(table, partitions, _together(unchanged.drop("_in_scope"), changed), run_id, absorbing)
+        _publish(table, partitions, _together(unchanged.drop("_in_scope"), changed), run_id, absorbing)
 
 
 def delete_insert(
@@ -124,6 +126,7 @@ def delete_insert(
     """Delete the stored rows whose key is in the batch or in `also_delete`, and insert the batch.
 
     The key need not be unique: with `block_id` as the key, a block's rows are replaced as a group.
+    `also_delete` is read twice, and is best staged, so that Spark knows whether it can be broadcast.
     """
     key = table.layout.key
     if not table.exists:
@@ -132,9 +135,9 @@ def delete_insert(
     with staged(batch) as batch:
         batch = _conformed(batch, table)
         doomed = union_all(rows.select(*key) for rows in (batch, also_delete) if rows is not None).distinct()
-        partitions = _touched_partitions(table, batch, keys=doomed)
+        partitions = _partitions_to_rewrite(table, doomed)
         unchanged = _join_keys(table.read(partitions), doomed, key, "left_anti")
-        _rewrite(table, partitions, _together(unchanged, batch), run_id, absorbing)
+        _publish(table, partitions, _together(unchanged, batch), run_id, absorbing)
 
 
 def merge_best(table: Table, batch: DataFrame, order: Sequence[Column], *, run_id: str | None = None) -> None:
@@ -149,7 +152,7 @@ def merge_best(table: Table, batch: DataFrame, order: Sequence[Column], *, run_i
         return
     with staged(batch) as batch:
         batch = _conformed(batch, table)
-        partitions = _touched_partitions(table, batch)
+        partitions = _partitions_to_rewrite(table, batch)
         stored = table.read(partitions)
         rivals = _together(_join_keys(stored, batch, key, "left_semi").withColumn("_stored", F.lit(True)), batch)
         inherited = {
@@ -158,7 +161,7 @@ def merge_best(table: Table, batch: DataFrame, order: Sequence[Column], *, run_i
             if name in stored.columns
         }
         best = first_by(rivals.withColumns(inherited), key, [*order, F.desc_nulls_last("_stored")]).drop("_stored")
-        _rewrite(table, partitions, _together(_join_keys(stored, batch, key, "left_anti"), best), run_id)
+        _publish(table, partitions, _together(_join_keys(stored, batch, key, "left_anti"), best), run_id)
 
 
 def synchronize(table: Table, current: DataFrame, *, ignore: Sequence[str] = (), run_id: str | None = None) -> None:
@@ -204,15 +207,12 @@ def _conformed(batch: DataFrame, table: Table) -> DataFrame:
     return table.layout.with_partitions(batch.withColumns(casts))
 
 
-def _touched_partitions(
-    table: Table, batch: DataFrame, keys: DataFrame | None = None, in_scope: Column | str = "true"
-) -> list[object] | None:
-    """The partitions that receive batch rows or hold one of the `keys`, which default to the batch's.
+def _partitions_to_rewrite(table: Table, keys: DataFrame, in_scope: Column | str = "true") -> list[object] | None:
+    """The partitions that may hold one of the `keys`. None stands for the whole of an unpartitioned table.
 
-    One value per partition folder is collected. None stands for the whole of an unpartitioned table.
+    At most one value per partition is collected.
     """
-    layout, keys = table.layout, batch if keys is None else keys
-    column = layout.partition_column
+    layout, column = table.layout, table.layout.partition_column
     if column is None:
         return [] if keys.isEmpty() else None
     if layout.key_fixes_partition:
@@ -221,14 +221,16 @@ def _touched_partitions(
         stored = table.read().where(in_scope)
         if layout.sort_by in layout.key and len(table.folders) > FOLDERS_SEARCHED_WHOLE:
             stored = prefilter_near(stored, layout.sort_by, keys)
-        values = _join_keys(stored, keys, layout.key, "left_semi").select(column).union(batch.select(column))
-    return [row[0] for row in values.distinct().collect()]
+        values = _join_keys(stored, keys, layout.key, "left_semi").select(column)
+    return [row[0] for row in values.distinct().collect()] + table.scattered_partitions(FOLDERS_PER_PARTITION)
 
 
-def _rewrite(
+def _publish(
     table: Table, partitions: list[object] | None, rows: DataFrame, run_id: str | None, absorbing: Sequence[Table] = ()
 ) -> None:
-    if partitions != [] or set(rows.columns) != set(table.schema.names):
+    """Commit the rows in place of the partitions; those that belong to other partitions are appended."""
+    is_wider = set(rows.columns) != set(table.schema.names)
+    if partitions != [] or is_wider or not rows.isEmpty():
         table.commit([table.write_load(rows)], replacing=partitions, run_id=run_id, absorbing=absorbing)
     elif absorbing:
         table.commit([], replacing=(), run_id=run_id, absorbing=absorbing)

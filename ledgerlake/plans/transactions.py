@@ -11,7 +11,6 @@ from ledgerlake.functions.calls import SLOTS, argument, arguments, public_total
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import in_coins
 from ledgerlake.operators.dedupe import first_by
-from ledgerlake.operators.joins import lookup
 
 ORIGIN = ("block_id", "block_timestamp", "tx_id")
 MESSAGES = ("fee_msg", "execution_msg", "deployment_msg", "owner_msg", "finalize_msg", "rejected_msg")
@@ -110,11 +109,6 @@ def inclusions(blocks: DataFrame) -> DataFrame:
     )
 
 
-def inclusions_of(included: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every inclusion, in whichever block, of the transactions that occur in `wanted`."""
-    return lookup(included, wanted.select("tx_id").distinct(), "tx_id", "left_semi")
-
-
 def settle(transactions: DataFrame, fees: DataFrame, *fee_columns: str) -> DataFrame:
     """Each transaction at its highest block, with the `fee_columns` of its highest fee of the same date."""
     highest = [F.desc("block_id")]

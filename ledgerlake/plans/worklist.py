@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.documents import read_object
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.operators.dedupe import first_by
+from ledgerlake.operators.joins import lookup
+from ledgerlake.plans.deliveries import latest_registrations
 
 # Requests per run, per producer and per worker of the fetcher, and the start of a request's path.
 REQUESTS_PER_RUN = 16_000
@@ -30,6 +32,17 @@ def blocks_complete(documents: DataFrame) -> DataFrame:
     return first_by(fetched_heights(documents), ["block_number"], ledger_rank())
 
 
+def missed_deliveries(blocks: DataFrame, ledger: DataFrame, block_files: DataFrame) -> DataFrame:
+    """The ledger's entries whose height is absent from `blocks`, or is there from a file that they supersede."""
+    stored = blocks.selectExpr("block_id", "file_name as stored_file")
+    entries = ledger.selectExpr(
+        "block_number as block_id", "file_name", "delivered_at"
+    ).join(stored, "block_id", "left")
+    registered = latest_registrations(block_files).toDF("stored_file", "stored_at")
+    differing = lookup(entries.where("not file_name <=> stored_file"), registered, "stored_file")
+    return differing.where("stored_at is null or (delivered_at, file_name) > (stored_at, stored_file)")
+
+
 def expected_heights(chain_heads: DataFrame) -> DataFrame:
     """The heights that should exist, as one range from 0 to the greatest height that any node reported."""
     reported = chain_heads.select(read_object("response", "data: bigint"))

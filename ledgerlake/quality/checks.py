@@ -37,6 +37,9 @@ class Check:
     def column_name(self) -> str:
         return ",".join(self.columns)
 
+    def mentions(self, column: str) -> bool:
+        return column in self.columns or column in (self.where or "")
+
     def failing_rows(self, rows: DataFrame, check_time: datetime) -> DataFrame:
         if self.where:
             rows = rows.withColumn("check_time", timestamp(check_time)).where(self.where).drop("check_time")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, NumericType, StringType, TimestampNTZType
 
@@ -12,6 +13,14 @@ from ledgerlake.quality.checks import AcceptedValues, Between, Check, HasColumn,
 Declarations = Mapping[str, Sequence[Check]]
 
 
+class Target(NamedTuple):
+    """A table with the checks, by id, on its "whole" or on its "recent" slice."""
+
+    table_name: str
+    scope: str
+    checks: Mapping[str, Check]
+
+
 @dataclass(frozen=True)
 class Suite:
     """Checks by table name: on the `whole` table, and on its `recent` slice.
@@ -29,6 +38,16 @@ class Suite:
             return f"{table_name}.{check.name}"
         return f"{'recent_' if scope == 'recent' else ''}{table_name}.{check.name}.{check.column_name}"
 
+    def targets(self) -> list[Target]:
+        targets = []
+        for scope, declarations in (("whole", self.whole), ("recent", self.recent)):
+            for name, checks in declarations.items():
+                by_id = {self.check_id(name, scope, check): check for check in checks}
+                if len(by_id) < len(checks):
+                    raise ValueError(f"Two checks on {name} have the same id; give one of them another name.")
+                targets.append(Target(name, scope, by_id))
+        return targets
+
 
 def filled(columns: str) -> list[Check]:
     return [NotNull(column) for column in columns.split()]

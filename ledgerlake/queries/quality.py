@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import audit, core, noncore
-from ledgerlake.jobs.checks import BULKY_COLUMNS, run_check, run_suite, store_failures, summarize
+from ledgerlake.jobs.checks import run_check, run_suite, store_failures, summarize
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.prices import CANDLE_KEY
 from ledgerlake.quality import reconcile, suites
@@ -21,7 +21,6 @@ from ledgerlake.warehouse import Warehouse
 # The morning after the last run, when the daily checks are due.
 CHECK_TIME = datetime(2025, 3, 22, 6, 45)
 
-FULL_SUITE_VIEWS = [name for name in suites.FULL.whole if name != "silver_blocks"]
 UP_TO_YESTERDAY = "to_date(block_timestamp) < to_date(check_time)"
 UNIQUE_IDS = {
     "silver_transactions": "tx_id",
@@ -49,10 +48,9 @@ AUDIT_SUMMARY = (
 )
 
 
-def _with_facts(spark: SparkSession, folder: str, *often_read: str) -> Warehouse:
-    """A warehouse in which the blocks and the tables that several checks read are computed once."""
-    warehouse = prepared(spark, folder).holding("silver_blocks").holding("market_calls")
-    return warehouse.holding(*often_read, without=BULKY_COLUMNS)
+def _with_facts(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse in which the steps that many tables share are computed once."""
+    return prepared(spark, folder).holding("silver_blocks").holding("market_calls")
 
 
 def _by_column(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
@@ -152,13 +150,13 @@ def recent_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The results of the daily suite, which checks the last few days of the main facts."""
-    results = run_suite(_with_facts(spark, folder, *suites.RECENT.recent), Run.at(as_of), suites.RECENT)
+    results = run_suite(_with_facts(spark, folder), Run.at(as_of), suites.RECENT)
     return results.select("table_name", "check_name", "failures", "status")
 
 
 def full_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The results of the suite over all history. Those of its column and type checks are stored beside them."""
-    warehouse, run = _with_facts(spark, folder, *FULL_SUITE_VIEWS), Run.at(as_of)
+    warehouse, run = _with_facts(spark, folder), Run.at(as_of)
     run_suite(warehouse, run, suites.SCHEMA)
     results = run_suite(warehouse, run, suites.FULL)
     return results.select("table_name", "check_name", "column_name", "failures", "status")
@@ -166,7 +164,7 @@ def full_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 def suite_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the daily and the full suite, and sum each up in counts, messages and the decision to alert."""
-    warehouse, run = _with_facts(spark, folder, *{*suites.RECENT.recent, *FULL_SUITE_VIEWS}), Run.at(as_of)
+    warehouse, run = _with_facts(spark, folder), Run.at(as_of)
     for suite in (suites.RECENT, suites.FULL):
         run_suite(warehouse, run, suite)
     return summarize(warehouse, run)

@@ -1,8 +1,8 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +56,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
     finally:
         folder.discard()
+
+
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages any number of frames until the block ends."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(staged(rows))

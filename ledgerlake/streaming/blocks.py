@@ -12,17 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.times import hour_of
 from ledgerlake.jobs.metrics import BY_BLOCK, BY_HOUR
-from ledgerlake.operators.joins import lookup, union_all
+from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import delete_insert, high_water_mark, merge_best
-from ledgerlake.plans import transactions as tx
 from ledgerlake.plans.blocks import block_versions, delivery_rank
 from ledgerlake.plans.deliveries import block_documents
 from ledgerlake.plans.metrics import HOUR, tx_metrics_hourly
+from ledgerlake.plans.transactions import inclusions, transaction_outcomes
 from ledgerlake.plans.transfers import all_transfers
 from ledgerlake.plans.transitions import decoded_from_blocks
 from ledgerlake.runs import Run
-from ledgerlake.sources.scratch import staged
+from ledgerlake.sources.scratch import staged, staging
 from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 
@@ -50,7 +50,8 @@ def replace_transfers(warehouse: Warehouse, run: Run) -> None:
     blocks, table = warehouse.table("silver_blocks"), warehouse.table("live_transfers", BY_BLOCK)
     changed = blocks.unseen_by(table)
     transfers = all_transfers(decoded_from_blocks(changed))
-    delete_insert(table, run.stamp(transfers), also_delete=changed, run_id=run.id, absorbing=[blocks])
+    with staged(changed.select("block_id")) as heights:
+        delete_insert(table, run.stamp(transfers), also_delete=heights, run_id=run.id, absorbing=[blocks])
 
 
 def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | None = None) -> None:
@@ -63,21 +64,24 @@ def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | Non
     metrics = warehouse.table("live_tx_metrics_hourly", BY_HOUR)
     changed = blocks.unseen_by(included)
 
-    def hourly(inclusions: DataFrame) -> DataFrame:
-        return run.stamp(tx_metrics_hourly(tx.transaction_outcomes(inclusions), as_of or run.time))
+    def hourly(rows: DataFrame) -> DataFrame:
+        return run.stamp(tx_metrics_hourly(transaction_outcomes(rows), as_of or run.time))
 
-    with staged(tx.inclusions(changed).withColumn(HOUR, hour_of("block_timestamp"))) as added:
-        last_hour = high_water_mark(metrics, HOUR)
+    # Each small set is staged, so that Spark sees its size and filters the stored rows without shuffling them.
+    with staging() as stage:
+        heights = stage(changed.select("block_id"))
+        added = stage(inclusions(changed).withColumn(HOUR, hour_of("block_timestamp")))
         before = included.read().drop("block_date") if included.exists else added.limit(0)
-        after = before.join(changed, "block_id", "left_anti").unionByName(added)
-        if last_hour is None:
-            metrics.replace(hourly(after), run.id)
-        else:
-            moved = before.join(changed, "block_id", "left_semi").unionByName(added)
+        after = before.join(heights, "block_id", "left_anti").unionByName(added)
+        if last_hour := high_water_mark(metrics, HOUR):
+            moved = stage(before.join(heights, "block_id", "left_semi").unionByName(added).select("tx_id").distinct())
             withheld = since(before, last_hour + timedelta(hours=1))
-            concerned = [tx.inclusions_of(before, moved), added, withheld]
-            with staged(union_all(rows.select(HOUR) for rows in concerned).dropna().distinct()) as hours:
-                rivals = tx.inclusions_of(after, lookup(after, hours, HOUR, "left_semi"))
-                delete_insert(metrics, hourly(rivals).join(hours, HOUR, "left_semi"), also_delete=hours, run_id=run.id)
+            concerned = union_all([before.join(moved, "tx_id", "left_semi"), added, withheld])
+            hours = stage(concerned.select(HOUR).dropna().distinct())
+            candidates = stage(after.join(hours, HOUR, "left_semi").select("tx_id").distinct())
+            corrected = hourly(after.join(candidates, "tx_id", "left_semi")).join(hours, HOUR, "left_semi")
+            delete_insert(metrics, corrected, also_delete=hours, run_id=run.id)
+        else:
+            metrics.replace(hourly(after), run.id)
         # The inclusions are committed last: until then a replay finds the same hours affected.
-        delete_insert(included, added, also_delete=changed, run_id=run.id, absorbing=[blocks])
+        delete_insert(included, added, also_delete=heights, run_id=run.id, absorbing=[blocks])

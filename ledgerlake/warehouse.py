@@ -1,6 +1,7 @@
 """A folder of stored tables, together with the inputs they are built from."""
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.models import MODELS, Model
-from ledgerlake.operators.upsert import high_water_mark, merge
+from ledgerlake.operators.upsert import merge
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.inputs import SCHEMAS, Inputs
 from ledgerlake.sources.scratch import materialize, work_folder
 from ledgerlake.sources.tables import Layout, MissingTableError, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -42,9 +45,9 @@ class Warehouse:
         """The same tables, with only the input that had arrived by `moment`."""
         return replace(self, inputs=self.inputs.as_of(moment))
 
-    def holding(self, *names: str, without: Sequence[str] = ()) -> "Warehouse":
-        """The same warehouse with these views computed once, `without` some columns, for work that rereads them."""
-        computed = side_by_side(self.spark, lambda name: materialize(self.rows(name).drop(*without)), names)
+    def holding(self, *names: str) -> "Warehouse":
+        """The same warehouse with these views computed once, now, for work that reads them several times."""
+        computed = side_by_side(self.spark, lambda name: materialize(self.rows(name)), names)
         return replace(self, held={**self.held, **dict(zip(names, computed))})
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
@@ -90,11 +93,14 @@ class Warehouse:
         """
         table = self.table(name)
         if run.id in table.runs:
+            log.warning("Skipping %s: run %s has already updated it.", name, run.id)
             return
         if not table.folders:
             self.rebuild(name, run)
             return
-        mark = None if overlap is None else high_water_mark(table, overlap=overlap)
+        mark = None
+        if overlap is not None:
+            mark = table.read_last_written().agg(F.max("modified_timestamp") - overlap).first()[0]
         sources: list[Table] = []
 
         def read_changes(source: Table) -> DataFrame:

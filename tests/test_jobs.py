@@ -72,6 +72,13 @@ def test_a_file_registered_late_is_missed_until_the_ledger_points_it_out(warehou
     assert rows_of(warehouse.rows("fact_transfers"), "transition_id") == [("pay1",), ("pay2",)]
 
 
+def test_a_stale_ledger_does_not_bring_a_replaced_block_back(warehouse_of):
+    warehouse = warehouse_of(day_of_trade(1), delivery(block(1, march(1, 1), block_hash="fork"), march(3)))
+    ingest.update_ledger(warehouse.as_of(march(2)), Run.at(march(2)))
+    core.load_blocks(warehouse, Run.at(march(4)))
+    assert core.load_missed_blocks(warehouse, Run.at(march(5))).isEmpty()
+
+
 def test_tables_built_from_stored_parents_equal_their_shortcuts(spark, unruly_folder, tmp_path):
     stored, unstored = (Warehouse.open(spark, unruly_folder, str(tmp_path / name)) for name in "ab")
     core.full_refresh(stored, Run.at(march(22)))

@@ -48,7 +48,7 @@ def test_a_suite_applies_every_kind_of_check_and_goes_on_after_failures_and_erro
     suite = suites.Suite("trial", {"things": [check for check, _, _ in outcomes], "unknown": [NotNull("n")]})
     results = rows_of(checks.run_suite(warehouse, RUN, suite), "check_name", "failures", "status")
     assert results == [*[(check.name, *outcome) for check, *outcome in outcomes], ("not_null", None, "error")]
-    stored = checks.failures_table(warehouse, "trial").read().where("check_name = '02'")
+    stored = checks.failures_table(warehouse, "trial").read().where("check_id = 'things.02.kind'")
     assert json.loads(stored.first()["failing_row"]) == {"n": 1, "kind": None, "time": "2025-03-09T00:00:00.000"}
 
 
@@ -66,6 +66,11 @@ def test_only_failures_alert_and_a_repeated_run_replaces_its_results(warehouse):
         checks.raise_on_alert(checks.summarize(warehouse, RUN))
 
 
+def test_checks_with_the_same_id_are_refused():
+    with pytest.raises(ValueError, match="same id"):
+        suites.Suite("trial", {"things": [NotNull("n"), NotNull("n", where="n > 1")]}).targets()
+
+
 def test_every_declared_check_fits_its_table(spark, sample_folder):
     results = all_declared_checks_run(spark, sample_folder)
     declared = [*suites.EVERYTHING.whole.values(), *suites.EVERYTHING.recent.values()]
