@@ -28,7 +28,7 @@ def describe_transactions(transactions: DataFrame, transitions: DataFrame, train
         "tx_id",
         "fee",
         "transition_count",
-        F.expr("array_append(coalesce(terms, array()), 'base') as terms"),
+        F.expr("coalesce(terms, array()) as terms"),
         (F.col("block_timestamp") < timestamp(train_before)).alias("is_training"),
     )
 
@@ -43,7 +43,7 @@ def fit(executions: DataFrame) -> PipelineModel | None:
     uses = training.selectExpr("explode(terms) as term").groupBy("term").count()
     vocabulary = [row["term"] for row in uses.orderBy(F.desc("count"), "term").limit(PRICED_TERMS).collect()]
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_counts"),
+        CountVectorizerModel.from_vocabulary(vocabulary or ["no calls"], inputCol="terms", outputCol="term_counts"),
         VectorAssembler(inputCols=["transition_count", "term_counts"], outputCol="features"),
         LinearRegression(solver="normal", regParam=ceiling * RIDGE, standardization=False),
     ]

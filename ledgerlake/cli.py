@@ -12,6 +12,7 @@ from ledgerlake.plans.deliveries import LOOKBACK_DAYS
 from ledgerlake.quality.suites import SUITES
 from ledgerlake.runs import Run
 from ledgerlake.session import build_session
+from ledgerlake.sources.inputs import Inputs
 from ledgerlake.streaming.blocks import correct_hourly_metrics, follow_blocks, replace_transfers
 from ledgerlake.streaming.deliveries import ROUTED_TABLES, route_deliveries, track_missing_ranges
 from ledgerlake.streaming.prices import follow_candles
@@ -85,9 +86,12 @@ def _stream(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None
     query.awaitTermination()
 
 
-def _show(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
-    """Print the first rows of a table or view."""
-    warehouse.rows(options.table).show()
+def _sql(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the stored tables and the price views, and print its first rows."""
+    for name in (*warehouse.stored_names(), *noncore.PRICE_VIEWS):
+        if name in options.statement.lower():
+            warehouse.publish(name)
+    warehouse.spark.sql(options.statement).show(truncate=False)
 
 
 def _compact(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
@@ -110,6 +114,7 @@ def _utc(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of the input tables")
+    shared.add_argument("--landing", help="folder of JSON-lines files to take raw blocks from instead")
     shared.add_argument("--warehouse", required=True, help="folder of the stored tables")
     shared.add_argument("--run-time", type=_utc, default=datetime.now(UTC).isoformat(), help="ISO time; default: now")
     shared.add_argument("--run-id", help="repeat it to resume a stopped run; default: from the run time")
@@ -136,16 +141,17 @@ def _parser() -> argparse.ArgumentParser:
     stream_command = command(_stream)
     stream_command.add_argument("name", choices=["deliveries", "blocks", "missing", "candles"])
     stream_command.add_argument("--interval", help='such as "1 minute"; default: stop once the input is drained')
-    for job in (_show, _unused):
-        command(job).add_argument("table")
+    command(_sql).add_argument("statement")
+    command(_unused).add_argument("table")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
     run = Run(options.run_time, options.run_id) if options.run_id else Run.at(options.run_time)
+    inputs = Inputs(spark or build_session(), options.input, options.landing)
     try:
-        options.job(Warehouse.open(spark or build_session(), options.input, options.warehouse), run, options)
+        options.job(Warehouse(inputs, options.warehouse), run, options)
     except checks.ChecksFailedError as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -17,6 +17,11 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, timestamp(EPOCH))
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a zone as the zoneless UTC time of the same instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(EPOCH))
+
+
 def hour_of(moment: Column | str) -> Column:
     """The start of the hour that holds `moment`."""
     return F.timestamp_add("HOUR", F.hour(moment), F.to_date(moment).cast("timestamp_ntz"))

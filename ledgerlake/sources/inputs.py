@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions.times import timestamp
+from ledgerlake.sources.landing import list_landing_folder, read_landing_folder
 
 _VERSION = "modified_timestamp timestamp_ntz, landed_at timestamp_ntz"
 _FEED_VERSION = f"feed string, inserted_timestamp timestamp_ntz, {_VERSION}"
@@ -44,13 +46,19 @@ SCHEMAS = {
 # The columns that say when a row became visible to jobs. Raw blocks become visible with their file.
 ARRIVAL_COLUMNS = ("registered_on", "landed_at", "polled_at")
 
+_FROM_LANDING = {"raw_blocks": read_landing_folder, "block_files": list_landing_folder}
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
+
+    With a `landing_folder`, raw blocks and their registrations come from its JSON-lines files instead.
+    """
 
     spark: SparkSession
     folder: str
+    landing_folder: str | None = None
     visible_until: datetime | None = None
 
     def as_of(self, moment: datetime) -> "Inputs":
@@ -61,7 +69,11 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if self.landing_folder and name in _FROM_LANDING:
+            columns = StructType.fromDDL(SCHEMAS[name]).names
+            rows = _FROM_LANDING[name](self.spark, self.landing_folder).select(columns)
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if name == "raw_blocks":
             return _spread(rows)
         if self.visible_until is None:

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import EPOCH, timestamp
+from ledgerlake import chain
+from ledgerlake.functions.times import in_utc
 
 LINE_SCHEMA = "block_number bigint, payload string"
 
@@ -13,6 +14,20 @@ LINE_SCHEMA = "block_number bigint, payload string"
 PARTITION_IN_PATH = r"/partition_key=(-?[0-9]+)/[^/]*\z"
 
 
+def _file_columns() -> dict[str, Column]:
+    """What a row learns from its file. Filters on these columns keep other files from being opened.
+
+    The `file_name` has the form that the bronze layer expects, with the partition key opening its fourth piece.
+    """
+    key = F.regexp_extract("_metadata.file_path", PARTITION_IN_PATH, 1)
+    return {
+        "file_path": F.col("_metadata.file_path"),
+        "partition_key": key.try_cast("bigint"),
+        "file_name": F.concat(F.lit(f"landing/{chain.NAME}/blocks/"), key, F.lit("_"), "_metadata.file_path"),
+        "last_modified": in_utc("_metadata.file_modification_time"),
+    }
+
+
 def read_landing_folder(spark: SparkSession, folder: str, modified_after: datetime | None = None) -> DataFrame:
     """Every line under `folder`, with its file's path, partition key and modification time (UTC).
 
@@ -22,11 +37,10 @@ def read_landing_folder(spark: SparkSession, folder: str, modified_after: dateti
     reader = spark.read.schema(LINE_SCHEMA).options(recursiveFileLookup=True, timeZone="UTC")
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after.isoformat(timespec="seconds"))
-    modified_micros = F.unix_micros("_metadata.file_modification_time")
-    return reader.json(folder).select(
-        "block_number",
-        F.regexp_extract("_metadata.file_path", PARTITION_IN_PATH, 1).try_cast("bigint").alias("partition_key"),
-        F.col("_metadata.file_path").alias("file_name"),
-        "payload",
-        F.timestamp_add("MICROSECOND", modified_micros, timestamp(EPOCH)).alias("last_modified"),
-    )
+    return reader.json(folder).withColumns(_file_columns())
+
+
+def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under `folder` as registrations, each counting as registered when it was written. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.withColumns(_file_columns()).selectExpr("file_name", "last_modified", "last_modified as registered_on")

@@ -13,6 +13,7 @@ from ledgerlake.models import MODELS, Model
 from ledgerlake.operators.upsert import merge
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
+from ledgerlake.sources.folders import Folder
 from ledgerlake.sources.inputs import SCHEMAS, Inputs
 from ledgerlake.sources.scratch import materialize, work_folder
 from ledgerlake.sources.tables import Layout, MissingTableError, Table
@@ -73,6 +74,10 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         return rows
 
+    def stored_names(self) -> list[str]:
+        folder = Folder(self.spark, self.folder)
+        return sorted(name for name in folder.names_in(".") if self.table(name).exists) if folder.holds(".") else []
+
     def rebuild(self, name: str, run: Run) -> None:
         """Replace a table's contents with rows built from the whole of its parents."""
         sources: list[Table] = []

@@ -1,5 +1,9 @@
 """Scheduled jobs on a warehouse that lasts: increments, stops and reruns."""
 
+import json
+import os
+from datetime import UTC
+
 import pytest
 
 from ledgerlake import chain
@@ -7,6 +11,7 @@ from ledgerlake.cli import main
 from ledgerlake.jobs import core, ingest, metrics, noncore
 from ledgerlake.models import MODELS
 from ledgerlake.runs import AUDIT_COLUMNS, Run
+from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.tables import MissingTableError, Table
 from ledgerlake.warehouse import Warehouse
 from tests.builders import block, call, delivery, march, payment, rows_of, transaction
@@ -79,6 +84,19 @@ def test_a_stale_ledger_does_not_bring_a_replaced_block_back(warehouse_of):
     assert core.load_missed_blocks(warehouse, Run.at(march(5))).isEmpty()
 
 
+def test_blocks_can_be_loaded_straight_from_a_landing_folder(spark, tmp_path):
+    warehouse = Warehouse(Inputs(spark, "no tables", str(tmp_path / "landing area")), str(tmp_path / "warehouse"))
+    for day, folder in enumerate(["partition_key=0", "partition_key=10000", "by hand"], start=1):
+        path = tmp_path / "landing area" / folder / "responses.json"
+        path.parent.mkdir(parents=True)
+        path.write_text(json.dumps({"block_number": day, "payload": day_of_trade(day)["payload"]}))
+        os.utime(path, (0, march(day, 2).replace(tzinfo=UTC).timestamp()))
+        core.load_blocks(warehouse, Run.at(march(day, 3)))
+    assert rows_of(
+        warehouse.rows("silver_blocks"), "block_id", "modified_timestamp"
+    ) == [(1, march(1, 3)), (2, march(2, 3))]
+
+
 def test_tables_built_from_stored_parents_equal_their_shortcuts(spark, unruly_folder, tmp_path):
     stored, unstored = (Warehouse.open(spark, unruly_folder, str(tmp_path / name)) for name in "ab")
     core.full_refresh(stored, Run.at(march(22)))
@@ -161,3 +179,5 @@ def test_the_command_line_runs_jobs_and_signals_failed_checks(spark, warehouse_o
     assert main(["check", "schema", *folders], spark) == 0
     assert main(["check", "recent", *folders], spark) == 1
     assert "1 record failure(s) in fact_blocks.recency" in capsys.readouterr().err
+    assert main(["sql", "select sender || '>' || receiver from fact_transfers", *folders], spark) == 0
+    assert "alice>bob" in capsys.readouterr().out
