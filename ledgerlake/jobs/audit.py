@@ -9,7 +9,7 @@ from ledgerlake.functions.times import timestamp
 from ledgerlake.quality.completeness import AUDITS, retest_window, settled
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
-from ledgerlake.sources.tables import by_date
+from ledgerlake.sources.layouts import by_date
 from ledgerlake.warehouse import Warehouse
 
 _BY_TEST_DATE = by_date("test_date", "test_timestamp")

@@ -19,8 +19,9 @@ from ledgerlake.quality.suites import Suite, Target
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.constants import constant_rows
+from ledgerlake.sources.layouts import Layout
 from ledgerlake.sources.scratch import staging
-from ledgerlake.sources.tables import Layout, Load, MissingTableError, Table
+from ledgerlake.sources.tables import Load, MissingTableError, Table
 from ledgerlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def run_suite(warehouse: Warehouse, run: Run, suite: Suite) -> DataFrame:
             log.error("Table %s can't be checked because it isn't stored.", name)
             return
         checks = {check_id: check for check_id, check in target.checks.items() if _fits(check_id, check, rows, run)}
-        loads.extend(_write_failures(failures, rows, checks, run, is_view=not warehouse.table(name).exists))
+        loads.extend(_write_failures(failures, rows, checks, run, warehouse.is_view(name)))
         applied.update(checks)
 
     side_by_side(warehouse.spark, apply, suite.targets())

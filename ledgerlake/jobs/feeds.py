@@ -6,7 +6,7 @@ from ledgerlake.functions.times import timestamp
 from ledgerlake.operators.dedupe import newest_version
 from ledgerlake.operators.upsert import delete_insert, high_water_mark, merge, within_time_range
 from ledgerlake.runs import Run
-from ledgerlake.sources.tables import by_date
+from ledgerlake.sources.layouts import by_date
 from ledgerlake.warehouse import Warehouse
 
 CANDLE_MIRROR = "candle_mirror"

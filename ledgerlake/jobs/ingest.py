@@ -12,8 +12,9 @@ from ledgerlake.operators.upsert import high_water_mark, merge_best
 from ledgerlake.plans import deliveries, worklist
 from ledgerlake.runs import Run
 from ledgerlake.sources.inputs import Inputs
+from ledgerlake.sources.layouts import Layout
 from ledgerlake.sources.scratch import materialize
-from ledgerlake.sources.tables import Layout, Table
+from ledgerlake.sources.tables import Table
 from ledgerlake.warehouse import Warehouse
 
 # How far before a high-water mark reading starts, to allow for clocks that disagree.
@@ -33,7 +34,7 @@ def documents_new_to(table: Table, inputs: Inputs) -> DataFrame:
     """The documents of files registered since the table's latest `delivered_at`; all if the table is empty."""
     mark = high_water_mark(table, "delivered_at", OVERLAP)
     if mark is None:
-        return deliveries.block_documents(inputs.read("raw_blocks"), inputs.read("block_files"))
+        return deliveries.block_documents(inputs.read_for_parsing(), inputs.read("block_files"))
     files = deliveries.latest_registrations(inputs.read("block_files"))
     return documents_in(inputs, files.where(F.col("inserted_timestamp") >= timestamp(mark)))
 
@@ -63,10 +64,10 @@ def run_ingest(warehouse: Warehouse, run: Run, limit: int = worklist.REQUESTS_PE
 
 def quarantine_deliveries(warehouse: Warehouse, run: Run) -> DataFrame:
     """Store the responses that can't become a block, with payload and reason, and return a report on them."""
-    responses = warehouse.rows("raw_blocks")
+    inputs = warehouse.inputs
     # Unregistered files are usually few enough to broadcast, which all registrations are not.
-    strays = materialize(deliveries.unregistered_files(responses, warehouse.rows("block_files")))
-    marked = responses.join(strays.withColumn("is_stray", F.lit(True)), "file_name", "left")
+    strays = materialize(deliveries.unregistered_files(inputs.read("raw_blocks"), inputs.read("block_files")))
+    marked = inputs.read_for_parsing().join(strays.withColumn("is_stray", F.lit(True)), "file_name", "left")
     judged = deliveries.triage(marked, F.isnull("is_stray")).drop("is_stray")
     verdicts = materialize(judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
     quarantine = warehouse.table("quarantine", QUARANTINE)

@@ -15,8 +15,9 @@ from ledgerlake.plans.blocks import silver_blocks
 from ledgerlake.plans.metrics import HOUR, block_metrics_hourly, ez_core_metrics_hourly, tx_metrics_hourly
 from ledgerlake.plans.transactions import inclusions, transaction_outcomes
 from ledgerlake.runs import Run
+from ledgerlake.sources.layouts import by_block_date, by_date
 from ledgerlake.sources.scratch import staged
-from ledgerlake.sources.tables import Table, by_block_date, by_date
+from ledgerlake.sources.tables import Table
 from ledgerlake.warehouse import Warehouse
 
 METRICS_TABLE = "ez_core_metrics_hourly"

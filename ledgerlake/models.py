@@ -16,9 +16,7 @@ from ledgerlake.plans import (
     transitions,
     worklist,
 )
-from ledgerlake.sources.tables import Layout, by_block_date, by_date
-
-HEIGHTS_PER_PARTITION = 1_000_000
+from ledgerlake.sources.layouts import Layout, by_block_date, by_date, by_height_range
 
 
 @dataclass(frozen=True)
@@ -38,11 +36,6 @@ class Model:
     shortcut: "Model | None" = None
 
 
-def by_height_range(height_column: str) -> Layout:
-    first_height = f"{height_column} div {HEIGHTS_PER_PARTITION} * {HEIGHTS_PER_PARTITION}"
-    return Layout((height_column,), {"height_range": first_height}, key_fixes_partition=True, sort_by=height_column)
-
-
 _CALL_KEY = ("block_id", "tx_id", "succeeded", "index")
 _TRANSFER_KEY = ("block_id", "tx_id", "tx_succeeded", "index")
 

@@ -36,7 +36,7 @@ def tx_metrics_hourly(transactions: DataFrame, as_of: datetime) -> DataFrame:
         F.count_if("tx_succeeded").alias("transaction_count_success"),
         F.count_if(~F.col("tx_succeeded")).alias("transaction_count_failed"),
         F.count_distinct("fee_payer").alias("unique_from_count"),
-        in_coins("sum(fee_raw)").alias("total_fees"),
+        in_coins("try_sum(fee_raw)").alias("total_fees"),
     )
 
 

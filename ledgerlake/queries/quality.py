@@ -49,8 +49,13 @@ AUDIT_SUMMARY = (
 
 
 def _with_facts(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse in which the steps that many tables share are computed once."""
-    return prepared(spark, folder).holding("silver_blocks").holding("market_calls")
+    """A warehouse in which the steps that many fact tables share are computed once."""
+    return prepared(spark, folder).holding("silver_blocks", "market_calls")
+
+
+def _with_messages(spark: SparkSession, folder: str) -> Warehouse:
+    """The same for suites, which also look at the tables that hold JSON text."""
+    return prepared(spark, folder).holding("silver_blocks", "silver_transactions", "silver_transitions", "market_calls")
 
 
 def _by_column(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
@@ -150,13 +155,13 @@ def recent_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The results of the daily suite, which checks the last few days of the main facts."""
-    results = run_suite(_with_facts(spark, folder), Run.at(as_of), suites.RECENT)
+    results = run_suite(_with_messages(spark, folder), Run.at(as_of), suites.RECENT)
     return results.select("table_name", "check_name", "failures", "status")
 
 
 def full_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The results of the suite over all history. Those of its column and type checks are stored beside them."""
-    warehouse, run = _with_facts(spark, folder), Run.at(as_of)
+    warehouse, run = _with_messages(spark, folder), Run.at(as_of)
     run_suite(warehouse, run, suites.SCHEMA)
     results = run_suite(warehouse, run, suites.FULL)
     return results.select("table_name", "check_name", "column_name", "failures", "status")
@@ -164,7 +169,7 @@ def full_test_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 def suite_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the daily and the full suite, and sum each up in counts, messages and the decision to alert."""
-    warehouse, run = _with_facts(spark, folder), Run.at(as_of)
+    warehouse, run = _with_messages(spark, folder), Run.at(as_of)
     for suite in (suites.RECENT, suites.FULL):
         run_suite(warehouse, run, suite)
     return summarize(warehouse, run)

@@ -74,20 +74,17 @@ class Inputs:
             rows = _FROM_LANDING[name](self.spark, self.landing_folder).select(columns)
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if name == "raw_blocks":
-            return _spread(rows)
-        if self.visible_until is None:
+        if self.visible_until is None or name == "raw_blocks":
             return rows
         (arrival,) = [column for column in ARRIVAL_COLUMNS if column in rows.columns]
         return rows.where(F.col(arrival) <= timestamp(self.visible_until))
 
+    def read_for_parsing(self) -> DataFrame:
+        """All raw blocks. Only an input with so few splits that most cores would idle is dealt out first."""
+        rows, cores = self.read("raw_blocks"), self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores)
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(name))
-
-
-def _spread(raw_blocks: DataFrame) -> DataFrame:
-    """Deal out an input whose few splits would leave most cores idle while it is parsed; others stay as they are."""
-    cores = raw_blocks.sparkSession.sparkContext.defaultParallelism
-    return raw_blocks if raw_blocks.rdd.getNumPartitions() * 2 > cores else raw_blocks.repartition(cores)

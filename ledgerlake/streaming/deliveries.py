@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.jobs.ingest import QUARANTINE
-from ledgerlake.models import by_height_range
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.sequences import as_spans, fuse_spans, missing_ranges
 from ledgerlake.operators.upsert import delete_insert
 from ledgerlake.plans.deliveries import block_documents, latest_registrations, triage
 from ledgerlake.runs import Run
+from ledgerlake.sources.layouts import by_date, by_height_range
 from ledgerlake.sources.scratch import staged
-from ledgerlake.sources.tables import by_date
 from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 

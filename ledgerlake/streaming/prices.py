@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.operators.upsert import merge_best
 from ledgerlake.plans.prices import CANDLE_KEY, candle_rank
 from ledgerlake.runs import Run
-from ledgerlake.sources.tables import by_date
+from ledgerlake.sources.layouts import by_date
 from ledgerlake.streaming.batches import start_stream
 from ledgerlake.warehouse import Warehouse
 

@@ -12,11 +12,11 @@ from ledgerlake.functions.times import timestamp
 from ledgerlake.models import MODELS, Model
 from ledgerlake.operators.upsert import merge
 from ledgerlake.runs import Run
-from ledgerlake.session import side_by_side
 from ledgerlake.sources.folders import Folder
 from ledgerlake.sources.inputs import SCHEMAS, Inputs
+from ledgerlake.sources.layouts import Layout
 from ledgerlake.sources.scratch import materialize, work_folder
-from ledgerlake.sources.tables import Layout, MissingTableError, Table
+from ledgerlake.sources.tables import MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +47,21 @@ class Warehouse:
         return replace(self, inputs=self.inputs.as_of(moment))
 
     def holding(self, *names: str) -> "Warehouse":
-        """The same warehouse with these views computed once, now, for work that reads them several times."""
-        computed = side_by_side(self.spark, lambda name: materialize(self.rows(name)), names)
-        return replace(self, held={**self.held, **dict(zip(names, computed))})
+        """The same warehouse with these views computed once, in turn, for work that reads them several times."""
+        warehouse = self
+        for name in names:
+            warehouse = replace(warehouse, held={**warehouse.held, name: materialize(warehouse.rows(name))})
+        return warehouse
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A stored table, in the layout that the catalog gives it unless another is named."""
         layout = layout or (MODELS[name].layout if name in MODELS else None)
         return Table(self.spark, f"{self.folder}/{name}", layout or Layout())
 
+    def is_view(self, name: str) -> bool:
+        """Whether reading a table means computing it."""
+        return name not in SCHEMAS and name not in self.held and not self.table(name).exists
+
     def require(self, *names: str) -> None:
         """Raise `MissingTableError` unless the tables are stored, rather than compute them from raw input."""
         if missing := [name for name in names if not self.table(name).exists]:
@@ -118,13 +124,13 @@ class Warehouse:
 
     def _model(self, name: str) -> Model:
         model = MODELS[name]
-        if model.shortcut and not any(self.table(parent).exists for parent in model.parents):
+        if model.shortcut and all(map(self.is_view, model.parents)):
             return model.shortcut
         return model
 
     def _rows(self, name: str, read: Callable[[Table], DataFrame]) -> DataFrame:
         if name in SCHEMAS:
-            return self.inputs.read(name)
+            return self.inputs.read_for_parsing() if name == "raw_blocks" else self.inputs.read(name)
         if name in self.held:
             return self.held[name]
         table = self.table(name)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerlake.session import build_session
-from ledgerlake.sources.tables import Layout, Table
+from ledgerlake.sources.layouts import Layout
+from ledgerlake.sources.tables import Table
 from ledgerlake.warehouse import Warehouse
 from tests.builders import write_inputs
 from tests.unruly_chain import unruly_inputs

@@ -151,6 +151,24 @@ def test_metrics_forget_a_transaction_in_the_hour_that_it_has_left(warehouse_of)
     assert rows_of(warehouse.rows(metrics.METRICS_TABLE), "block_timestamp_hour") == [(march(2, 1),), (march(3, 1),)]
 
 
+def test_a_restarted_metrics_run_starts_at_the_changed_block_not_at_a_repeated_one(warehouse_of):
+    repeated = delivery(day_of_trade(1)["payload"], march(4))
+    warehouse = warehouse_of(day_of_trade(1), day_of_trade(3), repeated, delivery(day_of_trade(2)["payload"], march(4)))
+
+    def refresh(time):
+        metrics.refresh_from_deliveries(warehouse.as_of(time), Run.at(time), warehouse.rows("silver_native_prices"))
+
+    refresh(march(3, 5))
+    with stopping_at(metrics.METRICS_TABLE), pytest.raises(Stop):
+        refresh(march(5))
+    refresh(march(5))
+    assert rows_of(warehouse.rows(metrics.METRICS_TABLE), "block_id_min", "modified_timestamp") == [
+        (1, march(3, 5)),
+        (2, march(5)),
+        (3, march(5)),
+    ]
+
+
 def test_the_work_list_holds_the_lowest_missing_heights_and_shrinks_as_they_arrive(warehouse_of):
     heads = [{"polled_at": march(1), "response": '{"data": 1000000000000}'}]
     fetched = [delivery(block(height, None), march(1)) for height in (0, 2)]

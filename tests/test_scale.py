@@ -12,7 +12,7 @@ from ledgerlake.plans.deliveries import block_documents, delivered_by, latest_re
 from ledgerlake.plans.worklist import blocks_complete
 from ledgerlake.queries import analytics
 from ledgerlake.runs import Run
-from ledgerlake.sources.tables import by_block_date
+from ledgerlake.sources.layouts import by_block_date
 from ledgerlake.warehouse import Warehouse
 from tests.builders import march, plan_of
 
@@ -81,10 +81,14 @@ def test_the_branches_of_a_query_share_one_shuffle_of_the_documents(spark, sampl
     assert len(set(re.findall(r"Exchange hashpartitioning\(block_id#.*plan_id=(\d+)", plan_of(result)))) == 1
 
 
-def test_the_ledger_shuffles_no_payloads(spark, unstored, settings):
+def test_an_input_with_enough_splits_is_parsed_where_it_is_read(unstored, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "256"})
+    assert "Exchange" not in plan_of(unstored.inputs.read_for_parsing())
+
+
+def test_the_ledger_shuffles_no_payloads(unstored, settings):
     settings(AS_IF_HUGE)
-    raw_blocks = spark.read.parquet(unstored.inputs.path("raw_blocks"))
-    plan = plan_of(blocks_complete(block_documents(raw_blocks, unstored.rows("block_files"))))
+    plan = plan_of(blocks_complete(block_documents(unstored.inputs.read("raw_blocks"), unstored.rows("block_files"))))
     before_the_parse = plan[plan.index("Generate") : plan.index("FileScan")]
     assert "payload" not in plan[: plan.index("Generate")] and "Exchange" not in before_the_parse
 

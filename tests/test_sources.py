@@ -12,8 +12,9 @@ from pyspark.errors import PySparkException
 
 from ledgerlake.sources import tables
 from ledgerlake.sources.landing import read_landing_folder
+from ledgerlake.sources.layouts import by_block_date
 from ledgerlake.sources.scratch import shared_folder, staged
-from ledgerlake.sources.tables import MissingTableError, by_block_date
+from ledgerlake.sources.tables import MissingTableError
 from tests.builders import march, rows_of
 
 LAYOUT = by_block_date("block_id", lookup_columns=("run_id",))
