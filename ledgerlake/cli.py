@@ -1,6 +1,7 @@
 """The command line: `python -m ledgerlake JOB --input FOLDER --warehouse FOLDER`."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -148,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ledgerlake").setLevel(logging.INFO)
     run = Run(options.run_time, options.run_id) if options.run_id else Run.at(options.run_time)
     inputs = Inputs(spark or build_session(), options.input, options.landing)
     try:

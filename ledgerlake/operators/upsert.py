@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
+from ledgerlake.operators.compare import two_way_difference
 from ledgerlake.operators.dedupe import first_by
 from ledgerlake.operators.joins import detached, prefilter_near, union_all
-from ledgerlake.sources.scratch import staged
+from ledgerlake.sources.scratch import staged, staging
 from ledgerlake.sources.tables import Table
 
 # The date that a stored row without a time counts as, so that it is always within reach of a merge.
@@ -172,11 +173,11 @@ def synchronize(table: Table, current: DataFrame, *, ignore: Sequence[str] = (),
     if not table.exists:
         table.replace(current, run_id)
         return
-    with staged(current) as current:
-        stored = _together(table.read(), current.limit(0))
-        changed = _join_keys(current, stored, [name for name in current.columns if name not in ignore], "left_anti")
-        gone = _join_keys(stored, current, table.layout.key, "left_anti")
-        delete_insert(table, changed, also_delete=gone, run_id=run_id)
+    with staging() as stage:
+        current, key = stage(current), table.layout.key
+        compared = [name for name in current.columns if name not in ignore]
+        changed = stage(two_way_difference(_together(table.read(), current.limit(0)), current, compared).select(*key))
+        delete_insert(table, _join_keys(current, changed, key, "left_semi"), also_delete=changed, run_id=run_id)
 
 
 def _renamed(key: Sequence[str]) -> list[Column]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake import chain
 from ledgerlake.operators.dedupe import first_by, newest_version
-from ledgerlake.operators.joins import lookup
 
 SOURCE_TIMES = ("inserted_timestamp", "modified_timestamp")
 CANDLE_KEY = ("asset_id", "recorded_hour", "provider")
@@ -85,9 +84,8 @@ def latest_candles(provider_prices: DataFrame) -> DataFrame:
 
 
 def silver_provider_prices(provider_prices: DataFrame, listings: DataFrame) -> DataFrame:
-    """The current candles of the listed assets. Only the coin is ever listed, so the scan is filtered to it."""
-    candles = latest_candles(provider_prices.where(F.col("asset_id") == chain.COIN_ASSET_ID))
-    return lookup(candles, listings.select("asset_id").distinct(), "asset_id", "left_semi").select(candles.columns)
+    """The coin's current candles from all providers, as long as any provider has one of the coin's `listings`."""
+    return latest_candles(provider_prices.where(F.col("asset_id") == chain.COIN_ASSET_ID)).where(listings.exists())
 
 
 def fact_prices_ohlc_hourly(candles: DataFrame) -> DataFrame:

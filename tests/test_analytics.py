@@ -1,4 +1,4 @@
-"""The analytics that SQL doesn't state: networks by hand, estimates by their error, models by held-out rows."""
+"""The analytics that SQL doesn't state: networks by brute force, estimates by their error, models by held-out rows."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -11,6 +11,7 @@ from ledgerlake.queries import analytics
 from ledgerlake.queries.definitions import expand
 from ledgerlake.runs import Run
 from ledgerlake.warehouse import Warehouse
+from tests import brute_force
 from tests.builders import block, delivery, march, payment, rows_of, transaction
 from tests.expected import run_sql
 
@@ -62,10 +63,26 @@ def test_funds_move_on_only_in_higher_blocks(spark, small_network):
     assert rows_of(analytics.bridge_fund_tracing(spark, small_network)) == [("a", 1, 2), ("b", 1, 3), ("cex", 3, 4)]
 
 
-def test_ranks_count_each_pair_of_different_addresses_once(spark, small_network):
-    ranks = {row["address"]: row for row in analytics.address_rank(spark, small_network).collect()}
-    assert "self" not in ranks and (ranks["b"]["in_degree"], ranks["a"]["out_degree"]) == (2, 2)
-    assert sum(row["score"] for row in ranks.values()) == pytest.approx(1)
+def test_network_queries_agree_with_brute_force(spark, sample_folder):
+    folder = str(Path(sample_folder).with_name("sf0.01"))
+    statement = """
+        SELECT sender, receiver, block_id, is_native AND amount > 0 FROM ${fact_transfers}
+        WHERE tx_succeeded AND sender IS NOT NULL AND receiver IS NOT NULL"""
+    transfers = run_sql(expand(statement), folder)[1]
+    types = dict(run_sql(expand("SELECT address, label_type FROM ${dim_labels}"), folder)[1])
+
+    ordinary = [[end for end in transfer[:2] if types.get(end) not in ("cex", "bridge")] for transfer in transfers]
+    clusters = brute_force.components([(ends[0], ends[-1]) for ends in ordinary if ends])
+    assert rows_of(analytics.address_clusters(spark, folder)) == clusters
+
+    bridges = {address for address, label_type in types.items() if label_type == "bridge"}
+    reached = brute_force.arrivals([transfer[:3] for transfer in transfers if transfer[3]], bridges)
+    assert rows_of(analytics.bridge_fund_tracing(spark, folder), "address", "first_block", "min_hops") == reached
+
+    edges = {(sender, receiver) for sender, receiver, *_ in transfers if sender != receiver}
+    ranks = analytics.address_rank(spark, folder)
+    assert dict(rows_of(ranks, "address", "score")) == pytest.approx(brute_force.page_rank(edges), rel=1e-9)
+    assert rows_of(ranks.selectExpr("sum(in_degree)", "sum(out_degree)")) == [(len(edges), len(edges))]
 
 
 @pytest.mark.parametrize("data", ["unruly_folder", "large_folder"])

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlake import chain
 from ledgerlake.cli import main
-from ledgerlake.jobs import core, ingest, metrics, noncore
+from ledgerlake.jobs import backfill, core, ingest, metrics, noncore
 from ledgerlake.models import MODELS
 from ledgerlake.runs import AUDIT_COLUMNS, Run
 from ledgerlake.sources.inputs import Inputs
@@ -169,6 +169,29 @@ def test_a_restarted_metrics_run_starts_at_the_changed_block_not_at_a_repeated_o
     ]
 
 
+def test_a_repeated_backfill_applies_only_its_new_batches(spark, warehouse_of):
+    def export(*rows):
+        return spark.createDataFrame(list(rows), "tx_id string, block_id bigint, block_timestamp timestamp_ntz")
+
+    warehouse = warehouse_of()
+    batches = [export(("old", 1, march(1)), ("edge", 2, march(2))), export(("edge", 3, march(2)), ("old", 4, march(3)))]
+    for count in (1, 2, 2):
+        stored = backfill.backfill_transactions(warehouse, batches[:count])
+    assert rows_of(
+        stored, "tx_id", "block_id", "inserted_batch", "modified_batch"
+    ) == [("edge", 3, 1, 2), ("old", 1, 1, 1), ("old", 4, 2, 2)]
+
+
+def test_a_label_backfill_takes_on_new_columns(spark, warehouse_of):
+    rows = [("kelm", "a", march(2), "first"), ("kelm", "b", march(2), "first"), ("kelm", "b", march(1), "second")]
+    labels = spark.createDataFrame(
+        rows, "blockchain string, address string, modified_timestamp timestamp_ntz, note string"
+    )
+    loads = [labels.where("note = 'first'").drop("note"), labels.where("note = 'second'")]
+    stored = backfill.backfill_labels(warehouse_of(), loads)
+    assert rows_of(stored, "address", "note", "last_load") == [("a", None, 1), ("b", "second", 2)]
+
+
 def test_the_work_list_holds_the_lowest_missing_heights_and_shrinks_as_they_arrive(warehouse_of):
     heads = [{"polled_at": march(1), "response": '{"data": 1000000000000}'}]
     fetched = [delivery(block(height, None), march(1)) for height in (0, 2)]

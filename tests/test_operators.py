@@ -17,6 +17,7 @@ from ledgerlake.operators.sequences import (
     missing_ranges,
     sequence_gaps,
 )
+from tests import brute_force
 from tests.builders import rows_of
 
 
@@ -101,30 +102,15 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     dice = random.Random(4)
     edges = [*pairwise(dice.sample(range(300), 300)), *[(450, node) for node in range(400, 500)], (600, 600)]
     edges += [(dice.randrange(700, 900), dice.randrange(700, 900)) for _ in range(120)]
-    least = {node: node for edge in edges for node in edge}
-    while any(least[a] != least[b] for a, b in edges):
-        for a, b in edges:
-            least[a] = least[b] = min(least[a], least[b])
     found = graph.connected_components(spark.createDataFrame(edges * 2, "source int, target int"))
-    assert rows_of(found) == sorted((node, root, list(least.values()).count(root)) for node, root in least.items())
+    assert rows_of(found) == brute_force.components(edges)
 
 
 def test_arrivals_agree_with_enumerating_all_paths(spark):
     dice = random.Random(5)
     edges = [(dice.randrange(25), dice.randrange(25), dice.randrange(12)) for _ in range(110)]
     edges += [(0, 100, 0), *[(100 + step, 101 + step, step + 1) for step in range(11)], (1, 111, 50), (111, 112, 20)]
-    paths, pending = set(), [(0, -1, 0), (1, -1, 0)]
-    while pending:
-        node, reached, hops = pending.pop()
-        onward = {
-            (target, time, hops + 1) for source, target, time in edges if source == node and time > reached
-        } - paths
-        paths |= onward
-        pending += onward
-    expected = [
-        (node, min(t for n, t, _ in paths if n == node), min(h for n, _, h in paths if n == node))
-        for node in sorted({path[0] for path in paths} - {0, 1})
-    ]
+    expected = brute_force.arrivals(edges, origins=(0, 1))
     origins = spark.createDataFrame([(0,), (1,)], "node int")
     found = graph.earliest_arrivals(spark.createDataFrame(edges, "source int, target int, time int"), origins)
     assert rows_of(found) == expected
@@ -136,14 +122,6 @@ def test_page_rank_agrees_with_plain_iteration_when_a_hub_is_sliced(spark, monke
     dice = random.Random(6)
     edges = sorted({(dice.randrange(15), dice.randrange(25)) for _ in range(40)} | {(3, node) for node in range(25)})
     edges.append((99, 3))
-    targets = {node: [b for a, b in edges if a == node] for edge in edges for node in edge}
-    scores = dict.fromkeys(targets, 1 / len(targets))
-    for _ in range(20):
-        updated = dict.fromkeys(targets, 0.15 / len(targets))
-        for node, score in scores.items():
-            for receiver in targets[node] or targets:
-                updated[receiver] += 0.85 * score / len(targets[node] or targets)
-        scores = updated
     ranks = graph.page_rank(spark.createDataFrame(edges, "source int, target int"))
-    assert dict(rows_of(ranks, "node", "score")) == pytest.approx(scores, rel=1e-12)
+    assert dict(rows_of(ranks, "node", "score")) == pytest.approx(brute_force.page_rank(edges), rel=1e-12)
     assert rows_of(ranks.where(F.col("node") == 99), "in_degree", "out_degree") == [(0, 1)]
