@@ -11,6 +11,7 @@ HUB_TYPES = ("cex", "bridge")
 
 
 def labelled_as(labels: DataFrame, *label_types: str) -> DataFrame:
+    """The addresses that have one of these label types."""
     return labels.where(F.col("label_type").isin(*label_types)).select("address")
 
 

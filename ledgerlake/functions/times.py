@@ -14,6 +14,7 @@ def timestamp(moment: datetime | None) -> Column:
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The UTC time so many seconds after the start of 1970."""
     return F.timestamp_add("SECOND", seconds, timestamp(EPOCH))
 
 
@@ -28,4 +29,5 @@ def hour_of(moment: Column | str) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """The whole seconds from `start` to `end`."""
     return (end - start).cast("bigint")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.jobs.ingest import OVERLAP, documents_in
-from ledgerlake.operators.joins import union_all
+from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import high_water_mark, merge
 from ledgerlake.plans import blocks, deliveries
@@ -102,7 +102,7 @@ def merge_late_fees(table: Table, transactions: DataFrame, fees: DataFrame, run:
     with staged(new_rows.groupBy("tx_id").agg(F.to_date(F.min("block_timestamp")).alias("day"))) as changes:
         earliest_date = changes.agg(F.min("day").cast("timestamp_ntz")).first()[0]
         # A higher block can carry an earlier time, so inclusions are looked up by id; fees can be cut off by date.
-        candidates = transactions.join(changes, "tx_id", "left_semi")
+        candidates = lookup(transactions, changes, "tx_id", "left_semi")
         recent_fees = since(fees, earliest_date).withColumn("fee_is_new", is_new)
         settled = settle(candidates, recent_fees, "fee_raw", "fee_payer", "fee_is_new")
         changed = publish_transactions(settled.where(is_new | F.col("fee_is_new")))

@@ -13,8 +13,8 @@ MAX_PUSHED_RANGES = 50
 def detached(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The same rows, with Spark no longer aware that they are partitioned by `key`.
 
-    Adaptive execution splits a crowded join partition only when both sides come straight from a shuffle, and
-    a side that was just reduced by the join key would not get one.
+    Adaptive execution splits a crowded join partition only when both sides come straight from a shuffle and
+    no later step relies on the join's partitioning.
     """
     return rows.withColumns({name: F.greatest(name, name) for name in key})
 
@@ -25,7 +25,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     Spark broadcasts the dimension if its size allows, and otherwise splits the crowded partitions.
     """
     key = [on] if isinstance(on, str) else list(on)
-    return facts.join(detached(dimension, key), key, how)
+    return detached(facts.join(detached(dimension, key), key, how), key)
 
 
 def prefilter(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -49,4 +49,5 @@ def prefilter_near(rows: DataFrame, column: str, wanted: DataFrame, width: int =
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

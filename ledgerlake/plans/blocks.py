@@ -119,6 +119,7 @@ def silver_block_solutions(blocks: DataFrame) -> DataFrame:
 
 
 def fact_block_solutions(solutions: DataFrame) -> DataFrame:
+    """Solutions with their id. One that is found in several blocks stays in each."""
     return solutions.withColumn("fact_block_solutions_id", surrogate_key("block_id", "solution_id"))
 
 
@@ -130,6 +131,7 @@ def silver_block_round_batches(blocks: DataFrame) -> DataFrame:
 
 
 def fact_block_round_batches(batches: DataFrame) -> DataFrame:
+    """Batches with their id, which is per block."""
     return batches.withColumn("fact_block_round_batches_id", surrogate_key("block_id", "batch_id"))
 
 

@@ -89,6 +89,7 @@ def block_documents_of(raw_blocks: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def unregistered_files(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
+    """The names of files that delivered responses but were never registered."""
     return raw_blocks.select("file_name").distinct().join(block_files, "file_name", "left_anti")
 
 

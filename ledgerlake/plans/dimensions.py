@@ -52,6 +52,7 @@ def dim_programs(programs: DataFrame) -> DataFrame:
 
 
 def is_registration() -> Column:
+    """Whether a call registered a token."""
     return F.expr(f"program_id = '{chain.TOKEN_PROGRAM}' and function = 'register_token' and succeeded")
 
 

@@ -123,6 +123,7 @@ def silver_liquidity_actions(calls: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def fact_liquidity_actions(actions: DataFrame) -> DataFrame:
+    """Liquidity actions with their protocol and id."""
     named = actions.withColumn("liquidity_pool_protocol", F.lit(chain.EXCHANGE_NAME))
     key = surrogate_key("tx_id", "liquidity_pool_protocol", "token1_id", "token2_id")
     return named.withColumn("fact_liquidity_pool_actions_id", key)

@@ -89,6 +89,7 @@ def silver_provider_prices(provider_prices: DataFrame, listings: DataFrame) -> D
 
 
 def fact_prices_ohlc_hourly(candles: DataFrame) -> DataFrame:
+    """The coin's candles as published. Implausible prices stay, and missing hours are not added."""
     return candles.selectExpr(
         "asset_id",
         "recorded_hour",
@@ -100,6 +101,7 @@ def fact_prices_ohlc_hourly(candles: DataFrame) -> DataFrame:
 
 
 def dim_asset_metadata(listings: DataFrame) -> DataFrame:
+    """The providers' listings of the coin as published."""
     return listings.selectExpr(
         "token_address",
         "asset_id",

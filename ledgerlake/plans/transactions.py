@@ -161,4 +161,5 @@ def transaction_outcomes(included: DataFrame) -> DataFrame:
 
 
 def without_messages(transactions: DataFrame) -> DataFrame:
+    """Transactions without their bulky JSON text."""
     return transactions.drop(*MESSAGES)

@@ -14,6 +14,8 @@ from ledgerlake.operators.joins import union_all
 
 
 class Positions(NamedTuple):
+    """Places in an argument list, counted from 0."""
+
     token: int | None = None
     sender: int | None = None
     receiver: int | None = None
@@ -82,10 +84,12 @@ def all_transfers(calls: DataFrame) -> DataFrame:
 
 
 def native_transfers(calls: DataFrame) -> DataFrame:
+    """The transfers of the coin among decoded calls."""
     return all_transfers(calls.where(F.col("program_id") == chain.COIN_PROGRAM))
 
 
 def nonnative_transfers(calls: DataFrame) -> DataFrame:
+    """The transfers of tokens among decoded calls, whether or not the token is registered."""
     return all_transfers(calls.where(F.col("program_id") == chain.TOKEN_PROGRAM))
 
 

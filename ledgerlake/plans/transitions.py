@@ -57,6 +57,7 @@ def fact_transitions(transitions: DataFrame) -> DataFrame:
 
 
 def decode(transitions: DataFrame) -> DataFrame:
+    """Stored calls with their `inputs` and `outputs` parsed."""
     return transitions.withColumns({name: F.from_json(name, SLOTS) for name in ("inputs", "outputs")})
 
 

@@ -67,6 +67,8 @@ class RowCheck(Check):
 
 
 class NotNull(RowCheck):
+    """A column has a value."""
+
     kind = "not_null"
 
     @property

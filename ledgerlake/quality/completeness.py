@@ -45,6 +45,7 @@ class Audit:
 
 
 def settled(audit: Audit, as_of: datetime) -> Column:
+    """Whether a block is old enough to be audited; one without a time never is."""
     return F.col("block_timestamp") < timestamp(as_of - audit.settles_after)
 
 

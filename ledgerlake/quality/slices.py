@@ -27,6 +27,8 @@ SLICE_DAYS = {
 
 @dataclass(frozen=True)
 class Slice:
+    """A table's rows from `start_date` on."""
+
     start_date: date | None
     rows: DataFrame
 

@@ -50,14 +50,17 @@ class Suite:
 
 
 def filled(columns: str) -> list[Check]:
+    """Each of the space-separated columns has a value."""
     return [NotNull(column) for column in columns.split()]
 
 
 def present(columns: str, *families: type[DataType]) -> list[Check]:
+    """Each of the space-separated columns exists, with one of the type families if any are given."""
     return [HasColumn(column, *families) for column in columns.split()]
 
 
 def fresh(column: str = "block_timestamp", **limit: int) -> Check:
+    """The latest time is within a limit such as `hours=3`."""
     return Recent(column, timedelta(**limit))
 
 

@@ -11,6 +11,7 @@ _FOLDER = Path(__file__).with_name("sql")
 
 
 def defined_names() -> list[str]:
+    """The queries that have a statement."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 

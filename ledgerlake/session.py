@@ -18,13 +18,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON costs far more CPU per stored byte than typed columns, so small inputs are worth spreading too.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run consists of many short jobs, so the fixed cost of planning each one counts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -34,6 +34,7 @@ class Layout:
 
 
 def by_date(date_column: str, time_column: str, *key: str, **options) -> Layout:
+    """A folder per date of `time_column`, named `date_column`."""
     return Layout(key, {date_column: f"to_date({time_column})"}, time_column in key, **options)
 
 
@@ -43,5 +44,6 @@ def by_block_date(*key: str, lookup_columns: tuple[str, ...] = ()) -> Layout:
 
 
 def by_height_range(height_column: str) -> Layout:
+    """A row or group of rows per height, in a folder per million heights."""
     first_height = f"{height_column} div {HEIGHTS_PER_PARTITION} * {HEIGHTS_PER_PARTITION}"
     return Layout((height_column,), {"height_range": first_height}, key_fixes_partition=True, sort_by=height_column)

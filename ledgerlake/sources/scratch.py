@@ -22,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder inside the shared one."""
     return TemporaryFolder(spark, shared_folder(spark))
 
 

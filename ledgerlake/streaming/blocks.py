@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.times import hour_of
 from ledgerlake.jobs.metrics import BY_BLOCK, BY_HOUR
-from ledgerlake.operators.joins import union_all
+from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import delete_insert, high_water_mark, merge_best
 from ledgerlake.plans.blocks import block_versions, delivery_rank
@@ -76,10 +76,10 @@ def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | Non
         if last_hour := high_water_mark(metrics, HOUR):
             moved = stage(before.join(heights, "block_id", "left_semi").unionByName(added).select("tx_id").distinct())
             withheld = since(before, last_hour + timedelta(hours=1))
-            concerned = union_all([before.join(moved, "tx_id", "left_semi"), added, withheld])
+            concerned = union_all([lookup(before, moved, "tx_id", "left_semi"), added, withheld])
             hours = stage(concerned.select(HOUR).dropna().distinct())
-            candidates = stage(after.join(hours, HOUR, "left_semi").select("tx_id").distinct())
-            corrected = hourly(after.join(candidates, "tx_id", "left_semi")).join(hours, HOUR, "left_semi")
+            candidates = stage(lookup(after, hours, HOUR, "left_semi").select("tx_id").distinct())
+            corrected = hourly(lookup(after, candidates, "tx_id", "left_semi")).join(hours, HOUR, "left_semi")
             delete_insert(metrics, corrected, also_delete=hours, run_id=run.id)
         else:
             metrics.replace(hourly(after), run.id)

@@ -118,6 +118,12 @@ def test_a_crowded_key_is_split_in_a_lookup(crowded, how):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_crowded_key_is_reduced_after_a_lookup_on_it_has_split_it(crowded):
+    kept = first_by(lookup(crowded, crowded.select("key").distinct(), "key", "left_semi"), ["key"], ["text"])
+    assert len(kept.collect()) == 60_001
+    assert "skew=true" in plan_of(kept) and re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(kept))
+
+
 def test_a_crowded_file_is_split_when_it_meets_its_registration(crowded):
     raw = crowded.selectExpr("key as partition_key", "'a/b/c/' || key as file_name", "text", "key as registered_on")
     joined = delivered_by(raw.drop("registered_on"), latest_registrations(raw)).agg(F.max("text"), F.count("*"))
