@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -9,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from ledgerlake.jobs import audit, checks, core, feeds, ingest, learning, noncore
+from ledgerlake.models import MODELS
 from ledgerlake.plans.deliveries import LOOKBACK_DAYS
 from ledgerlake.quality.suites import SUITES
 from ledgerlake.runs import Run
@@ -87,11 +89,17 @@ def _stream(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None
     query.awaitTermination()
 
 
+def _rebuild(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
+    """Rebuild and store single tables or marts, in the order given."""
+    for name in options.tables:
+        warehouse.rebuild(name, run)
+
+
 def _sql(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
-    """Run a Spark SQL statement over the stored tables and the price views, and print its first rows."""
-    for name in (*warehouse.stored_names(), *noncore.PRICE_VIEWS):
-        if name in options.statement.lower():
-            warehouse.publish(name)
+    """Run a Spark SQL statement over tables, views and marts, and print its first rows."""
+    for word in set(re.findall(r"\w+", options.statement.lower())):
+        if word in MODELS or not warehouse.is_view(word):
+            warehouse.publish(word)
     warehouse.spark.sql(options.statement).show(truncate=False)
 
 
@@ -142,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     stream_command = command(_stream)
     stream_command.add_argument("name", choices=["deliveries", "blocks", "missing", "candles"])
     stream_command.add_argument("--interval", help='such as "1 minute"; default: stop once the input is drained')
+    storable = [name for name, model in MODELS.items() if model.layout]
+    command(_rebuild).add_argument("tables", nargs="+", choices=storable, metavar="TABLE")
     command(_sql).add_argument("statement")
     command(_unused).add_argument("table")
     return parser

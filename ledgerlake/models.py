@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgerlake.analytics import activity, estimates, flows, ingestion, markets, network
 from ledgerlake.plans import (
     blocks,
     deliveries,
@@ -194,4 +195,33 @@ _PRICES = {
     ),
 }
 
-MODELS: dict[str, Model] = _INGEST | _SILVER_CHAIN | _DECODED | _GOLD_CHAIN | _EXCHANGE | _PRICES
+
+def _mart(build: Callable[..., DataFrame], *parents: str) -> Model:
+    """A table without a key, which is computed on demand or stored whole."""
+    return Model(build, parents, Layout())
+
+
+_MARTS = {
+    "ingest_latency_daily": _mart(ingestion.ingest_latency_daily, "block_versions", "block_files"),
+    "forked_blocks": _mart(ingestion.forked_blocks, "block_versions"),
+    "labelled_flows_daily": _mart(flows.labelled_flows_daily, "fact_transfers", "dim_labels", "silver_native_prices"),
+    "address_net_flows_daily": _mart(flows.address_net_flows_daily, "fact_transfers"),
+    "token_volume_daily": _mart(flows.token_volume_daily, "fact_transfers", "dim_token_registrations"),
+    "fee_payer_retention": _mart(activity.fee_payer_retention, "transaction_outcomes"),
+    "prover_rewards_daily": _mart(activity.prover_rewards_daily, "fact_block_solutions", "dim_labels"),
+    "validator_participation_daily": _mart(activity.validator_participation_daily, "fact_block_round_batches"),
+    "program_usage_daily": _mart(activity.program_usage_daily, "decoded_calls", "transaction_outcomes", "dim_programs"),
+    "swap_pair_volume_daily": _mart(markets.swap_pair_volume_daily, "silver_swaps"),
+    "liquidity_positions": _mart(markets.liquidity_positions, "fact_liquidity_actions"),
+    "token_prices_per_hour": _mart(markets.token_prices_per_hour, "token_prices"),
+    "token_prices_gap_filled": _mart(markets.token_prices_gap_filled, "token_prices"),
+    "provider_candles_daily": _mart(markets.provider_candles_daily, "provider_prices"),
+    "address_clusters": _mart(network.address_clusters, "fact_transfers", "dim_labels"),
+    "bridge_fund_tracing": _mart(network.bridge_fund_tracing, "fact_transfers", "dim_labels"),
+    "address_rank": _mart(network.address_rank, "fact_transfers"),
+    "address_sketches": _mart(estimates.daily_address_sketches, "transaction_outcomes", "fact_transfers"),
+    "approx_active_addresses": _mart(estimates.active_addresses, "address_sketches"),
+    "approx_fee_quantiles": _mart(estimates.fee_quantiles, "transaction_outcomes"),
+}
+
+MODELS: dict[str, Model] = _INGEST | _SILVER_CHAIN | _DECODED | _GOLD_CHAIN | _EXCHANGE | _PRICES | _MARTS

@@ -1,11 +1,10 @@
 """Queries about flows, activity and the network of addresses, and the two learned models."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.analytics import activity, estimates, flows, network
+from ledgerlake.analytics import flows, network
 from ledgerlake.jobs import learning
 from ledgerlake.queries.common import AS_OF, prepared
 from ledgerlake.runs import Run
@@ -13,23 +12,19 @@ from ledgerlake.runs import Run
 TRAIN_BEFORE = datetime(2025, 3, 17)
 
 
-def _tables(spark: SparkSession, folder: str, *names: str) -> Iterator[DataFrame]:
-    return map(prepared(spark, folder).rows, names)
-
-
 def labelled_flows_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily coin flows between kinds of addresses, in coins and in USD."""
-    return flows.labelled_flows_daily(*_tables(spark, folder, "fact_transfers", "dim_labels", "silver_native_prices"))
+    return prepared(spark, folder).rows("labelled_flows_daily")
 
 
 def address_net_flows_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each address's daily public inflow, outflow and running net position."""
-    return flows.address_net_flows_daily(*_tables(spark, folder, "fact_transfers"))
+    return prepared(spark, folder).rows("address_net_flows_daily")
 
 
 def token_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily transfer volume per token, in the token's own scale."""
-    return flows.token_volume_daily(*_tables(spark, folder, "fact_transfers", "dim_token_registrations"))
+    return prepared(spark, folder).rows("token_volume_daily")
 
 
 def transfer_lookup(spark: SparkSession, folder: str, label_type: str = "bridge") -> DataFrame:
@@ -41,52 +36,47 @@ def transfer_lookup(spark: SparkSession, folder: str, label_type: str = "bridge"
 
 def fee_payer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cohorts of new fee payers, and how many return on later days."""
-    return activity.fee_payer_retention(*_tables(spark, folder, "transaction_outcomes"))
+    return prepared(spark, folder).rows("fee_payer_retention")
 
 
 def prover_rewards_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Provers ranked by daily work, with their rewards and labels."""
-    return activity.prover_rewards_daily(*_tables(spark, folder, "fact_block_solutions", "dim_labels"))
+    return prepared(spark, folder).rows("prover_rewards_daily")
 
 
 def validator_participation_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The part of each day's consensus rounds in which each validator proposed a batch."""
-    return activity.validator_participation_daily(*_tables(spark, folder, "fact_block_round_batches"))
+    return prepared(spark, folder).rows("validator_participation_daily")
 
 
 def program_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily use, failures and distinct payers of every called program."""
-    return activity.program_usage_daily(
-        *_tables(spark, folder, "decoded_calls", "transaction_outcomes", "dim_programs")
-    )
+    return prepared(spark, folder).rows("program_usage_daily")
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of addresses connected by public transfers, not counting exchange and bridge wallets."""
-    return network.address_clusters(*_tables(spark, folder, "fact_transfers", "dim_labels"))
+    return prepared(spark, folder).rows("address_clusters")
 
 
 def bridge_fund_tracing(spark: SparkSession, folder: str) -> DataFrame:
     """How many transfers it takes for coins leaving a bridge to reach each address."""
-    return network.bridge_fund_tracing(*_tables(spark, folder, "fact_transfers", "dim_labels"))
+    return prepared(spark, folder).rows("bridge_fund_tracing")
 
 
 def address_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each address is in the network of public transfers."""
-    return network.address_rank(*_tables(spark, folder, "fact_transfers"))
+    return prepared(spark, folder).rows("address_rank")
 
 
 def approx_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and all-time active addresses, estimated from one stored sketch per date."""
-    warehouse = prepared(spark, folder)
-    sketches = warehouse.table("address_sketches")
-    sketches.replace(estimates.daily_address_sketches(*map(warehouse.rows, ("transaction_outcomes", "fact_transfers"))))
-    return estimates.active_addresses(sketches.read())
+    return prepared(spark, folder, ["address_sketches"]).rows("approx_active_addresses")
 
 
 def approx_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail fees per day and transaction type."""
-    return estimates.fee_quantiles(*_tables(spark, folder, "transaction_outcomes"))
+    return prepared(spark, folder).rows("approx_fee_quantiles")
 
 
 def address_label_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.analytics import markets
 from ledgerlake.queries.common import loaded, prepared
 from ledgerlake.warehouse import Warehouse
 
@@ -29,9 +28,9 @@ def fact_liquidity_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def swap_pair_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume and average rate per directed token pair."""
-    return markets.swap_pair_volume_daily(with_calls(spark, folder).rows("silver_swaps"))
+    return with_calls(spark, folder).rows("swap_pair_volume_daily")
 
 
 def liquidity_positions(spark: SparkSession, folder: str) -> DataFrame:
     """What each provider added to and removed from each pool."""
-    return markets.liquidity_positions(with_calls(spark, folder).rows("fact_liquidity_actions"))
+    return with_calls(spark, folder).rows("liquidity_positions")

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.analytics import ingestion
 from ledgerlake.jobs import ingest
 from ledgerlake.operators.sequences import expand_range
 from ledgerlake.plans import deliveries
@@ -59,10 +58,9 @@ def ingest_worklist_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
     """How long blocks took to become visible, per day, and how many missed the freshness target."""
-    warehouse = prepared(spark, folder)
-    return ingestion.ingest_latency_daily(warehouse.rows("block_versions"), warehouse.rows("block_files"))
+    return prepared(spark, folder).rows("ingest_latency_daily")
 
 
 def forked_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every hash of the heights that were delivered with more than one."""
-    return ingestion.forked_blocks(prepared(spark, folder).rows("block_versions"))
+    return prepared(spark, folder).rows("forked_blocks")

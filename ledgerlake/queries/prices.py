@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.analytics import markets
 from ledgerlake.jobs.noncore import replace_by_id
 from ledgerlake.models import MODELS
 from ledgerlake.queries.common import AS_OF, prepared
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
-from ledgerlake.sources.inputs import Inputs
 
 
 def _replaced(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,14 +73,14 @@ def ez_asset_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_prices_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """One price per asset and hour, chosen among its listings on several chains."""
-    return markets.token_prices_per_hour(Inputs(spark, folder).read("token_prices"))
+    return prepared(spark, folder).rows("token_prices_per_hour")
 
 
 def token_prices_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
     """An unbroken hourly price series for every token."""
-    return markets.token_prices_gap_filled(Inputs(spark, folder).read("token_prices"))
+    return prepared(spark, folder).rows("token_prices_gap_filled")
 
 
 def provider_candles_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily candles of all assets, with implausible hours set aside."""
-    return markets.provider_candles_daily(Inputs(spark, folder).read("provider_prices"))
+    return prepared(spark, folder).rows("provider_candles_daily")

@@ -195,21 +195,21 @@ def completeness_blocks(spark: SparkSession, folder: str, as_of: datetime = AS_O
 
 def completeness_transactions(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """One summary row on the settled blocks with missing or surplus transactions."""
-    return _audited(prepared(spark, folder, ["silver_blocks"]), as_of, "transactions", "transactions_impacted_count")
+    warehouse = prepared(spark, folder).holding("silver_blocks")
+    return _audited(warehouse, as_of, "transactions", "transactions_impacted_count")
 
 
 def completeness_transitions(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """One summary row on the settled transactions with missing or surplus program calls."""
-    warehouse = prepared(spark, folder, ["fact_blocks", "silver_transactions"])
+    warehouse = prepared(spark, folder).holding("silver_blocks", "silver_transactions")
     return _audited(warehouse, as_of, "transitions", "transitions_impacted_count")
 
 
 def completeness_history_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """The history that the three audits leave when each run follows a rebuild from the files registered so far."""
+    """The history that the three audits leave when each run sees only the files registered so far."""
     warehouse = prepared(spark, folder)
     histories = []
     for run in map(Run.at, run_times):
-        visible = warehouse.as_of(run.time)
-        side_by_side(spark, lambda name: visible.rebuild(name, run), ["fact_blocks", "silver_transactions"])
+        visible = warehouse.as_of(run.time).holding("silver_blocks", "silver_transactions")
         histories = audit.run_audits(visible, run)
     return union_all(history.select("test_name", "test_timestamp", *AUDIT_SUMMARY) for history in histories)

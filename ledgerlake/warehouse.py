@@ -12,7 +12,6 @@ from ledgerlake.functions.times import timestamp
 from ledgerlake.models import MODELS, Model
 from ledgerlake.operators.upsert import merge
 from ledgerlake.runs import Run
-from ledgerlake.sources.folders import Folder
 from ledgerlake.sources.inputs import SCHEMAS, Inputs
 from ledgerlake.sources.layouts import Layout
 from ledgerlake.sources.scratch import materialize, work_folder
@@ -80,10 +79,6 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         return rows
 
-    def stored_names(self) -> list[str]:
-        folder = Folder(self.spark, self.folder)
-        return sorted(name for name in folder.names_in(".") if self.table(name).exists) if folder.holds(".") else []
-
     def rebuild(self, name: str, run: Run) -> None:
         """Replace a table's contents with rows built from the whole of its parents."""
         sources: list[Table] = []
@@ -97,7 +92,7 @@ class Warehouse:
         table.commit([load], replacing=None, run_id=run.id, absorbing=sources)
 
     def upsert(self, name: str, run: Run, overlap: timedelta | None = None) -> None:
-        """Merge into a table what has changed in its stored parents. An absent or empty table loads in full.
+        """Merge into a table what has changed in its stored parents. An absent, empty or keyless one is rebuilt.
 
         With an `overlap`, parents are read from the table's high-water mark less that margin. Runs that the
         table has already absorbed are skipped either way, and so is the table if this run has updated it.
@@ -106,7 +101,7 @@ class Warehouse:
         if run.id in table.runs:
             log.warning("Skipping %s: run %s has already updated it.", name, run.id)
             return
-        if not table.folders:
+        if not table.folders or not table.layout.key:
             self.rebuild(name, run)
             return
         mark = None

@@ -69,3 +69,9 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def without_codegen(settings: Callable[[dict[str, str]], None]) -> None:
+    """For tests that run hundreds of jobs on a few rows, where compiling each plan is most of the work."""
+    settings({"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"})

@@ -17,6 +17,8 @@ from ledgerlake.warehouse import Warehouse
 from tests.builders import block, call, delivery, march, payment, rows_of, transaction
 from tests.stops import Stop, stopping_at
 
+pytestmark = pytest.mark.usefixtures("without_codegen")
+
 
 def day_of_trade(day: int) -> dict:
     report = ["7field", "7field", chain.COIN_TOKEN_ID, "gold", "5u128", "6u128"]
@@ -220,5 +222,7 @@ def test_the_command_line_runs_jobs_and_signals_failed_checks(spark, warehouse_o
     assert main(["check", "schema", *folders], spark) == 0
     assert main(["check", "recent", *folders], spark) == 1
     assert "1 record failure(s) in fact_blocks.recency" in capsys.readouterr().err
-    assert main(["sql", "select sender || '>' || receiver from fact_transfers", *folders], spark) == 0
-    assert "alice>bob" in capsys.readouterr().out
+    assert main(["rebuild", "address_net_flows_daily", *folders], spark) == 0
+    assert warehouse.table("address_net_flows_daily").exists
+    assert main(["sql", "select address || running_net from address_net_flows_daily", *folders], spark) == 0
+    assert "alice-1.000000" in capsys.readouterr().out

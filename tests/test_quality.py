@@ -14,6 +14,8 @@ from ledgerlake.runs import Run
 from tests.builders import block, delivery, march, rows_of, transaction
 from tests.stops import Stop, stopping_at
 
+pytestmark = pytest.mark.usefixtures("without_codegen")
+
 RUN = Run.at(march(10))
 
 
