@@ -17,7 +17,7 @@ from ledgerlake.runs import Run
 from ledgerlake.session import build_session
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.streaming.blocks import correct_hourly_metrics, follow_blocks, replace_transfers
-from ledgerlake.streaming.deliveries import ROUTED_TABLES, route_deliveries, track_missing_ranges
+from ledgerlake.streaming.deliveries import route_deliveries, track_missing_ranges
 from ledgerlake.streaming.prices import follow_candles
 from ledgerlake.warehouse import Warehouse
 
@@ -104,9 +104,10 @@ def _sql(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
-    """Merge the small files that the delivery stream appends. The stream must be stopped meanwhile."""
-    for name, layout in ROUTED_TABLES.items():
-        warehouse.table(name, layout).compact(run.id)
+    """Merge the folders that appends have added to tables. Their jobs and streams must be stopped meanwhile."""
+    warehouse.require(*options.tables)
+    for name in options.tables:
+        warehouse.table(name).compact(f"{run.id}-compact")
 
 
 def _unused(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
@@ -138,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    for job in (_ingest, _quarantine, _mirror, _compact):
+    for job in (_ingest, _quarantine, _mirror):
         command(job)
     core_command = command(_core)
     core_command.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
@@ -153,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     storable = [name for name, model in MODELS.items() if model.layout]
     command(_rebuild).add_argument("tables", nargs="+", choices=storable, metavar="TABLE")
     command(_sql).add_argument("statement")
+    command(_compact).add_argument("tables", nargs="+", metavar="TABLE")
     command(_unused).add_argument("table")
     return parser
 

@@ -15,7 +15,7 @@ from ledgerlake.sources.scratch import staged
 from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 
-ROUTED_TABLES = {"accepted_deliveries": by_date("registered_date", "registered_on"), "quarantine": QUARANTINE}
+ACCEPTED = by_date("registered_date", "registered_on")
 
 # Runs of present heights are cut at multiples of this, so that each stretch can be updated by itself.
 HEIGHTS_PER_STRETCH = 10_000
@@ -25,7 +25,8 @@ def route_deliveries(warehouse: Warehouse, responses: DataFrame, interval: str |
     """Append each response exactly once to `accepted_deliveries` or, with its reason, to `quarantine`."""
 
     def route(batch: DataFrame, run: Run) -> None:
-        accepted, quarantine = (warehouse.table(name, layout) for name, layout in ROUTED_TABLES.items())
+        accepted = warehouse.table("accepted_deliveries", ACCEPTED)
+        quarantine = warehouse.table("quarantine", QUARANTINE)
         files = latest_registrations(registrations_of(warehouse, batch)).toDF("file_name", "registered_on")
         with staged(run.stamp(triage(lookup(batch, files, "file_name"), F.isnotnull("registered_on")))) as judged:
             accepted.append(judged.where("reason is null").drop("reason"), run.id)

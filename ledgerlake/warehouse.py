@@ -55,7 +55,7 @@ class Warehouse:
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A stored table, in the layout that the catalog gives it unless another is named."""
         layout = layout or (MODELS[name].layout if name in MODELS else None)
-        return Table(self.spark, f"{self.folder}/{name}", layout or Layout())
+        return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def is_view(self, name: str) -> bool:
         """Whether reading a table means computing it."""

@@ -14,7 +14,7 @@ from ledgerlake.sources import tables
 from ledgerlake.sources.landing import read_landing_folder
 from ledgerlake.sources.layouts import by_block_date
 from ledgerlake.sources.scratch import shared_folder, staged
-from ledgerlake.sources.tables import MissingTableError
+from ledgerlake.sources.tables import MissingTableError, Table
 from tests.builders import march, rows_of
 
 LAYOUT = by_block_date("block_id", lookup_columns=("run_id",))
@@ -68,6 +68,16 @@ def test_the_second_of_two_writers_is_refused(spark, new_table):
     assert rows_of(new_table(LAYOUT).read(), "block_id") == [(1,)]
 
 
+def test_other_partitions_need_the_whole_table_to_be_replaced(spark, new_table):
+    new_table(LAYOUT).replace(blocks(spark, (1, march(1), "a")))
+    unpartitioned = new_table()
+    with pytest.raises(ValueError, match="replaced whole"):
+        unpartitioned.append(blocks(spark, (2, march(1), "b")), "b")
+    unpartitioned.replace(unpartitioned.read().drop("block_date"))
+    unpartitioned.append(blocks(spark, (2, march(1), "b")), "b")
+    assert rows_of(new_table().read(), "block_id") == [(1,), (2,)]
+
+
 def test_the_latest_version_is_found_whatever_its_number(new_table):
     for version in range(20):
         table = new_table()
@@ -86,6 +96,7 @@ def test_compacting_joins_the_folders_of_a_partition_and_keeps_its_rows(spark, n
     for run_id, time in zip("abcde", (march(1), march(2), march(2), None, None)):
         table.append(blocks(spark, (1, time, run_id)), run_id)
     rows, untouched = rows_of(table.read()), table.folders[0]
+    table = Table(spark, table.path)
     table.compact("f")
     assert len(table.folders) == 3 and untouched in table.folders and rows_of(table.read()) == rows
 
