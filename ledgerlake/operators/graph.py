@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup, union_all
-from ledgerlake.sources.scratch import checkpointed, materialize
+from ledgerlake.sources.scratch import checkpointed, materialize, successive_copies
 
 EDGES_PER_SLICE = 10_000
 EDGES_PER_TASK = 1_000_000
@@ -38,23 +38,29 @@ def _between_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` with the least node of its undirected `component`, and that component's `size`.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The number of edges never grows, and even a long chain takes logarithmically many steps.
-    """
+    """Each `node` with the least node of its undirected `component`, and that component's `size`."""
     edges = materialize(edges.select("source", "target").distinct())
     nodes = _numbered_nodes(edges)
     links = _between_nodes(edges.where("source != target"), nodes)
-    links = materialize(links.selectExpr("greatest(tail.id, head.id) as high", "least(tail.id, head.id) as low"))
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-
+    links = contract_to_stars(links.selectExpr("greatest(tail.id, head.id) as high", "least(tail.id, head.id) as low"))
     members = nodes.join(links, F.expr("id = high"), "left").selectExpr("node", "coalesce(low, id) as centre")
     components = members.groupBy("centre").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, components, "centre", "inner").drop("centre")
 
 
+def contract_to_stars(links: DataFrame) -> DataFrame:
+    """Turn links from a `high` to a `low` integer into one link from each node to the least of its component.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). The number of links never grows, and even a long chain takes logarithmically many steps.
+    """
+    advance = successive_copies()
+    links = advance(links)
+    while not _only_stars(links):
+        links = advance(_small_star(_large_star(links)))
+    return links
+
+
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min(links["low"]).alias("least"))
 

@@ -31,14 +31,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
-        draft = self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that doesn't exist yet."""
+        stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+        draft_name = f"{name}.{uuid4().hex}.draft"
+        self.write_bytes(draft_name, text.encode())
+        draft = self._child(draft_name)
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")

@@ -41,6 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession))
 
 
+def successive_copies() -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for the steps of an iteration: once a copy is written, the one before it is removed."""
+    folders: list[TemporaryFolder] = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        folders.append(work_folder(rows.sparkSession))
+        copy = _write_and_read(rows, folders[-1])
+        if len(folders) > 1:
+            folders.pop(0).discard()
+        return copy
+
+    return advance
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder; quicker than `materialize` for narrow rows that are read whole."""
     context = rows.sparkSession.sparkContext
