@@ -15,6 +15,7 @@ from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.pseudonyms import pseudonymise
 from ledgerlake.llm.quality import QualityClassifier
 from ledgerlake.llm.top_k import PivotTable
+from ledgerlake.llm.toxicity import ToxicityClassifier
 
 PSEUDONYM_KEY_SETTING = "spark.ledgerlake.pseudonym.secret"
 # Lets `pseudonymised_documents` be tried out. Anyone can undo what it hides, so real data needs the setting above.
@@ -63,7 +64,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words `taken` of each document in a mix as large as the corpus, with three epochs of a source at most."""
     documents = read_table(spark, folder, "documents")
     mixed = mix_sources(documents, rotating_weights(documents), max_epochs=3)
-    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies")
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +109,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"), default_vocabulary(), sequence_length=2048)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a string-kernel SVM learned from four fifths of the labels."""
+    documents = read_table(spark, folder, "documents")
+    classifier = ToxicityClassifier.fit(documents, _training_labels(spark, folder, "toxic"))
+    return _predictions(classifier.score(documents), threshold=0.5)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by trees learned from four fifths of the labels."""
     documents = read_table(spark, folder, "documents")
