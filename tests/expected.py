@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ledgerlake.plans.transactions import MESSAGES
-from ledgerlake.sources.inputs import SCHEMAS
 
 JSON_COLUMNS = (*MESSAGES, "inputs", "outputs", "verifying_keys")
 
@@ -16,9 +15,8 @@ JSON_COLUMNS = (*MESSAGES, "inputs", "outputs", "verifying_keys")
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the input tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
