@@ -3,17 +3,21 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
+from ledgerlake.operators.joins import lookup
+from ledgerlake.sources.scratch import staged
 
-# The commonest programs, functions and pairs of both get a price of their own. Other calls cost the average.
-PRICED_TERMS = 400
-# Training fees are clipped at this quantile, so that a few huge tips don't pull the prices up.
-TIP_QUANTILE = 0.99
+# Terms are hashed to this many slots each, so that few of them share a price. The model has `MAX_SLOTS` at most.
+SLOTS_PER_TERM = 32
+MAX_SLOTS = 1 << 22
+# Errors beyond this multiple of the median error count linearly, so that a few huge tips don't pull the prices up.
+HUBER_WIDTH = 2.0
+REWEIGHTINGS = 3
 # The pull of rarely seen terms towards no effect, relative to the size of fees.
 RIDGE = 1e-4
 
@@ -34,20 +38,35 @@ def describe_transactions(transactions: DataFrame, transitions: DataFrame, train
 
 
 def fit(executions: DataFrame) -> PipelineModel | None:
-    """Fit a ridge regression on the training rows; None if there are none."""
+    """Fit a ridge regression with the Huber loss on the training rows' true fees; None if there are none.
+
+    It is solved by reweighted least squares. The first errors are those from the median fee of equal calls, so a
+    rare and expensive program isn't taken for a tip.
+    """
     training = executions.where("is_training")
-    # Over steps of 5% there are few distinct fees, so the quantile is cheap, exact and the same in every run.
-    ceiling = training.agg(F.exp(F.percentile(F.ceil(F.ln("fee") * 20), TIP_QUANTILE) / 20)).first()[0]
-    if ceiling is None:
-        return None
-    uses = training.selectExpr("explode(terms) as term").groupBy("term").count()
-    vocabulary = [row["term"] for row in uses.orderBy(F.desc("count"), "term").limit(PRICED_TERMS).collect()]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary or ["no calls"], inputCol="terms", outputCol="term_counts"),
+    n_terms = training.selectExpr("explode_outer(terms) as term").agg(F.approx_count_distinct("term")).first()[0]
+    features = [
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=min(MAX_SLOTS, 1 + SLOTS_PER_TERM * n_terms)),
         VectorAssembler(inputCols=["transition_count", "term_counts"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=ceiling * RIDGE, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.least("fee", F.lit(ceiling))))
+    usual = training.groupBy("terms").agg(_rough_median(F.col("fee")).alias("prediction"))
+    model = None
+    with staged(lookup(training, usual, "terms", "inner")) as scored:
+        for _ in range(REWEIGHTINGS):
+            error = F.greatest(F.abs(F.col("fee") - F.col("prediction")), F.col("fee") / 1000)
+            usual_error, usual_fee = scored.agg(_rough_median(error), _rough_median(F.col("fee"))).first()
+            if usual_fee is None:
+                break
+            weight = F.least(F.lit(1), HUBER_WIDTH * usual_error / error).alias("weight")
+            solver = LinearRegression(labelCol="fee", weightCol="weight", solver="l-bfgs", regParam=usual_fee * RIDGE)
+            model = Pipeline(stages=[*features, solver.setMaxIter(30)]).fit(scored.select(*training.columns, weight))
+            scored = model.transform(training)
+    return model
+
+
+def _rough_median(positive: Column) -> Column:
+    """Over steps of 5% there are few distinct values, so this median is cheap and the same in every run."""
+    return F.exp(F.median(F.round(F.ln(positive) * 20)) / 20)
 
 
 def estimate(model: PipelineModel | None, executions: DataFrame) -> DataFrame:
