@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import chain
+from ledgerlake.functions.literals import in_exact_coins
 from ledgerlake.functions.times import hour_of
 from ledgerlake.operators.joins import lookup, prefilter
 from ledgerlake.operators.periods import dated
@@ -38,12 +39,12 @@ def labelled_flows_daily(transfers: DataFrame, labels: DataFrame, native_prices:
 def address_net_flows_daily(transfers: DataFrame) -> DataFrame:
     """Each address's exact public coin inflow and outflow per day, and its running net position.
 
-    The running sum goes over daily totals, so even the busiest wallet contributes one row per date to it.
+    The running sum goes over daily totals, so even the busiest wallet contributes one row per date to it. A sum
+    that 38 digits can't hold is null rather than too small, and so is every running total that would include it.
     """
 
-    def in_exact_coins(units: Column) -> Column:
-        unit = F.expr(f"cast(1e-{chain.COIN_DECIMALS}bd as decimal({chain.COIN_DECIMALS}, {chain.COIN_DECIMALS}))")
-        return F.try_multiply(units, unit)
+    def whole_sum(units: str) -> Column:
+        return F.expr(f"if(bool_and({units} is not null), try_sum({units}), null)")
 
     legs = _coin_payments(transfers).selectExpr(
         "block_date", "amount_raw", "stack(2, receiver, true, sender, false) as (address, is_inflow)"
@@ -52,17 +53,18 @@ def address_net_flows_daily(transfers: DataFrame) -> DataFrame:
         legs.where("address is not null")
         .groupBy("address", "block_date")
         .agg(
-            F.expr("try_sum(if(is_inflow, amount_raw, 0)) as units_in"),
-            F.expr("try_sum(if(is_inflow, 0, amount_raw)) as units_out"),
+            whole_sum("if(is_inflow, amount_raw, 0)").alias("units_in"),
+            whole_sum("if(is_inflow, 0, amount_raw)").alias("units_out"),
         )
     )
-    so_far = Window.partitionBy("address").orderBy("block_date")
+    so_far, net = Window.partitionBy("address").orderBy("block_date"), F.col("units_in") - F.col("units_out")
+    running_net = F.when(F.bool_and(net.isNotNull()).over(so_far), F.try_sum(net).over(so_far))
     return daily.select(
         "address",
         "block_date",
         in_exact_coins(F.col("units_in")).alias("received"),
         in_exact_coins(F.col("units_out")).alias("sent"),
-        in_exact_coins(F.try_sum(F.col("units_in") - F.col("units_out")).over(so_far)).alias("running_net"),
+        in_exact_coins(running_net).alias("running_net"),
     )
 
 

@@ -28,6 +28,12 @@ def in_coins(base_units: str) -> Column:
     return F.expr(f"double({base_units}) / {chain.UNITS_PER_COIN}")
 
 
+def in_exact_coins(base_units: Column) -> Column:
+    """A whole number of base units in coins, as a decimal of 38 digits; null if it doesn't fit."""
+    unit = F.expr(f"cast(1e-{chain.COIN_DECIMALS}bd as decimal({chain.COIN_DECIMALS}, {chain.COIN_DECIMALS}))")
+    return F.try_multiply(base_units.cast("decimal(38, 0)"), unit)
+
+
 def packed_text(number: str) -> Column:
     """Decode text that was packed into a 128-bit integer: its shortest big-endian bytes, read as UTF-8.
 
