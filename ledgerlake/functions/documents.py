@@ -1,13 +1,21 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and ignore whatever follows it. To tell a whole document from one
-with a damaged tail, the text is parsed as the first item of a list whose second item is a known end mark.
+with a damaged tail, the text is parsed as the first item of a list whose second item is an end mark.
+They also round fractions to doubles when they hand nested JSON on as text, so those pass in quotes instead.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = '{"_end_of_text":true}'
+# A word that no payload can spell, since it is drawn only now. No result holds it.
+_UNSPELLABLE = f"mark{uuid4().hex}"
+_END_MARK = f'{{"{_UNSPELLABLE}":true}}'
+# Where a number with a fraction or an exponent may start; and all text up to the next one, and that number.
+_MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 )
@@ -16,7 +24,7 @@ _STANDARD_JSON = (
 def _whole_json(text: str) -> str:
     """SQL for the text as a VARIANT, or null unless all of it is one valid JSON value."""
     items = f"try_cast(try_parse_json('[' || {text} || ',{_END_MARK}]') as array<variant>)"
-    is_whole = "array_size(found) = 2 and try_variant_get(get(found, 1), '$._end_of_text', 'boolean')"
+    is_whole = "array_size(found) = 2 and try_variant_get(get(found, 1), '$.{_UNSPELLABLE}', 'boolean')"
     return f"get(get(filter(array({items}), found -> {is_whole}), 0), 0)"
 
 
@@ -30,8 +38,8 @@ def read_object(text: str, members: str) -> Column:
     generator keeps it so, because Catalyst would copy a plain expression into every filter on its result.
     """
     wrapped = f"""'{{"items":[' || {text} || ',{_END_MARK}]}}'"""
-    schema = f"items array<struct<{members}, _end_of_text: boolean>>, damage string"
-    is_clean = "parsed.damage is null and array_size(parsed.items) = 2 and get(parsed.items, 1)._end_of_text"
+    schema = f"items array<struct<{members}, {_UNSPELLABLE}: boolean>>, damage string"
+    is_clean = f"parsed.damage is null and array_size(parsed.items) = 2 and get(parsed.items, 1).{_UNSPELLABLE}"
     return F.expr(
         f"""inline(transform(
             array(from_json({wrapped}, '{schema}', {_STANDARD_JSON})),
@@ -49,3 +57,14 @@ def has_member(text: str, name: str) -> Column:
     """
     could_spell = rf"""contains({text}, '"{name}"') or contains({text}, r'\u')"""
     return F.expr(f"if({could_spell}, try_variant_get({_whole_json(text)}, '$.{name}') is not null, false)")
+
+
+def from_exact_json(text: str, schema: str) -> str:
+    """SQL like `from_json`, for a schema whose strings take nested JSON. Pass those through `exact_text`."""
+    quoted = f"""regexp_replace({text}, r'{_UP_TO_FRACTION}', '$1"{_UNSPELLABLE}$2{_UNSPELLABLE}"')"""
+    return f"from_json(if({text} rlike r'{_MAYBE_FRACTION}', {quoted}, {text}), '{schema}')"
+
+
+def exact_text(member: str) -> str:
+    """SQL for nested JSON from `from_exact_json`, with each number spelled as in the source."""
+    return f"""replace(replace({member}, '"{_UNSPELLABLE}'), '{_UNSPELLABLE}"')"""

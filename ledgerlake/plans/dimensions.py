@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import chain
 from ledgerlake.functions.calls import input_value
+from ledgerlake.functions.documents import exact_text, from_exact_json
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import before_unit, digits, packed_text
 from ledgerlake.operators.dedupe import first_by, newest_version
@@ -32,14 +33,14 @@ NATIVE_TOKEN = {
 
 def silver_programs(transactions: DataFrame) -> DataFrame:
     """The latest deployment of each program edition, with its full source."""
-    deployment = F.from_json("deployment_msg", "edition int, program string, verifying_keys string")
+    deployment = F.expr(from_exact_json("deployment_msg", "edition int, program string, verifying_keys string"))
     deployed = transactions.where("deployment_msg is not null").select(
         F.col("block_id").alias("deployment_block_id"),
         F.col("block_timestamp").alias("deployment_block_timestamp"),
         "program_id",
         F.inline(F.array(deployment)),
         "tx_id",
-    )
+    ).withColumn("verifying_keys", F.expr(exact_text("verifying_keys")))
     return first_by(deployed, ["program_id", "edition"], [F.desc("deployment_block_id"), F.desc("tx_id")]).drop("tx_id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.calls import SLOTS, argument, arguments, public_total
+from ledgerlake.functions.documents import exact_text, from_exact_json
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import in_coins
 from ledgerlake.operators.dedupe import first_by
@@ -20,14 +21,19 @@ PROGRAM_DECLARATION = r"program\s+(\S+);"
 
 # Parts of a document. An object or list that is declared as a string is handed on as JSON text.
 CALL_AS_TEXT = "struct<id: string, program: string, function: string, inputs: string, outputs: string>"
+SLOTS_AS_TEXT = [exact_text(f"call.{name}") + f" as {name}" for name in ("inputs", "outputs")]
 _FEE = f"struct<transition: struct<inputs: {SLOTS}, outputs: {SLOTS}>>"
 _COUNTED_CALLS = "struct<transitions: array<struct<>>>"
 
 
-def listed_transactions(blocks: DataFrame, own_members: str, inner_members: str) -> DataFrame:
-    """Each transaction with an id in each block, with some members of its list entry and of its `transaction`."""
+def listed_transactions(blocks: DataFrame, own_members: str, inner_members: str, exact: bool = False) -> DataFrame:
+    """Each transaction with an id in each block, with some members of its list entry and of its `transaction`.
+
+    `exact` is for members that are handed on as JSON text; see `from_exact_json`.
+    """
     schema = f"transactions array<struct<{own_members}, transaction: struct<id: string, {inner_members}>>>"
-    listed = blocks.selectExpr("block_id", "block_timestamp", f"inline(from_json(document, '{schema}').transactions)")
+    parsed = from_exact_json("document", schema) if exact else f"from_json(document, '{schema}')"
+    listed = blocks.selectExpr("block_id", "block_timestamp", f"inline({parsed}.transactions)")
     return listed.where("transaction.id is not null").withColumn("tx_id", F.expr("transaction.id"))
 
 
@@ -37,6 +43,7 @@ def silver_transactions(blocks: DataFrame) -> DataFrame:
         blocks,
         "index: int, status: string, type: string, finalize: string, rejected: string",
         "fee: string, execution: string, deployment: string, owner: string",
+        exact=True,
     )
     source = "from_json(transaction.deployment, 'program string').program"
     executed = f"from_json(transaction.execution, '{_COUNTED_CALLS}').transitions"
@@ -48,13 +55,13 @@ def silver_transactions(blocks: DataFrame) -> DataFrame:
         "tx_id",
         "status",
         "type as tx_type",
-        "transaction.fee as fee_msg",
-        "transaction.execution as execution_msg",
-        "transaction.deployment as deployment_msg",
+        f"{exact_text('transaction.fee')} as fee_msg",
+        f"{exact_text('transaction.execution')} as execution_msg",
+        f"{exact_text('transaction.deployment')} as deployment_msg",
         f"nullif(regexp_extract({source}, r'{PROGRAM_DECLARATION}', 1), '') as program_id",
-        "transaction.owner as owner_msg",
-        "finalize as finalize_msg",
-        "rejected as rejected_msg",
+        f"{exact_text('transaction.owner')} as owner_msg",
+        f"{exact_text('finalize')} as finalize_msg",
+        f"{exact_text('rejected')} as rejected_msg",
         f"array_size(coalesce({executed}, {refused})) as transition_count",
     ).withColumn("transactions_id", surrogate_key("tx_id"))
 
@@ -72,17 +79,14 @@ def _with_payment(rows: DataFrame, decoded_fee: str = f"from_json(fee_msg, '{_FE
 def transitions_fee(transactions: DataFrame) -> DataFrame:
     """The fee call of each transaction that has one. Rejected transactions pay too."""
     paid = _with_payment(transactions.where("fee_msg is not null"))
-    calls = paid.selectExpr(
-        *ORIGIN, "fee_raw", "fee_payer", f"from_json(fee_msg, 'transition {CALL_AS_TEXT}').transition as call"
-    )
-    return calls.select(
+    parsed = from_exact_json("fee_msg", f"transition {CALL_AS_TEXT}")
+    return paid.selectExpr(*ORIGIN, "fee_raw", "fee_payer", f"{parsed}.transition as call").select(
         *ORIGIN,
         F.expr("true as succeeded"),
         F.expr("call.id as transition_id"),
         F.expr("call.program as program_id"),
         "call.function",
-        "call.inputs",
-        "call.outputs",
+        *map(F.expr, SLOTS_AS_TEXT),
         "fee_raw",
         in_coins("fee_raw").alias("fee"),
         "fee_payer",

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.calls import SLOTS
+from ledgerlake.functions.documents import from_exact_json
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.operators.dedupe import first_by
-from ledgerlake.plans.transactions import CALL_AS_TEXT, ORIGIN, listed_transactions
+from ledgerlake.plans.transactions import CALL_AS_TEXT, ORIGIN, SLOTS_AS_TEXT, listed_transactions
 
 _DECODED_CALL = f"struct<id: string, program: string, function: string, inputs: {SLOTS}, outputs: {SLOTS}>"
 
 
-def _unnest_calls(transactions: DataFrame, executed: str, rejected: str) -> DataFrame:
+def _unnest_calls(transactions: DataFrame, executed: str, rejected: str, *slots: str) -> DataFrame:
     """One row per item of both lists, in one pass; `index` counts within the item's own list."""
     lists = transactions.selectExpr(
         *ORIGIN, f"coalesce({executed}, array()) as executed", f"coalesce({rejected}, array()) as refused"
@@ -31,8 +32,7 @@ def _unnest_calls(transactions: DataFrame, executed: str, rejected: str) -> Data
         "'execution' as type",
         "call.program as program_id",
         "call.function",
-        "call.inputs",
-        "call.outputs",
+        *slots,
     )
 
 
@@ -41,8 +41,9 @@ def silver_transitions(transactions: DataFrame) -> DataFrame:
     execution = f"struct<transitions: array<{CALL_AS_TEXT}>>"
     calls = _unnest_calls(
         transactions,
-        f"from_json(execution_msg, '{execution}').transitions",
-        f"from_json(rejected_msg, 'execution {execution}').execution.transitions",
+        from_exact_json("execution_msg", execution) + ".transitions",
+        from_exact_json("rejected_msg", f"execution {execution}") + ".execution.transitions",
+        *SLOTS_AS_TEXT,
     )
     return calls.withColumn("transitions_id", surrogate_key("tx_id", "transition_id"))
 
@@ -65,4 +66,5 @@ def decoded_from_blocks(blocks: DataFrame) -> DataFrame:
     """The decoded calls of all transactions in one typed pass over each document, with no JSON text in between."""
     execution = f"execution: struct<transitions: array<{_DECODED_CALL}>>"
     listed = listed_transactions(blocks, f"rejected: struct<{execution}>", execution)
-    return _unnest_calls(listed, "transaction.execution.transitions", "rejected.execution.transitions")
+    lists = ("transaction.execution.transitions", "rejected.execution.transitions")
+    return _unnest_calls(listed, *lists, "call.inputs", "call.outputs")
