@@ -5,17 +5,18 @@ touch most of the edges. Each step's result is written to shared storage, which
 lost executor cost one step at most.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup, union_all
+from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.scratch import checkpointed, materialize, successive_copies
 
 EDGES_PER_SLICE = 10_000
 EDGES_PER_TASK = 1_000_000
-WAVES_PER_COMPACTION = 8
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
@@ -86,28 +87,51 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Follow edges in strictly rising `time` from the `origins` (a column `node`), for any number of hops.
 
     Gives each other node that is reached, with the fewest `hops` and the earliest `time` of any such path.
-    Wave k holds the nodes that k hops reach earlier than fewer hops did; only those are followed further.
+    Wave k holds the nodes that k hops reach earlier than fewer hops did; only those are followed further. The
+    distinct edges are partitioned once, those of a busy node in several slices, and only the wave travels to them.
     """
-    edges = materialize(lookup(edges, origins.selectExpr("node as target"), "target", "left_anti"))
+    edges = materialize(lookup(edges, origins.selectExpr("node as target"), "target", "left_anti").distinct())
+    nodes = _sliced_nodes(edges)
+    advance = successive_copies()
     usable = lookup(edges, origins.selectExpr("node as source"), "source", "left_semi")
-    waves: list[DataFrame] = []
-    for hops in count(1):
-        wave = usable.groupBy(F.col("target").alias("node")).agg(F.min("time").alias("time"))
-        if waves:
-            known = union_all(waves).selectExpr("node as known_node", "time as known_time")
-            wave = wave.join(known, F.expr("node = known_node and time >= known_time"), "left_anti")
-        wave = materialize(wave.withColumn("hops", F.lit(hops)))
-        waves.append(wave)
-        if wave.isEmpty():
-            break
-        if len(waves) == WAVES_PER_COMPACTION:
-            waves = [materialize(_best_arrivals(waves))]
-        usable = edges.join(wave.selectExpr("node as source", "time as reached"), "source").where("time > reached")
-    return _best_arrivals(waves)
-
-
-def _best_arrivals(waves: list[DataFrame]) -> DataFrame:
-    return union_all(waves).groupBy("node").agg(F.min("time").alias("time"), F.min("hops").alias("hops"))
+    first_wave = usable.groupBy(F.expr("target as node")).agg(F.min("time").alias("reached")).join(nodes, "node")
+    known = advance(first_wave.selectExpr("id", "slices", "reached", "1 as hops", "1 as wave"))
+    with _routes(edges, nodes, edges.count(), "time") as routes:
+        for hops in count(1):
+            wave = known.where(F.col("wave") == hops)
+            if wave.isEmpty():
+                break
+            arrivals = routes.join(_offers(wave, "reached"), ["id", "slice"]).where("time > reached")
+            arrivals = arrivals.selectExpr("head_id", "slices", "time", str(hops + 1), str(hops + 1))
+            earliest = F.min(F.struct("reached", "wave")).alias("earliest")
+            best = known.union(arrivals).groupBy("id", "slices").agg(earliest, F.min("hops").alias("hops"))
+            known = advance(best.select("id", "slices", "earliest.reached", "hops", "earliest.wave"))
+    return known.join(nodes, "id").selectExpr("node", "reached as time", "hops")
+
+
+def _sliced_nodes(edges: DataFrame) -> DataFrame:
+    return _numbered_nodes(edges).withColumn("slices", F.ceil(F.col("out_degree") / EDGES_PER_SLICE))
+
+
+@contextmanager
+def _routes(edges: DataFrame, nodes: DataFrame, edge_count: int, *columns: str) -> Iterator[DataFrame]:
+    """The edges, kept partitioned by their tail's `id` and `slice`, with their `head_id` and its `slices`."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(edge_count // EDGES_PER_TASK, min(edge_count // EDGES_PER_SLICE, cores - 1))
+    routes = _between_nodes(edges.withColumn("spread", F.hash("*")), nodes).selectExpr(
+        "tail.id", "pmod(spread, tail.slices) as slice", "head.id as head_id", "head.slices", *columns
+    )
+    routes = routes.repartition(tasks, "id", "slice").persist()
+    try:
+        yield routes
+    finally:
+        routes.unpersist()
+
+
+def _offers(nodes: DataFrame, value: str) -> DataFrame:
+    """A node's value once for each of its slices. A task gets no more of these than it has routes."""
+    offers = nodes.where("slices > 0").selectExpr("id", "explode(sequence(0, slices - 1)) as slice", value)
+    return offers.hint("shuffle_hash")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -117,31 +141,19 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     busy node in several slices, and only scores travel in each iteration.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    nodes = _numbered_nodes(edges).withColumn("slices", F.ceil(F.col("out_degree") / EDGES_PER_SLICE))
+    nodes = _sliced_nodes(edges)
     node_count, edge_count = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(out_degree), 0)").first()
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    tasks = 1 + max(edge_count // EDGES_PER_TASK, min(edge_count // EDGES_PER_SLICE, cores - 1))
-    routes = _between_nodes(edges, nodes).selectExpr(
-        "tail.id", "pmod(hash(head.id), tail.slices) as slice", "tail.out_degree", "head.id as head_id", "head.slices"
-    )
-    routes = routes.repartition(tasks, "id", "slice").persist()
 
     def score(even_part: float) -> Column:
         """What a node has received over edges, plus its even part of everything that travelled over none."""
         return F.expr(f"coalesce(received, 0) + {even_part!r}d")
 
     received, even_part = nodes.selectExpr("id", "slices", "0d as received").limit(0), 1 / node_count
-    try:
+    with _routes(edges, nodes, edge_count, "tail.out_degree") as routes:
         for _ in range(iterations):
-            offers = received.where("slices > 0").selectExpr(
-                "id", "explode(sequence(0, slices - 1)) as slice", "received"
-            )
-            # A task gets no more offers than it has routes, so they fit a hash table.
-            flows = routes.join(offers.hint("shuffle_hash"), ["id", "slice"], "left")
+            flows = routes.join(_offers(received, "received"), ["id", "slice"], "left")
             inflow = F.sum(damping * score(even_part) / F.col("out_degree")).alias("received")
             received = checkpointed(flows.groupBy(F.expr("head_id as id"), "slices").agg(inflow))
             even_part = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
-    finally:
-        routes.unpersist()
     scored = nodes.join(received.drop("slices"), "id", "left")
     return scored.select("node", score(even_part).alias("score"), "in_degree", "out_degree")
