@@ -74,7 +74,7 @@ def silver_swaps(calls: DataFrame, tokens: DataFrame) -> DataFrame:
         without_unit(from_amount, "u128").cast("double").alias("from_amount_unadj"),
         without_unit(to_amount, "u128").cast("double").alias("to_amount_unadj"),
     )
-    swaps = lookup(hops, roots.select("tx_id", _root_action()), "tx_id", "inner")
+    swaps = hops.join(roots.select("tx_id", _root_action()), "tx_id")
     return _with_tokens(swaps, tokens, "from", "to").select("transition_id", "index", *SWAP_COLUMNS)
 
 
