@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.jobs import audit, checks, core, feeds, ingest, learning, noncore
+from ledgerlake.jobs import audit, checks, core, feeds, forks, ingest, learning, noncore
 from ledgerlake.models import MODELS
 from ledgerlake.plans.deliveries import LOOKBACK_DAYS
 from ledgerlake.quality.suites import SUITES
@@ -39,10 +39,15 @@ def _core(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
         return
     if options.repair:
         core.load_missed_blocks(warehouse, run)
-    core.incremental_run(warehouse, run, options.lookback_days)
+    core.incremental_run(warehouse, run, options.lookback_days, any_date=not options.bounded)
     core.load_labels(warehouse, run)
 
 
+def _rollback(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
+    """Withdraw the rows of replaced blocks from the core tables, and load their successors and any missed blocks."""
+    forks.roll_back_forks(warehouse.as_of(run.time), run)
+
+
 def _noncore(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     """Bring prices, exchange marts and hourly metrics up to date."""
     noncore.run_noncore(warehouse, run, options.full)
@@ -58,7 +63,7 @@ def _audit(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     """Audit settled blocks for missing heights, transactions and calls."""
     warehouse.require(*core.CORE_TABLES)
     for history in audit.run_audits(warehouse, run, options.full):
-        latest = history.drop("blocks_impacted", "failure_details").orderBy("test_timestamp", ascending=False).first()
+        latest = history.orderBy("test_timestamp", ascending=False).first()
         print(f"{latest.test_name}: {latest.blocks_tested} tested, {latest.blocks_impacted_count} impacted")
 
 
@@ -95,6 +100,12 @@ def _rebuild(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> Non
         warehouse.rebuild(name, run)
 
 
+def _refresh(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
+    """Update single tables or marts with what has changed in their stored parents, in the order given."""
+    for name in options.tables:
+        warehouse.upsert(name, run)
+
+
 def _sql(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over tables, views and marts, and print its first rows."""
     for word in set(re.findall(r"\w+", options.statement.lower())):
@@ -111,8 +122,8 @@ def _compact(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> Non
 
 
 def _unused(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
-    """List a table's folders that its latest version no longer needs."""
-    print(*warehouse.table(options.table).unused_folders(), sep="\n")
+    """List a table's folders and files that its latest version no longer needs."""
+    print(*warehouse.table(options.table).unused_paths(), sep="\n")
 
 
 def _utc(text: str) -> datetime:
@@ -139,11 +150,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    for job in (_ingest, _quarantine, _mirror):
+    for job in (_ingest, _quarantine, _rollback, _mirror):
         command(job)
     core_command = command(_core)
     core_command.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     core_command.add_argument("--repair", action="store_true", help="also load what the ingest ledger shows as missed")
+    core_command.add_argument("--bounded", action="store_true", help="match ids only from the batch's first date on")
     for added in (core_command, command(_noncore), command(_audit)):
         added.add_argument("--full", action="store_true", help="work on all history rather than on what changed")
     command(_check).add_argument("suites", nargs="+", choices=SUITES)
@@ -152,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     stream_command.add_argument("name", choices=["deliveries", "blocks", "missing", "candles"])
     stream_command.add_argument("--interval", help='such as "1 minute"; default: stop once the input is drained')
     storable = [name for name, model in MODELS.items() if model.layout]
-    command(_rebuild).add_argument("tables", nargs="+", choices=storable, metavar="TABLE")
+    for job in (_rebuild, _refresh):
+        command(job).add_argument("tables", nargs="+", choices=storable, metavar="TABLE")
     command(_sql).add_argument("statement")
     command(_compact).add_argument("tables", nargs="+", metavar="TABLE")
     command(_unused).add_argument("table")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
-from ledgerlake.quality.completeness import AUDITS, retest_window, settled
+from ledgerlake.operators.joins import union_all
+from ledgerlake.quality.completeness import AUDITS, retest_window, settled, tracked_findings, with_failure_lists
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.layouts import by_date
@@ -20,17 +21,21 @@ def history_table(audit_name: str) -> str:
     return f"completeness_{audit_name}"
 
 
+def failures_table(audit_name: str) -> str:
+    """The name of the table that holds a row for each failure of each of an audit's runs."""
+    return f"{history_table(audit_name)}_failures"
+
+
 def run_audit(warehouse: Warehouse, run: Run, audit_name: str, full: bool = False) -> DataFrame:
     """Run one audit as of the run's time and return its history, which gets one row per test time.
 
     After the first run only recent blocks and those from the lowest open failure on are tested, unless `full`.
-    Each failure is stored as a row of its own in `<history>_failures`.
     """
     audit = AUDITS[audit_name]
     history = warehouse.table(history_table(audit_name))
-    failures = warehouse.table(f"{history.name}_failures", _BY_TEST_DATE)
+    failures = warehouse.table(failures_table(audit_name), _BY_TEST_DATE)
     test_id = run.time.isoformat()
-    if test_id not in history.runs:
+    if not history.has_run(test_id):
         chosen = settled(audit, run.time)
         if history.exists and not full:
             chosen &= retest_window(audit, history.read())
@@ -44,3 +49,17 @@ def run_audit(warehouse: Warehouse, run: Run, audit_name: str, full: bool = Fals
 def run_audits(warehouse: Warehouse, run: Run, full: bool = False, names: Iterable[str] = AUDITS) -> list[DataFrame]:
     """Run the audits of blocks, transactions and transitions, and return their histories."""
     return side_by_side(warehouse.spark, lambda name: run_audit(warehouse, run, name, full), names)
+
+
+def audit_report(warehouse: Warehouse, audit_name: str) -> DataFrame:
+    """An audit's stored history with the impacted heights of each run spelled out."""
+    return with_failure_lists(*_records(warehouse, audit_name))
+
+
+def all_findings(warehouse: Warehouse) -> DataFrame:
+    """Every failure that any audit has stored, followed across its runs."""
+    return union_all(tracked_findings(*_records(warehouse, name)) for name in AUDITS)
+
+
+def _records(warehouse: Warehouse, audit_name: str) -> tuple[DataFrame, DataFrame]:
+    return warehouse.rows(history_table(audit_name)), warehouse.rows(failures_table(audit_name))

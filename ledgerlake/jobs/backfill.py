@@ -19,7 +19,7 @@ def backfill_transactions(warehouse: Warehouse, batches: Iterable[DataFrame]) ->
     """
     table = warehouse.table("backfilled_transactions", by_block_date("tx_id"))
     for number, batch in enumerate(batches, start=1):
-        if (run_id := f"batch-{number}") not in table.runs:
+        if not table.has_run(run_id := f"batch-{number}"):
             latest = first_by(batch, ["tx_id"], [F.desc("block_id")])
             numbered = latest.withColumns({"inserted_batch": F.lit(number), "modified_batch": F.lit(number)})
             merge(
@@ -40,7 +40,7 @@ def backfill_labels(warehouse: Warehouse, loads: Iterable[DataFrame]) -> DataFra
     """
     table = warehouse.table("backfilled_labels", Layout(("blockchain", "address")))
     for number, load in enumerate(loads, start=1):
-        if (run_id := f"load-{number}") not in table.runs:
+        if not table.has_run(run_id := f"load-{number}"):
             newest = newest_version(load, *table.layout.key)
             merge(table, newest.withColumn("last_load", F.lit(number)), check_keys=False, run_id=run_id)
     return table.read()

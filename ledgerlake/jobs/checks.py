@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from time import monotonic
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,7 @@ def run_suite(warehouse: Warehouse, run: Run, suite: Suite) -> DataFrame:
 
     No outcome stops the run. A check that can't be applied, say for a missing column, gets the status "error".
     """
+    started = monotonic()
     slices = publish_recent_slices(warehouse, suite.recent) if suite.recent else {}
     failures = failures_table(warehouse, suite.name)
     loads, applied = [Load(StructType.fromDDL(FAILURE_SCHEMA), ())], set()
@@ -69,19 +71,20 @@ def run_suite(warehouse: Warehouse, run: Run, suite: Suite) -> DataFrame:
     side_by_side(warehouse.spark, apply, suite.targets())
     failures.commit(loads, replacing=None, run_id=run.id)
     counts = dict.fromkeys(applied, 0) | dict(failures.read().groupBy("check_id").count().collect())
-    return _store_results(warehouse, run, suite, counts)
+    return _store_results(warehouse, run, suite, counts, started)
 
 
 def run_check(
     warehouse: Warehouse, run: Run, table_name: str, check: Check, order: Sequence[Column] = ()
 ) -> DataFrame:
     """Apply one check, store its result, and return its stored failing rows with all their columns."""
+    started = monotonic()
     suite = Suite("_".join([table_name, check.name, *check.columns]), {table_name: [check]})
     failing = check.failing_rows(warehouse.rows(table_name), run.time)
     with staging() as stage:
         # A sort samples its input first, which would apply the check twice.
         stored = store_failures(warehouse, run, suite.name, stage(failing).orderBy(*order) if order else failing)
-    _store_results(warehouse, run, suite, {suite.check_id(table_name, "whole", check): stored.count()})
+    _store_results(warehouse, run, suite, {suite.check_id(table_name, "whole", check): stored.count()}, started)
     return stored
 
 
@@ -164,8 +167,10 @@ def _as_json(failing: DataFrame, check_id: Column) -> DataFrame:
     return failing.select(check_id.alias("check_id"), text.alias("failing_row"))
 
 
-def _store_results(warehouse: Warehouse, run: Run, suite: Suite, counts: Mapping[str, int]) -> DataFrame:
-    """Add the run's results to those of earlier runs; a repeated run replaces its own."""
+def _store_results(
+    warehouse: Warehouse, run: Run, suite: Suite, counts: Mapping[str, int], started: float
+) -> DataFrame:
+    """Add the run's results and its `elapsed_seconds` to those of earlier runs; a repeated run replaces its own."""
     results = [
         {
             "check_id": check_id,
@@ -185,5 +190,5 @@ def _store_results(warehouse: Warehouse, run: Run, suite: Suite, counts: Mapping
         {"suite": F.lit(suite.name), "run_id": F.lit(run.id), "check_time": timestamp(run.time)}
     )
     table = warehouse.table(RESULTS_TABLE, RESULTS)
-    delete_insert(table, rows, run_id=run.id)
+    delete_insert(table, rows.withColumn("elapsed_seconds", F.lit(monotonic() - started)), run_id=run.id)
     return table.read([suite.name]).where(F.col("run_id") == run.id)

@@ -1,5 +1,7 @@
 """The core job: carry block documents and labels through the silver tables to the facts and dimensions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from ledgerlake.functions.times import timestamp
 from ledgerlake.jobs.ingest import OVERLAP, documents_in
 from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.operators.periods import since
-from ledgerlake.operators.upsert import high_water_mark, merge
+from ledgerlake.operators.upsert import from_earliest_date, high_water_mark, merge
 from ledgerlake.plans import blocks, deliveries
 from ledgerlake.plans.transactions import fact_transactions, publish_transactions, settle
 from ledgerlake.plans.worklist import missed_deliveries
@@ -26,23 +28,41 @@ DERIVED_LAYERS = (
     ("fact_transfers", "dim_token_registrations"),
 )
 CORE_TABLES = tuple(name for layer in (FROM_INPUTS, *DERIVED_LAYERS) for name in layer)
+# The facts that hold an id once, from the highest block that includes it.
+KEYED_BY_ID = {"fact_transactions": "tx_id", "fact_transitions": "transition_id", "fact_transfers": "transition_id"}
 
 
 def full_refresh(warehouse: Warehouse, run: Run) -> None:
     """Rebuild every core table from the whole input, each from its stored parents."""
-    for layer in (FROM_INPUTS, *DERIVED_LAYERS):
+    rebuild_layers(warehouse, run, (FROM_INPUTS, *DERIVED_LAYERS))
+
+
+def rebuild_layers(warehouse: Warehouse, run: Run, layers: Iterable[Iterable[str]]) -> None:
+    """Rebuild the tables of each layer at the same time, one layer after the other."""
+    for layer in layers:
         side_by_side(warehouse.spark, lambda name: warehouse.rebuild(name, run), layer)
 
 
-def incremental_run(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.LOOKBACK_DAYS) -> None:
+def incremental_run(
+    warehouse: Warehouse, run: Run, lookback_days: int = deliveries.LOOKBACK_DAYS, any_date: bool = True
+) -> None:
     """Upsert newly registered blocks into the silver tables, then into the facts and chain dimensions.
 
-    Nothing is deleted: rows of a replaced document stay until the next full refresh. Every table records how
-    far it has read its parents, so a stopped run can be resumed under its own id or simply followed by the next.
+    Nothing is deleted: rows of a replaced document stay until a rollback or full refresh, and no fact moves to a
+    lower block. Every table records how far it has read its parents, so a stopped run can be resumed under its own id or
+    simply followed by the next.
+
+    Facts that are keyed by an id alone are searched in that column of all dates. Without `any_date` the search
+    starts at the batch's earliest date, at the price of a second row for an id that is stored before it.
     """
+
+    def update(name: str) -> None:
+        is_bounded = not any_date and name in KEYED_BY_ID
+        warehouse.upsert(name, run, OVERLAP, from_earliest_date("block_timestamp") if is_bounded else None)
+
     load_blocks(warehouse, run, lookback_days)
     for layer in DERIVED_LAYERS:
-        side_by_side(warehouse.spark, lambda name: warehouse.upsert(name, run, OVERLAP), layer)
+        side_by_side(warehouse.spark, update, layer)
 
 
 def load_blocks(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.LOOKBACK_DAYS) -> None:
@@ -52,7 +72,7 @@ def load_blocks(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.
     """
     warehouse = warehouse.as_of(run.time)
     table = warehouse.table("silver_blocks")
-    if run.id in table.runs:
+    if table.has_run(run.id):
         return
     mark = high_water_mark(table, overlap=OVERLAP)
     if mark is None:

@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import timestamp
+from ledgerlake.functions.times import EPOCH, timestamp
 from ledgerlake.operators.joins import prefilter
 from ledgerlake.operators.sequences import as_spans, missing_ranges
 from ledgerlake.operators.upsert import high_water_mark, merge_best
 from ledgerlake.plans import deliveries, worklist
 from ledgerlake.runs import Run
-from ledgerlake.sources.inputs import Inputs
+from ledgerlake.sources.inputs import ARRIVAL_COLUMNS, Inputs
 from ledgerlake.sources.layouts import Layout
 from ledgerlake.sources.scratch import materialize
-from ledgerlake.sources.tables import Table
+from ledgerlake.sources.tables import Progress, Table
 from ledgerlake.warehouse import Warehouse
 
 # How far before a high-water mark reading starts, to allow for clocks that disagree.
@@ -24,10 +24,24 @@ WORK_LIST = Layout(("block_number",), {"producer_batch": "producer_batch"}, sort
 QUARANTINE = Layout(partition_by={"reason": "reason"})
 
 
+def new_arrivals(table: Table, inputs: Inputs, name: str) -> tuple[DataFrame, Progress]:
+    """An input's rows that have arrived since the table last absorbed it, less the overlap, and the new progress."""
+    rows, seconds = inputs.read(name), table.absorbed.get(name)
+    (arrival,) = [F.col(column) for column in ARRIVAL_COLUMNS if column in rows.columns]
+    if seconds is not None:
+        rows = rows.where(arrival >= timestamp(EPOCH + timedelta(seconds=seconds) - OVERLAP))
+    latest = rows.agg(F.max(arrival)).first()[0] or EPOCH
+    return rows, Progress(name, max(seconds or 0, (latest - EPOCH) // timedelta(seconds=1)))
+
+
+def responses_near(inputs: Inputs, files: DataFrame) -> DataFrame:
+    """The raw blocks of the partitions that some files belong to; the scan skips the others."""
+    return prefilter(inputs.read("raw_blocks"), "partition_key", files.select(deliveries.file_partition("file_name")))
+
+
 def documents_in(inputs: Inputs, files: DataFrame) -> DataFrame:
-    """The block documents of a few files; raw blocks of other partitions are skipped by the scan."""
-    partitions = files.select(deliveries.file_partition("file_name"))
-    return deliveries.block_documents_of(prefilter(inputs.read("raw_blocks"), "partition_key", partitions), files)
+    """The block documents of a few files."""
+    return deliveries.block_documents_of(responses_near(inputs, files), files)
 
 
 def documents_new_to(table: Table, inputs: Inputs) -> DataFrame:
@@ -43,7 +57,7 @@ def update_ledger(warehouse: Warehouse, run: Run) -> DataFrame:
     """Upsert newly registered deliveries into the ledger of fetched heights, and return the ledger."""
     ledger = warehouse.table("blocks_complete")
     fetched = worklist.fetched_heights(documents_new_to(ledger, warehouse.inputs))
-    merge_best(ledger, run.stamp(fetched), worklist.ledger_rank(), run_id=run.id)
+    merge_best(ledger, run.stamp(fetched), worklist.LEDGER_RANK, run_id=run.id)
     return ledger.read()
 
 

@@ -33,8 +33,10 @@ def refresh_from_facts(warehouse: Warehouse, run: Run, full: bool = False) -> No
     """
     table = warehouse.table(METRICS_TABLE, BY_HOUR)
     sources = [warehouse.table(name) for name in ("fact_blocks", "fact_transactions", "silver_native_prices")]
+    if not full and table.has_run(run.id) and all(source.is_absorbed_by(table) for source in sources):
+        return
     dates = None
-    if table.folders and not full:
+    if table.parts and not full:
         last_stored = max(table.partitions)
         dates = {date for date in sources[0].partitions if date and date >= last_stored}
         dates = dates.union(*(source.partitions_unseen_by(table) for source in sources))
@@ -49,7 +51,7 @@ def refresh_from_deliveries(warehouse: Warehouse, run: Run, prices: DataFrame) -
     them if there is no such hour. They replace stored rows of the same hour; all other rows stay.
     """
     table = warehouse.table(METRICS_TABLE, BY_HOUR)
-    if run.id in table.runs:
+    if table.has_run(run.id):
         return
     digests, included = _track_blocks(warehouse, run)
     start = digests.unseen_by(table).agg(hour_of(F.min("block_timestamp"))).first()[0]

@@ -1,56 +1,112 @@
-"""The non-core job: prices, asset metadata, exchange marts and hourly metrics, on top of the stored core."""
+"""The non-core job: prices, asset metadata, exchange marts and hourly metrics, on top of the stored core.
+
+Each table ends equal to a rebuild from the core and the feeds, but only rows that may have changed are recomputed.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from ledgerlake.jobs import metrics
-from ledgerlake.operators.upsert import synchronize
-from ledgerlake.runs import Run
+from ledgerlake.jobs.ingest import new_arrivals
+from ledgerlake.models import MODELS
+from ledgerlake.operators.compare import two_way_difference
+from ledgerlake.operators.joins import lookup, union_all
+from ledgerlake.operators.upsert import KEPT_ON_UPDATE, synchronize
+from ledgerlake.plans.exchange import market_calls
+from ledgerlake.plans.transitions import decode
+from ledgerlake.runs import AUDIT_COLUMNS, Run
 from ledgerlake.session import side_by_side
+from ledgerlake.sources.layouts import by_block_date
+from ledgerlake.sources.scratch import staged, staging
 from ledgerlake.warehouse import Warehouse
 
 CORE_PARENTS = ("fact_blocks", "fact_transactions", "fact_transitions", "dim_token_registrations")
-EXCHANGE_TABLES = ("silver_swaps", "fact_liquidity_actions", "fact_swaps")
 PRICE_VIEWS = ("ez_prices_hourly", "fact_prices_ohlc_hourly", "dim_asset_metadata", "ez_asset_metadata")
 
 # Tables in build order. Those of one layer are built at the same time.
-LAYERS = (
-    (
-        "silver_swaps",
-        "fact_liquidity_actions",
-        "silver_native_prices",
-        "silver_token_prices",
-        "silver_native_asset_metadata",
-        "silver_token_asset_metadata",
-        "silver_provider_asset_metadata",
-    ),
-    ("fact_swaps", "silver_provider_prices", metrics.METRICS_TABLE),
+EXCHANGE_LAYERS = (("silver_swaps", "fact_liquidity_actions"), ("fact_swaps",))
+PRICE_LAYERS = (
+    ("silver_native_prices", "silver_native_asset_metadata", "silver_provider_asset_metadata"),
+    ("silver_token_prices", "silver_token_asset_metadata", "silver_provider_prices"),
 )
+# These hold the one best record of the coin, so any new version may unseat it.
+SINGLE_ROW_TABLES = ("silver_token_prices", "silver_token_asset_metadata")
 
 
 def run_noncore(warehouse: Warehouse, run: Run, full: bool = False) -> None:
-    """Bring the non-core tables up to date and publish the price views. Core tables are only read.
+    """Bring the non-core tables up to date, or rebuild them if `full`, and publish the price views.
 
-    `full` rebuilds the exchange marts and the metrics, which drops rows that have left the core tables.
+    Core tables are only read. A stopped run is made good by any later one.
     """
 
-    def update(name: str) -> None:
-        if name == metrics.METRICS_TABLE:
-            metrics.refresh_from_facts(warehouse, run, full)
-        elif name not in EXCHANGE_TABLES:
-            replace_by_id(warehouse, name, run)
-        elif full:
-            warehouse.rebuild(name, run)
-        else:
-            warehouse.upsert(name, run)
+    def update_prices_and_metrics(warehouse: Warehouse, run: Run, full: bool) -> None:
+        for layer in PRICE_LAYERS:
+            side_by_side(warehouse.spark, lambda name: replace_by_id(warehouse, name, run, full), layer)
+        metrics.refresh_from_facts(warehouse, run, full)
 
     warehouse.require(*CORE_PARENTS)
-    for layer in LAYERS:
-        side_by_side(warehouse.spark, update, layer)
+    side_by_side(warehouse.spark, lambda job: job(warehouse, run, full), [update_exchange, update_prices_and_metrics])
     for view in PRICE_VIEWS:
         warehouse.publish(view)
 
 
-def replace_by_id(warehouse: Warehouse, name: str, run: Run) -> None:
-    """Replace the rows of a price or metadata table that differ from the feed, and drop those it has withdrawn.
+def replace_by_id(warehouse: Warehouse, name: str, run: Run, full: bool = False) -> None:
+    """Redo the records of a price or metadata table that have a newly landed version: replace, add or drop them.
+
+    Progress goes by when a version landed and not by when it was made, so late versions aren't lost. All versions
+    of such a record are weighed, so an older one never replaces a newer.
+    """
+    table, model = warehouse.table(name), MODELS[name]
+    (feed,), lookups = model.parents, [warehouse.table(parent) for parent in model.lookups]
+    landed, progress = new_arrivals(table, warehouse.inputs, feed)
+    options = {"ignore": ["run_id"], "run_id": run.id, "absorbing": [progress, *lookups]}
+    if full or not table.exists or name in SINGLE_ROW_TABLES or not all(one.is_absorbed_by(table) for one in lookups):
+        synchronize(table, run.stamp(warehouse.derive(name)), **options)
+        return
+    with staged(landed.select(*table.layout.key).distinct()) as keys:
+        narrowed = replace(warehouse, held={feed: lookup(warehouse.rows(feed), keys, keys.columns, "left_semi")})
+        synchronize(table, run.stamp(narrowed.derive(name)), among=keys, **options)
+
+
+def update_exchange(warehouse: Warehouse, run: Run, full: bool = False) -> None:
+    """Redo the trades that have a call on a changed date of the core, or that name a token which has changed.
 
-    Unlike a high-water mark, the comparison also catches versions that land late.
+    Two small tables remember the calls and tokens that the marts were built from. They are committed last, so
+    after a stop the same trades are found to be affected.
     """
-    synchronize(warehouse.table(name), run.stamp(warehouse.derive(name)), ignore=["run_id"], run_id=run.id)
+    source, tokens = warehouse.table("fact_transitions"), warehouse.table("dim_token_registrations")
+    known_calls, known_tokens = warehouse.table("exchange_calls", by_block_date()), warehouse.table("exchange_tokens")
+    is_first = full or not known_calls.exists
+    if not is_first and source.is_absorbed_by(known_calls) and tokens.is_absorbed_by(known_tokens):
+        return
+    dates = None if is_first else source.partitions_unseen_by(known_calls)
+    scales = tokens.read().select("token_id", "symbol", "decimals")
+
+    with staging() as stage:
+        calls = fresh = stage(market_calls(decode(source.read(dates))))
+        if not is_first:
+            renamed = two_way_difference(known_tokens.read(), scales, scales.columns).select("token_id")
+            concerned = [fresh, known_calls.read(dates), _naming(known_calls.read(), stage(renamed))]
+            affected = stage(union_all(rows.select("tx_id") for rows in concerned).distinct())
+            earlier = known_calls.read(known_calls.partitions - dates).drop("block_date")
+            calls = stage(earlier.join(affected, "tx_id", "left_semi").unionByName(fresh))
+        narrowed = replace(warehouse, held={"market_calls": calls})
+
+        def update(name: str) -> None:
+            if is_first:
+                narrowed.rebuild(name, run)
+                return
+            rows = run.stamp(narrowed.derive(name).join(affected, "tx_id", "left_semi"))
+            options = {"ignore": AUDIT_COLUMNS, "keep": KEPT_ON_UPDATE, "run_id": run.id}
+            synchronize(warehouse.table(name), rows, among=affected, **options)
+
+        for layer in EXCHANGE_LAYERS:
+            side_by_side(warehouse.spark, update, layer)
+        known_tokens.replace(scales, run.id, [tokens])
+        known_calls.commit([known_calls.write_load(fresh)], replacing=dates, run_id=run.id, absorbing=[source])
+
+
+def _naming(calls: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The `tx_id` of calls that have one of the tokens among their inputs."""
+    return lookup(calls.selectExpr("tx_id", "explode(inputs.value) as token_id"), tokens, "token_id", "left_semi")

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.analytics import activity, estimates, flows, ingestion, markets, network
+from ledgerlake.analytics import activity, estimates, flows, ingestion, markets, network, valuation
 from ledgerlake.plans import (
     blocks,
     deliveries,
     dimensions,
     exchange,
+    headers,
     prices,
+    staking,
     transactions,
     transfers,
     transitions,
@@ -26,7 +28,9 @@ class Model:
 
     An incremental run reads only the changed rows of parents, but lookups whole. A `row_local` build shuffles
     nothing, so its rows keep the arrangement of a stored parent. A `shortcut` gives the same rows in fewer
-    passes when the parents aren't stored.
+    passes when the parents aren't stored, and `for_storage` does so with the rows arranged for writing. An upsert
+    never replaces a row by one that is less in the `rank` columns. If a table is `per_date`, the rows of a date
+    depend only on the parents' rows of that date.
     """
 
     build: Callable[..., DataFrame]
@@ -35,6 +39,9 @@ class Model:
     lookups: tuple[str, ...] = ()
     row_local: bool = False
     shortcut: "Model | None" = None
+    for_storage: "Model | None" = None
+    rank: tuple[str, ...] = ()
+    per_date: bool = False
 
 
 _CALL_KEY = ("block_id", "tx_id", "succeeded", "index")
@@ -48,10 +55,21 @@ _INGEST = {
 }
 
 _SILVER_CHAIN = {
-    "silver_blocks": Model(blocks.silver_blocks, ("block_documents",), by_block_date("block_id")),
+    "silver_blocks": Model(
+        blocks.silver_blocks,
+        ("block_documents",),
+        by_block_date("block_id"),
+        for_storage=Model(headers.clustered_blocks, ("raw_blocks", "block_files")),
+    ),
+    "block_headers": Model(
+        headers.without_documents,
+        ("silver_blocks",),
+        row_local=True,
+        shortcut=Model(headers.block_headers, ("raw_blocks", "block_files")),
+    ),
     "silver_block_solutions": Model(blocks.silver_block_solutions, ("silver_blocks",), row_local=True),
     "silver_block_round_batches": Model(blocks.silver_block_round_batches, ("silver_blocks",), row_local=True),
-    "max_block_by_date": Model(blocks.max_block_by_date, ("silver_blocks",)),
+    "max_block_by_date": Model(blocks.max_block_by_date, ("block_headers",)),
     "silver_transactions": Model(
         transactions.silver_transactions, ("silver_blocks",), by_block_date("block_id", "tx_id"), row_local=True
     ),
@@ -92,12 +110,13 @@ _DECODED = {
     ),
     "all_transfers": Model(transfers.all_transfers, ("decoded_transitions",), row_local=True),
     "market_calls": Model(exchange.market_calls, ("decoded_calls",)),
+    "staking_calls": Model(staking.staking_calls, ("decoded_calls",)),
 }
 
 # Where an id is a digest of the height and more, the height is named in the key too, so that it can be searched for.
 _GOLD_CHAIN = {
     "fact_blocks": Model(
-        blocks.fact_blocks, ("silver_blocks",), by_block_date("fact_blocks_id", "block_id"), row_local=True
+        blocks.fact_blocks, ("block_headers",), by_block_date("fact_blocks_id", "block_id"), row_local=True
     ),
     "fact_block_solutions": Model(
         blocks.fact_block_solutions,
@@ -108,7 +127,7 @@ _GOLD_CHAIN = {
     "fact_block_round_batches": Model(
         blocks.fact_block_round_batches,
         ("silver_block_round_batches",),
-        by_block_date("fact_block_round_batches_id", "block_id", lookup_columns=("batch_id",)),
+        by_block_date("fact_block_round_batches_id", "block_id", lookup_columns=("batch_id", "author", "committee_id")),
         row_local=True,
     ),
     "fact_transactions": Model(
@@ -116,21 +135,26 @@ _GOLD_CHAIN = {
         ("silver_transactions", "transitions_fee"),
         by_block_date("fact_transactions_id", lookup_columns=("tx_id", "fee_payer")),
         shortcut=Model(transactions.fact_transactions, ("silver_transactions",)),
+        rank=("block_id",),
     ),
     "fact_transitions": Model(
         transitions.fact_transitions,
         ("silver_transitions",),
-        by_block_date("fact_transitions_id", lookup_columns=("tx_id", "transition_id")),
+        by_block_date("fact_transitions_id", lookup_columns=("tx_id", "transition_id", "program_id", "function")),
+        rank=("block_id",),
     ),
     "fact_transfers": Model(
         transfers.fact_transfers,
         ("native_transfers", "nonnative_transfers"),
         by_block_date("transition_id", lookup_columns=("tx_id", "sender", "receiver")),
         shortcut=Model(transfers.fact_transfers, ("all_transfers",)),
+        rank=("block_id",),
+    ),
+    "dim_programs": Model(
+        dimensions.dim_programs, ("silver_programs",), Layout(("dim_program_id",)), rank=("deployment_block_id",)
     ),
-    "dim_programs": Model(dimensions.dim_programs, ("silver_programs",), Layout(("dim_program_id",))),
     "dim_token_registrations": Model(
-        dimensions.dim_token_registrations, ("token_registrations",), Layout(("token_id",))
+        dimensions.dim_token_registrations, ("token_registrations",), Layout(("token_id",)), rank=("block_id_created",)
     ),
     "dim_labels": Model(dimensions.dim_labels, ("address_labels",), Layout(("dim_labels_id",))),
 }
@@ -143,7 +167,9 @@ _EXCHANGE = {
         lookups=("dim_token_registrations",),
     ),
     "fact_swaps": Model(
-        exchange.fact_swaps, ("silver_swaps",), by_block_date("fact_swaps_id", lookup_columns=("swapper",))
+        exchange.fact_swaps,
+        ("silver_swaps",),
+        by_block_date("fact_swaps_id", lookup_columns=("swapper", "from_symbol", "to_symbol")),
     ),
     "silver_liquidity_actions": Model(
         exchange.silver_liquidity_actions, ("market_calls",), lookups=("dim_token_registrations",)
@@ -151,41 +177,54 @@ _EXCHANGE = {
     "fact_liquidity_actions": Model(
         exchange.fact_liquidity_actions,
         ("silver_liquidity_actions",),
-        by_block_date("fact_liquidity_pool_actions_id", lookup_columns=("liquidity_provider",)),
+        by_block_date(
+            "fact_liquidity_pool_actions_id", lookup_columns=("liquidity_provider", "token1_symbol", "token2_symbol")
+        ),
     ),
 }
 
+_BY_ASSET = ("asset_id", "symbol", "asset_name")
+
 _PRICES = {
     "silver_native_prices": Model(
         prices.silver_native_prices,
         ("native_prices",),
-        by_date("price_date", "price_hour", "complete_native_prices_id"),
+        by_date("price_date", "price_hour", "complete_native_prices_id", lookup_columns=_BY_ASSET),
     ),
     "silver_token_prices": Model(
-        prices.silver_token_prices, ("token_prices",), by_date("price_date", "price_hour", "complete_token_prices_id")
+        prices.silver_token_prices,
+        ("token_prices",),
+        by_date("price_date", "price_hour", "complete_token_prices_id", lookup_columns=_BY_ASSET),
     ),
     "silver_provider_prices": Model(
         prices.silver_provider_prices,
-        ("provider_prices", "silver_provider_asset_metadata"),
+        ("provider_prices",),
         # Folder names can't hold every text, so the provider stays a column and its folder gets a safe spelling.
         Layout(
-            ("complete_provider_prices_id",),
+            prices.CANDLE_KEY,
             {
                 "price_date": "to_date(recorded_hour)",
                 "provider_folder": "left(regexp_replace(provider, '[^A-Za-z0-9]', '_'), 64)",
             },
+            key_fixes_partition=True,
+            lookup_columns=("asset_id",),
         ),
+        lookups=("silver_provider_asset_metadata",),
     ),
     "silver_native_asset_metadata": Model(
-        prices.silver_native_asset_metadata, ("native_asset_metadata",), Layout(("complete_native_asset_metadata_id",))
+        prices.silver_native_asset_metadata,
+        ("native_asset_metadata",),
+        Layout(("complete_native_asset_metadata_id",), lookup_columns=_BY_ASSET),
     ),
     "silver_token_asset_metadata": Model(
-        prices.silver_token_asset_metadata, ("token_asset_metadata",), Layout(("complete_token_asset_metadata_id",))
+        prices.silver_token_asset_metadata,
+        ("token_asset_metadata",),
+        Layout(("complete_token_asset_metadata_id",), lookup_columns=_BY_ASSET),
     ),
     "silver_provider_asset_metadata": Model(
         prices.silver_provider_asset_metadata,
         ("provider_asset_metadata",),
-        Layout(("complete_provider_asset_metadata_id",)),
+        Layout(("complete_provider_asset_metadata_id",), lookup_columns=_BY_ASSET),
     ),
     "ez_prices_hourly": Model(prices.ez_prices_hourly, ("silver_token_prices", "silver_native_prices")),
     "fact_prices_ohlc_hourly": Model(prices.fact_prices_ohlc_hourly, ("silver_provider_prices",)),
@@ -212,6 +251,10 @@ _MARTS = {
     "validator_participation_daily": _mart(activity.validator_participation_daily, "fact_block_round_batches"),
     "program_usage_daily": _mart(activity.program_usage_daily, "decoded_calls", "transaction_outcomes", "dim_programs"),
     "swap_pair_volume_daily": _mart(markets.swap_pair_volume_daily, "silver_swaps"),
+    "ez_swaps_usd": _mart(valuation.swaps_in_usd, "silver_swaps", "silver_native_prices"),
+    "fact_staking_actions": Model(
+        staking.fact_staking_actions, ("staking_calls",), by_block_date(lookup_columns=("staker", "validator"))
+    ),
     "liquidity_positions": _mart(markets.liquidity_positions, "fact_liquidity_actions"),
     "token_prices_per_hour": _mart(markets.token_prices_per_hour, "token_prices"),
     "token_prices_gap_filled": _mart(markets.token_prices_gap_filled, "token_prices"),
@@ -219,7 +262,12 @@ _MARTS = {
     "address_clusters": _mart(network.address_clusters, "fact_transfers", "dim_labels"),
     "bridge_fund_tracing": _mart(network.bridge_fund_tracing, "fact_transfers", "dim_labels"),
     "address_rank": _mart(network.address_rank, "fact_transfers"),
-    "address_sketches": _mart(estimates.daily_address_sketches, "transaction_outcomes", "fact_transfers"),
+    "address_sketches": Model(
+        estimates.daily_address_sketches,
+        ("transaction_outcomes", "fact_transfers"),
+        by_date("block_date", "block_date", "block_date"),
+        per_date=True,
+    ),
     "approx_active_addresses": _mart(estimates.active_addresses, "address_sketches"),
     "approx_fee_quantiles": _mart(estimates.fee_quantiles, "transaction_outcomes"),
 }

@@ -19,3 +19,26 @@ def two_way_difference(
     seen = sides.groupBy(*columns).agg(F.bool_and("_actual").alias("_always"), F.bool_or("_actual").alias("_ever"))
     label = F.when(F.col("_ever"), "in_actual_not_in_expected").otherwise("in_expected_not_in_actual")
     return seen.where("_always = _ever").select(label.alias("which_diff"), *columns)
+
+
+def keyed_changes(before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """Each key of two states of a table, with its `change`: "inserted", "deleted", "updated" or "unchanged".
+
+    Nulls are equal, and so are doubles within the relative `tolerance`.
+    """
+
+    def is_same(name: str, kind: str) -> str:
+        old, new = f"old.`{name}`", f"new.`{name}`"
+        is_close = f"abs({old} - {new}) <= {tolerance} * greatest(abs({old}), abs({new}))"
+        return f"({old} <=> {new} or {is_close if kind == 'double' else 'false'})"
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("key"), F.struct("*").alias(name))
+
+    change = f"""case
+        when old is null then 'inserted'
+        when new is null then 'deleted'
+        when {" and ".join(is_same(*column) for column in after.dtypes)} then 'unchanged'
+        else 'updated'
+    end as change"""
+    return keyed(before, "old").join(keyed(after, "new"), "key", "full").selectExpr("key.*", change)

@@ -16,6 +16,11 @@ def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def greatest_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the `rank` columns, compared in turn; null is least."""
+    return first_by(rows, key, [F.desc(name) for name in rank])
+
+
 def newest_version(feed: DataFrame, *key: str) -> DataFrame:
     """The current version of each record of a versioned feed, whenever it landed."""
-    return first_by(feed, key, [F.desc("modified_timestamp")])
+    return greatest_by(feed, key, ["modified_timestamp"])

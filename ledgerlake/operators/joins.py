@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_PUSHED_VALUES = 500
@@ -28,24 +29,42 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return detached(facts.join(detached(dimension, key), key, how), key)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal a row of `keys` in all of its columns, or with "left_anti" the others. Nulls are equal."""
+    renamed = keys.select([F.col(name).alias(f"_other_{name}") for name in keys.columns])
+    return rows.join(renamed, F.expr(" and ".join(f"`{name}` <=> `_other_{name}`" for name in keys.columns)), how)
+
+
 def prefilter(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Let the scan skip rows whose `column` is not among the values of the one-column frame `wanted`.
+    """Let the scan skip rows whose `column` is not among the non-null values of the one-column frame `wanted`.
 
-    A short list becomes a filter that reaches partition pruning, Parquet statistics and bloom filters. A
-    long one changes nothing, so the caller must still join.
+    A short list becomes a filter that reaches partition pruning, Parquet statistics and bloom filters. A long one
+    becomes a few ranges that cover it, so the caller must still join.
     """
-    values = [row[0] for row in wanted.distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
-    return rows.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else rows
-
-
-def prefilter_near(rows: DataFrame, column: str, wanted: DataFrame, width: int = 100_000) -> DataFrame:
-    """Like `prefilter` for many integers that lie in a few stretches, such as the heights of one batch."""
-    stretches = wanted.select(F.floor(F.col(column).cast("decimal(20, 0)") / width)).distinct()
-    found = [row[0] for row in stretches.limit(MAX_PUSHED_RANGES + 1).collect()]
-    if len(found) > MAX_PUSHED_RANGES or None in found:
-        return rows
-    ranges = [f"`{column}` between {stretch * width} and {(stretch + 1) * width - 1}" for stretch in found]
-    return rows.where(" or ".join(ranges) or "false")
+    wanted = wanted.toDF("value").dropna().distinct()
+    values = [row[0] for row in wanted.limit(MAX_PUSHED_VALUES + 1).collect()]
+    if len(values) <= MAX_PUSHED_VALUES:
+        return rows.where(F.col(column).isin(values))
+    return rows.where(_within(column, _covering_ranges(wanted.selectExpr("value as low", "value as high"))))
+
+
+def prefilter_near(rows: DataFrame, column: str, wanted: DataFrame, width: int = 1000) -> DataFrame:
+    """Like `prefilter` for many integers that lie in a few stretches, such as the heights of one batch. Nulls stay."""
+    stretches = wanted.where(F.isnotnull(column)).groupBy(F.expr(f"`{column}` div {width}"))
+    spans = stretches.agg(F.min(column).alias("low"), F.max(column).alias("high")).select("low", "high")
+    found = spans.limit(MAX_PUSHED_RANGES + 1).collect()
+    ranges = found if len(found) <= MAX_PUSHED_RANGES else _covering_ranges(spans)
+    return rows.where(_within(column, ranges) | F.isnull(column))
+
+
+def _covering_ranges(spans: DataFrame) -> list[Row]:
+    """At most `MAX_PUSHED_RANGES` ranges, each around about equally many neighbouring spans."""
+    neighbours = spans.repartitionByRange(MAX_PUSHED_RANGES, "low").withColumn("range", F.spark_partition_id())
+    return neighbours.groupBy("range").agg(F.min("low"), F.max("high")).drop("range").collect()
+
+
+def _within(column: str, ranges: Iterable[Row]) -> Column:
+    return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,31 +1,31 @@
 """Keyed changes to stored tables: merge, delete and insert, and best-row-wins.
 
-Each operator stages its batch, finds the partitions that hold the batch's keys from the key columns alone,
-rewrites only those, appends to the others, and publishes it all in one commit. Columns that the batch adds are
-added to the table; stored columns keep their types. An empty batch changes nothing.
+Each operator stages its batch, finds the files that hold the batch's keys from the key columns alone, rewrites
+only those, and publishes it all in one commit. The batch's rows get files of their own, so a row that changes
+again and again soon drags no other along. Columns that the batch adds are added to the table; stored columns
+keep their types. A batch that changes no row writes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.operators.compare import two_way_difference
-from ledgerlake.operators.dedupe import first_by
-from ledgerlake.operators.joins import detached, prefilter_near, union_all
+from ledgerlake.operators.dedupe import greatest_by
+from ledgerlake.operators.joins import detached, having_keys, prefilter_near, union_all
+from ledgerlake.session import side_by_side
 from ledgerlake.sources.scratch import staged, staging
-from ledgerlake.sources.tables import Table
+from ledgerlake.sources.tables import Source, Table
 
 # The date that a stored row without a time counts as, so that it is always within reach of a merge.
 UNDATED = date(2099, 12, 31)
 
 KEPT_ON_UPDATE = ("inserted_timestamp",)
 
-# Up to this size, searching a whole table for keys is quicker than first working out where they can be.
-FOLDERS_SEARCHED_WHOLE = 100
-# A partition with more folders than this is rewritten rather than appended to.
+# A partition with more folders than this is compacted along with the next change to its table.
 FOLDERS_PER_PARTITION = 32
 
 Scope = Callable[[Table, DataFrame], Column]
@@ -38,8 +38,16 @@ class DuplicateKeyError(ValueError):
 def high_water_mark(
     table: Table, column: str = "modified_timestamp", overlap: timedelta = timedelta()
 ) -> datetime | None:
-    """The greatest stored time less the overlap. None for an absent or empty table, which loads in full."""
-    latest = table.read().agg(F.max(column)).first()[0] if table.folders else None
+    """The greatest time that was stored, less the overlap. None for an absent or empty table, which loads in full.
+
+    The table keeps the mark with its next commit, so only the files written since the last call are read.
+    """
+    if not table.parts:
+        return None
+    known, found_at = table.marks.get(column, (None, 0))
+    so_far = timestamp(known and datetime.fromisoformat(known))
+    latest = table.read(written_after=found_at).agg(F.greatest(F.max(column), so_far)).first()[0]
+    table.marks[column] = (latest and latest.isoformat(), table.version)
     return latest - overlap if latest else None
 
 
@@ -67,7 +75,7 @@ def within_time_range(time_column: str) -> Scope:
 def conflicting_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs more than once."""
     repeated = batch.groupBy(*key).count().where("count > 1")
-    return _join_keys(batch, detached(repeated, key), key, "left_semi")
+    return having_keys(batch, detached(repeated.select(*key), key))
 
 
 def merge(
@@ -76,15 +84,18 @@ def merge(
     *,
     keep: Sequence[str] = KEPT_ON_UPDATE,
     scope: Scope | None = None,
+    rank: Sequence[str] = (),
+    replace_ties: bool = True,
     check_keys: bool = True,
     conflicts: Table | None = None,
     run_id: str | None = None,
-    absorbing: Sequence[Table] = (),
+    absorbing: Sequence[Source] = (),
 ) -> None:
     """Update the stored rows that match a batch row on the table's key, and insert the other batch rows.
 
-    A match takes the batch's values except in the `keep` columns and in those the batch lacks. With a `scope`,
-    stored rows outside it are neither read nor matched, so their keys can be inserted again.
+    A match takes the batch's values except in the `keep` columns and in those the batch lacks. It stays as it is
+    if it is greater in the `rank` columns, or equal in them without `replace_ties`. With a `scope`, stored rows
+    outside it are neither read nor matched, so their keys can be inserted again.
 
     A repeated key in the batch raises `DuplicateKeyError` before anything is written to the table, and the
     rows at fault are stored in `conflicts`. A batch that is unique by construction can skip `check_keys`.
@@ -105,15 +116,25 @@ def merge(
         supplied = {*batch.columns, *table.layout.partition_by}
         kept = [name for name in table.schema.names if name in keep or name not in supplied]
         in_scope = scope(table, batch) if scope else F.lit(True)
-        batch = _conformed(batch, table)
-        partitions = _partitions_to_rewrite(table, batch, in_scope)
-        stored = table.read(partitions).withColumn("_in_scope", in_scope)
+        batch = _conformed(batch, table).alias("new")
+        same_key, wins = _same_key(key), _outranks(rank, replace_ties)
+
+        matches = _near_keys(table, batch).where(in_scope).alias("old").join(batch, same_key)
+        files = dict(matches.groupBy("_file").agg(F.bool_or(wins)).collect())
+        rewritten = [file for file, has_changed_row in files.items() if has_changed_row]
+        stored = table.read_files(rewritten).withColumn("_in_scope", in_scope).alias("old")
+        staying = stored.join(batch, same_key & wins & F.col("_in_scope"), "left_anti").drop("_in_scope")
+        arriving = _inheriting(batch, table.read_files(files).where(in_scope), key, kept, wins)
+        _publish(table, rewritten, staying, arriving, run_id, absorbing)
 
-        earlier = stored.where("_in_scope").select(*_renamed(key), F.struct("_in_scope", *kept).alias("_stored"))
-        inherited = {name: F.expr(f"if(_stored is null, `{name}`, _stored.`{name}`)") for name in kept}
-        changed = batch.join(earlier, _same_key(key), "left").withColumns(inherited).select(batch.columns)
-        unchanged = stored.join(batch.select(_renamed(key)), _same_key(key) & F.col("_in_scope"), "left_anti")
-        _publish(table, partitions, _together(unchanged.drop("_in_scope"), changed), run_id, absorbing)
+
+def merge_best(table: Table, batch: DataFrame, rank: Sequence[str], *, run_id: str | None = None) -> None:
+    """Keep for each key the row that is greatest in the `rank` columns, stored or new; a tie keeps the stored.
+
+    The outcome doesn't depend on how rows are cut into batches, on their order, or on repeats.
+    """
+    best = greatest_by(batch, table.layout.key, rank)
+    merge(table, best, rank=rank, replace_ties=False, check_keys=False, run_id=run_id)
 
 
 def delete_insert(
@@ -121,80 +142,89 @@ def delete_insert(
     batch: DataFrame,
     *,
     also_delete: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    partitions: Collection[object] | None = None,
     run_id: str | None = None,
-    absorbing: Sequence[Table] = (),
+    absorbing: Sequence[Source] = (),
 ) -> None:
     """Delete the stored rows whose key is in the batch or in `also_delete`, and insert the batch.
 
-    The key need not be unique: with `block_id` as the key, a block's rows are replaced as a group.
-    `also_delete` is read twice, and is best staged, so that Spark knows whether it can be broadcast.
+    The key need not be unique: with `block_id` as the key, a block's rows are replaced as a group. In the `keep`
+    columns, rows take the least stored value of their key. A caller who knows which `partitions` can hold the
+    keys saves the search through the others. `also_delete` is read several times, and is best staged.
     """
-    key = table.layout.key
     if not table.exists:
         table.replace(batch, run_id, absorbing)
         return
     with staged(batch) as batch:
-        batch = _conformed(batch, table)
-        doomed = union_all(rows.select(*key) for rows in (batch, also_delete) if rows is not None).distinct()
-        partitions = _partitions_to_rewrite(table, doomed)
-        unchanged = _join_keys(table.read(partitions), doomed, key, "left_anti")
-        _publish(table, partitions, _together(unchanged, batch), run_id, absorbing)
-
+        doomed = union_all(rows.select(*table.layout.key) for rows in (batch, also_delete) if rows is not None)
+        _replace_keys(table, doomed.distinct(), batch, keep, partitions, run_id, absorbing)
 
-def merge_best(table: Table, batch: DataFrame, order: Sequence[Column], *, run_id: str | None = None) -> None:
-    """Keep for each key the first row in `order` among the stored one and the batch's; a tie keeps the stored.
 
-    The outcome doesn't depend on how rows are cut into batches, on their order, or on repeats.
-    """
-    key = table.layout.key
-    batch = first_by(batch, key, order)
-    if not table.exists:
-        table.replace(batch, run_id)
-        return
-    with staged(batch) as batch:
-        batch = _conformed(batch, table)
-        partitions = _partitions_to_rewrite(table, batch)
-        stored = table.read(partitions)
-        rivals = _together(_join_keys(stored, batch, key, "left_semi").withColumn("_stored", F.lit(True)), batch)
-        inherited = {
-            name: F.coalesce(F.max(F.when(F.col("_stored"), F.col(name))).over(Window.partitionBy(*key)), name)
-            for name in KEPT_ON_UPDATE
-            if name in stored.columns
-        }
-        best = first_by(rivals.withColumns(inherited), key, [*order, F.desc_nulls_last("_stored")]).drop("_stored")
-        _publish(table, partitions, _together(_join_keys(stored, batch, key, "left_anti"), best), run_id)
-
-
-def synchronize(table: Table, current: DataFrame, *, ignore: Sequence[str] = (), run_id: str | None = None) -> None:
+def synchronize(
+    table: Table,
+    current: DataFrame,
+    *,
+    among: DataFrame | None = None,
+    ignore: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    run_id: str | None = None,
+    absorbing: Sequence[Source] = (),
+) -> None:
     """Make the table equal to `current`: replace changed rows by key and delete those that are gone.
 
-    Rows that differ only in the `ignore` columns stay as stored, and so do their partitions.
+    With `among`, that holds only for the stored rows that equal one of its rows in all of its columns. Rows that
+    differ only in the `ignore` columns stay as stored, and so do their files. `keep` is as in `delete_insert`.
     """
     if not table.exists:
-        table.replace(current, run_id)
+        table.replace(current, run_id, absorbing)
         return
     with staging() as stage:
-        current, key = stage(current), table.layout.key
+        current, stored = stage(current), table.read() if among is None else having_keys(table.read(), among)
         compared = [name for name in current.columns if name not in ignore]
-        changed = stage(two_way_difference(_together(table.read(), current.limit(0)), current, compared).select(*key))
-        delete_insert(table, _join_keys(current, changed, key, "left_semi"), also_delete=changed, run_id=run_id)
+        stored = stored.unionByName(current.limit(0), allowMissingColumns=True)
+        changed = stage(two_way_difference(stored, current, compared).select(*table.layout.key))
+        _replace_keys(table, changed, having_keys(current, changed), keep, None, run_id, absorbing)
 
 
-def _renamed(key: Sequence[str]) -> list[Column]:
-    return [F.col(name).alias(f"_other_{name}") for name in key]
+def _replace_keys(
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    keep: Sequence[str],
+    partitions: Collection[object] | None,
+    run_id: str | None,
+    absorbing: Sequence[Source],
+) -> None:
+    matches = having_keys(_near_keys(table, keys, partitions), keys)
+    files = [file for (file,) in matches.select("_file").distinct().collect()]
+    stored, rows, key = table.read_files(files), _conformed(rows, table), table.layout.key
+    if keep:
+        earlier = having_keys(stored, keys).groupBy(*key).agg(*(F.min(name).alias(name) for name in keep))
+        rows = _inheriting(rows, earlier, key, keep, F.lit(True))
+    _publish(table, files, having_keys(stored, keys, "left_anti"), rows, run_id, absorbing)
 
 
 def _same_key(key: Sequence[str]) -> Column:
-    return F.expr(" and ".join(f"`{name}` <=> `_other_{name}`" for name in key))
+    """Whether rows of the frames named `new` and `old` have equal keys; nulls are equal."""
+    return F.expr(" and ".join(f"new.`{name}` <=> old.`{name}`" for name in key))
 
 
-def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null keys are equal."""
-    return rows.join(others.select(_renamed(key)), _same_key(key), how)
+def _outranks(rank: Sequence[str], or_ties: bool) -> Column:
+    if not rank:
+        return F.lit(True)
+    new, old = (F.struct(*(f"{side}.`{name}`" for name in rank)) for side in ("new", "old"))
+    return new >= old if or_ties else new > old
 
 
-def _together(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.unionByName(batch, allowMissingColumns=True)
+def _inheriting(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], kept: Sequence[str], wins: Column
+) -> DataFrame:
+    """The batch's rows that match no stored row, and those that win over one, with its values in `kept`."""
+    earlier = stored.withColumn("_is_stored", F.lit(True)).alias("old")
+    paired = batch.alias("new").join(earlier, _same_key(key), "left").where(F.isnull("_is_stored") | wins)
+    inherited = {name: f"if(_is_stored, old.`{name}`, new.`{name}`) as `{name}`" for name in kept}
+    return paired.selectExpr(*(inherited.get(name, f"new.`{name}`") for name in batch.columns))
 
 
 def _conformed(batch: DataFrame, table: Table) -> DataFrame:
@@ -208,30 +238,31 @@ def _conformed(batch: DataFrame, table: Table) -> DataFrame:
     return table.layout.with_partitions(batch.withColumns(casts))
 
 
-def _partitions_to_rewrite(table: Table, keys: DataFrame, in_scope: Column | str = "true") -> list[object] | None:
-    """The partitions that may hold one of the `keys`. None stands for the whole of an unpartitioned table.
-
-    At most one value per partition is collected.
-    """
-    layout, column = table.layout, table.layout.partition_column
-    if column is None:
-        return [] if keys.isEmpty() else None
+def _near_keys(table: Table, keys: DataFrame, partitions: Collection[object] | None = None) -> DataFrame:
+    """The stored rows, with their `_file`, that the table's layout doesn't rule out as matches of the `keys`."""
+    layout = table.layout
     if layout.key_fixes_partition:
-        values = keys.selectExpr(layout.partition_by[column])
-    else:
-        stored = table.read().where(in_scope)
-        if layout.sort_by in layout.key and len(table.folders) > FOLDERS_SEARCHED_WHOLE:
-            stored = prefilter_near(stored, layout.sort_by, keys)
-        values = _join_keys(stored, keys, layout.key, "left_semi").select(column)
-    return [row[0] for row in values.distinct().collect()] + table.scattered_partitions(FOLDERS_PER_PARTITION)
+        values = keys.selectExpr(layout.partition_by[layout.partition_column]).distinct().collect()
+        return table.read_with_files([value for (value,) in values])
+    stored = table.read_with_files(partitions)
+    return prefilter_near(stored, layout.sort_by, keys) if layout.sort_by in layout.key else stored
 
 
 def _publish(
-    table: Table, partitions: list[object] | None, rows: DataFrame, run_id: str | None, absorbing: Sequence[Table] = ()
+    table: Table,
+    files: list[str],
+    staying: DataFrame,
+    arriving: DataFrame,
+    run_id: str | None,
+    absorbing: Sequence[Source],
 ) -> None:
-    """Commit the rows in place of the partitions; those that belong to other partitions are appended."""
-    is_wider = set(rows.columns) != set(table.schema.names)
-    if partitions != [] or is_wider or not rows.isEmpty():
-        table.commit([table.write_load(rows)], replacing=partitions, run_id=run_id, absorbing=absorbing)
-    elif absorbing:
+    """Commit the rows that stay of the `files`, and apart from them those that arrive, in place of these files."""
+    is_wider = set(arriving.columns) != set(table.schema.names)
+    if files or is_wider or not arriving.isEmpty():
+        is_scattered = bool(table.scattered_partitions(FOLDERS_PER_PARTITION))
+        loads = side_by_side(table.spark, table.write_load, [staying, arriving] if files else [arriving])
+        table.commit(loads, replacing=(), dropping=files, run_id=run_id, absorbing=absorbing)
+        if is_scattered:
+            table.compact(run_id, FOLDERS_PER_PARTITION)
+    elif any(table.absorbed.get(source.name) != source.version for source in absorbing):
         table.commit([], replacing=(), run_id=run_id, absorbing=absorbing)

@@ -7,7 +7,7 @@ from ledgerlake import chain
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import in_coins
 from ledgerlake.functions.times import from_epoch_seconds
-from ledgerlake.operators.dedupe import first_by
+from ledgerlake.operators.dedupe import greatest_by
 from ledgerlake.operators.periods import dated
 
 # Rewards are recognised only among a block's first ratifications.
@@ -22,10 +22,8 @@ BATCHES = """
     authority struct<subdag: struct<subdag: map<string, array<struct<batch_header: struct<
         batch_id: string, author: string, committee_id: string, transmission_ids: array<string>>>>>>>"""
 
-
-def delivery_rank() -> list[Column]:
-    """The order in which deliveries of one height replace each other, the current one first."""
-    return [F.desc("delivered_at"), F.desc("file_name"), F.desc("document")]
+# Among the deliveries of one height, the greatest in these columns is current.
+DELIVERY_RANK = ("delivered_at", "file_name", "document")
 
 
 def _reward(kind: str) -> str:
@@ -33,8 +31,8 @@ def _reward(kind: str) -> str:
     return f"get(filter({leading}, item -> item.type = '{kind}'), 0).amount as {kind}"
 
 
-def block_versions(documents: DataFrame) -> DataFrame:
-    """One typed row per delivered block document, which it carries along with its origin."""
+def block_versions(documents: DataFrame, *more: str) -> DataFrame:
+    """One typed row per delivered block document, which it carries along with its origin and any `more` columns."""
     computed = {
         "metadata": F.expr("content.header.metadata"),
         "block_timestamp": from_epoch_seconds("content.header.metadata.timestamp"),
@@ -58,6 +56,7 @@ def block_versions(documents: DataFrame) -> DataFrame:
         "file_name",
         "inserted_timestamp as delivered_at",
         "payload as document",
+        *more,
     )
 
 
@@ -66,7 +65,7 @@ def silver_blocks(documents: DataFrame) -> DataFrame:
     # These columns follow from the document and decide nothing. Naming them stops Catalyst from pruning them for
     # one branch of a query but not for another, so that all branches share one parse and one shuffle.
     shared = ["block_timestamp", "tx_count", "puzzle_reward"]
-    return first_by(block_versions(documents), ["block_id"], [*delivery_rank(), *shared])
+    return greatest_by(block_versions(documents), ["block_id"], [*DELIVERY_RANK, *shared])
 
 
 def fact_blocks(blocks: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Prices and asset metadata of the chain's coin, cut out of feeds that cover many chains.
 
-A revision can move a record to another chain or asset, so the newest version is chosen before filtering.
+A revision can move a record to another chain or asset, so a record counts only if its newest version qualifies.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import chain
-from ledgerlake.operators.dedupe import first_by, newest_version
+from ledgerlake.operators.dedupe import first_by, greatest_by, newest_version
+from ledgerlake.operators.joins import lookup
 
 SOURCE_TIMES = ("inserted_timestamp", "modified_timestamp")
 CANDLE_KEY = ("asset_id", "recorded_hour", "provider")
+# Among the versions of a candle, the greatest in these columns is current.
+CANDLE_RANK = ("modified_timestamp", "complete_provider_prices_id")
 CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 
@@ -19,13 +22,13 @@ def listing_rank() -> list[Column]:
     return [F.asc_nulls_last("is_deprecated"), F.asc_nulls_last("blockchain_id")]
 
 
-def candle_rank() -> list[Column]:
-    """The order in which versions of a candle replace each other, the current one first."""
-    return [F.desc("modified_timestamp"), F.desc("complete_provider_prices_id")]
-
-
 def _current(feed: DataFrame, id_column: str, condition: Column) -> DataFrame:
-    return newest_version(feed.drop("landed_at"), id_column).where(condition)
+    """The records whose newest version meets the condition. Of all other versions, only id and time are read."""
+    matching = newest_version(feed.where(condition).drop("landed_at"), id_column)
+    ever_matched = feed.where(condition).select(id_column).distinct()
+    others = lookup(feed.where(~condition.eqNullSafe(True)), ever_matched, id_column, "left_semi")
+    departures = others.groupBy(F.col(id_column).alias("left_id")).agg(F.max("modified_timestamp").alias("left_at"))
+    return matching.join(departures, F.expr(f"{id_column} = left_id and left_at > modified_timestamp"), "left_anti")
 
 
 def _as_own_token(listings: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def silver_provider_asset_metadata(provider_asset_metadata: DataFrame) -> DataFr
 
 def latest_candles(provider_prices: DataFrame) -> DataFrame:
     """The current candle of each asset, hour and provider."""
-    return first_by(provider_prices.drop("landed_at"), CANDLE_KEY, candle_rank())
+    return greatest_by(provider_prices.drop("landed_at"), CANDLE_KEY, CANDLE_RANK)
 
 
 def silver_provider_prices(provider_prices: DataFrame, listings: DataFrame) -> DataFrame:

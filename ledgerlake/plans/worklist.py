@@ -1,11 +1,11 @@
 """Which heights have been fetched, and which to ask the node for next."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.documents import read_object
 from ledgerlake.functions.keys import surrogate_key
-from ledgerlake.operators.dedupe import first_by
+from ledgerlake.operators.dedupe import greatest_by
 from ledgerlake.operators.joins import lookup
 from ledgerlake.plans.deliveries import latest_registrations
 
@@ -15,10 +15,8 @@ PRODUCER_BATCH_SIZE = 800
 WORKER_BATCH_SIZE = 200
 REQUEST_PATH = "{Service}/block/"
 
-
-def ledger_rank() -> list[Column]:
-    """The order in which deliveries of one height replace each other in the ledger."""
-    return [F.desc("delivered_at"), F.desc("file_name")]
+# Among the deliveries of one height, the ledger keeps the greatest in these columns.
+LEDGER_RANK = ("delivered_at", "file_name")
 
 
 def fetched_heights(documents: DataFrame) -> DataFrame:
@@ -29,15 +27,14 @@ def fetched_heights(documents: DataFrame) -> DataFrame:
 
 def blocks_complete(documents: DataFrame) -> DataFrame:
     """The ingest ledger: each fetched height with the file that delivered it last."""
-    return first_by(fetched_heights(documents), ["block_number"], ledger_rank())
+    return greatest_by(fetched_heights(documents), ["block_number"], LEDGER_RANK)
 
 
 def missed_deliveries(blocks: DataFrame, ledger: DataFrame, block_files: DataFrame) -> DataFrame:
     """The ledger's entries whose height is absent from `blocks`, or is there from a file that they supersede."""
     stored = blocks.selectExpr("block_id", "file_name as stored_file")
-    entries = ledger.selectExpr(
-        "block_number as block_id", "file_name", "delivered_at"
-    ).join(stored, "block_id", "left")
+    entries = ledger.selectExpr("block_number as block_id", "file_name", "delivered_at")
+    entries = entries.join(stored, "block_id", "left")
     registered = latest_registrations(block_files).toDF("stored_file", "stored_at")
     differing = lookup(entries.where("not file_name <=> stored_file"), registered, "stored_file")
     return differing.where("stored_at is null or (delivered_at, file_name) > (stored_at, stored_file)")

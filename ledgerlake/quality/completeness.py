@@ -28,7 +28,7 @@ _EXTREMES = (
 
 @dataclass(frozen=True)
 class Findings:
-    """An audit's single summary row, and a row for each failure."""
+    """An audit's single summary row, and a row for each failure. A gap is one failure, however long it is."""
 
     summary: DataFrame
     failures: DataFrame
@@ -62,18 +62,12 @@ def examine_blocks(chosen: Column, blocks: DataFrame) -> Findings:
     """Find the heights that are missing between the lowest and the highest settled block."""
     present = materialize(blocks.where(chosen).select("block_id", "block_timestamp"))
     gaps = materialize(sequence_gaps(present, "block_id"))
-    missing = expand_range(gaps, F.col("prev_block_id") + 1, F.col("block_id") - 1, "height")
     summary = present.selectExpr(*_EXTREMES, "count(*) as present").selectExpr(
         "* except (present)",
         "coalesce(max_block - min_block + 1, 0) as blocks_tested",
         "coalesce(max_block - min_block + 1 - present, 0) as blocks_impacted_count",
     )
-    lists = {
-        "min_impacted_block": gaps.agg(F.min("prev_block_id") + 1).scalar(),
-        "blocks_impacted": _listed(missing, "height", F.col("height")),
-        "failure_details": _listed(gaps, "block_id", F.concat_ws("-", "prev_block_id", "block_id")),
-    }
-    return Findings(summary.withColumns(lists), gaps)
+    return Findings(summary.withColumn("min_impacted_block", gaps.agg(F.min("prev_block_id") + 1).scalar()), gaps)
 
 
 def examine_transactions(chosen: Column, blocks: DataFrame, transactions: DataFrame) -> Findings:
@@ -126,22 +120,52 @@ def _reconcile(declared: DataFrame, found: DataFrame, until: datetime | None, to
     counted = in_range.join(found, key, "left").fillna({"found_count": 0})
     compared = counted.selectExpr("*", "found_count - declared_count as difference")
     failures = materialize(compared.where("difference != 0"))
-    lists = {
+    totals = {
         "blocks_impacted_count": failures.agg(F.count("*")).scalar(),
         "min_impacted_block": failures.agg(F.min("block_id")).scalar(),
-        "blocks_impacted": _listed(failures, "block_id", F.col("block_id")),
         total_name: failures.agg(F.coalesce(F.sum(F.abs("difference")), F.lit(0))).scalar(),
     }
-    return Findings(in_range.selectExpr(*_EXTREMES, "count(*) as blocks_tested").withColumns(lists), failures)
+    return Findings(in_range.selectExpr(*_EXTREMES, "count(*) as blocks_tested").withColumns(totals), failures)
 
 
-def _listed(rows: DataFrame, height: str, text: Column) -> Column:
-    """The rows' texts in order of height, joined with commas, as one value.
+def with_failure_lists(history: DataFrame, failures: DataFrame) -> DataFrame:
+    """An audit's history with each run's `blocks_impacted`, and its gaps as `failure_details`, spelled out as text.
 
-    The summary row carries the whole list. It is sorted and joined in pieces of bounded size across the
-    cluster, so the last task only glues finished pieces together.
+    This is for reports: a cell grows with the number of impacted heights, so the audit itself never builds one.
     """
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], ",").alias("text")
-    items = rows.select(F.col(height).alias("place"), text.cast("string").alias("text"))
-    pieces = items.groupBy(F.expr(f"place div {HEIGHTS_PER_PIECE}").alias("piece")).agg(joined)
-    return pieces.withColumnRenamed("piece", "place").agg(joined).scalar()
+    if "prev_block_id" not in failures.columns:
+        return _with_list(history, "blocks_impacted", failures, "block_id", F.col("block_id"))
+    missing = expand_range(failures, F.col("prev_block_id") + 1, F.col("block_id") - 1, "height")
+    history = _with_list(history, "blocks_impacted", missing, "height", F.col("height"))
+    return _with_list(history, "failure_details", failures, "block_id", F.concat_ws("-", "prev_block_id", "block_id"))
+
+
+def _with_list(history: DataFrame, name: str, rows: DataFrame, height: str, text: Column) -> DataFrame:
+    """Add the texts of each run's rows in order of height, joined with commas.
+
+    They are sorted and joined in pieces of bounded size, so the last task only glues finished pieces together.
+    """
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", name)))[name], ",").alias(name)
+    items = rows.select("test_timestamp", F.col(height).alias("place"), text.cast("string").alias(name))
+    pieces = items.groupBy("test_timestamp", F.expr(f"place div {HEIGHTS_PER_PIECE}").alias("piece")).agg(joined)
+    lists = pieces.withColumnRenamed("piece", "place").groupBy("test_timestamp").agg(joined)
+    return history.join(lists, "test_timestamp", "left").fillna({name: ""})
+
+
+def tracked_findings(history: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each distinct failure of an audit over all its runs: when it was seen, its last counts, and whether it is open."""
+    if "prev_block_id" in failures.columns:
+        extent = ("prev_block_id + 1", "block_id - 1", "block_id - prev_block_id - 1", "0L")
+    else:
+        extent = ("block_id", "block_id", "bigint(declared_count)", "found_count")
+    tx_id = "tx_id" if "tx_id" in failures.columns else "string(null)"
+    sightings = failures.selectExpr("test_name", "test_timestamp", tx_id, *extent).toDF(
+        "test_name", "seen", "tx_id", "first_block", "last_block", "expected_count", "found_count"
+    )
+    findings = sightings.groupBy("test_name", "first_block", "last_block", "tx_id").agg(
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+        F.count("*").cast("int").alias("run_count"),
+        *(F.max_by(name, "seen").alias(name) for name in ("expected_count", "found_count")),
+    )
+    return findings.withColumn("is_open", F.col("last_seen") == history.agg(F.max("test_timestamp")).scalar())

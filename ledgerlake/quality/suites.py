@@ -323,11 +323,22 @@ def _audit_history(*totals: str) -> list[Check]:
     times = "min_block_timestamp max_block_timestamp test_timestamp"
     return [
         Unique("test_timestamp"),
-        *filled(f"{counts} {times} blocks_impacted"),
+        *filled(f"{counts} {times}"),
+        NotNull("min_impacted_block", where="blocks_impacted_count > 0"),
         fresh("max_block_timestamp", days=2),
         *present(counts, NumericType),
         *present(times, TimestampNTZType),
-        HasColumn("blocks_impacted", StringType),
+    ]
+
+
+def _audit_failures(counts: str, *ids: str) -> list[Check]:
+    texts = " ".join(["test_name", *ids])
+    return [
+        Unique("test_timestamp", "block_id", *ids),
+        *filled(f"{texts} test_timestamp block_id {counts}"),
+        *present(f"block_id {counts}", NumericType),
+        *present(texts, StringType),
+        HasColumn("test_timestamp", TimestampNTZType),
     ]
 
 
@@ -335,6 +346,9 @@ _AUDITS: Declarations = {
     "completeness_blocks": _audit_history(),
     "completeness_transactions": _audit_history("transactions_impacted_count"),
     "completeness_transitions": _audit_history("transitions_impacted_count"),
+    "completeness_blocks_failures": _audit_failures("prev_block_id gap"),
+    "completeness_transactions_failures": _audit_failures("declared_count found_count difference"),
+    "completeness_transitions_failures": _audit_failures("declared_count found_count difference", "tx_id"),
 }
 
 _SLICES: Declarations = {
@@ -378,4 +392,6 @@ SCHEMA = Suite(
     whole={name: [check for check in EVERYTHING.whole[name] if isinstance(check, HasColumn)] for name in FULL.whole},
 )
 
-SUITES = {suite.name: suite for suite in (RECENT, FULL, SCHEMA, EVERYTHING)}
+AUDIT_RECORDS = Suite("audits", whole=_AUDITS)
+
+SUITES = {suite.name: suite for suite in (RECENT, FULL, SCHEMA, AUDIT_RECORDS, EVERYTHING)}

@@ -1,15 +1,28 @@
 """Queries about flows, activity and the network of addresses, and the two learned models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.analytics import flows, network
 from ledgerlake.jobs import learning
 from ledgerlake.queries.common import AS_OF, prepared
 from ledgerlake.runs import Run
+from ledgerlake.search import Search, search
 
 TRAIN_BEFORE = datetime(2025, 3, 17)
+SEARCHES = (
+    Search("fact_transitions", "program_id", "pool_payout_v1.kelm"),
+    Search("fact_transitions", "function", "register_token"),
+    Search("fact_swaps", "from_symbol", "MOSSL"),
+    Search("fact_swaps", "to_symbol", "bBRO"),
+    Search("fact_liquidity_actions", "token1_symbol", "HMK"),
+    Search("silver_native_prices", "symbol", "PKELM"),
+    Search("silver_native_prices", "asset_id", "preview", substring=True),
+    Search("dim_asset_metadata", "symbol", "ELM", substring=True),
+)
 
 
 def labelled_flows_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +47,21 @@ def transfer_lookup(spark: SparkSession, folder: str, label_type: str = "bridge"
     return flows.transfer_history(warehouse.rows("fact_transfers"), watched)
 
 
+def warehouse_search(spark: SparkSession, folder: str, searches: Sequence[Search] = SEARCHES) -> DataFrame:
+    """The matches of some searches in stored tables, and the batches of the first author and the first committee."""
+    warehouse = prepared(
+        spark,
+        folder,
+        ["silver_blocks", "silver_native_prices", "silver_provider_asset_metadata"],
+        ["fact_transitions", "fact_block_round_batches"],
+        ["dim_token_registrations"],
+        ["fact_swaps", "fact_liquidity_actions"],
+    )
+    batches = "fact_block_round_batches"
+    firsts = warehouse.rows(batches).agg(*(F.min(name).alias(name) for name in ("author", "committee_id"))).first()
+    return search(warehouse, [*searches, *(Search(batches, *wanted) for wanted in firsts.asDict().items())])
+
+
 def fee_payer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cohorts of new fee payers, and how many return on later days."""
     return prepared(spark, folder).rows("fee_payer_retention")

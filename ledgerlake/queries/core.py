@@ -72,6 +72,11 @@ def fact_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return loaded(prepared(spark, folder), "fact_transfers").drop("amount_raw")
 
 
+def fact_staking_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staking call, with its validator's net stake at the end of its block."""
+    return loaded(prepared(spark, folder).holding("staking_calls"), "fact_staking_actions")
+
+
 def fact_block_solutions(spark: SparkSession, folder: str) -> DataFrame:
     """Prover solutions with their part of each block's puzzle reward."""
     return loaded(prepared(spark, folder), "fact_block_solutions")

@@ -34,3 +34,8 @@ def swap_pair_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
 def liquidity_positions(spark: SparkSession, folder: str) -> DataFrame:
     """What each provider added to and removed from each pool."""
     return with_calls(spark, folder).rows("liquidity_positions")
+
+
+def ez_swaps_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Every swap hop valued in USD, with each token priced by its latest trades against the coin."""
+    return with_calls(spark, folder).holding("silver_swaps").rows("ez_swaps_usd")

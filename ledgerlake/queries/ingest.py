@@ -30,7 +30,7 @@ def bronze_blocks_recent(
     """The same responses, once for each registration of their file within the look-back."""
     inputs = Inputs(spark, folder)
     files = deliveries.recent_registrations(inputs.read("block_files"), as_of, lookback_days)
-    return _sized(deliveries.bronze_blocks(inputs.read("raw_blocks"), files))
+    return _sized(deliveries.bronze_blocks(ingest.responses_near(inputs, files), files))
 
 
 def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:

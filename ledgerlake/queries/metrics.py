@@ -24,7 +24,8 @@ def tx_metrics_hourly(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 def ez_core_metrics_hourly(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Block and transaction metrics per completed hour, with fees in coins and in USD."""
     warehouse = prepared(spark, folder)
-    parents = map(warehouse.rows, ("fact_blocks", "transaction_outcomes", "silver_native_prices"))
+    # The transactions need the documents anyway, so the blocks are counted from the same pass.
+    parents = map(warehouse.rows, ("silver_blocks", "transaction_outcomes", "silver_native_prices"))
     table = warehouse.table(METRICS_TABLE, BY_HOUR)
     delete_insert(table, hourly_rows(*parents, Run.at(as_of)))
     return table.read().drop(*AUDIT_COLUMNS, "block_date", "ez_core_metrics_hourly_id")

@@ -12,6 +12,7 @@ from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.prices import CANDLE_KEY
 from ledgerlake.quality import reconcile, suites
 from ledgerlake.quality.checks import NotNull, RowCheck, SequenceGaps, Unique, freshness, row_failures
+from ledgerlake.quality.completeness import AUDITS
 from ledgerlake.quality.slices import SLICE_DAYS, publish_recent_slices
 from ledgerlake.queries.common import AS_OF, RUN_TIMES, per_table, prepared
 from ledgerlake.runs import Run
@@ -107,7 +108,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 def check_block_sequence_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Breaks in the heights of the blocks up to yesterday. Up to ten only warn."""
     check = SequenceGaps("block_id", where=UP_TO_YESTERDAY, tolerance=suites.HEIGHT_GAPS.tolerance)
-    return run_check(prepared(spark, folder), Run.at(as_of), "silver_blocks", check, [F.desc("gap")])
+    return run_check(prepared(spark, folder), Run.at(as_of), "block_headers", check, [F.desc("gap")])
 
 
 def check_index_sequence_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -126,7 +127,7 @@ def check_tx_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def check_hash_links(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks that don't link to the block below them, as after a fork."""
     warehouse = prepared(spark, folder)
-    broken = reconcile.broken_hash_links(warehouse.rows("silver_blocks"))
+    broken = reconcile.broken_hash_links(warehouse.rows("block_headers"))
     return store_failures(warehouse, Run.at(AS_OF), "hash_links", broken)
 
 
@@ -180,12 +181,12 @@ def all_declared_checks_run(spark: SparkSession, folder: str, as_of: datetime =
     warehouse, run = prepared(spark, folder), Run.at(as_of)
     core.full_refresh(warehouse, run)
     side_by_side(spark, lambda job: job(warehouse, run), [noncore.run_noncore, audit.run_audits])
-    return run_suite(warehouse, run, suites.EVERYTHING).drop("suite", "run_id", "check_time")
+    return run_suite(warehouse, run, suites.EVERYTHING).drop("suite", "run_id", "check_time", "elapsed_seconds")
 
 
 def _audited(warehouse: Warehouse, as_of: datetime, name: str, detail: str) -> DataFrame:
-    history = audit.run_audit(warehouse, Run.at(as_of), name)
-    return history.select("test_name", *AUDIT_SUMMARY, detail, "test_timestamp")
+    audit.run_audit(warehouse, Run.at(as_of), name)
+    return audit.audit_report(warehouse, name).select("test_name", *AUDIT_SUMMARY, detail, "test_timestamp")
 
 
 def completeness_blocks(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -205,11 +206,22 @@ def completeness_transitions(spark: SparkSession, folder: str, as_of: datetime =
     return _audited(warehouse, as_of, "transitions", "transitions_impacted_count")
 
 
-def completeness_history_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """The history that the three audits leave when each run sees only the files registered so far."""
+def _audited_at(spark: SparkSession, folder: str, run_times: Sequence[datetime]) -> Warehouse:
     warehouse = prepared(spark, folder)
-    histories = []
     for run in map(Run.at, run_times):
-        visible = warehouse.as_of(run.time).holding("silver_blocks", "silver_transactions")
-        histories = audit.run_audits(visible, run)
-    return union_all(history.select("test_name", "test_timestamp", *AUDIT_SUMMARY) for history in histories)
+        audit.run_audits(warehouse.as_of(run.time).holding("silver_blocks", "silver_transactions"), run)
+    return warehouse
+
+
+def completeness_history_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """The history that the three audits leave when each run sees only the files registered so far."""
+    warehouse = _audited_at(spark, folder, run_times)
+    reports = (audit.audit_report(warehouse, name) for name in AUDITS)
+    return union_all(report.select("test_name", "test_timestamp", *AUDIT_SUMMARY) for report in reports)
+
+
+def audit_findings_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Check the records of those audits, and follow each failure across the runs to show which are still open."""
+    warehouse = _audited_at(spark, folder, run_times)
+    run_suite(warehouse, Run.at(run_times[-1]), suites.AUDIT_RECORDS)
+    return audit.all_findings(warehouse)

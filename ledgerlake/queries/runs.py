@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
-from ledgerlake.jobs import core, noncore
+from ledgerlake.jobs import core, forks, noncore
+from ledgerlake.operators.compare import keyed_changes
 from ledgerlake.operators.joins import union_all
 from ledgerlake.queries.common import AS_OF, RUN_TIMES, per_table, prepared
-from ledgerlake.runs import Run
+from ledgerlake.runs import AUDIT_COLUMNS, Run
+from ledgerlake.warehouse import Warehouse
 
 # The height of a row, for the tables that don't call it `block_id`.
 HEIGHT_COLUMNS = {
@@ -18,16 +20,6 @@ HEIGHT_COLUMNS = {
     "dim_token_registrations": "block_id_created",
     "dim_labels": "cast(null as bigint)",
 }
-GOLD_CHAIN_TABLES = (
-    "fact_blocks",
-    "fact_transactions",
-    "fact_transitions",
-    "fact_transfers",
-    "fact_block_solutions",
-    "fact_block_round_batches",
-    "dim_programs",
-    "dim_token_registrations",
-)
 NONCORE_TIME_COLUMNS = {
     "silver_native_prices": "price_hour",
     "ez_prices_hourly": "price_hour",
@@ -39,6 +31,24 @@ NONCORE_TIME_COLUMNS = {
     "fact_liquidity_actions": "block_timestamp",
     "ez_core_metrics_hourly": "block_timestamp_hour",
 }
+NONCORE_KEYS = {
+    "silver_native_prices": ["complete_native_prices_id"],
+    "ez_prices_hourly": ["ez_prices_hourly_id", "is_native"],
+    "fact_prices_ohlc_hourly": ["asset_id", "recorded_hour", "provider"],
+    "dim_asset_metadata": ["dim_asset_metadata_id"],
+    "ez_asset_metadata": ["ez_asset_metadata_id", "token_address"],
+    "silver_swaps": ["transition_id"],
+    "fact_swaps": ["fact_swaps_id"],
+    "fact_liquidity_actions": ["tx_id"],
+    "ez_core_metrics_hourly": ["block_timestamp_hour"],
+}
+# The part of the core that the non-core job stands on, in build order.
+CORE_BELOW_NONCORE = (
+    ["silver_blocks"],
+    ["silver_transactions", "silver_transitions", "transitions_fee", "fact_blocks"],
+    ["fact_transactions", "fact_transitions"],
+    ["dim_token_registrations"],
+)
 
 
 def core_full_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -65,7 +75,7 @@ def core_incremental_run(spark: SparkSession, folder: str, run_times: Sequence[d
     for time in run_times:
         core.incremental_run(warehouse, Run.at(time))
         is_new = (F.col("inserted_timestamp") == timestamp(time)).alias("is_new")
-        stored = {name: warehouse.rows(name).select(is_new) for name in GOLD_CHAIN_TABLES}
+        stored = {name: warehouse.rows(name).select(is_new) for name in forks.GOLD_COLUMNS}
         counts = per_table(stored, "count_if(is_new) as rows_inserted", "count(is_row) as row_count")
         reports.append(counts.select(timestamp(time).alias("run_time"), "*"))
     return union_all(reports)
@@ -78,3 +88,35 @@ def noncore_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
     noncore.run_noncore(warehouse, Run.at(as_of))
     times = {name: warehouse.rows(name).selectExpr(f"{time} as moment") for name, time in NONCORE_TIME_COLUMNS.items()}
     return per_table(times, "count(is_row) as row_count", "min(moment) as first_time", "max(moment) as last_time")
+
+
+def noncore_incremental_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Run the non-core job at each time on a core that is kept exact, and count what each run did to each mart.
+
+    A run sees the input that had arrived by its time, and the last one all of it.
+    """
+    warehouse, reports, before = prepared(spark, folder), [], {}
+    for run in map(Run.at, run_times):
+        visible = warehouse if run.time == run_times[-1] else warehouse.as_of(run.time)
+        if reports:
+            forks.roll_back_forks(visible, run)
+        else:
+            core.rebuild_layers(visible, run, CORE_BELOW_NONCORE)
+        noncore.run_noncore(visible, run)
+
+        after = {name: _as_published(warehouse, name) for name in NONCORE_KEYS}
+        changes = {
+            name: keyed_changes(before.get(name, rows.limit(0)), rows, NONCORE_KEYS[name]).select("change")
+            for name, rows in after.items()
+        }
+        counts = [f"count_if(change = '{kind}') as rows_{kind}" for kind in ("inserted", "updated", "deleted")]
+        report = per_table(changes, *counts, "count_if(change != 'deleted') as row_count")
+        reports.append(report.select(timestamp(run.time).alias("run_time"), "*"))
+        before = after
+    return union_all(reports)
+
+
+def _as_published(warehouse: Warehouse, name: str) -> DataFrame:
+    """A mart without the warehouse's own stamps. The times of price rows are their source's, and stay."""
+    rows = warehouse.rows(name)
+    return rows.drop(*AUDIT_COLUMNS) if "block_date" in rows.columns else rows.drop("run_id")

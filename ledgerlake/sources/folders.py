@@ -24,6 +24,18 @@ class Folder:
         """The entries of a subfolder."""
         return [status.getPath().getName() for status in self._files.listStatus(self._child(name))]
 
+    def urls_under(self, name: str) -> list[str]:
+        """The files at any depth of a subfolder."""
+        urls = []
+        for status in self._files.listStatus(self._child(name)):
+            path = status.getPath()
+            urls += self.urls_under(f"{name}/{path.getName()}") if status.isDirectory() else [path.toUri().toString()]
+        return sorted(urls)
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -40,7 +52,7 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is seen taken."""
         draft_name = f"{name}.{uuid4().hex}.draft"
         self.write_bytes(draft_name, text.encode())
         draft = self._child(draft_name)

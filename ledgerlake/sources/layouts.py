@@ -13,8 +13,8 @@ HEIGHTS_PER_PARTITION = 1_000_000
 class Layout:
     """A table's arrangement, and the `key` that upserts match on.
 
-    `partition_by` maps folder columns to the SQL that computes them. The first is the unit that a change
-    rewrites; a table without any is rewritten whole. `key_fixes_partition` says that a key can never move to
+    `partition_by` maps folder columns to the SQL that computes them. The first is the unit that a read
+    can be limited to and that followers see change. `key_fixes_partition` says that a key can never move to
     another partition, which spares upserts the search for it. Files are sorted by the integer column `sort_by`,
     and `lookup_columns` get Parquet bloom filters.
     """

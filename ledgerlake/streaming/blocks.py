@@ -7,27 +7,32 @@ always equal a full rebuild over everything that has arrived.
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.times import hour_of
 from ledgerlake.jobs.metrics import BY_BLOCK, BY_HOUR
-from ledgerlake.operators.joins import lookup, union_all
+from ledgerlake.operators.joins import lookup, prefilter, union_all
 from ledgerlake.operators.periods import since
-from ledgerlake.operators.upsert import delete_insert, high_water_mark, merge_best
-from ledgerlake.plans.blocks import block_versions, delivery_rank
+from ledgerlake.operators.upsert import FOLDERS_PER_PARTITION, delete_insert, high_water_mark, merge_best
+from ledgerlake.plans.blocks import DELIVERY_RANK, block_versions
 from ledgerlake.plans.deliveries import block_documents
 from ledgerlake.plans.metrics import HOUR, tx_metrics_hourly
 from ledgerlake.plans.transactions import inclusions, transaction_outcomes
 from ledgerlake.plans.transfers import all_transfers
 from ledgerlake.plans.transitions import decoded_from_blocks
 from ledgerlake.runs import Run
+from ledgerlake.sources.layouts import Layout, by_block_date
 from ledgerlake.sources.scratch import staged, staging
+from ledgerlake.sources.tables import Table
 from ledgerlake.streaming.batches import registrations_of, start_stream
 from ledgerlake.warehouse import Warehouse
 
 Follower = Callable[[Warehouse, Run], None]
 
+BY_TRANSACTION_HASH = Layout(partition_by={"bucket": "pmod(tx_hash, 16)"}, sort_by="tx_hash")
+
 
 def follow_blocks(
     warehouse: Warehouse, responses: DataFrame, followers: Sequence[Follower] = (), interval: str | None = None
@@ -36,9 +41,9 @@ def follow_blocks(
 
     def apply(batch: DataFrame, run: Run) -> None:
         blocks = warehouse.table("silver_blocks")
-        if run.id not in blocks.runs:
+        if not blocks.has_run(run.id):
             versions = block_versions(block_documents(batch, registrations_of(warehouse, batch)))
-            merge_best(blocks, run.stamp(versions), delivery_rank(), run_id=run.id)
+            merge_best(blocks, run.stamp(versions), DELIVERY_RANK, run_id=run.id)
         for follower in followers:
             follower(warehouse, run)
 
@@ -51,7 +56,13 @@ def replace_transfers(warehouse: Warehouse, run: Run) -> None:
     changed = blocks.unseen_by(table)
     transfers = all_transfers(decoded_from_blocks(changed))
     with staged(changed.select("block_id")) as heights:
-        delete_insert(table, run.stamp(transfers), also_delete=heights, run_id=run.id, absorbing=[blocks])
+        _replace_blocks(table, run.stamp(transfers), heights, blocks, run)
+
+
+def _replace_blocks(table: Table, rows: DataFrame, heights: DataFrame, blocks: Table, run: Run) -> None:
+    """A changed block's old rows can only lie on a date on which the block table has changed."""
+    dates = blocks.partitions_unseen_by(table)
+    delete_insert(table, rows, also_delete=heights, partitions=dates, run_id=run.id, absorbing=[blocks])
 
 
 def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | None = None) -> None:
@@ -59,29 +70,52 @@ def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | Non
 
     A transaction counts in the hour of its highest block, so a change affects the hours of all blocks that
     include one of its old or new transactions. The hour running at `as_of`, by default now, is withheld.
+
+    A narrow index tells on which dates a transaction was ever included. Only those are opened of `live_inclusions`,
+    and of `live_transactions`, which holds each transaction once and is what the hours are summed from.
     """
     blocks, included = warehouse.table("silver_blocks"), warehouse.table("live_inclusions", BY_BLOCK)
+    index = warehouse.table("live_inclusion_dates", BY_TRANSACTION_HASH)
+    settled = warehouse.table("live_transactions", by_block_date("tx_id"))
     metrics = warehouse.table("live_tx_metrics_hourly", BY_HOUR)
-    changed = blocks.unseen_by(included)
-
-    def hourly(rows: DataFrame) -> DataFrame:
-        return run.stamp(tx_metrics_hourly(transaction_outcomes(rows), as_of or run.time))
+    changed, dates = blocks.unseen_by(included), blocks.partitions_unseen_by(included)
 
     # Each small set is staged, so that Spark sees its size and filters the stored rows without shuffling them.
     with staging() as stage:
-        heights = stage(changed.select("block_id"))
-        added = stage(inclusions(changed).withColumn(HOUR, hour_of("block_timestamp")))
-        before = included.read().drop("block_date") if included.exists else added.limit(0)
-        after = before.join(heights, "block_id", "left_anti").unionByName(added)
-        if last_hour := high_water_mark(metrics, HOUR):
-            moved = stage(before.join(heights, "block_id", "left_semi").unionByName(added).select("tx_id").distinct())
-            withheld = since(before, last_hour + timedelta(hours=1))
-            concerned = union_all([lookup(before, moved, "tx_id", "left_semi"), added, withheld])
-            hours = stage(concerned.select(HOUR).dropna().distinct())
-            candidates = stage(lookup(after, hours, HOUR, "left_semi").select("tx_id").distinct())
-            corrected = hourly(lookup(after, candidates, "tx_id", "left_semi")).join(hours, HOUR, "left_semi")
+        heights, added = stage(changed.select("block_id")), stage(inclusions(changed))
+        if included.exists:
+            withdrawn = included.read(dates).join(heights, "block_id", "left_semi")
+            moved = stage(withdrawn.select("tx_id").union(added.select("tx_id")).distinct())
+            dates |= _dates_including(index, moved)
+            before = stage(lookup(included.read(dates), moved, "tx_id", "left_semi").drop("block_date"))
+            after = before.join(heights, "block_id", "left_anti").unionByName(added)
+            delete_insert(settled, transaction_outcomes(after), also_delete=moved, partitions=dates, run_id=run.id)
+        else:
+            settled.replace(transaction_outcomes(added), run.id)
+
+        if included.exists and (last_hour := high_water_mark(metrics, HOUR)):
+            open_dates = {date for date in settled.partitions if date and date >= str(last_hour.date())}
+            withheld = since(settled.read(open_dates), last_hour + timedelta(hours=1))
+            hour = hour_of("block_timestamp").alias(HOUR)
+            hours = stage(union_all(rows.select(hour) for rows in (before, added, withheld)).dropna().distinct())
+            counted = lookup(settled.read(dates | open_dates).select("*", hour), hours, HOUR, "left_semi")
+            corrected = run.stamp(tx_metrics_hourly(counted, as_of or run.time))
             delete_insert(metrics, corrected, also_delete=hours, run_id=run.id)
         else:
-            metrics.replace(hourly(after), run.id)
+            metrics.replace(run.stamp(tx_metrics_hourly(settled.read(), as_of or run.time)), run.id)
+
+        index.append(added.select(_tx_hash(), F.to_date("block_timestamp").alias("block_date")).distinct(), run.id)
         # The inclusions are committed last: until then a replay finds the same hours affected.
-        delete_insert(included, added, also_delete=heights, run_id=run.id, absorbing=[blocks])
+        _replace_blocks(included, added, heights, blocks, run)
+    index.compact(run.id, FOLDERS_PER_PARTITION)
+
+
+def _tx_hash() -> Column:
+    return F.xxhash64("tx_id").alias("tx_hash")
+
+
+def _dates_including(index: Table, transactions: DataFrame) -> set[str | None]:
+    hashes = transactions.select(_tx_hash())
+    buckets = [bucket for (bucket,) in index.layout.with_partitions(hashes).select("bucket").distinct().collect()]
+    entries = prefilter(index.read(buckets), "tx_hash", hashes).join(hashes, "tx_hash", "left_semi")
+    return {date for (date,) in entries.selectExpr("string(block_date)").distinct().collect()}

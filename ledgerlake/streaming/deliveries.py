@@ -22,11 +22,11 @@ HEIGHTS_PER_STRETCH = 10_000
 
 
 def route_deliveries(warehouse: Warehouse, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each response exactly once to `accepted_deliveries` or, with its reason, to `quarantine`."""
+    """Append each response exactly once to `accepted_deliveries` or, with its reason, to `quarantined_deliveries`."""
 
     def route(batch: DataFrame, run: Run) -> None:
         accepted = warehouse.table("accepted_deliveries", ACCEPTED)
-        quarantine = warehouse.table("quarantine", QUARANTINE)
+        quarantine = warehouse.table("quarantined_deliveries", QUARANTINE)
         files = latest_registrations(registrations_of(warehouse, batch)).toDF("file_name", "registered_on")
         with staged(run.stamp(triage(lookup(batch, files, "file_name"), F.isnotnull("registered_on")))) as judged:
             accepted.append(judged.where("reason is null").drop("reason"), run.id)
@@ -38,7 +38,7 @@ def route_deliveries(warehouse: Warehouse, responses: DataFrame, interval: str |
 def routing_report(warehouse: Warehouse) -> DataFrame:
     """How many rows of each file were accepted and quarantined, and the greatest height accepted from it."""
     accepted = warehouse.rows("accepted_deliveries").selectExpr("file_name", "true as accepted", "height")
-    rejected = warehouse.rows("quarantine").selectExpr("file_name", "false as accepted", "null as height")
+    rejected = warehouse.rows("quarantined_deliveries").selectExpr("file_name", "false as accepted", "null as height")
     return (
         accepted.unionByName(rejected)
         .groupBy("file_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators.upsert import merge_best
-from ledgerlake.plans.prices import CANDLE_KEY, candle_rank
+from ledgerlake.plans.prices import CANDLE_KEY, CANDLE_RANK
 from ledgerlake.runs import Run
 from ledgerlake.sources.layouts import by_date
 from ledgerlake.streaming.batches import start_stream
@@ -14,11 +14,11 @@ LIVE_CANDLES = by_date("price_date", "recorded_hour", *CANDLE_KEY)
 
 
 def follow_candles(warehouse: Warehouse, candles: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the newest version of every candle in `live_candles`, rewriting only the dates that a batch holds."""
+    """Keep the newest version of every candle in `live_candles`, rewriting only the files that a batch changes."""
 
     def apply(batch: DataFrame, run: Run) -> None:
         table = warehouse.table("live_candles", LIVE_CANDLES)
-        if run.id not in table.runs:
-            merge_best(table, batch.drop("inserted_timestamp"), candle_rank(), run_id=run.id)
+        if not table.has_run(run.id):
+            merge_best(table, batch.drop("inserted_timestamp"), CANDLE_RANK, run_id=run.id)
 
     return start_stream(warehouse, "candles", candles, apply, interval)

@@ -1,7 +1,7 @@
 """A folder of stored tables, together with the inputs they are built from."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.models import MODELS, Model
-from ledgerlake.operators.upsert import merge
+from ledgerlake.operators.upsert import Scope, high_water_mark, merge
 from ledgerlake.runs import Run
 from ledgerlake.sources.inputs import SCHEMAS, Inputs
 from ledgerlake.sources.layouts import Layout
@@ -66,8 +66,9 @@ class Warehouse:
         if missing := [name for name in names if not self.table(name).exists]:
             raise MissingTableError(f"Not stored in {self.folder}: {', '.join(missing)}")
 
-    def rows(self, name: str) -> DataFrame:
-        return self._rows(name, Table.read)
+    def rows(self, name: str, dates: Collection[object] | None = None) -> DataFrame:
+        """A table's rows. With `dates`, only those partitions are read of the stored tables behind it."""
+        return self._rows(name, lambda table: table.read(dates))
 
     def derive(self, name: str) -> DataFrame:
         """What the table would hold if it were built now from its parents."""
@@ -87,26 +88,31 @@ class Warehouse:
             sources.append(source)
             return source.read()
 
-        table = self.table(name)
-        load = table.write_load(run.stamp(self._derive(name, read)), clustered=self._stays_clustered(name))
+        table, model = self.table(name), MODELS[name]
+        if model.for_storage and all(map(self.is_view, model.parents)):
+            load = table.write_load(run.stamp(self._build(model.for_storage, read)), clustered=True)
+        else:
+            load = table.write_load(run.stamp(self._derive(name, read)), clustered=self._stays_clustered(name))
         table.commit([load], replacing=None, run_id=run.id, absorbing=sources)
 
-    def upsert(self, name: str, run: Run, overlap: timedelta | None = None) -> None:
+    def upsert(self, name: str, run: Run, overlap: timedelta | None = None, scope: Scope | None = None) -> None:
         """Merge into a table what has changed in its stored parents. An absent, empty or keyless one is rebuilt.
 
         With an `overlap`, parents are read from the table's high-water mark less that margin. Runs that the
         table has already absorbed are skipped either way, and so is the table if this run has updated it.
+        A `scope` limits the stored rows that can match.
         """
         table = self.table(name)
-        if run.id in table.runs:
+        if table.has_run(run.id):
             log.warning("Skipping %s: run %s has already updated it.", name, run.id)
             return
-        if not table.folders or not table.layout.key:
+        if not table.parts or not table.layout.key:
             self.rebuild(name, run)
             return
-        mark = None
-        if overlap is not None:
-            mark = table.read_last_written().agg(F.max("modified_timestamp") - overlap).first()[0]
+        if MODELS[name].per_date:
+            self._replace_changed_dates(table, run)
+            return
+        mark = None if overlap is None else high_water_mark(table, overlap=overlap)
         sources: list[Table] = []
 
         def read_changes(source: Table) -> DataFrame:
@@ -115,7 +121,21 @@ class Warehouse:
             return changes.where(F.col("modified_timestamp") >= timestamp(mark)) if mark else changes
 
         batch = run.stamp(self._derive(name, read_changes))
-        merge(table, batch, check_keys=False, run_id=run.id, absorbing=sources)
+        merge(table, batch, scope=scope, rank=MODELS[name].rank, check_keys=False, run_id=run.id, absorbing=sources)
+
+    def _replace_changed_dates(self, table: Table, run: Run) -> None:
+        sources = [self.table(name) for name in self._sources_of(table.name)]
+        if not all(source.exists for source in sources):
+            self.rebuild(table.name, run)
+            return
+        dates = set().union(*(source.partitions_unseen_by(table) for source in sources))
+        load = table.write_load(run.stamp(self._derive(table.name, lambda source: source.read(dates))))
+        table.commit([load], replacing=dates, run_id=run.id, absorbing=sources)
+
+    def _sources_of(self, name: str) -> set[str]:
+        """The nearest ancestors that aren't views."""
+        parents = self._model(name).parents
+        return set().union(*(self._sources_of(parent) if self.is_view(parent) else {parent} for parent in parents))
 
     def _model(self, name: str) -> Model:
         model = MODELS[name]
@@ -124,15 +144,17 @@ class Warehouse:
         return model
 
     def _rows(self, name: str, read: Callable[[Table], DataFrame]) -> DataFrame:
-        if name in SCHEMAS:
-            return self.inputs.read_for_parsing() if name == "raw_blocks" else self.inputs.read(name)
         if name in self.held:
             return self.held[name]
+        if name in SCHEMAS:
+            return self.inputs.read_for_parsing() if name == "raw_blocks" else self.inputs.read(name)
         table = self.table(name)
         return read(table) if table.exists or name not in MODELS else self._derive(name, read)
 
     def _derive(self, name: str, read: Callable[[Table], DataFrame]) -> DataFrame:
-        model = self._model(name)
+        return self._build(self._model(name), read)
+
+    def _build(self, model: Model, read: Callable[[Table], DataFrame]) -> DataFrame:
         return model.build(*(self._rows(parent, read) for parent in model.parents), *map(self.rows, model.lookups))
 
     def _stays_clustered(self, name: str) -> bool:

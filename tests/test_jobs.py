@@ -8,13 +8,13 @@ import pytest
 
 from ledgerlake import chain
 from ledgerlake.cli import main
-from ledgerlake.jobs import backfill, core, ingest, metrics, noncore
+from ledgerlake.jobs import backfill, core, forks, ingest, metrics, noncore
 from ledgerlake.models import MODELS
 from ledgerlake.runs import AUDIT_COLUMNS, Run
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.tables import MissingTableError, Table
 from ledgerlake.warehouse import Warehouse
-from tests.builders import block, call, delivery, march, payment, rows_of, transaction
+from tests.builders import block, call, delivery, march, packed, payment, rows_of, transaction
 from tests.stops import Stop, stopping_at
 
 pytestmark = pytest.mark.usefixtures("without_codegen")
@@ -33,7 +33,8 @@ def day_of_trade(day: int) -> dict:
 
 def coin_price(hour, price, modified, **columns) -> dict:
     identity = {"complete_native_prices_id": str(hour), "symbol": chain.COIN_SYMBOL, "blockchain": chain.NAME}
-    return {**identity, "price_hour": hour, "price": price, "modified_timestamp": modified, **columns}
+    times = {"price_hour": hour, "modified_timestamp": modified, "landed_at": modified}
+    return {**identity, **times, "price": price, **columns}
 
 
 def content(table: Table) -> list[tuple]:
@@ -79,6 +80,17 @@ def test_a_file_registered_late_is_missed_until_the_ledger_points_it_out(warehou
     assert rows_of(warehouse.rows("fact_transfers"), "transition_id") == [("pay1",), ("pay2",)]
 
 
+def test_a_repair_never_moves_a_fact_to_a_lower_block(warehouse_of):
+    shared = transaction("tx", payment("pay", "alice", "bob"))
+    late = delivery(block(1, march(1), shared), march(3, 5), last_modified=march(1))
+    warehouse = warehouse_of(delivery(block(2, march(2), shared), march(2, 2)), late)
+    core.incremental_run(warehouse, Run.at(march(3)))
+    for job in (ingest.update_ledger, core.load_missed_blocks, core.incremental_run):
+        job(warehouse, Run.at(march(5)))
+    assert rows_of(warehouse.rows("silver_transactions"), "block_id") == [(1,), (2,)]
+    assert [rows_of(warehouse.rows(name), "block_id") for name in core.KEYED_BY_ID] == [[(2,)]] * 3
+
+
 def test_a_stale_ledger_does_not_bring_a_replaced_block_back(warehouse_of):
     warehouse = warehouse_of(day_of_trade(1), delivery(block(1, march(1, 1), block_hash="fork"), march(3)))
     ingest.update_ledger(warehouse.as_of(march(2)), Run.at(march(2)))
@@ -127,7 +139,7 @@ def test_the_noncore_job_follows_new_blocks_withheld_hours_and_late_prices(wareh
     noncore.run_noncore(warehouse, first)
     assert fees_in_usd() == [(march(1, 1), 3.0, first.time), (march(2, 1), 3.0, first.time)]
 
-    withdrawn = coin_price(march(2, 1), 1.5, march(2, 3), blockchain="other")
+    withdrawn = coin_price(march(2, 1), 1.5, march(2, 3), blockchain="other", landed_at=march(4))
     warehouse = warehouse_of(*days, native_prices=[*prices, withdrawn, coin_price(march(3, 1), 4.0, march(3, 3))])
     core.incremental_run(warehouse, second)
     with stopping_at("fact_swaps"), pytest.raises(Stop):
@@ -143,6 +155,57 @@ def test_the_noncore_job_follows_new_blocks_withheld_hours_and_late_prices(wareh
     assert rows_of(warehouse.spark.sql("select price from ez_prices_hourly")) == [(1.5,), (4.0,)]
 
 
+def test_a_rollback_withdraws_replaced_rows_survives_a_stop_and_then_changes_nothing(warehouse_of):
+    again = delivery(block(3, march(3, 1), transaction("tx1", payment("pay1", "alice", "bob"))), march(3, 2))
+    forked = delivery(block(3, march(3, 1), transaction("other"), block_hash="fork"), march(5))
+    warehouse, first, second = warehouse_of(day_of_trade(1), day_of_trade(2), again, forked), march(4), march(6)
+    core.full_refresh(warehouse.as_of(first), Run.at(first))
+    before, untouched = forks.gold_heights(warehouse), warehouse.rows("fact_transfers", [march(2).date()]).inputFiles()
+    with stopping_at("fact_transitions"), pytest.raises(Stop):
+        forks.roll_back_forks(warehouse, Run.at(second))
+    forks.roll_back_forks(warehouse, Run.at(second))
+
+    assert rows_of(forks.movements(before, forks.gold_heights(warehouse)).drop("row_id")) == [
+        ("fact_transactions", "inserted", None, 3),
+        *[(name, "moved", 3, 1) for name in ("fact_transactions", "fact_transfers", "fact_transitions")],
+    ]
+    assert rows_of(warehouse.rows("fact_transactions"), "tx_id", "fee", "inserted_timestamp") == [
+        ("other", 0.0, second),
+        ("tx1", 2.0, first),
+        ("tx2", 2.0, first),
+    ]
+    assert warehouse.rows("fact_transfers", [march(2).date()]).inputFiles() == untouched
+    versions = [warehouse.table(name).version for name in core.CORE_TABLES]
+    forks.roll_back_forks(warehouse, Run.at(march(7)))
+    assert [warehouse.table(name).version for name in core.CORE_TABLES] == versions
+
+
+def test_a_token_registered_after_its_first_swap_corrects_that_swap(warehouse_of):
+    inputs = ["gold", packed("Gold"), packed("AU"), "1u8", "9u128", "false", "nobody"]
+    registration = transaction("late", call("register", chain.TOKEN_PROGRAM, "register_token", inputs))
+    warehouse = warehouse_of(day_of_trade(1), delivery(block(3, march(3), registration), march(3, 2)))
+    for run in (Run.at(march(2)), Run.at(march(4))):
+        core.load_blocks(warehouse, run)
+        for name in ("fact_transitions", "dim_token_registrations"):
+            warehouse.upsert(name, run)
+        noncore.update_exchange(warehouse, run)
+    swaps = warehouse.table("fact_swaps")
+    columns = ("to_symbol", "to_amount", "inserted_timestamp", "modified_timestamp")
+    assert rows_of(swaps.read(), *columns) == [("AU", 0.6, march(2), march(4))]
+    noncore.update_exchange(warehouse, Run.at(march(5)))
+    assert warehouse.table("fact_swaps").version == swaps.version
+
+
+def test_address_sketches_are_redone_only_for_changed_dates(warehouse_of):
+    warehouse = warehouse_of(day_of_trade(1), day_of_trade(2))
+    for run in (Run.at(march(2)), Run.at(march(3))):
+        core.load_blocks(warehouse, run)
+        for name in ("fact_transactions", "fact_transfers", "address_sketches"):
+            warehouse.upsert(name, run)
+    assert rows_of(warehouse.rows("address_sketches"), "modified_timestamp") == [(march(2),), (march(3),)]
+    assert rows_of(warehouse.rows("approx_active_addresses"), "active_day", "active_total") == [(3, 3)] * 2
+
+
 def test_metrics_forget_a_transaction_in_the_hour_that_it_has_left(warehouse_of):
     included_again = delivery(block(3, march(3, 1), transaction("tx1")), march(3, 2))
     warehouse = warehouse_of(day_of_trade(1), day_of_trade(2), included_again)

@@ -9,9 +9,9 @@ from pyspark.sql.types import NumericType
 from ledgerlake.jobs import audit, checks
 from ledgerlake.quality import reconcile, suites
 from ledgerlake.quality.checks import AcceptedValues, Between, HasColumn, NotNull, Recent, SequenceGaps, Unique
-from ledgerlake.queries.quality import all_declared_checks_run
+from ledgerlake.queries.quality import all_declared_checks_run, audit_findings_run
 from ledgerlake.runs import Run
-from tests.builders import block, delivery, march, rows_of, transaction
+from tests.builders import block, delivery, march, payment, rows_of, transaction
 from tests.stops import Stop, stopping_at
 
 pytestmark = pytest.mark.usefixtures("without_codegen")
@@ -80,6 +80,21 @@ def test_every_declared_check_fits_its_table(spark, sample_folder):
     assert results.where("status = 'error' or (check_name like 'column%' and status != 'pass')").collect() == []
 
 
+def test_the_declared_checks_find_planted_failures(spark, warehouse_of):
+    nameless_receiver = transaction("tx", payment("pay", "alice", ""), type="stray")
+    warehouse = warehouse_of(delivery(block(1, march(1), nameless_receiver)), delivery(block(4, march(2))))
+    failures = dict(rows_of(all_declared_checks_run(spark, warehouse.inputs.folder), "check_id", "failures"))
+    expected = {
+        "silver_transactions.accepted_values.tx_type": 1,
+        "silver_blocks.sequence_gaps.block_id": 1,
+        "fact_transfers.not_null.receiver": 1,
+        "fact_transfers.not_null.sender": 0,
+        "completeness_blocks.recency.max_block_timestamp": 1,
+        "completeness_blocks_failures.not_null.gap": 0,
+    }
+    assert {check_id: failures.get(check_id) for check_id in expected} == expected
+
+
 def test_blocks_without_transaction_rows_are_reconciled_only_on_request(warehouse_of):
     warehouse = warehouse_of(
         delivery(block(1, march(1), transaction(None))),
@@ -97,7 +112,8 @@ def test_an_audit_retests_from_its_open_failure_until_that_is_mended(warehouse_o
     audit.run_audit(chain_without(4, 5, 9), Run.at(march(20)), "blocks")
     audit.run_audit(chain_without(), Run.at(march(21)), "blocks")
     audit.run_audit(chain_without(2), Run.at(march(22)), "blocks")
-    history = audit.run_audit(chain_without(2), Run.at(march(23)), "blocks", full=True)
+    audit.run_audit(chain_without(2), Run.at(march(23)), "blocks", full=True)
+    history = audit.audit_report(chain_without(), "blocks")
     assert rows_of(history, "test_timestamp", "min_block", "blocks_impacted", "failure_details") == [
         (march(20), 1, "4,5,9", "3-6,8-10"),
         (march(21), 3, "", ""),
@@ -111,7 +127,8 @@ def test_a_restarted_audit_records_its_row_and_its_failures_once(warehouse_of):
     with stopping_at("completeness_transactions"), pytest.raises(Stop):
         audit.run_audit(warehouse, RUN, "transactions")
     for _ in range(2):
-        history = audit.run_audit(warehouse, RUN, "transactions")
+        audit.run_audit(warehouse, RUN, "transactions")
+    history = audit.audit_report(warehouse, "transactions")
     assert rows_of(history, "blocks_impacted", "transactions_impacted_count") == [("1", 1)]
     failures = warehouse.rows("completeness_transactions_failures")
     assert rows_of(failures, "block_id", "declared_count", "found_count", "difference") == [(1, 2, 1, -1)]
@@ -119,5 +136,28 @@ def test_a_restarted_audit_records_its_row_and_its_failures_once(warehouse_of):
 
 def test_a_long_list_of_missing_heights_is_whole_and_in_order(warehouse_of):
     warehouse = warehouse_of(delivery(block(7, march(1))), delivery(block(123_456, march(2))))
-    listed = audit.run_audit(warehouse, RUN, "blocks").first()["blocks_impacted"]
+    audit.run_audit(warehouse, RUN, "blocks")
+    listed = audit.audit_report(warehouse, "blocks").first()["blocks_impacted"]
     assert listed == ",".join(map(str, range(8, 123_456)))
+
+
+def test_a_gap_of_a_trillion_heights_is_stored_as_one_failure(warehouse_of):
+    warehouse = warehouse_of(delivery(block(0, march(1))), delivery(block(10**12 + 1, march(2))))
+    assert audit.run_audit(warehouse, RUN, "blocks").first()["blocks_impacted_count"] == 10**12
+    assert rows_of(warehouse.rows(audit.failures_table("blocks")), "prev_block_id", "block_id") == [(0, 10**12 + 1)]
+
+
+def test_findings_are_followed_across_runs_until_they_close(spark, warehouse_of):
+    unnamed_call = transaction("tx", payment(None, "alice", "bob"))
+    warehouse = warehouse_of(
+        delivery(block(1, march(1), transaction("whole", payment("pay", "alice", "bob")))),
+        delivery(block(4, march(4), unnamed_call, transaction(None))),
+        delivery(block(2, march(2)), march(12)),
+    )
+    first, second = march(11), march(13)
+    assert rows_of(audit_findings_run(spark, warehouse.inputs.folder, [first, second])) == [
+        ("blocks", 2, 3, None, first, first, 1, 2, 0, False),
+        ("blocks", 3, 3, None, second, second, 1, 1, 0, True),
+        ("transactions", 4, 4, None, first, second, 2, 2, 1, True),
+        ("transitions", 4, 4, "tx", first, second, 2, 1, 0, True),
+    ]

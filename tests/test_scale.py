@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedupe import first_by
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import lookup, prefilter, prefilter_near
 from ledgerlake.operators.periods import since
+from ledgerlake.plans import headers
 from ledgerlake.plans.deliveries import block_documents, delivered_by, latest_registrations
+from ledgerlake.plans.metrics import block_metrics_hourly
 from ledgerlake.plans.worklist import blocks_complete
-from ledgerlake.queries import analytics
+from ledgerlake.queries import analytics, ingest
 from ledgerlake.runs import Run
 from ledgerlake.sources.layouts import by_block_date
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.warehouse import Warehouse
-from tests.builders import march, plan_of
+from tests.builders import block, delivery, march, plan_of, rows_of
 
 # Thresholds under which a few megabytes behave as terabytes do on a cluster.
 AS_IF_HUGE = {
@@ -93,6 +96,35 @@ def test_the_ledger_shuffles_no_payloads(unstored, settings):
     assert "payload" not in plan[: plan.index("Generate")] and "Exchange" not in before_the_parse
 
 
+def exchanges_with_documents(frame) -> int:
+    """How many shuffles of the frame's plan carry a payload or a document."""
+
+    def count(node) -> int:
+        carries = node.nodeName() == "Exchange" and re.search(r"\b(payload|document):", node.schema().catalogString())
+        children = node.children()
+        return bool(carries) + sum(count(children.apply(place)) for place in range(children.size()))
+
+    return count(frame._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.parametrize("ties", [0, 1])
+def test_documents_are_shuffled_once_to_be_stored_and_otherwise_only_if_tied(warehouse_of, settings, monkeypatch, ties):
+    settings(AS_IF_HUGE | {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.maxMetadataStringLength": "2000"})
+    rivals = [delivery(block(1, march(1), block_hash=name), march(3)) for name in "ba"[: 1 + ties]]
+    warehouse = warehouse_of(delivery(block(1, march(1), block_hash="z"), march(2)), delivery(block(2, march(2))), *rivals * 2)
+    written = []
+    monkeypatch.setattr(headers, "materialize", lambda rows: written.append(rows) or materialize(rows))
+
+    facts = warehouse.rows("fact_blocks")
+    for narrow in (facts, block_metrics_hourly(facts, march(9)), warehouse.rows("max_block_by_date")):
+        assert exchanges_with_documents(narrow) == 2 * ties
+        assert not ties or f"EqualTo(file_name,{rivals[0]['file_name']})" in plan_of(narrow)
+    blocks = headers.clustered_blocks(warehouse.rows("raw_blocks"), warehouse.rows("block_files"))
+    assert exchanges_with_documents(blocks) == 1 + 2 * ties and not any(map(exchanges_with_documents, written))
+    assert rows_of(blocks) == rows_of(warehouse.rows("silver_blocks"))
+    assert rows_of(facts, "block_hash") == [("b",), ("hash2",)]
+
+
 def test_wide_transaction_rows_are_shuffled_once(stored, settings):
     settings(AS_IF_HUGE)
     plan = plan_of(stored.derive("fact_transactions"))
@@ -106,6 +138,27 @@ def test_recent_block_facts_read_neither_documents_nor_older_dates(stored, setti
     assert re.search(r"PartitionFilters: \[[^\]]*block_date#\d+ >= 2025-03-20", plan) and "document" not in plan
 
 
+@pytest.mark.parametrize("narrow", [prefilter, prefilter_near])
+def test_any_number_of_wanted_values_gives_the_scan_a_filter(spark, settings, tmp_path, narrow):
+    settings({"spark.sql.maxMetadataStringLength": "20000"})
+    spark.range(0, 3_000_000, 500).write.parquet(str(tmp_path / "numbers"))
+    wanted = spark.range(1_000_000, 2_200_000, 2000)
+    narrowed = narrow(spark.read.parquet(str(tmp_path / "numbers")), "id", wanted)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,1000000\)", plan_of(narrowed))
+    assert narrowed.join(wanted, "id").count() == 600 and narrowed.count() < 2400
+
+
+def test_recent_responses_are_read_from_their_own_partitions(spark, sample_folder, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    assert re.search(r"(In|EqualTo)\(partition_key", plan_of(ingest.bronze_blocks_recent(spark, sample_folder)))
+
+
+def test_prices_of_other_assets_are_never_read(unstored, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    (scan,) = [line for line in plan_of(unstored.rows("silver_token_prices")).splitlines() if ",price:double" in line]
+    assert "EqualTo(asset_id,kelm)" in scan
+
+
 def test_a_crowded_key_is_reduced_before_the_shuffle(crowded):
     plan = plan_of(first_by(crowded, ["key"], ["text"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -10,7 +10,6 @@ import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerlake.sources import tables
 from ledgerlake.sources.landing import read_landing_folder
 from ledgerlake.sources.layouts import by_block_date
 from ledgerlake.sources.scratch import shared_folder, staged
@@ -54,10 +53,10 @@ def test_a_failed_write_leaves_the_previous_version(spark, new_table):
 def test_a_reader_keeps_its_version_and_replaced_folders_are_only_listed(spark, new_table):
     table = new_table(LAYOUT)
     table.replace(blocks(spark, (1, march(1), "a")))
-    earlier, (earlier_folder,) = table.read(), table.folders
+    earlier, (earlier_folder,) = table.read(), table.parts
     table.replace(blocks(spark, (2, march(1), "b")))
     assert (rows_of(earlier, "block_id"), rows_of(table.read(), "block_id")) == ([(1,)], [(2,)])
-    assert table.unused_folders() == [f"{table.path}/data/{earlier_folder}"]
+    assert table.unused_paths() == [f"{table.path}/data/{earlier_folder}"]
 
 
 def test_the_second_of_two_writers_is_refused(spark, new_table):
@@ -95,22 +94,34 @@ def test_compacting_joins_the_folders_of_a_partition_and_keeps_its_rows(spark, n
     table = new_table(LAYOUT)
     for run_id, time in zip("abcde", (march(1), march(2), march(2), None, None)):
         table.append(blocks(spark, (1, time, run_id)), run_id)
-    rows, untouched = rows_of(table.read()), table.folders[0]
+    rows, untouched = rows_of(table.read()), table.parts[0]
     table = Table(spark, table.path)
     table.compact("f")
-    assert len(table.folders) == 3 and untouched in table.folders and rows_of(table.read()) == rows
+    assert len(table.parts) == 3 and untouched in table.parts and rows_of(table.read()) == rows
 
 
-@pytest.mark.parametrize("remembered", [1, 1000])
-def test_a_follower_sees_each_later_run_however_far_it_is_behind(spark, new_table, monkeypatch, remembered):
-    monkeypatch.setattr(tables, "REMEMBERED_RUNS", remembered)
+@pytest.mark.parametrize("idle_commits", [0, 1001])
+def test_runs_are_known_to_appends_and_followers_however_long_ago_they_were(spark, new_table, idle_commits):
     source, follower = new_table(LAYOUT, "source"), new_table(LAYOUT, "follower")
     source.append(blocks(spark, (1, march(1), "a")), "a")
     follower.replace(source.unseen_by(follower), absorbing=[source])
     assert source.unseen_by(follower).isEmpty()
     for run_id in "bc":
         source.append(blocks(spark, (2, march(1), run_id)), run_id)
+    for number in range(idle_commits):
+        source.commit([], replacing=(), run_id=f"idle-{number}")
+    source.compact("compaction")
     assert rows_of(source.unseen_by(follower), "run_id") == [("b",), ("c",)]
+    source.append(blocks(spark, (1, march(1), "a")), "a")
+    assert source.read().count() == 3
+
+
+def test_a_run_whose_commit_was_refused_can_append_later(spark, new_table):
+    first, second = new_table(LAYOUT), new_table(LAYOUT)
+    first.append(blocks(spark, (1, march(1), "a")), "a")
+    with pytest.raises(FileExistsError):
+        second.append(blocks(spark, (2, march(1), "b")), "b")
+    assert new_table(LAYOUT).has_run("a") and not new_table(LAYOUT).has_run("b")
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
