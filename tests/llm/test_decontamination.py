@@ -23,7 +23,8 @@ def covered(words: list[str], item: list[str], size: int, slop: int) -> set[int]
     for window in (item[first : first + size] for first in range(max(len(item) - size + 1, 1))):
         for start in range(len(words)):
             for end in range(start + len(window), min(start + len(window) + slop, len(words)) + 1):
-                if holds(start, end, window) and not holds(start + 1, end, window) and not holds(start, end - 1, window):
+                can_shrink = holds(start + 1, end, window) or holds(start, end - 1, window)
+                if holds(start, end, window) and not can_shrink:
                     places.update(range(start, end))
     return places
 
@@ -60,7 +61,8 @@ def test_odd_rows_have_defined_results(spark):
     ]
     documents = with_clashes(table(spark, rows))
     items = benchmark(spark, *[("sum", "what is 2 2")] * 2, (None, "Nameless"), ("a", None), ("b", "?"), ("c", "élan"))
-    assert rows_of(contamination_report(documents, items), "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == [
+    report = contamination_report(documents, items)
+    assert rows_of(report, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == [
         (None, 4, 4, ["sum"], True),
         *[(1, 5, 4, ["sum"], True)] * 2,
         (2, 0, 0, [], False),

@@ -32,7 +32,8 @@ def textbook_probability(counts: Counter, gram: str) -> float:
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(seed, prose(seed, 5 + seed % 60, language), language) for seed in range(200) for language in SYLLABLES]
-    return with_clashes(table(spark, [*rows, (1, None, "north"), (2, "zzz", None), (3, "123", "digits")], "lang string"))
+    odd = [(1, None, "north"), (2, "zzz", None), (3, "123", "digits")]
+    return with_clashes(table(spark, rows + odd, "lang string"))
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])

@@ -23,7 +23,7 @@ def test_nested_budgets_are_met_to_half_a_document_even_for_a_crowded_source(spa
     sizes = {row.source: row.source_size for row in totals}
     whole = {row.source: row.target for row in totals if row.budget == 1}
     assert whole == pytest.approx({"rare": 3 * sizes["rare"], "hot": sizes["hot"] - 2 * sizes["rare"]})
-    by_budget = mixed.groupBy("doc_id").pivot("budget", budgets).max("copies").toDF("doc_id", "small", "middle", "large")
+    by_budget = mixed.groupBy("doc_id").pivot("budget", budgets).max("copies").toDF("id", "small", "middle", "large")
     assert by_budget.where("small > middle or middle > large or large > 3").isEmpty()
     assert "Sort" not in plan_of(mixed)
 

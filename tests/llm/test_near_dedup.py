@@ -31,7 +31,8 @@ def test_stopping_early_gives_the_signature_of_shuffling_to_the_end():
 
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes():
-    texts = [" ".join(f"{pair}-{word}" for word in range(first, first + 30)) for pair in range(500) for first in (0, 10)]
+    half_alike = (range(30), range(10, 40))
+    texts = [" ".join(f"{pair}-{word}" for word in words) for pair in range(500) for words in half_alike]
     signatures = ShingleSets.of(pa.array(texts), 1).signatures()
     estimates = (signatures[0::2] == signatures[1::2]).mean(axis=1)
     assert abs(estimates.mean() - 0.5) < 0.01 and estimates.var() < 0.7 * 0.25 / SIGNATURE_SIZE
@@ -41,7 +42,8 @@ def test_forests_of_several_tasks_are_joined(spark):
     nodes = random.Random(1).sample(range(100), 100)
     chains = [(max(pair), min(pair)) for pair in zip(nodes, nodes[2:])]
     groups = group_links(spark.createDataFrame(chains, "high bigint, low bigint"), links_per_forest=60)
-    assert rows_of(groups) == sorted((node, min(part)) for part in (nodes[::2], nodes[1::2]) for node in part if node != min(part))
+    parts = sorted(nodes[::2]), sorted(nodes[1::2])
+    assert rows_of(groups) == sorted((node, least) for least, *others in parts for node in others)
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):

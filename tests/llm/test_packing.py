@@ -47,7 +47,7 @@ def test_every_text_comes_back_from_the_written_matrices(spark, tokenizer, tmp_p
     sequences = pack_documents(documents, default_vocabulary(), sequence_length=64, shard_bytes=8000)
     prefixes = dict(write_shards(sequences, str(tmp_path), 64).select("shard", "file_prefix").collect())
     names = ("input_ids", "position_ids", "cu_seqlens")
-    matrices = {shard: [np.load(tmp_path / f"{prefix}.{name}.npy") for name in names] for shard, prefix in prefixes.items()}
+    matrices = {shard: [np.load(tmp_path / f"{prefixes[shard]}.{name}.npy") for name in names] for shard in prefixes}
 
     pieces, packed = defaultdict(dict), sequences.collect()
     for row in packed:
@@ -58,7 +58,8 @@ def test_every_text_comes_back_from_the_written_matrices(spark, tokenizer, tmp_p
             assert positions[start:end].tolist() == list(range(end - start)) and row.doc_offsets[segment] % 64 == 0
             pieces[row.shard, row.doc_numbers[segment], row.doc_ids[segment]][row.doc_offsets[segment]] = ids[start:end]
     tokens = {key: np.concatenate([parts[offset] for offset in sorted(parts)]) for key, parts in pieces.items()}
-    assert Counter((key[2], tokenizer.encoding.decode(ids[:-1].tolist())) for key, ids in tokens.items()) == Counter(rows)
+    decoded = [(doc_id, tokenizer.encoding.decode(ids[:-1].tolist())) for (*_, doc_id), ids in tokens.items()]
+    assert Counter(decoded) == Counter(rows)
     assert sum(row.n_tokens for row in packed) > 0.98 * 64 * len(packed)
 
 

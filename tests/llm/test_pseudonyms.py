@@ -50,9 +50,9 @@ def test_values_keep_their_format_stay_linked_and_come_back(spark):
 
 
 def test_odd_rows_and_invalid_values_stay_as_they_are(spark):
-    invalid = "4111111111111112, 2023-02-29, 300.1.2.3, 1.2.3.4.5, 666-45-6789, GB00WEST12345698765432, secret: something"
+    invalid = "4111111111111112, 2023-02-29, 300.1.2.3, 1.2.3.4.5, 666-45-6789, GB00WEST12345698765432"
     long = prose(1, 200_000)
-    unchanged = [(None, "no id"), (1, None), (2, ""), (3, invalid), (3, invalid)]
+    unchanged = [(None, "no id"), (1, None), (2, ""), (2, "a secret: something"), (3, invalid), (3, invalid)]
     hidden = pseudonymise(with_clashes(table(spark, [*unchanged, (4, long + ' db_password = "hunter2hunter2"')])), KEY)
     *others, (_, text, n_replaced) = rows_of(hidden, "doc_id", "text", "n_replaced")
     assert others == [(*row, 0) for row in unchanged]

@@ -18,7 +18,8 @@ def sample_text(seed: int) -> str:
 
 
 def test_statistics_equal_those_counted_by_hand():
-    _, found = (dict(zip(STATISTICS, row)) for row in document_statistics(pa.array(["go", "Go go 7 élan.\nGo go 7 élan."])))
+    _, row = document_statistics(pa.array(["go", "Go go 7 élan.\nGo go 7 élan."]))
+    found = dict(zip(STATISTICS, row, strict=True))
     expected = {
         "upper_share": 2 / 28,
         "digit_share": 2 / 28,
@@ -53,7 +54,8 @@ def test_held_out_junk_is_told_from_prose_and_odd_rows_are_scored(spark):
     odd = [(None, "no id"), (500, None), (501, ""), (501, ""), (502, sample_text(2) + " | ka" * 200_000)]
     documents = with_clashes(table(spark, [*((seed, sample_text(seed)) for seed in range(400)), *odd]))
     labels = [*((seed, 1 - seed % 2) for seed in range(300)), (0, 1), (None, 1), (300, None), (999, 0)]
-    scored = QualityClassifier.fit(documents, spark.createDataFrame(labels, "doc_id long, label int"), 250).score(documents)
+    labels = spark.createDataFrame(labels, "doc_id long, label int")
+    scored = QualityClassifier.fit(documents, labels, max_labels=250).score(documents)
     scores = rows_of(scored, "doc_id", "score")
     assert len(scores) == 405 and all(0 < score < 1 for _, score in scores)
     scores = dict(scores)

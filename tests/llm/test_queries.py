@@ -14,7 +14,9 @@ from tests.expected import assert_matches_sql
 from tests.llm.corpora import assert_untouched, prose, table, with_clashes
 
 
-@pytest.mark.parametrize("name", ["deduplicated_lines", "nearest_embeddings", "benchmark_overlap", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name", ["deduplicated_lines", "nearest_embeddings", "benchmark_overlap", "near_duplicate_groups"]
+)
 def test_query_matches_its_sql(spark, sample_folder, name):
     assert_matches_sql(getattr(queries, name)(spark, sample_folder), queries.definition(name), sample_folder)
 
@@ -39,7 +41,8 @@ def test_the_mix_is_as_large_as_the_corpus_and_the_same_on_every_run(spark, samp
     sources = mix.join(queries.read_table(spark, sample_folder, "documents"), "doc_id").groupBy("source", "target")
     sources = sources.agg(F.sum("size"), F.sum("taken"), F.max("size")).collect()
     assert sum(row[1] for row in sources) == pytest.approx(sum(row[2] for row in sources))
-    assert all(abs(taken - target) <= (longest + 1) / 2 and target <= 3 * size for _, target, size, taken, longest in sources)
+    for _, target, size, taken, longest in sources:
+        assert abs(taken - target) <= (longest + 1) / 2 and target <= 3 * size
 
 
 def test_only_documents_with_personal_data_change(spark, sample_folder):
@@ -48,7 +51,8 @@ def test_only_documents_with_personal_data_change(spark, sample_folder):
         "doc_id", "text as original", f"regexp_extract_all(text, r'{personal}', 0) as planted"
     )
     both = queries.pseudonymised_documents(spark, sample_folder).join(originals, "doc_id")
-    assert both.where("exists(planted, value -> contains(text, value)) or (text = original) != (size(planted) = 0)").isEmpty()
+    assert both.where("exists(planted, value -> contains(text, value))").isEmpty()
+    assert both.where("(text = original) != (size(planted) = 0)").isEmpty()
     assert not both.where("n_replaced > 0").isEmpty()
 
 
@@ -59,7 +63,8 @@ def test_every_document_is_packed(spark, sample_folder):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage = prose(999, 12)
-    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = [(seed, prose(seed, 50), "north", [None, "a", "a", "b"][seed % 4]) for seed in range(100)]
     clean += [(None, prose(100, 50), None, "a"), (101, prose(101, 60_000), "north", "b")]
     rejected = [(200, None, "north", "a"), (201, "", "north", "a"), (202, "Wyzzix phyx qwhyzz " * 20, None, "a")]
@@ -75,7 +80,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         ids.append(Counter(doc_id for (doc_id,) in rows_of(docs, "doc_id")))
     assert ids[:3] == [Counter(row[0] for row in rows) for rows in (clean + copies + leaked, clean + leaked, clean)]
     assert set(ids[3]) <= set(ids[2]) and max(ids[3].values()) == 3
-    segments = corpus_pipeline.pack_tokens(spark, docs, str(tmp_path)).selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
+    sequences = corpus_pipeline.pack_tokens(spark, docs, str(tmp_path))
+    segments = sequences.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
     assert Counter(doc_id for doc_id, offset in segments.collect() if offset == 0) == ids[3]
 
 

@@ -20,7 +20,10 @@ WORDS = ["nitwit", "nixtwit", "a", "hahahaha", "witness", "nitwitnitwit", "Ärge
 def classifier(spark):
     harmless = ("block", "ahead", "witness", "knit", "dim", "you")
     inserted = [INSULTS[seed % 3] if seed % 4 == 0 else harmless[seed % 6] for seed in range(400)]
-    rows = [(seed, f"{prose(seed, 5)} {word}, {prose(-seed, 4)}.", int(seed % 4 == 0)) for seed, word in enumerate(inserted)]
+    rows = [
+        (seed, f"{prose(seed, 5)} {word}, {prose(-seed, 4)}.", int(word in INSULTS))
+        for seed, word in enumerate(inserted)
+    ]
     sentences = table(spark, [*rows, *rows[:9], (None, "kaki", 1), (400, None, 1), (401, "kaki", None)], "label int")
     return ToxicityClassifier.fit(with_clashes(sentences.drop("label")), sentences)
 
