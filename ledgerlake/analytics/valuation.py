@@ -18,12 +18,13 @@ def hourly_token_rates(hops: DataFrame) -> DataFrame:
     sells_coin, buys_coin = (F.col(side).eqNullSafe(chain.COIN_TOKEN_ID) for side in ("from_id", "to_id"))
     trades = hops.where("succeeded and block_timestamp is not null and from_amount > 0 and to_amount > 0")
     token = F.when(sells_coin, F.col("to_id")).otherwise(F.col("from_id"))
+    rate = F.when(sells_coin, F.expr("from_amount / to_amount")).otherwise(F.expr("to_amount / from_amount"))
     quotes = trades.where(sells_coin != buys_coin).select(
         F.struct(token.alias("token_id"), hour_of("block_timestamp").alias("hour")).alias("market"),
-        F.when(sells_coin, F.expr("from_amount / to_amount")).otherwise(F.expr("to_amount / from_amount")).alias("rate"),
+        rate.alias("rate"),
     )
     ranked = lookup(rank_descending(quotes, "market", "rate", "rank"), quotes.groupBy("market").count(), "market")
-    upper, lower = (F.expr(f"min(if(rank <= {middle}, rate, null))") for middle in ("(count + 1) div 2", "count div 2 + 1"))
+    upper, lower = (F.expr(f"min(if(rank <= (count + {past}) div 2, rate, null))") for past in (1, 2))
     return ranked.groupBy("market.token_id", "market.hour").agg(((upper + lower) / 2).alias("rate"))
 
 
@@ -40,7 +41,8 @@ def swaps_in_usd(hops: DataFrame, native_prices: DataFrame) -> DataFrame:
     timed = hops.withColumn("hour", hour_of("block_timestamp"))
     wanted = timed.selectExpr("explode(array(from_id, to_id)) as token_id", "hour").dropna().distinct()
     rates = _carried_forward(wanted, hourly_token_rates(hops), "rate", "token_id")
-    prices = _carried_forward(wanted.select("hour").distinct(), coin_prices(native_prices).toDF("hour", "price"), "price")
+    quoted = coin_prices(native_prices).withColumnRenamed("price_hour", "hour")
+    prices = _carried_forward(wanted.select("hour").distinct(), quoted, "price")
     factors = rates.join(prices, "hour").withColumn("rate", F.expr(f"if(token_id = '{chain.COIN_TOKEN_ID}', 1, rate)"))
     for side in ("from", "to"):
         priced = lookup(timed, factors.withColumnRenamed("token_id", f"{side}_id"), [f"{side}_id", "hour"])

@@ -44,8 +44,9 @@ def _core(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
 
 
 def _rollback(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:
-    """Withdraw the rows of replaced blocks from the core tables, and load their successors and any missed blocks."""
+    """Bring the core tables up to date exactly: withdraw the rows of replaced blocks, and miss no late file."""
     forks.roll_back_forks(warehouse.as_of(run.time), run)
+    core.load_labels(warehouse, run)
 
 
 def _noncore(warehouse: Warehouse, run: Run, options: argparse.Namespace) -> None:

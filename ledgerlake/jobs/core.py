@@ -48,9 +48,9 @@ def incremental_run(
 ) -> None:
     """Upsert newly registered blocks into the silver tables, then into the facts and chain dimensions.
 
-    Nothing is deleted: rows of a replaced document stay until a rollback or full refresh, and no fact moves to a
-    lower block. Every table records how far it has read its parents, so a stopped run can be resumed under its own id or
-    simply followed by the next.
+    Nothing is deleted: rows of a replaced document stay until the next full refresh, and no fact moves to a
+    lower block. Every table records how far it has read its parents, so a stopped run can be resumed under its own
+    id or simply followed by the next.
 
     Facts that are keyed by an id alone are searched in that column of all dates. Without `any_date` the search
     starts at the batch's earliest date, at the price of a second row for an id that is stored before it.

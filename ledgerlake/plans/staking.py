@@ -44,7 +44,7 @@ def fact_staking_actions(actions: DataFrame) -> DataFrame:
 
     earlier = Window.partitionBy("validator").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = blocks.groupBy("validator", "stretch").agg(F.sum("change").alias("total"))
-    openings = stretches.select("validator", "stretch", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("opening"))
+    openings = stretches.withColumn("opening", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
     within = F.sum("change").over(Window.partitionBy("validator", "stretch").orderBy("block_id"))
     stakes = blocks.join(openings, ["validator", "stretch"]).select(
         "validator", "block_id", in_exact_coins(F.col("opening") + within).alias("validator_stake")

@@ -153,7 +153,7 @@ def _with_list(history: DataFrame, name: str, rows: DataFrame, height: str, text
 
 
 def tracked_findings(history: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each distinct failure of an audit over all its runs: when it was seen, its last counts, and whether it is open."""
+    """Each distinct failure in an audit's runs: when it was seen, its last counts, and whether it is open."""
     if "prev_block_id" in failures.columns:
         extent = ("prev_block_id + 1", "block_id - 1", "block_id - prev_block_id - 1", "0L")
     else:

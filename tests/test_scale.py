@@ -111,8 +111,8 @@ def exchanges_with_documents(frame) -> int:
 def test_documents_are_shuffled_once_to_be_stored_and_otherwise_only_if_tied(warehouse_of, settings, monkeypatch, ties):
     settings(AS_IF_HUGE | {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.maxMetadataStringLength": "2000"})
     rivals = [delivery(block(1, march(1), block_hash=name), march(3)) for name in "ba"[: 1 + ties]]
-    warehouse = warehouse_of(delivery(block(1, march(1), block_hash="z"), march(2)), delivery(block(2, march(2))), *rivals * 2)
-    written = []
+    superseded = delivery(block(1, march(1), block_hash="z"), march(2))
+    warehouse, written = warehouse_of(superseded, delivery(block(2, march(2))), *rivals, *rivals), []
     monkeypatch.setattr(headers, "materialize", lambda rows: written.append(rows) or materialize(rows))
 
     facts = warehouse.rows("fact_blocks")

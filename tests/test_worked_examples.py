@@ -79,8 +79,8 @@ def test_swaps_are_summed_by_pair_and_valued_at_the_median_rate(warehouse_of):
         ("early", 10.0, None),
         ("free", 0.0, 150.0),
     ]
-    volumes = rows_of(warehouse.rows("swap_pair_volume_daily"), "block_date", "swap_count", "from_volume", "average_rate")
-    assert volumes == [(DAY[2], 2, 10.0, 0.3)]
+    volumes = warehouse.rows("swap_pair_volume_daily")
+    assert rows_of(volumes, "block_date", "swap_count", "from_volume", "average_rate") == [(DAY[2], 2, 10.0, 0.3)]
 
 
 def test_stakes_follow_heights_and_only_successful_calls(warehouse_of):
@@ -88,7 +88,8 @@ def test_stakes_follow_heights_and_only_successful_calls(warehouse_of):
         return call(call_id, chain.COIN_PROGRAM, function, arguments=["alice", *arguments])
 
     first = [staking("a", "stake_public", "val", "5000000u64"), staking("b", "unstake_public", "val", "1u64")]
-    later = [staking("c", "claim_stake", "val", "7u64"), staking("d", "stake_public", "val", "9" * 21), staking("e", "stake_public")]
+    garbled = [staking("d", "stake_public", "val", "9" * 21), staking("e", "stake_public")]
+    later = [staking("c", "claim_stake", "val", "7u64"), *garbled]
     refused = {"execution": {"transitions": [staking("f", "stake_public", "val", "3u64")]}}
     warehouse = warehouse_of(
         delivery(block(1, march(2), transaction("one", *first))),
@@ -145,22 +146,25 @@ def test_text_after_a_document_makes_it_unreadable_whatever_it_spells(warehouse_
     tails = [',{"_end_of_text":true}]} junk', ',{"_end_of_text":true}] junk', ",{}]}"]
     warehouse = warehouse_of(*[delivery(json.dumps(block(1, march(1))) + tail) for tail in tails])
     assert warehouse.rows("silver_blocks").isEmpty()
-    assert rows_of(ingest.quarantine_deliveries(warehouse, Run.at(march(11))), "reason", "row_count") == [("unreadable", 3)]
+    report = ingest.quarantine_deliveries(warehouse, Run.at(march(11)))
+    assert rows_of(report, "reason", "row_count") == [("unreadable", 3)]
 
 
 def test_numbers_in_message_parts_keep_every_digit(warehouse_of):
     numbers = r'[0.12345678901234567890123,1e400,-2.5E-7,12,true,"a\",1.5",{"b\\":-0.0}]'
     made = transaction("tx", call("call", "p", "f") | {"inputs": [{"extra": "NUMBERS"}]}, finalize=["NUMBERS"])
-    made["transaction"]["deployment"] = {"edition": 1, "program": 'program p; "x", 1.5' * 5000, "verifying_keys": "NUMBERS"}
+    source = 'program p; "x", 1.5' * 5000
+    made["transaction"]["deployment"] = {"edition": 1, "program": source, "verifying_keys": "NUMBERS"}
     warehouse = warehouse_of(delivery(json.dumps(block(1, march(1), made)).replace('"NUMBERS"', numbers)))
     assert rows_of(warehouse.rows("silver_transactions"), "finalize_msg") == [(f"[{numbers}]",)]
     assert rows_of(warehouse.rows("fact_transitions"), "inputs") == [(f'[{{"extra":{numbers}}}]',)]
-    assert rows_of(warehouse.rows("silver_programs"), "verifying_keys", "program") == [(numbers, 'program p; "x", 1.5' * 5000)]
+    assert rows_of(warehouse.rows("silver_programs"), "verifying_keys", "program") == [(numbers, source)]
 
 
 def test_flows_by_label_and_a_sum_too_large_to_hold(warehouse_of):
     def pays(day: int, *amounts: int) -> dict:
-        return on_day(day, transaction(f"tx{day}", *(payment(f"{day}-{units}", "alice", "bob", units) for units in amounts)))
+        calls = [payment(f"{day}-{units}", "alice", "bob", units) for units in amounts]
+        return on_day(day, transaction(f"tx{day}", *calls))
 
     labels = [version(1, address="bob", blockchain=chain.NAME, label_type="cex")]
     days = pays(1, 2_000_000), pays(2, 10**38, 5), pays(3, 1_000_000)
@@ -171,14 +175,16 @@ def test_flows_by_label_and_a_sum_too_large_to_hold(warehouse_of):
         (DAY[3], 1, 0, None),
     ]
     first, _, last = rows_of(warehouse.rows("labelled_flows_daily"))
-    assert (first, last) == ((DAY[1], "unlabelled", "cex", 1, 2.0, 3.0, 0), (DAY[3], "unlabelled", "cex", 1, 1.0, None, 1))
+    assert first == (DAY[1], "unlabelled", "cex", 1, 2.0, 3.0, 0)
+    assert last == (DAY[3], "unlabelled", "cex", 1, 1.0, None, 1)
 
 
 def test_a_label_keeps_its_first_time_and_a_version_older_than_the_mark_is_missed(warehouse_of):
     def label(address: str, name: str, modified: int, landed: int) -> dict:
         return version(modified, landed, address=address, blockchain=chain.NAME, address_name=name)
 
-    warehouse = warehouse_of(address_labels=[label("a", "old", 2, 2), label("a", "new", 4, 4), label("b", "late", 1, 4)])
+    labels = [label("a", "old", 2, 2), label("a", "new", 4, 4), label("b", "late", 1, 4)]
+    warehouse = warehouse_of(address_labels=labels)
     for day in (3, 5):
         core.load_labels(warehouse, Run.at(march(day)))
     columns = ("address_name", "inserted_timestamp", "modified_timestamp")
@@ -220,8 +226,9 @@ def test_fees_of_a_thousand_programs_are_learned_despite_tips(spark):
     dice = random.Random(5)
     prices = [dice.uniform(0.01, 1) for _ in range(1000)] + [50.0]
     programs = [*dice.choices(range(1000), k=15_000), 1000, 1000, *range(1001)]
+    tipped = range(7, 15_000, 200)
     rows = [
-        (str(number), prices[program] + 500 * (number % 200 == 7 and number < 15_000), [f"p{program}/", f"p{program}/f"])
+        (str(number), prices[program] + 500 * (number in tipped), [f"p{program}/", f"p{program}/f"])
         for number, program in enumerate(programs)
     ]
     executions = spark.createDataFrame(rows, "tx_id string, fee double, terms array<string>").coalesce(2)
