@@ -24,7 +24,7 @@ _STANDARD_JSON = (
 def _whole_json(text: str) -> str:
     """SQL for the text as a VARIANT, or null unless all of it is one valid JSON value."""
     items = f"try_cast(try_parse_json('[' || {text} || ',{_END_MARK}]') as array<variant>)"
-    is_whole = "array_size(found) = 2 and try_variant_get(get(found, 1), '$.{_UNSPELLABLE}', 'boolean')"
+    is_whole = f"array_size(found) = 2 and try_variant_get(get(found, 1), '$.{_UNSPELLABLE}', 'boolean')"
     return f"get(get(filter(array({items}), found -> {is_whole}), 0), 0)"
 
 

@@ -91,11 +91,11 @@ def test_the_difference_treats_nulls_as_equal_and_ignores_repeats(spark):
     ]
 
 
-def test_a_long_list_of_values_is_left_to_the_join(spark):
+def test_a_long_list_of_values_is_covered_by_ranges(spark):
     rows = spark.range(2 * joins.MAX_PUSHED_VALUES)
     assert joins.prefilter(rows, "id", spark.range(0)).count() == 0
     assert joins.prefilter(rows, "id", spark.range(3)).count() == 3
-    assert joins.prefilter(rows, "id", spark.range(joins.MAX_PUSHED_VALUES + 1)) is rows
+    assert joins.prefilter(rows, "id", spark.range(joins.MAX_PUSHED_VALUES + 1)).count() == joins.MAX_PUSHED_VALUES + 1
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
