@@ -23,8 +23,6 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that a US social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
-# North American area codes and exchanges don't start with 0 or 1.
-_NORTH_AMERICAN_DIGITS = [digits[2:], digits, digits] * 2 + [digits] * 4
 
 
 def _digits_of(value: str) -> str:
@@ -100,7 +98,9 @@ def _date(value: str, cipher: Cipher) -> str | None:
 def _phone(value: str, cipher: Cipher) -> str | None:
     number = _digits_of(value)
     if number.startswith("1") or not value.startswith("+"):
-        national = cipher.symbols(number[-10:], _NORTH_AMERICAN_DIGITS, "phone 1")
+        # No real area code or exchange starts with 0 or 1, so such a mistyped number gets a pseudonym like itself.
+        area, exchange = ("01" if number[place] in "01" else digits[2:] for place in (-10, -7))
+        national = cipher.symbols(number[-10:], [area, digits, digits, exchange, *[digits] * 6], "phone 1")
         return _refilled(value, r"\d", [*number[:-10], *national])
     if not 8 <= len(number) <= 15:
         return None
@@ -134,7 +134,7 @@ _KINDS: dict[str, tuple[str, Callable[[str, Cipher], str | None]]] = {
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     "date": (rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}", _date),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
         r"|\+[2-9]\d{0,2}(?:[ -]?\(\d{1,4}\)|[ -]\d)?(?:[ -]?\d{2,4}){2,5}",
         _phone,
     ),

@@ -1,7 +1,7 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS components
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS components
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.components, other.components)::BIGINT AS score
     FROM vectors asking JOIN vectors other ON asking.vec_id % 20 = 0 AND other.vec_id != asking.vec_id

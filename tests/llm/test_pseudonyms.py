@@ -14,7 +14,7 @@ KEY = b"a key made up for the test"
 VALUES = {
     "card": ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
-    "phone": ["+1 (212) 555-0187", "+12125550187", "212.555.0187", "+44 20 7946 0958"],
+    "phone": ["+1 (212) 555-0187", "+12125550187", "212.555.0187", "(091) 555-0187", "+44 20 7946 0958"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024"],
     "ssn": ["123-45-6789"],
     "ip_address": ["192.0.2.17"],

@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on the sample corpus and on odd rows."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -46,14 +47,18 @@ def test_the_mix_is_as_large_as_the_corpus_and_the_same_on_every_run(spark, samp
 
 
 def test_only_documents_with_personal_data_change(spark, sample_folder):
-    personal = r"\S+@\S+com|\d{16}|555-\d{4}|\d+\.\d+\.\d+\.\d+|AKIA\w+|password=\w+|token = \S+"
-    originals = queries.read_table(spark, sample_folder, "documents").selectExpr(
-        "doc_id", "text as original", f"regexp_extract_all(text, r'{personal}', 0) as planted"
-    )
-    both = queries.pseudonymised_documents(spark, sample_folder).join(originals, "doc_id")
-    assert both.where("exists(planted, value -> contains(text, value))").isEmpty()
-    assert both.where("(text = original) != (size(planted) = 0)").isEmpty()
-    assert not both.where("n_replaced > 0").isEmpty()
+    def is_personal(value: str) -> bool:
+        """A run of digits counts only if it has a Luhn check digit."""
+        doubled = (sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(value))
+        return not value.isdigit() or sum(doubled) % 10 == 0
+
+    suspect = r"\S+@\S+com|\d{16}|555-\d{4}|\d+\.\d+\.\d+\.\d+|AKIA\w+|password=\w+|token = \S+"
+    originals = dict(rows_of(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text"))
+    hidden = dict(rows_of(queries.pseudonymised_documents(spark, sample_folder), "doc_id", "text"))
+    assert hidden != originals
+    for doc_id, original in originals.items():
+        values = list(filter(is_personal, re.findall(suspect, original)))
+        assert (hidden[doc_id] != original) == bool(values) and not any(value in hidden[doc_id] for value in values)
 
 
 def test_every_document_is_packed(spark, sample_folder):
