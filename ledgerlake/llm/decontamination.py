@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import ROW_KEY, join_on, row_key
+from ledgerlake.llm.frames import ROW_KEY
 from ledgerlake.llm.positional_index import PositionalIndex
+from ledgerlake.llm.sieve import join_affected
 from ledgerlake.sources.scratch import materialize, work_folder
 
 _IN_INDEX = ["segment", "number"]
@@ -33,7 +34,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window: int
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows, with all their columns, in which no benchmark window occurs with up to `slop` inserted words."""
     contaminated = contamination_report(documents, benchmark, window, slop).where("n_near > 0")
-    return join_on(documents, row_key(), materialize(contaminated.select(*ROW_KEY).distinct()), "left_anti")
+    return join_affected(documents, materialize(contaminated.select(*ROW_KEY).distinct()), "left_anti")
 
 
 def report_from_index(index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:

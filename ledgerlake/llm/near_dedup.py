@@ -21,7 +21,6 @@ from ledgerlake.llm.arrays import owners
 from ledgerlake.llm.frames import (
     ROW_KEY,
     Stage,
-    join_on,
     keyed_texts,
     map_groups,
     row_key,
@@ -29,6 +28,7 @@ from ledgerlake.llm.frames import (
     unused_name,
     with_computed,
 )
+from ledgerlake.llm.sieve import join_affected, may_be_among
 from ledgerlake.llm.superminhash import ShingleSets, band_keys, rows_per_band
 from ledgerlake.llm.union_find import LINKS, group_links, union_find
 from ledgerlake.operators.joins import lookup
@@ -37,7 +37,7 @@ from ledgerlake.sources.scratch import materialize
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 # A tile pairs two blocks, each of about this many nodes or this many shingles at most.
-BLOCK_NODES = 1000
+BLOCK_NODES = 400
 BLOCK_SHINGLES = 1_000_000
 SHINGLES_PER_PRODUCT = 2048
 
@@ -81,8 +81,8 @@ def drop_near_duplicates(
     """
     found = find_near_duplicates(documents, shingle_words, similarity, miss_rate)
     affected = materialize(found.groupBy(*ROW_KEY, "is_first").count().where("count > 1 or not is_first"))
-    single = join_on(documents, row_key(), affected.select(*ROW_KEY), "left_anti")
-    repeated = join_on(documents, row_key(), materialize(affected.where("is_first").select(*ROW_KEY)), "left_semi")
+    single = join_affected(documents, affected.select(*ROW_KEY), "left_anti")
+    repeated = join_affected(documents, materialize(affected.where("is_first").select(*ROW_KEY)), "left_semi")
     key = {unused_name(): value for value in row_key().values()}
     return single.union(repeated.withColumns(key).dropDuplicates(list(key)).drop(*key))
 
@@ -117,6 +117,7 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> Data
         sets = ShingleSets.of(batch, shingle_words)
         return [pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))]
 
+    texts = texts.where(may_be_among(ROW_KEY, wanted.select(*ROW_KEY)))
     found = lookup(texts, wanted, ROW_KEY, "inner").select("node", "text").distinct()
     return with_computed(found, compute, "shingles array<bigint>").drop("text")
 
@@ -151,8 +152,11 @@ def _remaining_links(
     members = _with_roots(members.where("size > 2").drop("size"), groups)
     mixed = members.groupBy("bucket").agg(F.expr("min(root) < max(root) as is_mixed")).where("is_mixed")
     members = stage(lookup(members, mixed, "bucket", "left_semi"))
-    linkable = _linkable_nodes(sets.join(members.select("node").distinct(), "node", "left_semi"), threshold)
-    tiles = lookup(_tiles(stage(lookup(members, linkable, "node", "inner"))), sets, "node", "inner")
+    undecided = members.select("node").distinct()
+    sets = stage(sets.where(may_be_among(["node"], undecided)).join(undecided, "node", "left_semi"))
+    members = stage(lookup(members, _linkable_nodes(sets, threshold), "node", "inner"))
+    # The sets of one bucket are much alike, so side by side they compress well in the shuffle.
+    tiles = lookup(_tiles(members), sets, "node", "inner").sortWithinPartitions("bucket")
     return map_groups(tiles, ["bucket", "row", "column"], lambda tile: _links_in_tile(tile, threshold), LINKS)
 
 
