@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.core import DERIVED_LAYERS, KEYED_BY_ID
-from ledgerlake.jobs.ingest import documents_in, new_arrivals
+from ledgerlake.jobs.ingest import documents_in, new_arrivals, responses_near
 from ledgerlake.models import MODELS
 from ledgerlake.operators.joins import lookup, prefilter_near, union_all
 from ledgerlake.operators.upsert import KEPT_ON_UPDATE, delete_insert, merge, synchronize
 from ledgerlake.plans.blocks import silver_blocks
-from ledgerlake.plans.deliveries import latest_registrations
+from ledgerlake.plans.headers import changed_headers
 from ledgerlake.plans.transactions import inclusions
 from ledgerlake.plans.transitions import decoded_from_blocks
 from ledgerlake.runs import AUDIT_COLUMNS, Run
@@ -77,13 +77,10 @@ def _replace_documents(warehouse: Warehouse, run: Run, journal: Table) -> None:
     """Only files registered since the last rollback are parsed. The journal is written before any document goes."""
     table = warehouse.table("silver_blocks")
     registrations, progress = new_arrivals(table, warehouse.inputs, "block_files")
-    current = silver_blocks(documents_in(warehouse.inputs, latest_registrations(registrations)))
-    stored = table.read().selectExpr("block_id as stored_id", "xxhash64(document) as stored_digest")
     with staging() as stage:
-        current = stage(current)
-        stored = prefilter_near(stored, "stored_id", current.selectExpr("block_id as stored_id"))
-        is_stored = F.expr("block_id = stored_id and xxhash64(document) = stored_digest")
-        successors = stage(current.join(stored, is_stored, "left_anti"))
+        changed = stage(changed_headers(responses_near(warehouse.inputs, registrations), registrations, table.read()))
+        files = changed.selectExpr("file_name", "delivered_at as inserted_timestamp").distinct()
+        successors = stage(silver_blocks(documents_in(warehouse.inputs, files)).join(changed, "block_id", "left_semi"))
         if not successors.isEmpty():
             changes = _at_heights(table.read(), successors).select(*_DOCUMENT).union(successors.select(*_DOCUMENT))
             journal.commit([journal.write_load(run.stamp(changes))], replacing=(), run_id=run.id)

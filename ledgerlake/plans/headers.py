@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedupe import greatest_by
-from ledgerlake.operators.joins import prefilter
+from ledgerlake.operators.joins import prefilter, prefilter_near
 from ledgerlake.plans.blocks import DELIVERY_RANK, block_versions
 from ledgerlake.plans.deliveries import block_documents, block_documents_of
 from ledgerlake.sources.scratch import materialize
@@ -50,6 +50,13 @@ def block_headers(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
     return _located_headers(raw_blocks, block_files)[0].drop("partition_key", "block_number", "digest")
 
 
+def changed_headers(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current headers whose document is not the one that the `stored` blocks have at that height."""
+    headers, _ = _located_headers(raw_blocks, block_files)
+    digests = prefilter_near(stored, "block_id", headers).selectExpr("block_id", "xxhash64(document) as digest")
+    return headers.join(digests, ["block_id", "digest"], "left_anti")
+
+
 def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
     """The rows of `silver_blocks` with a single shuffle of the documents, after which they can be stored as they lie.
 
