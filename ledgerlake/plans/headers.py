@@ -19,8 +19,12 @@ def without_documents(blocks: DataFrame) -> DataFrame:
     return blocks.drop("document")
 
 
+def _digested(raw_blocks: DataFrame) -> DataFrame:
+    return raw_blocks.withColumn("digest", F.xxhash64("payload"))
+
+
 def _headers_of(documents: DataFrame) -> DataFrame:
-    return block_versions(documents, "partition_key", "block_number", "xxhash64(payload) as digest")
+    return block_versions(documents, "partition_key", "block_number", "digest")
 
 
 def _located_headers(raw_blocks: DataFrame, block_files: DataFrame) -> tuple[DataFrame, int]:
@@ -29,6 +33,7 @@ def _located_headers(raw_blocks: DataFrame, block_files: DataFrame) -> tuple[Dat
     Texts have to be compared only where the latest file holds different documents of one height. That shows in
     their digests, and only such files are read again.
     """
+    raw_blocks = _digested(raw_blocks)
     versions = without_documents(_headers_of(block_documents(raw_blocks, block_files)))
     extremes = versions.groupBy("block_id").agg(
         F.expr("max(struct(delivered_at, file_name, digest, struct(*) as header)) as high"),
@@ -64,10 +69,10 @@ def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame
     block 0 over all partitions. Sorting then puts each header just before its response.
     """
     headers, n_heights = _located_headers(raw_blocks, block_files)
-    width = min(MAX_STRETCH, 1 + n_heights // (4 * raw_blocks.sparkSession.sparkContext.defaultParallelism))
+    width = min(MAX_STRETCH, 1 + n_heights // (2 * raw_blocks.sparkSession.sparkContext.defaultParallelism))
     wanted = headers.selectExpr(*_RESPONSE, "struct(* except (partition_key, block_number, digest)) as header")
-    offered = raw_blocks.withColumn("digest", F.xxhash64("payload"))
-    rows = wanted.unionByName(offered, allowMissingColumns=True).selectExpr("*", f"block_number div {width} as stretch")
+    rows = wanted.unionByName(_digested(raw_blocks), allowMissingColumns=True)
+    rows = rows.withColumn("stretch", F.expr(f"block_number div {width}"))
     in_order = Window.partitionBy("stretch", *_RESPONSE).orderBy(F.isnull("header"))
     paired = rows.repartition("partition_key", "stretch").withColumn("header", F.lag("header").over(in_order))
     return paired.where("header is not null").selectExpr("header.*", "payload as document")

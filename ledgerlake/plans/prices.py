@@ -25,8 +25,7 @@ def listing_rank() -> list[Column]:
 def _current(feed: DataFrame, id_column: str, condition: Column) -> DataFrame:
     """The records whose newest version meets the condition. Of all other versions, only id and time are read."""
     matching = newest_version(feed.where(condition).drop("landed_at"), id_column)
-    ever_matched = feed.where(condition).select(id_column).distinct()
-    others = lookup(feed.where(~condition.eqNullSafe(True)), ever_matched, id_column, "left_semi")
+    others = lookup(feed.where(~condition.eqNullSafe(True)), feed.where(condition), id_column, "left_semi")
     departures = others.groupBy(F.col(id_column).alias("left_id")).agg(F.max("modified_timestamp").alias("left_at"))
     return matching.join(departures, F.expr(f"{id_column} = left_id and left_at > modified_timestamp"), "left_anti")
 

@@ -104,7 +104,8 @@ def exchanges_with_documents(frame) -> int:
         children = node.children()
         return bool(carries) + sum(count(children.apply(place)) for place in range(children.size()))
 
-    return count(frame._jdf.queryExecution().executedPlan().initialPlan())
+    plan = frame._jdf.queryExecution().executedPlan()
+    return count(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
 @pytest.mark.parametrize("ties", [0, 1])
