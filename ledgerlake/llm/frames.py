@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,14 +22,24 @@ from ledgerlake.sources.scratch import staging, work_folder
 # The columns that tell rows apart even if ids repeat or are null. Rows equal in id and text are the same document.
 ROW_KEY = ["id_hash", "text_hash"]
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 Stage = Callable[[DataFrame], DataFrame]
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library even where it isn't installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library even where it isn't installed, and keep them small.
+
+    An executor holds an Arrow batch several times over outside its heap, so unless the session has its own limit
+    on their size, it gets a lower one than Spark's default.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     package, archive = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
         for path in sorted(package.rglob("*.py")):
@@ -75,24 +86,37 @@ def record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _frugally(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's batches, with free memory given back before each.
+
+    Workers outlive their tasks. With separate allocators, Arrow and numpy would each hold on to their own peak.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    for batch in batches:
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 def map_batches(rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Iterable]], schema: str) -> DataFrame:
     """Turn each Arrow batch into any number of batches, which `transform` yields as sequences of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (record_batch(columns, fields) for batch in batches for columns in transform(batch)), schema
-    )
+
+    def transform_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (record_batch(columns, fields) for batch in _frugally(batches) for columns in transform(batch))
+
+    return rows.mapInArrow(transform_partition, schema)
 
 
 def map_numbered_chunks(
     rows: DataFrame, transform: Callable[[int, pa.RecordBatch], Iterable[Iterable]], schema: str, chunk_bytes: int
 ) -> DataFrame:
     """Like `map_batches` for chunks of about `chunk_bytes` of `text`, each with a number that no other chunk has."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def transform_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes))
+        parts = (batch[part] for batch in _frugally(batches) for part in chunks(batch["text"], chunk_bytes))
         for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
             yield from (record_batch(columns, fields) for columns in transform(number, part))
 
@@ -101,7 +125,7 @@ def map_numbered_chunks(
 
 def map_groups(rows: DataFrame, key: list[str], transform: Callable[[pa.Table], Iterable], schema: str) -> DataFrame:
     """Turn each group into the columns that `transform` returns. The caller must keep groups bounded."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def transform_group(group: pa.Table) -> pa.Table:
@@ -117,15 +141,16 @@ def with_computed(
 
     Only `text` travels to Python, and nothing is shuffled.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     fields = arrow_schema(schema)
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        parts = [record_batch(compute(texts[part]), fields).to_struct_array() for part in chunks(texts, chunk_bytes)]
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def compute_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _frugally(batches):
+            parts = [record_batch(compute(texts[part]), fields) for part in chunks(texts, chunk_bytes)]
+            yield pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(fields)).combine_chunks()
 
     # Were it known to be deterministic, Spark would evaluate it a second time for a filter on its result.
-    function = F.arrow_udf(compute_batch, StructType.fromDDL(schema)).asNondeterministic()
+    function = F.arrow_udf(compute_partition, StructType.fromDDL(schema)).asNondeterministic()
     computed = unused_name()
     return _unpacked(documents.withColumn(computed, function(valid_text())), computed, fields.names)
 

@@ -21,7 +21,7 @@ CALIBRATION_STRIDE = 10
 NOISY_LENGTH = 100
 SHARPNESS_GRID = (0.125, 0.25, 0.5, 1.0, 2.0)
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

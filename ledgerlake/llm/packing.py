@@ -18,7 +18,7 @@ from ledgerlake.llm.frames import map_groups, map_numbered_chunks, type_of, vali
 from ledgerlake.llm.texts import binary_array, buffers
 from ledgerlake.llm.tokenizer import Tokenizer, read_ranks
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 
 class _CapacityTree:
@@ -83,11 +83,11 @@ def _pack_shard(rows: pa.RecordBatch, shard: int, tokenizer: Tokenizer, sequence
     n_tokens = np.diff(packed[firsts])
     ends = packed[1:] - packed[firsts][sequence]
 
-    is_used = np.arange(sequence_length) < n_tokens[:, None]
-    input_ids = np.full(is_used.shape, tokenizer.end_of_text, tokenizer.id_type)
-    input_ids[is_used] = ids[ranges(offsets[row] + start, length)]
-    position_ids = np.zeros(is_used.shape, "<u2" if sequence_length <= 1 << 16 else "<u4")
-    position_ids[is_used] = ranges(0, length)
+    input_ids = np.full((len(n_tokens), sequence_length), tokenizer.end_of_text, tokenizer.id_type)
+    position_ids = np.zeros(input_ids.shape, "<u2" if sequence_length <= 1 << 16 else "<u4")
+    for number, end, first, size in np.column_stack((sequence, ends, offsets[row] + start, length)).tolist():
+        input_ids[number, end - size : end] = ids[first : first + size]
+        position_ids[number, end - size : end] = np.arange(size)
 
     numbers = np.arange(len(firsts))
     return (
@@ -137,7 +137,8 @@ def write_shards(sequences: DataFrame, folder: str, sequence_length: int = 2048)
     `<shard>.input_ids.npy` and `<shard>.position_ids.npy` have a row per sequence. So has `<shard>.cu_seqlens.npy`,
     whose rows are filled up with their last value. `folder` is an absolute path or URI that every executor can
     reach through PyArrow. Files appear whole, so a repeated task does no harm; the table `manifest` is written
-    last, and a folder that already has one is refused.
+    last, and a folder that already has one is refused. Store `sequences` first unless their documents were read
+    straight from files: after a shuffle, a repeated task may see them in another order and pack them differently.
     """
 
     def write(shard: pa.Table) -> tuple:

@@ -20,7 +20,7 @@ from ledgerlake.llm.phrases import POSITION_BITS, Postings, Windows, matching_sp
 from ledgerlake.llm.texts import NOT_ALPHANUMERIC, Words, binary_array, buffers
 from ledgerlake.operators.joins import union_all
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 ITEM_BYTES_PER_PASS = 16 << 20
 
 # The term of the one row per segment that lists its documents. No word is empty.

@@ -6,12 +6,13 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlake.llm.arrays import bounded_slices, mix, offsets_of, ranges, reduce_parts
+from ledgerlake.llm.arrays import mix, offsets_of, ranges, reduce_parts
 
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -21,8 +22,10 @@ _BYTES_PER_ROW = 16
 
 
 def chunks(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Slices of about `size` bytes. Texts are never cut, so a task's memory follows this size or the longest text."""
-    return bounded_slices(np.diff(buffers(texts)[1]) + _BYTES_PER_ROW, size)
+    """Even slices of about `size` bytes. Texts are never cut, so memory follows this size or the longest text."""
+    offsets = buffers(texts)[1] + _BYTES_PER_ROW * np.arange(len(texts) + 1)
+    cuts = np.searchsorted(offsets, np.linspace(0, offsets[-1], 1 + max(1, round(offsets[-1] / size))))
+    return (slice(start, stop) for start, stop in pairwise(cuts.tolist()) if start < stop)
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +84,11 @@ class Words:
     def split(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> "Words":
         """Lower-case A to Z and split at ASCII `separators`, which must include the line feed."""
         data, text_offsets = buffers(_line_terminated(texts))
-        lowered = data.tobytes().lower()
-        in_word = np.frombuffer(lowered.translate(bytes(byte not in separators for byte in range(256))), bool)
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        data, is_in_word = data.tobytes().lower(), bytes(byte not in separators for byte in range(256))
+        edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(is_in_word), bool), prepend=False))
         starts, ends = edges[0::2], edges[1::2]
         return cls(
-            np.frombuffer(lowered.translate(None, separators), np.uint8),
+            np.frombuffer(data.translate(None, separators), np.uint8),
             offsets_of(ends - starts),
             np.diff(np.searchsorted(starts, text_offsets)),
         )

@@ -8,11 +8,12 @@ import pyarrow as pa
 import tiktoken
 
 from ledgerlake.llm.arrays import offsets_of, ranges
-from ledgerlake.llm.texts import binary_array, buffers
+from ledgerlake.llm.texts import binary_array, buffers, chunks
 
 # The split pattern that the byte-level vocabularies of 50,000 tokens were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CHUNK_BYTES = 2 << 20
 # By byte: false for control characters, the space, and the first UTF-8 bytes of all other white space.
 _NEVER_STARTS_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -34,10 +35,16 @@ class Tokenizer:
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_of_text`, and their offsets.
+        """The ids of all texts, each followed by `end_of_text`, and their offsets."""
+        encoded = [self._encode_chunk(texts[part]) for part in chunks(texts, _CHUNK_BYTES)]
+        ids, lengths = map(np.concatenate, zip(*encoded, strict=True))
+        return np.insert(ids, np.cumsum(lengths), self.end_of_text), offsets_of(lengths + 1)
+
+    def _encode_chunk(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, and how many each has.
 
         The split pattern always breaks before a space that precedes a visible character. Texts are cut there
-        first, so that each distinct word of the batch goes through BPE only once.
+        first, so that each distinct word goes through BPE only once.
         """
         data, text_offsets = buffers(texts)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
@@ -52,8 +59,7 @@ class Tokenizer:
         codes = words.indices.to_numpy()
         lengths = np.diff(word_offsets)[codes]
         ids = word_ids[ranges(word_offsets[codes], lengths)]
-        offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-        return np.insert(ids, offsets[1:], self.end_of_text), offsets + np.arange(len(offsets))
+        return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, text_offsets)])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that begin at such a break can't merge with their neighbours, so each run of them takes one call."""

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.frames import ship_library
+from ledgerlake.llm.frames import prepare_workers
 from ledgerlake.operators.graph import contract_to_stars
 
 LINKS = "high bigint, low bigint"
@@ -41,6 +41,6 @@ def group_links(links: DataFrame, links_per_forest: int = LINKS_PER_FOREST) -> D
 
     `links` are read twice. They are dealt out evenly, not by node, so a group of any size is spread over tasks.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     dealt = links.select("high", "low").repartition(1 + links.count() // links_per_forest)
     return contract_to_stars(dealt.mapInArrow(_forest, LINKS))
