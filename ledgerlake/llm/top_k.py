@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ledgerlake.llm.arrays import owners
+from ledgerlake.llm.arrays import ranges
 from ledgerlake.llm.frames import arrow_schema, map_batches, record_batch, type_of
 from ledgerlake.sources.scratch import materialize
 
 QUERIES_PER_TILE = 2048
-# Bounds are loosened by this share of the longest length involved, which is far more than rounding can add.
+QUERIES_PER_STEP = 32
+ROWS_PER_STEP = 128
+# Distances to the pivots are compared as 16-bit integers, in so many levels up to a tile's greatest one.
+DISTANCE_LEVELS = 30_000
+# Bounds are loosened by this share of the squared lengths, which is far more than rounding can add.
 ROUNDING_SLACK = 1e-6
 
 
@@ -38,7 +42,7 @@ class PivotTable:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, n_pivots: int = 32, pivot_sample: int = 1024, block_rows: int = 8192
+        cls, vectors: DataFrame, n_pivots: int = 32, pivot_sample: int = 1024, block_rows: int = 2048
     ) -> "PivotTable":
         """Index every row's `embedding` by its `vec_id`. Pivots are picked far apart among `pivot_sample` rows.
 
@@ -153,49 +157,62 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _search_tile(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> tuple:
-    """Search one block, which is sorted by id, for each of the queries."""
+    """Search one block, which is sorted by id, for a few of the queries at a time."""
     query_vectors, vectors = _matrix(queries["embedding"]), _matrix(block["embedding"])
-    query_distances, table = _matrix(queries["distances"]), _matrix(block["distances"]).T.copy()
     query_squares, squares = _squared_lengths(query_vectors), _squared_lengths(vectors)
-    slack = ROUNDING_SLACK * float(max(query_distances.max(), table.max()))
     width = min(query_vectors.shape[1], vectors.shape[1])
     query_vectors, vectors = query_vectors[:, :width], vectors[:, :width]
     if query_vectors.dtype.kind == vectors.dtype.kind == "i" and max(query_squares.max(), squares.max()) < 2**24:
         # Single precision holds such small products exactly, and is the fastest to multiply.
         query_vectors, vectors = query_vectors.astype(np.float32), vectors.astype(np.float32)
+    distances = [_matrix(rows["distances"]).T.astype(float, order="C") for rows in (queries, block)]
+    unit = max(table.max() for table in distances) / DISTANCE_LEVELS or 1.0
+    query_levels, levels = ((table / unit).astype(np.int16) for table in distances)
     ids, query_ids, to_beat = block["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), queries["to_beat"].to_numpy()
 
-    found, differences = [], np.empty_like(table)
-    for query, vector in enumerate(query_vectors):
-        np.subtract(table, query_distances[query, :, None], out=differences)
-        least_distances = np.maximum(np.abs(differences, out=differences).max(axis=0) - slack, 0, dtype=float)
-        bounds = ((1 + ROUNDING_SLACK) * (query_squares[query] + squares) - least_distances**2) / 2
-        is_open = bounds >= to_beat[query]
+    found = []
+    for first in range(0, len(queries), QUERIES_PER_STEP):
+        some = slice(first, first + QUERIES_PER_STEP)
+        least_distances = unit * _least_levels_apart(query_levels[:, some], levels)
+        bounds = ((1 + ROUNDING_SLACK) * (query_squares[some, None] + squares) - least_distances**2) / 2
         if skip_own_id:
-            is_open &= ids != query_ids[query]
-        rows, scores = best_in_bound_order(vector, vectors, bounds, np.flatnonzero(is_open), k)
-        found.append((rows[scores >= to_beat[query]], scores[scores >= to_beat[query]]))
-
-    rows, scores = map(np.concatenate, zip(*found, strict=True))
-    asked = owners(np.array([len(matches) for matches, _ in found]))
+            bounds[query_ids[some, None] == ids] = -np.inf
+        asked, rows, scores = best_in_bound_order(query_vectors[some], vectors, bounds, to_beat[some], k)
+        found.append((first + asked, rows, scores))
+    asked, rows, scores = map(np.concatenate, zip(*found, strict=True))
     return queries["query"].to_numpy()[asked], query_ids[asked], ids[rows], scores
 
 
+def _least_levels_apart(query_levels: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For each query and row, their greatest difference over the pivots, less what cutting into levels may add."""
+    greatest = np.full((query_levels.shape[1], levels.shape[1]), 2, np.int16)
+    for of_queries, of_rows in zip(query_levels, levels, strict=True):
+        np.maximum(greatest, np.abs(of_queries[:, None] - of_rows), out=greatest)
+    return greatest - 2
+
+
 def best_in_bound_order(
-    query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` best candidate rows and their scores, scored in growing steps until the bounds rule out the rest.
+    queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, to_beat: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, row and score of each query's `k` best rows that reach `to_beat`. A bound of -inf excludes a row.
 
-    A bound that equals the k-th score doesn't stop the search, as its row could win the tie.
+    Each query scores its rows in steps, highest bound first, and stops when the next bound is below its k-th score.
+    An equal bound doesn't stop it, as that row could win the tie.
     """
-    waiting = candidates[np.argsort(-bounds[candidates])]
-    rows, scores, step = waiting[:0], np.zeros(0, np.result_type(query, vectors)), 4 * k
-    while len(waiting):
-        taken, waiting, step = waiting[:step], waiting[step:], 4 * step
-        rows, scores = np.concatenate((rows, taken)), np.concatenate((scores, vectors.take(taken, axis=0) @ query))
-        if len(rows) >= k:
-            kth_score = np.partition(scores, -k)[-k]
-            rows, scores = rows[scores >= kth_score], scores[scores >= kth_score]
-            waiting = waiting[bounds[waiting] >= kth_score]
-    best = np.lexsort((rows, -scores))[:k]
-    return rows[best], scores[best]
+    order, active, to_beat = np.argsort(-bounds, axis=1), np.arange(len(queries)), to_beat.copy()
+    best, found, step = np.full((len(queries), k), -np.inf), [], max(k, ROWS_PER_STEP)
+    for start in range(0, len(vectors), step):
+        active = active[bounds[active, order[active, start]] >= to_beat[active]]
+        rows = order[active, start : start + step]
+        scores = (vectors.take(rows, axis=0) @ queries[active, :, None])[..., 0]
+        is_allowed = bounds[active[:, None], rows] > -np.inf
+        best[active] = np.partition(np.hstack((best[active], np.where(is_allowed, scores, -np.inf))), -k)[:, -k:]
+        to_beat[active] = np.maximum(to_beat[active], best[active, 0])
+        contenders = np.nonzero(is_allowed & (scores >= to_beat[active, None]))
+        found.append((active[contenders[0]], rows[contenders], scores[contenders]))
+        if not len(active):
+            break
+
+    asked, rows, scores = map(np.concatenate, zip(*found, strict=True))
+    ranked = np.lexsort((rows, -scores, asked))[ranges(0, np.bincount(asked)) < k]
+    return asked[ranked], rows[ranked], scores[ranked]
