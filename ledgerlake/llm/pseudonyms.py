@@ -20,6 +20,8 @@ MIN_KEY_BYTES = 16
 
 _RESULT = "text string, n_replaced int, spans array<struct<kind: string, start: int, end: int>>"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+_SHORT_MONTH_NAMES = [name[:3] for name in _MONTH_NAMES]
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that a US social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -83,16 +85,47 @@ def _ip_address(value: str, cipher: Cipher) -> str | None:
     return ".".join(map(str, cipher.symbols(octets, alphabets, "ip address")))
 
 
-def _date(value: str, cipher: Cipher) -> str | None:
-    separator = re.search(r"\D", value)[0]
-    order = "Ymd" if value[4] == separator else "mdY" if separator == "/" else "dmY"
-    parts = dict(zip(order, map(int, value.split(separator)), strict=True))
+def _spelling_class(day: date) -> tuple[bool, ...]:
+    """What a pseudonym shares with its date so that it is read back alike, however it is spelled.
+
+    That is the number of digits, whether the day could pass for a month, and whether the month has no short name.
+    """
+    return day.month < 10, day.day < 10, day.day <= 12, day.month == 5
+
+
+def _other_day(year: int, month: int, day: int, cipher: Cipher) -> date | None:
     try:
-        day = date(parts["Y"], parts["m"], parts["d"])
+        other = original = date(year, month, day)
     except ValueError:
         return None
-    (other,) = cipher.symbols([day.toordinal()], [_DAYS], "date")
-    return date.fromordinal(other).strftime(separator.join(f"%{part}" for part in order))
+    while True:
+        other = date.fromordinal(*cipher.symbols([other.toordinal()], [_DAYS], "date"))
+        if _spelling_class(other) == _spelling_class(original):
+            return other
+
+
+def _numeric_date(value: str, cipher: Cipher) -> str | None:
+    separator = re.search(r"\D", value)[0]
+    parts = value.split(separator)
+    if len(parts[0]) == 4:
+        order = "year", "month", "day"
+    elif separator == "/" and int(parts[0]) <= 12:
+        order = "month", "day", "year"
+    else:
+        order = "day", "month", "year"
+    fields = dict(zip(order, parts, strict=True))
+    other = _other_day(**{name: int(part) for name, part in fields.items()}, cipher=cipher)
+    return other and separator.join(str(getattr(other, name)).zfill(len(part)) for name, part in fields.items())
+
+
+def _date(value: str, cipher: Cipher) -> str | None:
+    if not (month := re.search("[A-Za-z]+", value)):
+        return _numeric_date(value, cipher)
+    names = _MONTH_NAMES if month[0] in _MONTH_NAMES else _SHORT_MONTH_NAMES
+    day, year = re.findall(r"\d+", value)
+    if not (other := _other_day(int(year), names.index(month[0]) + 1, int(day), cipher)):
+        return None
+    return _refilled(value.replace(month[0], names[other.month - 1]), r"\d", f"{other.day:0{len(day)}}{other.year}")
 
 
 def _phone(value: str, cipher: Cipher) -> str | None:
@@ -121,6 +154,7 @@ def _secret(value: str, cipher: Cipher) -> str:
 
 
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = f"(?:{'|'.join(_MONTH_NAMES + _SHORT_MONTH_NAMES)})"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
 
 # Each kind's pattern, and its function from a match to the pseudonym, or to None if the match isn't valid.
@@ -132,7 +166,11 @@ _KINDS: dict[str, tuple[str, Callable[[str, Cipher], str | None]]] = {
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": (rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}", _date),
+    "date": (
+        rf"{_YEAR}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-){_YEAR}"
+        rf"|\d\d?[ -]{_MONTH}[ -]{_YEAR}|{_MONTH}\.? \d\d?,? {_YEAR}",
+        _date,
+    ),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
         r"|\+[2-9]\d{0,2}(?:[ -]?\(\d{1,4}\)|[ -]\d)?(?:[ -]?\d{2,4}){2,5}",
@@ -149,14 +187,17 @@ _HINT = "[0-9@=_]|A[KS]IA"
 
 
 def _replace_values(text: str, cipher: Cipher) -> tuple[str, list[dict]]:
-    spans = []
+    spans, growth = [], 0
 
     def replacement(match: re.Match) -> str:
+        nonlocal growth
         kind = match.lastgroup
         pseudonym = _KINDS[kind][1](match[kind], cipher)
         if pseudonym is None:
             return match[0]
-        spans.append({"kind": kind, "start": match.start(kind), "end": match.end(kind)})
+        start = match.start(kind) + growth
+        spans.append({"kind": kind, "start": start, "end": start + len(pseudonym)})
+        growth += len(pseudonym) - len(match[kind])
         return text[match.start() : match.start(kind)] + pseudonym
 
     return _VALUE.sub(replacement, text), spans
@@ -179,9 +220,10 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """Each row with pseudonyms in its `text`, their number `n_replaced`, and `spans` of `kind`, `start` and `end`.
 
     The kinds are card numbers (Luhn), IBANs (mod 97), US social security numbers, IPv4 addresses, phone numbers,
-    numeric dates of 1900 to 2099, e-mail addresses, access keys, and values assigned to names such as `password`.
-    A pseudonym never equals its value and has the same length and punctuation, so the spans, counted in characters
-    from 0, hold for both texts. Different spellings of one number or date get the same pseudonym.
+    dates of 1900 to 2099 in digits or with an English month, e-mail addresses, access keys, and values assigned to
+    names such as `password`. A pseudonym never equals its value. It has the same punctuation and, but for a month's
+    full name, the same length. Spans count the characters of the new text from 0. Different spellings of one number
+    or date get the same pseudonym; a date with slashes has its month first unless that number is above 12.
 
     Null and empty texts stay as they are, with no spans. Repeated rows each get their result, no other column is
     read, columns named like the results are replaced, and an empty table stays empty.

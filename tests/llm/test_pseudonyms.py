@@ -1,7 +1,7 @@
 """Feistel permutations and pseudonyms. All personal data, keys and passwords here are made up for the test."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -49,6 +49,24 @@ def test_values_keep_their_format_stay_linked_and_come_back(spark):
     assert not set(rows_of(pseudonymise(documents, KEY + b"!"), "text")) & set(rows_of(hidden, "text"))
 
 
+def test_every_day_of_a_year_gets_one_pseudonym_in_all_its_spellings(spark):
+    def spellings(day: date) -> list[str]:
+        slashed = f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}"
+        unpadded = [f"{day.month}/{day.day}/{day:%Y}", f"{day.day}.{day.month}.{day:%Y}"]
+        named = [f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day:%Y}", f"{day:%d-%b-%Y}"]
+        return [day.isoformat(), slashed, *unpadded, *named]
+
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
+    documents = table(spark, enumerate(" or ".join(spellings(day)) for day in days))
+    hidden, others = pseudonymise(documents, KEY), set()
+    for day, (_, text, spans) in zip(days, rows_of(hidden, "doc_id", "text", "spans"), strict=True):
+        other = date.fromisoformat(text[:10])
+        assert other != day and [text[span.start : span.end] for span in spans] == spellings(other)
+        others.add(other)
+    assert len(others) == len(days)
+    assert rows_of(restore(hidden, KEY), "doc_id", "text") == rows_of(documents)
+
+
 def test_odd_rows_and_invalid_values_stay_as_they_are(spark):
     invalid = "4111111111111112, 2023-02-29, 300.1.2.3, 1.2.3.4.5, 666-45-6789, GB00WEST12345698765432"
     long = prose(1, 200_000)
