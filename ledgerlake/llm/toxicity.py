@@ -4,6 +4,9 @@ A label says that a sentence is toxic, not which word makes it so. Training is t
 (Andrews et al., 2002): every word of a clean sentence is a negative, and each toxic sentence puts forward as positives
 the words that are most tied to the label. The same holds for a text of many sentences, so labels may be of either,
 and one insult weighs as much in a long document as in a short one.
+
+Some insults are ordinary words too. Where such a word is a text's only insult, the score is held down to the share of
+toxic texts among those of the sample in which it stood alone.
 """
 
 import string
@@ -31,13 +34,20 @@ MINING_ROUNDS = 3
 NEGATIVES_PER_ROUND = 3000
 # A word on the SVM's margin gets a score of about 0.95.
 SCORE_SLOPE = 3.0
+# An insult starts out as if it had stood alone in so many toxic texts, so that one wrong label can't excuse it.
+PRIOR_TOXIC_USES = 2
 
 _CHUNK_BYTES = 2 << 20
 _IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+# The letters that digits stand in for in a disguised word.
+_LOOKALIKES = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Lower-case words without ASCII punctuation, where single characters in a row count as one spaced-out word."""
+    """Lower-case words without ASCII punctuation, where single characters in a row count as one spaced-out word.
+
+    A digit next to a letter is read as the letter that it looks like.
+    """
     data, offsets = buffers(texts)
     marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool))
     words = Words.split(binary_array(np.delete(data, marks), offsets - np.searchsorted(marks, offsets)))
@@ -46,12 +56,26 @@ def plain_words(texts: pa.Array) -> Words:
     is_break = np.ones(len(words.offsets), bool)
     is_break[1:-1] = ~(is_single[:-1] & is_single[1:])
     is_break[text_starts] = True
-    return Words(words.data, words.offsets[is_break], np.diff(offsets_of(is_break)[text_starts]))
+    offsets = words.offsets[is_break]
+    return Words(_with_letters_for_digits(words.data, offsets), offsets, np.diff(offsets_of(is_break)[text_starts]))
+
+
+def _with_letters_for_digits(data: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+    digits = np.flatnonzero(data <= ord("9"))
+    word = np.searchsorted(word_offsets, digits, "right") - 1
+    before, after = np.maximum(digits - 1, word_offsets[word]), np.minimum(digits + 1, word_offsets[word + 1] - 1)
+    disguised = digits[np.maximum(data[before], data[after]) >= ord("a")]
+    data = data.copy()
+    data[disguised] = _LOOKALIKES[data[disguised]]
+    return data
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
+    """The SVM, and by the stem of each insult that is harmless at times, the highest score it gets on its own."""
+
     machine: KernelMachine
+    ceilings: dict[str, float]
 
     @classmethod
     def fit(
@@ -86,7 +110,8 @@ class ToxicityClassifier:
             counts = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
             vocabulary = stage(uses.groupBy("word").agg(*counts))
             positives = _witnesses(stage(_suspects(uses.where("label"), vocabulary)), vocabulary.count())
-            return cls(_train(positives, vocabulary.where("clean > 0"), n_landmarks, cost))
+            machine = _train(positives, vocabulary.where("clean > 0"), n_landmarks, cost)
+            return cls(machine, _ceilings(uses, stage(_with_margins(vocabulary, machine).where("margin >= 0"))))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row with the `score` of its whole `text`, 0.5 or more if toxic, and the `worst_word` if any stands out.
@@ -94,18 +119,25 @@ class ToxicityClassifier:
         Null and empty texts get the lowest score. Of equally bad words, the first is named. Repeated rows each get
         their result, columns named like the results are replaced, and an empty table stays empty.
         """
-        machine = documents.sparkSession.sparkContext.broadcast(self.machine)
-
-        def compute(texts: pa.Array) -> tuple:
-            words = plain_words(texts)
-            encoded, offsets = words.strings().dictionary_encode(), offsets_of(words.counts)
-            margins = machine.value.margins(encoded.dictionary)[encoded.indices.to_numpy()]
-            worst = reduce_parts(np.maximum, margins, offsets, empty=FLOOR)
-            places = np.where(margins == np.repeat(worst, words.counts), np.arange(len(margins)), len(margins))
-            named = pa.array(reduce_parts(np.minimum, places, offsets), mask=worst == FLOOR)
-            return sigmoid(SCORE_SLOPE * worst), words.strings().take(named)
-
-        return with_computed(documents, compute, "score double, worst_word string", _CHUNK_BYTES)
+        shared = documents.sparkSession.sparkContext.broadcast(self)
+        schema = "score double, worst_word string"
+        return with_computed(documents, lambda texts: shared.value._judge(texts), schema, _CHUNK_BYTES)
+
+    def _judge(self, texts: pa.Array) -> tuple:
+        words = plain_words(texts)
+        encoded, offsets = words.strings().dictionary_encode(), offsets_of(words.counts)
+        codes = encoded.indices.to_numpy()
+        margins = self.machine.margins(encoded.dictionary)[codes]
+        worst = reduce_parts(np.maximum, margins, offsets, empty=FLOOR)
+        places = np.where(margins == np.repeat(worst, words.counts), np.arange(len(margins)), len(margins))
+        worst_words = words.strings().take(pa.array(reduce_parts(np.minimum, places, offsets), mask=worst == FLOOR))
+
+        insults = np.flatnonzero(margins >= 0)
+        by_text = codes[insults], np.searchsorted(insults, offsets)
+        has_several = reduce_parts(np.minimum, *by_text) < reduce_parts(np.maximum, *by_text)
+        stems = pc.utf8_slice_codeunits(worst_words, 0, STEM_LENGTHS[0]).to_pylist()
+        ceilings = np.where(has_several, 1.0, [self.ceilings.get(stem, 1.0) for stem in stems])
+        return np.minimum(sigmoid(SCORE_SLOPE * worst), ceilings), worst_words
 
 
 def _suspects(toxic_uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -159,8 +191,20 @@ def _train(positives: list[str], clean_words: DataFrame, n_landmarks: int, cost:
     return machine
 
 
+def _with_margins(vocabulary: DataFrame, machine: KernelMachine) -> DataFrame:
+    words = vocabulary.selectExpr("word as text")
+    return with_computed(words, lambda batch: [machine.margins(batch)], "margin double").toDF("word", "margin")
+
+
 def _hardest(clean_words: DataFrame, machine: KernelMachine) -> list[str]:
-    words = clean_words.selectExpr("word as text")
-    scored = with_computed(words, lambda batch: [machine.margins(batch)], "margin double")
-    hardest = scored.where(F.col("margin") > FLOOR).orderBy(F.desc("margin"), "text").limit(NEGATIVES_PER_ROUND)
-    return [row["text"] for row in hardest.collect()]
+    violators = _with_margins(clean_words, machine).where(F.col("margin") > FLOOR)
+    return [row["word"] for row in violators.orderBy(F.desc("margin"), "word").limit(NEGATIVES_PER_ROUND).collect()]
+
+
+def _ceilings(uses: DataFrame, insults: DataFrame) -> dict[str, float]:
+    """By stem, the toxic share of the texts with no other insult. There is at most one entry per clean text."""
+    texts = lookup(uses, insults, "word", "left_semi").groupBy("bag", "label")
+    lone = texts.agg(F.max("word").alias("word"), F.count("*").alias("insults")).where("insults = 1")
+    share = (F.count_if("label") + PRIOR_TOXIC_USES) / (F.count("*") + PRIOR_TOXIC_USES)
+    stems = lone.groupBy(F.substring("word", 1, STEM_LENGTHS[0])).agg(share.alias("share"))
+    return dict(stems.where("share < 1").collect())

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerlake.llm.string_kernel import BIAS, DECAY, FLOOR, MAX_SKIPPED, Embedding, KernelMachine
-from ledgerlake.llm.toxicity import ToxicityClassifier
+from ledgerlake.llm.toxicity import ToxicityClassifier, plain_words
 from tests.builders import rows_of
 from tests.llm.corpora import assert_untouched, prose, table, with_clashes
 
@@ -59,6 +59,23 @@ def test_disguised_insults_are_caught_and_similar_words_are_not(spark, classifie
     assert flagged == [True] * len(disguised) + [False] * len(harmless)
 
 
+def test_digits_are_read_as_letters_only_inside_words(spark, classifier):
+    words = plain_words(pa.array(["N1tw17 1107 ok", None, "30 bl0ckh34d"]))
+    assert words.strings().to_pylist() == ["nitwi7", "1107", "ok", "30", "blockhead"]
+    documents = table(spark, enumerate(["n1tw1t", "bl0ckh34d", "d 1 m w 1 t", "bl0cks", "call 555 0117"]))
+    assert rows_of(classifier.score(documents).where("score >= 0.5"), "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_an_insult_that_is_also_an_ordinary_word_needs_company(spark):
+    inserted = [("turkey donkey", 1)] * 90 + [("nitwit", 1)] * 40 + [("turkey", 0), ("donkey", 0)] * 6 + [("", 0)] * 400
+    rows = [(seed, f"{prose(seed, 8)} {words}", label) for seed, (words, label) in enumerate(inserted)]
+    sentences = table(spark, rows, "label int")
+    classifier = ToxicityClassifier.fit(sentences, sentences)
+    assert classifier.ceilings == {"turk": 2 / 8, "donk": 2 / 8}
+    documents = table(spark, enumerate(["kaki turkey", "turkey turkey", "donkey turkey", "kaki nitwit"]))
+    assert rows_of(classifier.score(documents).where("score >= 0.5"), "doc_id") == [(2,), (3,)]
+
+
 def test_odd_rows_have_defined_scores(spark, classifier):
     long = prose(1, 200_000)
     rows = [(None, "dimwit"), (1, None), (2, ""), (2, ""), (3, long), (4, long + " Nitwit.")]
