@@ -5,26 +5,30 @@ query's and a candidate's distances is a lower bound on the distance between the
 their inner product. Candidates are scored in order of that bound until none can reach the k-th best score.
 
 Vectors are stored in blocks of bounded size, ordered by their nearest pivot. A query first searches the block that it
-would belong to, and takes the k-th score found there to all other blocks as the score to beat.
+would belong to, and then all others in waves of growing size, each time with its k-th match so far as the one to beat.
+The matches that leave the blocks therefore grow with the number of waves, not with the number of blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ledgerlake.llm.arrays import ranges
 from ledgerlake.llm.frames import arrow_schema, map_batches, record_batch, type_of
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import materialize, successive_copies
 
 QUERIES_PER_TILE = 2048
 QUERIES_PER_STEP = 32
 ROWS_PER_STEP = 128
+# Each wave multiplies the number of searched blocks by about this much.
+WAVE_GROWTH = 8
 # Distances to the pivots are compared as 16-bit integers, in so many levels up to a tile's greatest one.
 DISTANCE_LEVELS = 30_000
 # Bounds are loosened by this share of the squared lengths, which is far more than rounding can add.
@@ -71,18 +75,17 @@ class PivotTable:
         per_block = queries.groupBy("block").count()
         n_queries, most_at_home = per_block.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
 
-        visits = queries.withColumn("to_beat", F.lit(-np.inf))
-        at_home = materialize(self._search_blocks(visits, most_at_home, k, skip_own_id))
+        rows, advance = self.rows.withColumn("block", self._block()), successive_copies()
+        nothing = F.lit(None).cast(f"struct<{_match_fields(queries, rows)}>")
+        best = advance(_search_blocks(queries.withColumn("to_beat", nothing), rows, most_at_home, k, skip_own_id))
 
-        kth_score = F.when(F.count("*") == k, F.min("score")).cast("double").alias("to_beat")
-        visits = queries.join(at_home.groupBy("query").agg(kth_score), "query", "left").fillna({"to_beat": -np.inf})
-        blocks = F.sequence(F.lit(0), F.lit(sum(self.cell_sizes) // self.block_rows))
-        visits = visits.withColumn("block", F.explode(F.array_remove(blocks, F.col("block"))))
-        elsewhere = self._search_blocks(visits, n_queries, k, skip_own_id)
-
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-        ranked = at_home.union(elsewhere).select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        n_blocks = -(-sum(self.cell_sizes) // self.block_rows)
+        for is_in_wave in _waves(n_blocks):
+            blocks = F.array_remove(F.filter(F.sequence(F.lit(0), F.lit(n_blocks - 1)), is_in_wave), F.col("block"))
+            visits = queries.join(_kth_matches(best, k), "query", "left").withColumn("block", F.explode(blocks))
+            found = _search_blocks(visits, rows.where(is_in_wave(F.col("block"))), n_queries, k, skip_own_id)
+            best = advance(_ranked(best.union(found), k).drop("rank"))
+        return _ranked(best, k).select("query_id", "rank", "vec_id", "score")
 
     def _block(self) -> Column:
         """Lay the cells end to end and cut them into blocks; within its cell, a row's place is random."""
@@ -90,24 +93,57 @@ class PivotTable:
         size = F.greatest(F.lit(self.cell_sizes)[F.col("cell")], F.lit(1))
         return F.floor((start + F.pmod("salt", size)) / self.block_rows).cast("int")
 
-    def _search_blocks(self, visits: DataFrame, most_per_block: int, k: int, skip_own_id: bool) -> DataFrame:
-        """The best matches of each query in the `block` that it visits. A tile is a block and a batch of queries."""
-        batches = 1 + most_per_block // QUERIES_PER_TILE
-        visits = visits.withColumn("batch", F.pmod(F.hash("query"), F.lit(batches)))
-        rows = self.rows.withColumn("block", self._block())
-        rows = rows.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-        is_integral = type_of(visits, "embedding") == type_of(rows, "embedding") == "array<bigint>"
-        schema = f"""query bigint, query_id {type_of(visits, "vec_id")}, vec_id {type_of(rows, "vec_id")},
-            score {"bigint" if is_integral else "double"}"""
-        fields = arrow_schema(schema)
 
-        def search_tile(queries: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(queries) or not len(block):
-                return fields.empty_table()
-            return pa.table(record_batch(_search_tile(queries, block.sort_by("vec_id"), k, skip_own_id), fields))
+def _waves(n_blocks: int) -> Iterator[Callable[[Column], Column]]:
+    """Tests for a block's number, of which it passes exactly one. A single block is all queries' own and needs none.
+
+    A wave takes blocks at even strides, so that it draws on all cells.
+    """
+    strides = [1]
+    while strides[-1] < n_blocks:
+        strides.append(strides[-1] * WAVE_GROWTH)
+    strides = strides[-2::-1]
+
+    def is_first_met_at(stride: int) -> Callable[[Column], Column]:
+        return lambda block: F.coalesce(*(F.when(block % one == 0, one) for one in strides)) == stride
+
+    return map(is_first_met_at, strides)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _kth_matches(matches: DataFrame, k: int) -> DataFrame:
+    return _ranked(matches, k).where(F.col("rank") == k).select("query", F.struct("vec_id", "score").alias("to_beat"))
+
+
+def _match_fields(queries: DataFrame, rows: DataFrame) -> str:
+    is_integral = type_of(queries, "embedding") == type_of(rows, "embedding") == "array<bigint>"
+    return f"vec_id {type_of(rows, 'vec_id')}, score {'bigint' if is_integral else 'double'}"
+
+
+def _search_blocks(visits: DataFrame, rows: DataFrame, most_per_block: int, k: int, skip_own_id: bool) -> DataFrame:
+    """The best matches of each query in the `block` that it visits. A tile is a block and a batch of queries."""
+    batches = 1 + most_per_block // QUERIES_PER_TILE
+    visits = visits.withColumn("batch", F.pmod(F.hash("query"), F.lit(batches)))
+    rows = rows.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    schema = f"query bigint, query_id {type_of(visits, 'vec_id')}, {_match_fields(visits, rows)}"
+    fields = arrow_schema(schema)
+
+    def search_tile(queries: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(queries) or not len(block):
+            return fields.empty_table()
+        asked, ids, scores = _search_tile(queries, block.sort_by("vec_id"), k, skip_own_id)
+        askers = queries.select(["query", "vec_id", "to_beat"]).flatten().combine_chunks().to_batches()[0].take(asked)
+        matches = record_batch((askers["query"], askers["vec_id"], ids, scores), fields)
+        is_untied = pc.not_equal(matches["score"], askers["to_beat.score"])
+        wins_tie = pc.less(matches["vec_id"], askers["to_beat.vec_id"])
+        return pa.table(matches.filter(pc.or_(is_untied, wins_tie).fill_null(True)))
 
-        tiles = visits.groupBy("block", "batch").cogroup(rows.groupBy("block", "batch"))
-        return tiles.applyInArrow(search_tile, schema)
+    tiles = visits.groupBy("block", "batch").cogroup(rows.groupBy("block", "batch"))
+    return tiles.applyInArrow(search_tile, schema)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -157,7 +193,7 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _search_tile(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> tuple:
-    """Search one block, which is sorted by id, for a few of the queries at a time."""
+    """Search a block that is sorted by id, a few queries at a time. Gives each match's query row, id and score."""
     query_vectors, vectors = _matrix(queries["embedding"]), _matrix(block["embedding"])
     query_squares, squares = _squared_lengths(query_vectors), _squared_lengths(vectors)
     width = min(query_vectors.shape[1], vectors.shape[1])
@@ -168,7 +204,8 @@ def _search_tile(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool)
     distances = [_matrix(rows["distances"]).T.astype(float, order="C") for rows in (queries, block)]
     unit = max(table.max() for table in distances) / DISTANCE_LEVELS or 1.0
     query_levels, levels = ((table / unit).astype(np.int16) for table in distances)
-    ids, query_ids, to_beat = block["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), queries["to_beat"].to_numpy()
+    ids, query_ids = block["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+    to_beat = pc.struct_field(queries["to_beat"], "score").cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
 
     found = []
     for first in range(0, len(queries), QUERIES_PER_STEP):
@@ -180,7 +217,7 @@ def _search_tile(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool)
         asked, rows, scores = best_in_bound_order(query_vectors[some], vectors, bounds, to_beat[some], k)
         found.append((first + asked, rows, scores))
     asked, rows, scores = map(np.concatenate, zip(*found, strict=True))
-    return queries["query"].to_numpy()[asked], query_ids[asked], ids[rows], scores
+    return asked, ids[rows], scores
 
 
 def _least_levels_apart(query_levels: np.ndarray, levels: np.ndarray) -> np.ndarray:

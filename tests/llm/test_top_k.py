@@ -24,6 +24,22 @@ def test_matches_equal_those_of_scoring_all_pairs(spark, monkeypatch, scale):
     assert rows_of(table.search(rows.where("vec_id % 10 = 0"), 7)) == expected
 
 
+def test_blocks_full_of_ties_hand_on_few_matches(spark, monkeypatch):
+    search_blocks, handed_on = top_k._search_blocks, []
+
+    def counting(*arguments):
+        matches = search_blocks(*arguments)
+        handed_on.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(top_k, "_search_blocks", counting)
+    copies = spark.range(4096).selectExpr("id as vec_id", "array(3, 4) as embedding")
+    matches = PivotTable.build(copies, block_rows=64).search(copies.where("vec_id = 2"), 5)
+    assert rows_of(matches) == [(2, rank, vec_id, 25) for rank, vec_id in enumerate([0, 1, 3, 4, 5], 1)]
+    # All 64 blocks hold five matches with the best score.
+    assert sum(handed_on) < 64 * 5 / 2
+
+
 def test_rows_below_the_bound_are_never_scored():
     vectors, bounds = np.arange(1000.0)[:, None], np.arange(1000.0)[None, :]
     # These rows break their bounds, and so would win if they were looked at.
