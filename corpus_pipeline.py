@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--stages STAGE_FOLDER]
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns they were given, whatever those are named. An empty table passes through every stage.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from ledgerlake.llm.near_dedup import drop_near_duplicates
 from ledgerlake.llm.packing import pack_documents, write_shards
 from ledgerlake.llm.queries import default_vocabulary, read_table, rotating_weights
 from ledgerlake.session import build_session
+from ledgerlake.sources.folders import Folder
 from ledgerlake.sources.scratch import successive_copies
 
 SEQUENCE_LENGTH = 2048
@@ -70,12 +72,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, stage_folder: str) -> DataFrame:
+    """Like `run`, but all results stay in `stage_folder`, and a stage that is finished there isn't run again.
+
+    Each attempt writes a new table, which `<stage>.done` names once it is whole. Changes to the corpus go
+    unnoticed, so a new corpus needs a new folder.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Folder(spark, stage_folder)
+    for name, stage in STAGES:
+        marker, attempt = f"{name}.done", f"{name}-{uuid4().hex}"
+        if not results.holds(marker):
+            stage(spark, docs, sf_dir).write.parquet(f"{stage_folder}/{attempt}")
+            results.publish_text(marker, attempt)
+        docs = spark.read.parquet(f"{stage_folder}/{results.read_text(marker)}")
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the .npy shards and their manifest; an absolute path or URI")
-    arguments = parser.parse_args()
-    manifest = write_shards(run(build_session(), arguments.corpus), arguments.output, SEQUENCE_LENGTH)
+    parser.add_argument("--stages", help="a shared folder that keeps each stage's result, so that a rerun can resume")
+    arguments, spark = parser.parse_args(), build_session()
+    if arguments.stages:
+        sequences = run_resumably(spark, arguments.corpus, arguments.stages)
+    else:
+        sequences = run(spark, arguments.corpus)
+    manifest = write_shards(sequences, arguments.output, SEQUENCE_LENGTH)
     manifest.selectExpr("count(*) as shards", "sum(n_sequences) as sequences", "sum(n_tokens) as tokens").show()
 
 

@@ -90,6 +90,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(doc_id for doc_id, offset in segments.collect() if offset == 0) == ids[3]
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    table(spark, [(doc_id, "kaki") for doc_id in range(6)]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def run_with(first: str, second: str):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "stages"))
+
+    stop = "assert_true(doc_id < 5, 'stopped') is null"
+    with pytest.raises(Exception, match="stopped"):
+        run_with("doc_id > 1", stop)
+    assert rows_of(run_with(stop, "doc_id != 3"), "doc_id") == [(2,), (4,), (5,)]
+
+
 def test_an_empty_corpus_passes_the_pipeline(spark, tmp_path):
     table(spark, [], "lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
