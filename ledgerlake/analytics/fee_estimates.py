@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from ledgerlake.sources.scratch import staged
 # Terms are hashed to this many slots each, so that few of them share a price. The model has `MAX_SLOTS` at most.
 SLOTS_PER_TERM = 32
 MAX_SLOTS = 1 << 22
+# Spellings for the term that counts a transaction's calls. Having no slash, none is a program's or a function's.
+_COUNTING_TERMS = tuple(f"call{number}" for number in range(16))
 # Errors beyond this multiple of the median error count linearly, so that a few huge tips don't pull the prices up.
 HUBER_WIDTH = 2.0
 REWEIGHTINGS = 3
@@ -44,19 +47,14 @@ def fit(executions: DataFrame) -> PipelineModel | None:
     rare and expensive program isn't taken for a tip.
     """
     training = executions.where("is_training")
-    n_terms = training.selectExpr("explode_outer(terms) as term").agg(F.approx_count_distinct("term")).first()[0]
-    features = [
-        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=min(MAX_SLOTS, 1 + SLOTS_PER_TERM * n_terms)),
-        VectorAssembler(inputCols=["transition_count", "term_counts"], outputCol="features"),
-    ]
+    if training.isEmpty():
+        return None
+    features = _feature_stages(training)
     usual = training.groupBy("terms").agg(_rough_median(F.col("fee")).alias("prediction"))
-    model = None
     with staged(lookup(training, usual, "terms", "inner")) as scored:
         for _ in range(REWEIGHTINGS):
             error = F.greatest(F.abs(F.col("fee") - F.col("prediction")), F.col("fee") / 1000)
             usual_error, usual_fee = scored.agg(_rough_median(error), _rough_median(F.col("fee"))).first()
-            if usual_fee is None:
-                break
             weight = F.least(F.lit(1), HUBER_WIDTH * usual_error / error).alias("weight")
             solver = LinearRegression(labelCol="fee", weightCol="weight", solver="l-bfgs", regParam=usual_fee * RIDGE)
             model = Pipeline(stages=[*features, solver.setMaxIter(30)]).fit(scored.select(*training.columns, weight))
@@ -64,6 +62,20 @@ def fit(executions: DataFrame) -> PipelineModel | None:
     return model
 
 
+def _feature_stages(training: DataFrame) -> list[Transformer]:
+    """Stages that put the counts of `terms`, and `transition_count` in a slot that they leave free, into `features`.
+
+    `VectorAssembler` would describe every slot in the column's metadata, which each later plan then has to carry.
+    """
+    n_terms = training.selectExpr("explode_outer(terms) as term").agg(F.approx_count_distinct("term")).first()[0]
+    n_slots = min(MAX_SLOTS, 1 + SLOTS_PER_TERM * n_terms)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_slots)
+    uses = hashing.transform(training).agg(Summarizer.numNonZeros(F.col("features"))).first()[0]
+    counter = min(_COUNTING_TERMS, key=lambda term: uses[hashing.indexOf(term)])
+    counted = f"select *, concat(terms, array_repeat('{counter}', transition_count)) as all_terms from __THIS__"
+    return [SQLTransformer(statement=counted), hashing.setInputCol("all_terms")]
+
+
 def _rough_median(positive: Column) -> Column:
     """Over steps of 5% there are few distinct values, so this median is cheap and the same in every run."""
     return F.exp(F.median(F.round(F.ln(positive) * 20)) / 20)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerlake.analytics import fee_estimates
 from ledgerlake.jobs import learning
 from ledgerlake.queries import analytics
 from ledgerlake.queries.definitions import expand
@@ -151,3 +152,17 @@ def test_fees_are_estimated_from_earlier_ones_alone(warehouse_of, train_before,
     )
     estimates = learning.estimate_fees(warehouse, RUN, train_before).where("tx_id = 'late'")
     assert rows_of(estimates, "fee", "predicted_fee") == [(9.0, pytest.approx(expected))]
+
+
+def test_the_schema_of_scored_rows_does_not_grow_with_the_number_of_programs(spark):
+    executions = spark.range(0, 1500, numPartitions=2).selectExpr(
+        "string(id) as tx_id",
+        "int(1 + id % 3) as transition_count",
+        "double(1 + 2 * transition_count + id % 100 div 50) as fee",
+        "array('program' || id % 100 || '/') as terms",
+        "id < 1200 as is_training",
+    )
+    model = fee_estimates.fit(executions)
+    assert len(model.transform(executions).schema.json()) < 5000
+    estimates = rows_of(fee_estimates.estimate(model, executions), "fee", "predicted_fee")
+    assert len(estimates) == 300 and all(predicted == pytest.approx(fee, abs=0.01) for fee, predicted in estimates)
