@@ -4,23 +4,22 @@ The scheduled core job only adds and updates. This one also withdraws what a rep
 lets an id fall back to another block that holds it.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.core import DERIVED_LAYERS, KEYED_BY_ID
-from ledgerlake.jobs.ingest import documents_in, new_arrivals, responses_near
+from ledgerlake.jobs.ingest import new_arrivals, responses_near
 from ledgerlake.models import MODELS
+from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.joins import lookup, prefilter_near, union_all
+from ledgerlake.operators.periods import clustered_by_date
 from ledgerlake.operators.upsert import KEPT_ON_UPDATE, delete_insert, merge, synchronize
-from ledgerlake.plans.blocks import silver_blocks
-from ledgerlake.plans.headers import changed_headers
+from ledgerlake.plans.headers import changed_blocks
 from ledgerlake.plans.transactions import inclusions
 from ledgerlake.plans.transitions import decoded_from_blocks
 from ledgerlake.runs import AUDIT_COLUMNS, Run
 from ledgerlake.session import side_by_side
-from ledgerlake.sources.scratch import staged, staging
+from ledgerlake.sources.scratch import Stage, staging
 from ledgerlake.sources.tables import Table
 from ledgerlake.warehouse import Warehouse
 
@@ -77,18 +76,17 @@ def _replace_documents(warehouse: Warehouse, run: Run, journal: Table) -> None:
     """Only files registered since the last rollback are parsed. The journal is written before any document goes."""
     table = warehouse.table("silver_blocks")
     registrations, progress = new_arrivals(table, warehouse.inputs, "block_files")
-    with staging() as stage:
-        changed = stage(changed_headers(responses_near(warehouse.inputs, registrations), registrations, table.read()))
-        files = changed.selectExpr("file_name", "delivered_at as inserted_timestamp").distinct()
-        successors = stage(silver_blocks(documents_in(warehouse.inputs, files)).join(changed, "block_id", "left_semi"))
+    with staging(dense=True) as stage:
+        responses = responses_near(warehouse.inputs, registrations)
+        successors = stage(changed_blocks(responses, registrations, table.read(), stage))
         if not successors.isEmpty():
             changes = _at_heights(table.read(), successors).select(*_DOCUMENT).union(successors.select(*_DOCUMENT))
             journal.commit([journal.write_load(run.stamp(changes))], replacing=(), run_id=run.id)
-        merge(table, run.stamp(successors), check_keys=False, run_id=run.id, absorbing=[progress])
+        merge(table, run.stamp(successors), check_keys=False, clustered=True, run_id=run.id, absorbing=[progress])
 
 
 def _at_heights(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    return prefilter_near(rows, "block_id", blocks).join(blocks, "block_id", "left_semi")
+    return KeyFilter.exactly(blocks, "block_id").passing(prefilter_near(rows, "block_id", blocks))
 
 
 def _follow(warehouse: Warehouse, run: Run, table: Table, journal: Table) -> None:
@@ -98,18 +96,29 @@ def _follow(warehouse: Warehouse, run: Run, table: Table, journal: Table) -> Non
         synchronize(table, run.stamp(warehouse.derive(table.name)), ignore=AUDIT_COLUMNS, **options)
         return
 
-    changes = journal.unseen_by(table)
-    with staging() as stage:
+    changes, dates = journal.unseen_by(table), None
+    with staging(dense=True) as stage:
         if id_column := KEYED_BY_ID.get(table.name):
-            dates, affected = None, stage(_ROWS_WITH[id_column](changes).select(id_column).distinct())
+            ids = stage(_ROWS_WITH[id_column](changes).select(id_column).distinct())
+            withdrawn, rows = _redo_ids(warehouse, table, ids, stage)
         else:
             dates = [date for (date,) in changes.selectExpr("to_date(block_timestamp)").distinct().collect()]
-            affected = changes.select("block_id").distinct()
+            heights, model = KeyFilter.exactly(changes, "block_id"), MODELS[table.name]
+            withdrawn = heights.passing(table.read(dates))
+            rows = model.build(*(heights.passing(warehouse.rows(parent, dates)) for parent in model.parents))
+        keys = stage(withdrawn.select(*table.layout.key))
+        delete_insert(table, run.stamp(rows), also_delete=keys, partitions=dates, clustered=True, **options)
+
 
-        def affected_rows(name: str) -> DataFrame:
-            return lookup(warehouse.rows(name, dates), affected, affected.columns, "left_semi")
+def _redo_ids(warehouse: Warehouse, table: Table, ids: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """A fact's stored rows with one of the `ids`, and those that its parents now give for them, clustered by date.
 
-        narrowed = replace(warehouse, held={parent: affected_rows(parent) for parent in MODELS[table.name].parents})
-        with staged(affected_rows(table.name).select(*table.layout.key)) as withdrawn:
-            rows = run.stamp(narrowed.derive(table.name))
-            delete_insert(table, rows, also_delete=withdrawn, partitions=dates, **options)
+    A second filter holds the ids that pass the first by chance, so only rows that pass both have to be joined.
+    """
+    model, near = MODELS[table.name], KeyFilter.of(ids)
+    parents = [near.passing(warehouse.rows(parent)) for parent in model.parents]
+    strays = union_all(rows.select(ids.columns) for rows in parents).join(ids, ids.columns, "left_anti")
+    doubtful = KeyFilter.of(strays).staged_by(stage)
+    joined = model.build(*(lookup(doubtful.passing(rows), ids, ids.columns, "left_semi") for rows in parents))
+    rows = model.in_place(*map(doubtful.failing, parents)).unionByName(clustered_by_date(joined))
+    return lookup(near.passing(table.read()), ids, ids.columns, "left_semi"), rows

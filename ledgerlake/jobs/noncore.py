@@ -83,7 +83,7 @@ def update_exchange(warehouse: Warehouse, run: Run, full: bool = False) -> None:
     dates = None if is_first else source.partitions_unseen_by(known_calls)
     scales = tokens.read().select("token_id", "symbol", "decimals")
 
-    with staging() as stage:
+    with staging(dense=True) as stage:
         calls = fresh = stage(market_calls(decode(source.read(dates))))
         if not is_first:
             renamed = two_way_difference(known_tokens.read(), scales, scales.columns).select("token_id")
@@ -104,7 +104,8 @@ def update_exchange(warehouse: Warehouse, run: Run, full: bool = False) -> None:
         for layer in EXCHANGE_LAYERS:
             side_by_side(warehouse.spark, update, layer)
         known_tokens.replace(scales, run.id, [tokens])
-        known_calls.commit([known_calls.write_load(fresh)], replacing=dates, run_id=run.id, absorbing=[source])
+        load = known_calls.write_load(fresh, clustered=True)
+        known_calls.commit([load], replacing=dates, run_id=run.id, absorbing=[source])
 
 
 def _naming(calls: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerlake.analytics import activity, estimates, flows, ingestion, markets, network, valuation
+from ledgerlake.operators.dedupe import first_in_place
 from ledgerlake.plans import (
     blocks,
     deliveries,
@@ -30,7 +32,8 @@ class Model:
     nothing, so its rows keep the arrangement of a stored parent. A `shortcut` gives the same rows in fewer
     passes when the parents aren't stored, and `for_storage` does so with the rows arranged for writing. An upsert
     never replaces a row by one that is less in the `rank` columns. If a table is `per_date`, the rows of a date
-    depend only on the parents' rows of that date.
+    depend only on the parents' rows of that date. When all parents are stored, `in_place` gives the rows of `build`
+    and keeps their arrangement by shuffling only a few of them.
     """
 
     build: Callable[..., DataFrame]
@@ -40,6 +43,7 @@ class Model:
     row_local: bool = False
     shortcut: "Model | None" = None
     for_storage: "Model | None" = None
+    in_place: Callable[..., DataFrame] | None = None
     rank: tuple[str, ...] = ()
     per_date: bool = False
 
@@ -135,12 +139,14 @@ _GOLD_CHAIN = {
         ("silver_transactions", "transitions_fee"),
         by_block_date("fact_transactions_id", lookup_columns=("tx_id", "fee_payer")),
         shortcut=Model(transactions.fact_transactions, ("silver_transactions",)),
+        in_place=transactions.fact_transactions_in_place,
         rank=("block_id",),
     ),
     "fact_transitions": Model(
         transitions.fact_transitions,
         ("silver_transitions",),
         by_block_date("fact_transitions_id", lookup_columns=("tx_id", "transition_id", "program_id", "function")),
+        in_place=partial(transitions.fact_transitions, first=first_in_place),
         rank=("block_id",),
     ),
     "fact_transfers": Model(
@@ -148,6 +154,7 @@ _GOLD_CHAIN = {
         ("native_transfers", "nonnative_transfers"),
         by_block_date("transition_id", lookup_columns=("tx_id", "sender", "receiver")),
         shortcut=Model(transfers.fact_transfers, ("all_transfers",)),
+        in_place=partial(transfers.fact_transfers, first=first_in_place),
         rank=("block_id",),
     ),
     "dim_programs": Model(

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.filters import KeyFilter
+from ledgerlake.operators.periods import clustered_by_date
+
 
 def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order; null is a key like any other.
@@ -16,6 +19,15 @@ def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def first_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Like `first_by` for stored chain rows whose keys seldom repeat, which it reads three times.
+
+    Rows that are alone with their key aren't shuffled, and rows that were clustered by date still are.
+    """
+    repeated = KeyFilter.of_groups(rows, key, "count(*) > 1")
+    return repeated.divert(rows, lambda some: clustered_by_date(first_by(some, key, order)))
+
+
 def greatest_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the `rank` columns, compared in turn; null is least."""
     return first_by(rows, key, [F.desc(name) for name in rank])

@@ -1,4 +1,4 @@
-"""Selecting rows by block time."""
+"""Selecting and arranging rows by block time."""
 
 from datetime import datetime
 
@@ -21,3 +21,8 @@ def since(rows: DataFrame, start: datetime | None) -> DataFrame:
 def dated(rows: DataFrame) -> DataFrame:
     """Rows that have a block time, with its UTC date as `block_date`."""
     return rows.where("block_timestamp is not null").withColumn("block_date", F.to_date("block_timestamp"))
+
+
+def clustered_by_date(rows: DataFrame) -> DataFrame:
+    """The rows, shuffled so that each task holds only a few block dates. A crowded date is split."""
+    return rows.withColumn("_date", F.to_date("block_timestamp")).hint("rebalance", "_date").drop("_date")

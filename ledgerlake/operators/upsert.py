@@ -4,10 +4,14 @@ Each operator stages its batch, finds the files that hold the batch's keys from
 only those, and publishes it all in one commit. The batch's rows get files of their own, so a row that changes
 again and again soon drags no other along. Columns that the batch adds are added to the table; stored columns
 keep their types. A batch that changes no row writes nothing.
+
+Only rows that may have a match are shuffled to meet it. The other stored rows are copied from file to file, and so
+are those of a batch that is `clustered`, which means that each of its tasks holds only a few partitions.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.times import timestamp
 from ledgerlake.operators.compare import two_way_difference
 from ledgerlake.operators.dedupe import greatest_by
+from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.joins import detached, having_keys, prefilter_near, union_all
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.scratch import staged, staging
@@ -88,6 +93,7 @@ def merge(
     replace_ties: bool = True,
     check_keys: bool = True,
     conflicts: Table | None = None,
+    clustered: bool = False,
     run_id: str | None = None,
     absorbing: Sequence[Source] = (),
 ) -> None:
@@ -102,30 +108,41 @@ def merge(
     """
     key = table.layout.key
     if not table.exists and not check_keys:
-        table.replace(batch, run_id, absorbing)
+        table.replace(batch, run_id, absorbing, clustered=clustered)
         return
-    with staged(batch) as batch:
+    with staging(dense=True) as stage:
+        batch = stage(batch)
         if check_keys and not batch.groupBy(*key).count().where("count > 1").isEmpty():
             if conflicts is not None:
                 conflicts.replace(conflicting_rows(batch, key), run_id)
             raise DuplicateKeyError(f"The batch for {table.name} repeats values of {', '.join(key)}.")
         if not table.exists:
-            table.replace(batch, run_id, absorbing)
+            table.replace(batch, run_id, absorbing, clustered=clustered)
             return
 
         supplied = {*batch.columns, *table.layout.partition_by}
         kept = [name for name in table.schema.names if name in keep or name not in supplied]
         in_scope = scope(table, batch) if scope else F.lit(True)
-        batch = _conformed(batch, table).alias("new")
+        batch = _conformed(batch, table)
         same_key, wins = _same_key(key), _outranks(rank, replace_ties)
 
-        matches = _near_keys(table, batch).where(in_scope).alias("old").join(batch, same_key)
+        near = _near_keys(table, batch).where(in_scope)
+        shared = KeyFilter.of(KeyFilter.of(batch.select(*key)).passing(near).select(*key)).staged_by(stage)
+        rivals = shared.passing(batch).alias("new")
+        matches = shared.passing(near).alias("old").join(rivals, same_key)
         files = dict(matches.groupBy("_file").agg(F.bool_or(wins)).collect())
         rewritten = [file for file, has_changed_row in files.items() if has_changed_row]
-        stored = table.read_files(rewritten).withColumn("_in_scope", in_scope).alias("old")
-        staying = stored.join(batch, same_key & wins & F.col("_in_scope"), "left_anti").drop("_in_scope")
-        arriving = _inheriting(batch, table.read_files(files).where(in_scope), key, kept, wins)
-        _publish(table, rewritten, staying, arriving, run_id, absorbing)
+
+        def unbeaten(stored: DataFrame) -> DataFrame:
+            stored = stored.withColumn("_in_scope", in_scope).alias("old")
+            return stored.join(rivals, same_key & wins & F.col("_in_scope"), "left_anti").drop("_in_scope")
+
+        def inheriting(rows: DataFrame) -> DataFrame:
+            return _inheriting(rows, shared.passing(table.read_files(files).where(in_scope)), key, kept, wins)
+
+        staying = _revised(table, table.read_files(rewritten), shared, unbeaten)
+        arriving = _revised(table, batch, shared, inheriting) if files else batch
+        _publish(table, rewritten, staying, arriving, clustered, run_id, absorbing)
 
 
 def merge_best(table: Table, batch: DataFrame, rank: Sequence[str], *, run_id: str | None = None) -> None:
@@ -144,6 +161,7 @@ def delete_insert(
     also_delete: DataFrame | None = None,
     keep: Sequence[str] = (),
     partitions: Collection[object] | None = None,
+    clustered: bool = False,
     run_id: str | None = None,
     absorbing: Sequence[Source] = (),
 ) -> None:
@@ -154,11 +172,11 @@ def delete_insert(
     keys saves the search through the others. `also_delete` is read several times, and is best staged.
     """
     if not table.exists:
-        table.replace(batch, run_id, absorbing)
+        table.replace(batch, run_id, absorbing, clustered=clustered)
         return
-    with staged(batch) as batch:
+    with staged(batch, dense=True) as batch:
         doomed = union_all(rows.select(*table.layout.key) for rows in (batch, also_delete) if rows is not None)
-        _replace_keys(table, doomed.distinct(), batch, keep, partitions, run_id, absorbing)
+        _replace_keys(table, doomed, batch, keep, partitions, clustered, run_id, absorbing)
 
 
 def synchronize(
@@ -179,12 +197,12 @@ def synchronize(
     if not table.exists:
         table.replace(current, run_id, absorbing)
         return
-    with staging() as stage:
+    with staging(dense=True) as stage:
         current, stored = stage(current), table.read() if among is None else having_keys(table.read(), among)
         compared = [name for name in current.columns if name not in ignore]
         stored = stored.unionByName(current.limit(0), allowMissingColumns=True)
         changed = stage(two_way_difference(stored, current, compared).select(*table.layout.key))
-        _replace_keys(table, changed, having_keys(current, changed), keep, None, run_id, absorbing)
+        _replace_keys(table, changed, having_keys(current, changed), keep, None, False, run_id, absorbing)
 
 
 def _replace_keys(
@@ -193,16 +211,28 @@ def _replace_keys(
     rows: DataFrame,
     keep: Sequence[str],
     partitions: Collection[object] | None,
+    clustered: bool,
     run_id: str | None,
     absorbing: Sequence[Source],
 ) -> None:
-    matches = having_keys(_near_keys(table, keys, partitions), keys)
-    files = [file for (file,) in matches.select("_file").distinct().collect()]
-    stored, rows, key = table.read_files(files), _conformed(rows, table), table.layout.key
-    if keep:
-        earlier = having_keys(stored, keys).groupBy(*key).agg(*(F.min(name).alias(name) for name in keep))
-        rows = _inheriting(rows, earlier, key, keep, F.lit(True))
-    _publish(table, files, having_keys(stored, keys, "left_anti"), rows, run_id, absorbing)
+    rows, key = _conformed(rows, table), table.layout.key
+    near = KeyFilter.of(keys).passing(_near_keys(table, keys, partitions))
+    wanted = KeyFilter.of(near.select(*key)).passing(keys).distinct()
+    with staged(having_keys(near, wanted).select(*key, *keep, "_file"), dense=True) as matches:
+        files = [file for (file,) in matches.select("_file").distinct().collect()]
+        staying, matched = table.read_files(files), matches.select(*key)
+        if files:
+            shared = KeyFilter.of(matched)
+            staying = _revised(table, staying, shared, lambda stored: having_keys(stored, matched, "left_anti"))
+            if keep:
+                earlier = matches.groupBy(*key).agg(*(F.min(name).alias(name) for name in keep))
+                rows = _revised(table, rows, shared, lambda some: _inheriting(some, earlier, key, keep, F.lit(True)))
+        _publish(table, files, staying, rows, clustered, run_id, absorbing)
+
+
+def _revised(table: Table, rows: DataFrame, keys: KeyFilter, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows after a `step` that concerns only some `keys`. If they were clustered, they still are."""
+    return keys.divert(rows, lambda some: table.layout.clustered(step(some)))
 
 
 def _same_key(key: Sequence[str]) -> Column:
@@ -253,6 +283,7 @@ def _publish(
     files: list[str],
     staying: DataFrame,
     arriving: DataFrame,
+    clustered: bool,
     run_id: str | None,
     absorbing: Sequence[Source],
 ) -> None:
@@ -260,7 +291,9 @@ def _publish(
     is_wider = set(arriving.columns) != set(table.schema.names)
     if files or is_wider or not arriving.isEmpty():
         is_scattered = bool(table.scattered_partitions(FOLDERS_PER_PARTITION))
-        loads = side_by_side(table.spark, table.write_load, [staying, arriving] if files else [arriving])
+        arriving = arriving if clustered else table.layout.clustered(arriving)
+        write = partial(table.write_load, clustered=True)
+        loads = side_by_side(table.spark, write, [staying, arriving] if files else [arriving])
         table.commit(loads, replacing=(), dropping=files, run_id=run_id, absorbing=absorbing)
         if is_scattered:
             table.compact(run_id, FOLDERS_PER_PARTITION)

@@ -1,16 +1,21 @@
 """Choosing each height's current delivery on narrow rows, so that documents, which are most of the bytes, stay put."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedupe import greatest_by
+from ledgerlake.operators.dedupe import first_by, greatest_by
+from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.joins import prefilter, prefilter_near
 from ledgerlake.plans.blocks import DELIVERY_RANK, block_versions
-from ledgerlake.plans.deliveries import block_documents, block_documents_of
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.plans.deliveries import block_documents, block_documents_of, inspect
+from ledgerlake.sources.scratch import Stage, materialize
 
 # These columns lead from a header back to the response that it was read from.
 _RESPONSE = ("partition_key", "block_number", "file_name", "digest")
+# All that is needed of a header to choose a document and fetch it.
+_LOCATION = ("block_id", "delivered_at", *_RESPONSE)
 # A task stores stretches of at most this many requested heights, and so writes to few dates.
 MAX_STRETCH = 10_000
 
@@ -23,29 +28,41 @@ def _digested(raw_blocks: DataFrame) -> DataFrame:
     return raw_blocks.withColumn("digest", F.xxhash64("payload"))
 
 
+def _from_files(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
+    """The responses of these files, and hardly any others."""
+    return KeyFilter.of(block_files.select("file_name")).passing(raw_blocks)
+
+
 def _headers_of(documents: DataFrame) -> DataFrame:
     return block_versions(documents, "partition_key", "block_number", "digest")
 
 
-def _located_headers(raw_blocks: DataFrame, block_files: DataFrame) -> tuple[DataFrame, int]:
-    """The current header of each height with its response, and how many heights there are.
+def _located_headers(
+    raw_blocks: DataFrame,
+    block_files: DataFrame,
+    columns: Sequence[str] = ("*",),
+    stage: Stage | None = None,
+    earliest: bool = False,
+) -> tuple[DataFrame, int]:
+    """The `columns` of each height's current or `earliest` header and response, and how many heights there are.
 
-    Texts have to be compared only where the latest file holds different documents of one height. That shows in
+    Texts have to be compared only where the chosen file holds different documents of one height. That shows in
     their digests, and only such files are read again.
     """
     raw_blocks = _digested(raw_blocks)
-    versions = without_documents(_headers_of(block_documents(raw_blocks, block_files)))
+    versions = without_documents(_headers_of(block_documents(raw_blocks, block_files))).select(*columns)
+    best, choose = ("min", first_by) if earliest else ("max", greatest_by)
     extremes = versions.groupBy("block_id").agg(
-        F.expr("max(struct(delivered_at, file_name, digest, struct(*) as header)) as high"),
-        F.expr("max(struct(delivered_at, file_name, ~digest as inverted)) as low"),
+        F.expr(f"{best}(struct(delivered_at, file_name, digest, struct(*) as header)) as high"),
+        F.expr(f"{best}(struct(delivered_at, file_name, ~digest as inverted)) as low"),
     )
-    leaders = materialize(extremes.selectExpr("high.header.*", "high.digest != ~low.inverted as is_tied"))
+    leaders = (stage or materialize)(extremes.selectExpr("high.header.*", "high.digest != ~low.inverted as is_tied"))
     n_heights, n_tied = leaders.selectExpr("count(*)", "count_if(is_tied)").first()
     headers, tied = leaders.where("not is_tied").drop("is_tied"), leaders.where("is_tied")
     if n_tied:
         files = tied.selectExpr("file_name", "delivered_at as inserted_timestamp").distinct()
         reread = _headers_of(block_documents_of(prefilter(raw_blocks, "file_name", files.select("file_name")), files))
-        winners = without_documents(greatest_by(reread, ["block_id"], DELIVERY_RANK))
+        winners = without_documents(choose(reread, ["block_id"], DELIVERY_RANK)).select(*columns)
         headers = headers.unionByName(winners.join(tied, "block_id", "left_semi"))
     return headers, n_heights
 
@@ -55,24 +72,38 @@ def block_headers(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
     return _located_headers(raw_blocks, block_files)[0].drop("partition_key", "block_number", "digest")
 
 
-def changed_headers(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFrame) -> DataFrame:
-    """The current headers whose document is not the one that the `stored` blocks have at that height."""
-    headers, _ = _located_headers(raw_blocks, block_files)
+def changed_blocks(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
+    """The `clustered_blocks` whose document is not the one that the `stored` blocks have at that height."""
+    headers, n_heights = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
     digests = prefilter_near(stored, "block_id", headers).selectExpr("block_id", "xxhash64(document) as digest")
-    return headers.join(digests, ["block_id", "digest"], "left_anti")
+    changed = stage(headers.join(digests, ["block_id", "digest"], "left_anti"))
+    return _with_documents(_behind(raw_blocks, changed), changed, n_heights)
 
 
-def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
+def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame, stage: Stage | None = None) -> DataFrame:
     """The rows of `silver_blocks` with a single shuffle of the documents, after which they can be stored as they lie.
 
+    The headers are kept by `stage`, or else for as long as the application lasts.
+    """
+    responses = _from_files(raw_blocks, block_files)
+    return _with_documents(responses, *_located_headers(responses, block_files, _LOCATION, stage))
+
+
+def _behind(raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
+    """The responses that these located headers were read from, and hardly any others."""
+    return KeyFilter.of(headers.select("file_name", "block_number")).passing(raw_blocks)
+
+
+def _with_documents(raw_blocks: DataFrame, headers: DataFrame, n_heights: int) -> DataFrame:
+    """The block behind each located header. Parsing it again costs less than shuffling whole headers would.
+
     Headers and responses are dealt out by stretches of heights within a partition, which also spreads the probes of
     block 0 over all partitions. Sorting then puts each header just before its response.
     """
-    headers, n_heights = _located_headers(raw_blocks, block_files)
     width = min(MAX_STRETCH, 1 + n_heights // (2 * raw_blocks.sparkSession.sparkContext.defaultParallelism))
-    wanted = headers.selectExpr(*_RESPONSE, "struct(* except (partition_key, block_number, digest)) as header")
+    wanted = headers.selectExpr(*_RESPONSE, "struct(delivered_at as inserted_timestamp) as header")
     rows = wanted.unionByName(_digested(raw_blocks), allowMissingColumns=True)
     rows = rows.withColumn("stretch", F.expr(f"block_number div {width}"))
     in_order = Window.partitionBy("stretch", *_RESPONSE).orderBy(F.isnull("header"))
     paired = rows.repartition("partition_key", "stretch").withColumn("header", F.lag("header").over(in_order))
-    return paired.where("header is not null").selectExpr("header.*", "payload as document")
+    return block_versions(inspect(paired.where("header is not null").select("header.*", "file_name", "payload")))

@@ -12,6 +12,8 @@ from ledgerlake.functions.documents import exact_text, from_exact_json
 from ledgerlake.functions.keys import surrogate_key
 from ledgerlake.functions.literals import in_coins
 from ledgerlake.operators.dedupe import first_by
+from ledgerlake.operators.filters import KeyFilter
+from ledgerlake.operators.periods import clustered_by_date
 
 ORIGIN = ("block_id", "block_timestamp", "tx_id")
 MESSAGES = ("fee_msg", "execution_msg", "deployment_msg", "owner_msg", "finalize_msg", "rejected_msg")
@@ -159,6 +161,24 @@ def fact_transactions(transactions: DataFrame, fees: DataFrame | None = None) ->
     return publish_transactions(settle(transactions, fees, "fee_raw", "fee_payer"))
 
 
+def fact_transactions_in_place(transactions: DataFrame, fees: DataFrame) -> DataFrame:
+    """The rows of `fact_transactions` from stored parents, clustered by date like them.
+
+    Nearly every transaction is included once, and has in `fees` just the payment that its own row spells out. That is
+    established on digests, and only the other transactions are shuffled with their message parts.
+    """
+    paid = "xxhash64(to_json(struct(block_timestamp, fee_raw, fee_payer)))"
+    digest = ("tx_id", "block_timestamp", f"if(fee_raw is null and fee_payer is null, 0, {paid}) as payment")
+    own = _with_payment(transactions).selectExpr(*digest, "false as is_fee")
+    irregular = KeyFilter.of_groups(
+        own.union(fees.selectExpr(*digest, "true as is_fee")),
+        ["tx_id"],
+        "count_if(is_fee) > 1 or count_if(not is_fee) > 1 or bit_xor(payment) != 0 or any(block_timestamp is null)",
+    )
+    settled = clustered_by_date(fact_transactions(irregular.passing(transactions), irregular.passing(fees)))
+    return publish_transactions(_with_payment(irregular.failing(transactions))).unionByName(settled)
+
+
 def transaction_outcomes(included: DataFrame) -> DataFrame:
     """The transaction fact from `inclusions`."""
     return publish_transactions(_settle_own_fees(included))

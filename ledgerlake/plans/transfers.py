@@ -1,5 +1,6 @@
 """Transfers of the coin and of registered tokens, decoded from the arguments of program calls."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -93,7 +94,7 @@ def nonnative_transfers(calls: DataFrame) -> DataFrame:
     return all_transfers(calls.where(F.col("program_id") == chain.TOKEN_PROGRAM))
 
 
-def fact_transfers(*transfer_tables: DataFrame) -> DataFrame:
+def fact_transfers(*transfer_tables: DataFrame, first: Callable[..., DataFrame] = first_by) -> DataFrame:
     """One row per transition id over all given transfers, from the highest block that includes it."""
     identified = union_all(
         transfers.where("transition_id is not null").selectExpr(
@@ -113,5 +114,5 @@ def fact_transfers(*transfer_tables: DataFrame) -> DataFrame:
         )
         for transfers in transfer_tables
     )
-    latest = first_by(identified, ["transition_id"], [F.desc("block_id")])
+    latest = first(identified, ["transition_id"], [F.desc("block_id")])
     return latest.withColumn("fact_transfers_id", surrogate_key("tx_id", "transition_id", "transfer_type"))

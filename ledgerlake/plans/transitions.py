@@ -4,6 +4,8 @@ Stored tables keep a call's `inputs` and `outputs` as JSON text. Transfers, toke
 decoded calls, in which both are lists of (type, value).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,12 @@ def silver_transitions(transactions: DataFrame) -> DataFrame:
     return calls.withColumn("transitions_id", surrogate_key("tx_id", "transition_id"))
 
 
-def fact_transitions(transitions: DataFrame) -> DataFrame:
+def fact_transitions(transitions: DataFrame, first: Callable[..., DataFrame] = first_by) -> DataFrame:
     """One row per transition id, from the highest block that includes it."""
     identified = transitions.where("transition_id is not null").selectExpr(
         *ORIGIN, "index", "transition_id", "succeeded", "type", "program_id", "function", "inputs", "outputs"
     )
-    latest = first_by(identified, ["transition_id"], [F.desc("block_id")])
+    latest = first(identified, ["transition_id"], [F.desc("block_id")])
     return latest.withColumn("fact_transitions_id", surrogate_key("transition_id"))
 
 

@@ -32,6 +32,10 @@ class Layout:
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows that have their folder columns, shuffled so that each task holds only a few partitions."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
 
 def by_date(date_column: str, time_column: str, *key: str, **options) -> Layout:
     """A folder per date of `time_column`, named `date_column`."""

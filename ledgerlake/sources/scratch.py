@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.folders import TemporaryFolder
 
+Stage = Callable[[DataFrame], DataFrame]
+
+# JSON text takes about half the room under Zstandard that it does under Snappy. Row groups are smaller to match,
+# so that a file still splits into tasks of a moderate size.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 6, "parquet.block.size": 32 << 20}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -26,9 +32,9 @@ def work_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: TemporaryFolder, dense: bool = False) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(DENSE_PARQUET if dense else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -64,17 +70,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for a copy that is needed only inside the block."""
+def staged(rows: DataFrame, dense: bool = False) -> Iterator[DataFrame]:
+    """Like `materialize`, for a copy that is needed only inside the block. Bulky rows are best written `dense`."""
     folder = work_folder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, dense)
     finally:
         folder.discard()
 
 
 @contextmanager
-def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(dense: bool = False) -> Iterator[Stage]:
     """A function that stages any number of frames until the block ends."""
     with ExitStack() as copies:
-        yield lambda rows: copies.enter_context(staged(rows))
+        yield lambda rows: copies.enter_context(staged(rows, dense))

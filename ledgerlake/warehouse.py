@@ -88,12 +88,9 @@ class Warehouse:
             sources.append(source)
             return source.read()
 
-        table, model = self.table(name), MODELS[name]
-        if model.for_storage and all(map(self.is_view, model.parents)):
-            load = table.write_load(run.stamp(self._build(model.for_storage, read)), clustered=True)
-        else:
-            load = table.write_load(run.stamp(self._derive(name, read)), clustered=self._stays_clustered(name))
-        table.commit([load], replacing=None, run_id=run.id, absorbing=sources)
+        table = self.table(name)
+        rows, clustered = self._derive_for_storage(name, read)
+        table.replace(run.stamp(rows), run.id, sources, clustered=clustered)
 
     def upsert(self, name: str, run: Run, overlap: timedelta | None = None, scope: Scope | None = None) -> None:
         """Merge into a table what has changed in its stored parents. An absent, empty or keyless one is rebuilt.
@@ -120,8 +117,9 @@ class Warehouse:
             changes = source.unseen_by(table)
             return changes.where(F.col("modified_timestamp") >= timestamp(mark)) if mark else changes
 
-        batch = run.stamp(self._derive(name, read_changes))
-        merge(table, batch, scope=scope, rank=MODELS[name].rank, check_keys=False, run_id=run.id, absorbing=sources)
+        batch, clustered = self._derive_for_storage(name, read_changes)
+        options = {"scope": scope, "rank": MODELS[name].rank, "check_keys": False, "clustered": clustered}
+        merge(table, run.stamp(batch), run_id=run.id, absorbing=sources, **options)
 
     def _replace_changed_dates(self, table: Table, run: Run) -> None:
         sources = [self.table(name) for name in self._sources_of(table.name)]
@@ -154,6 +152,15 @@ class Warehouse:
     def _derive(self, name: str, read: Callable[[Table], DataFrame]) -> DataFrame:
         return self._build(self._model(name), read)
 
+    def _derive_for_storage(self, name: str, read: Callable[[Table], DataFrame]) -> tuple[DataFrame, bool]:
+        """A table's rows by the way that shuffles least, and whether they can be written as they lie."""
+        model = MODELS[name]
+        if model.for_storage and all(map(self.is_view, model.parents)):
+            return self._build(model.for_storage, read), True
+        if model.in_place and all(self.table(parent).exists for parent in model.parents):
+            return self._build(replace(model, build=model.in_place), read), True
+        return self._derive(name, read), self._stays_clustered(name)
+
     def _build(self, model: Model, read: Callable[[Table], DataFrame]) -> DataFrame:
         return model.build(*(self._rows(parent, read) for parent in model.parents), *map(self.rows, model.lookups))
 
