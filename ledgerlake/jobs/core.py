@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
-from ledgerlake.jobs.ingest import OVERLAP, documents_in
+from ledgerlake.jobs.ingest import OVERLAP, blocks_in, documents_in
 from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import from_earliest_date, high_water_mark, merge
@@ -15,7 +15,7 @@ from ledgerlake.plans.transactions import fact_transactions, publish_transaction
 from ledgerlake.plans.worklist import missed_deliveries
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
-from ledgerlake.sources.scratch import staged
+from ledgerlake.sources.scratch import staged, staging
 from ledgerlake.sources.tables import Table
 from ledgerlake.warehouse import Warehouse
 
@@ -80,8 +80,9 @@ def load_blocks(warehouse: Warehouse, run: Run, lookback_days: int = deliveries.
         return
     recent = deliveries.recent_registrations(warehouse.rows("block_files"), run.time, lookback_days)
     written = recent.groupBy("file_name").agg(F.max("inserted_timestamp").alias("inserted_timestamp"))
-    documents = documents_in(warehouse.inputs, written.where(F.col("inserted_timestamp") >= timestamp(mark)))
-    merge(table, run.stamp(blocks.silver_blocks(documents)), check_keys=False, run_id=run.id)
+    with staging(dense=True) as stage:
+        batch = blocks_in(warehouse.inputs, written.where(F.col("inserted_timestamp") >= timestamp(mark)), stage)
+        merge(table, run.stamp(batch), check_keys=False, clustered=True, run_id=run.id)
 
 
 def load_missed_blocks(warehouse: Warehouse, run: Run) -> DataFrame:

@@ -9,11 +9,11 @@ from ledgerlake.functions.times import EPOCH, timestamp
 from ledgerlake.operators.joins import prefilter
 from ledgerlake.operators.sequences import as_spans, missing_ranges
 from ledgerlake.operators.upsert import high_water_mark, merge_best
-from ledgerlake.plans import deliveries, worklist
+from ledgerlake.plans import deliveries, headers, worklist
 from ledgerlake.runs import Run
 from ledgerlake.sources.inputs import ARRIVAL_COLUMNS, Inputs
 from ledgerlake.sources.layouts import Layout
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import Stage, materialize
 from ledgerlake.sources.tables import Progress, Table
 from ledgerlake.warehouse import Warehouse
 
@@ -44,6 +44,12 @@ def documents_in(inputs: Inputs, files: DataFrame) -> DataFrame:
     return deliveries.block_documents_of(responses_near(inputs, files), files)
 
 
+def blocks_in(inputs: Inputs, files: DataFrame, stage: Stage) -> DataFrame:
+    """The rows of `silver_blocks` from a few files, ranked by their `inserted_timestamp` and clustered for storing."""
+    registrations = files.selectExpr("file_name", "inserted_timestamp as registered_on")
+    return headers.clustered_blocks(responses_near(inputs, files), registrations, stage)
+
+
 def documents_new_to(table: Table, inputs: Inputs) -> DataFrame:
     """The documents of files registered since the table's latest `delivered_at`; all if the table is empty."""
     mark = high_water_mark(table, "delivered_at", OVERLAP)

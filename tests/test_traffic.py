@@ -38,3 +38,11 @@ def test_a_rollback_shuffles_new_documents_once_and_leaves_their_stored_neighbou
     assert 11 < blocks_shuffled(forks.roll_back_forks, warehouse, SECOND) < 20
     expected = [(height, "successor" if height == 7 else f"tx{height}") for height in range(40)]
     assert rows_of(warehouse.rows("fact_transactions"), "block_id", "tx_id") == expected
+
+
+def test_an_incremental_load_shuffles_only_its_own_documents_and_those_once(warehouse_of, blocks_shuffled):
+    warehouse = warehouse_of(*EARLY, *LATER)
+    core.rebuild_layers(warehouse.as_of(FIRST.time), FIRST, LAYERS)
+    assert blocks_shuffled(core.load_blocks, warehouse, SECOND) < 15
+    assert all(blocks_shuffled(warehouse.upsert, name, SECOND) < 1 for (name,) in LAYERS[1:])
+    assert warehouse.rows("fact_transactions").count() == 40
