@@ -66,8 +66,13 @@ def gold_heights(warehouse: Warehouse) -> DataFrame:
 
 def movements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that were "inserted", "withdrawn" or "moved" to another block between two `gold_heights`."""
-    old, new = before.withColumnRenamed("block_id", "old_block_id"), after.withColumnRenamed("block_id", "new_block_id")
-    changed = old.join(new, ["table_name", "row_id"], "full").where("not old_block_id <=> new_block_id")
+    key = ["table_name", "row_id"]
+    both = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+    differs = "every(is_new) = any(is_new) or min(block_id) != max(block_id) or any(block_id is null)"
+    differing = KeyFilter.of_groups(both, key, differs)
+    old = differing.passing(before).withColumnRenamed("block_id", "old_block_id")
+    new = differing.passing(after).withColumnRenamed("block_id", "new_block_id")
+    changed = old.join(new, key, "full").where("not old_block_id <=> new_block_id")
     action = "if(old_block_id is null, 'inserted', if(new_block_id is null, 'withdrawn', 'moved')) as action"
     return changed.selectExpr("table_name", "row_id", action, "old_block_id", "new_block_id")
 

@@ -89,6 +89,13 @@ def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame, stage: Stage
     return _with_documents(responses, *_located_headers(responses, block_files, _LOCATION, stage))
 
 
+def first_blocks(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
+    """Like `clustered_blocks`, with each height as it was first delivered: the chain before any replacement."""
+    files = block_files.groupBy("file_name").agg(F.min("registered_on").alias("registered_on"))
+    headers, n_heights = _located_headers(raw_blocks, files, _LOCATION, earliest=True)
+    return _with_documents(_behind(raw_blocks, headers), headers, n_heights)
+
+
 def _behind(raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
     """The responses that these located headers were read from, and hardly any others."""
     return KeyFilter.of(headers.select("file_name", "block_number")).passing(raw_blocks)

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlake.jobs import core, forks
+from ledgerlake.plans import headers
 from ledgerlake.runs import Run
 from tests.builders import block, delivery, march, payment, rows_of, transaction
 from tests.traffic import NO_BROADCASTS, bytes_shuffled, noise
@@ -46,3 +47,27 @@ def test_an_incremental_load_shuffles_only_its_own_documents_and_those_once(ware
     assert blocks_shuffled(core.load_blocks, warehouse, SECOND) < 15
     assert all(blocks_shuffled(warehouse.upsert, name, SECOND) < 1 for (name,) in LAYERS[1:])
     assert warehouse.rows("fact_transactions").count() == 40
+
+
+def test_first_documents_are_the_earliest_then_the_least_and_are_shuffled_once(warehouse_of, blocks_shuffled):
+    tied = [delivery(block(50, None, block_hash=name), march(2)) for name in "bac"]
+    deliveries = [*EARLY, *tied, delivery(block(7, None, block_hash="successor"), march(5))]
+    warehouse = warehouse_of(*deliveries, block_files=[*deliveries, EARLY[0] | {"registered_on": march(9)}])
+
+    def read():
+        blocks = headers.first_blocks(warehouse.rows("raw_blocks"), warehouse.rows("block_files"))
+        hashes = [row[1] for row in rows_of(blocks, "block_id", "block_hash", "document")]
+        assert hashes == [*(f"hash{height}" for height in range(30)), "a"]
+
+    assert blocks_shuffled(read) < 40
+
+
+def test_ids_that_stay_in_their_block_are_compared_by_digest(spark, blocks_shuffled):
+    def heights(*rows):
+        staying = [("facts", noise(height, BULK), height) for height in range(10)]
+        return spark.createDataFrame([*staying, *rows], "table_name string, row_id string, block_id bigint")
+
+    before, after = heights(("facts", "a", 1), ("facts", "b", 1)), heights(("facts", "b", 2), ("facts", "c", 2))
+    moved = forks.movements(before, after)
+    assert blocks_shuffled(moved.collect) < 1
+    assert rows_of(moved, "row_id", "action") == [("a", "withdrawn"), ("b", "moved"), ("c", "inserted")]
