@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.times import hour_of
 from ledgerlake.jobs.metrics import BY_BLOCK, BY_HOUR
+from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.joins import lookup, prefilter, union_all
 from ledgerlake.operators.periods import since
-from ledgerlake.operators.upsert import FOLDERS_PER_PARTITION, delete_insert, high_water_mark, merge_best
-from ledgerlake.plans.blocks import DELIVERY_RANK, block_versions
-from ledgerlake.plans.deliveries import block_documents
+from ledgerlake.operators.upsert import FOLDERS_PER_PARTITION, delete_insert, high_water_mark, merge
+from ledgerlake.plans.blocks import DELIVERY_RANK
+from ledgerlake.plans.headers import clustered_blocks
 from ledgerlake.plans.metrics import HOUR, tx_metrics_hourly
 from ledgerlake.plans.transactions import inclusions, transaction_outcomes
 from ledgerlake.plans.transfers import all_transfers
@@ -42,8 +43,10 @@ def follow_blocks(
     def apply(batch: DataFrame, run: Run) -> None:
         blocks = warehouse.table("silver_blocks")
         if not blocks.has_run(run.id):
-            versions = block_versions(block_documents(batch, registrations_of(warehouse, batch)))
-            merge_best(blocks, run.stamp(versions), DELIVERY_RANK, run_id=run.id)
+            with staging(dense=True) as stage:
+                best = run.stamp(clustered_blocks(batch, registrations_of(warehouse, batch), stage))
+                options = {"rank": DELIVERY_RANK, "replace_ties": False, "check_keys": False, "clustered": True}
+                merge(blocks, best, run_id=run.id, **options)
         for follower in followers:
             follower(warehouse, run)
 
@@ -80,14 +83,14 @@ def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | Non
     metrics = warehouse.table("live_tx_metrics_hourly", BY_HOUR)
     changed, dates = blocks.unseen_by(included), blocks.partitions_unseen_by(included)
 
-    # Each small set is staged, so that Spark sees its size and filters the stored rows without shuffling them.
-    with staging() as stage:
+    with staging(dense=True) as stage:
         heights, added = stage(changed.select("block_id")), stage(inclusions(changed))
         if included.exists:
-            withdrawn = included.read(dates).join(heights, "block_id", "left_semi")
+            withdrawn = KeyFilter.exactly(heights, "block_id").passing(included.read(dates))
             moved = stage(withdrawn.select("tx_id").union(added.select("tx_id")).distinct())
             dates |= _dates_including(index, moved)
-            before = stage(lookup(included.read(dates), moved, "tx_id", "left_semi").drop("block_date"))
+            candidates = KeyFilter.of(moved).passing(included.read(dates))
+            before = stage(lookup(candidates, moved, "tx_id", "left_semi").drop("block_date"))
             after = before.join(heights, "block_id", "left_anti").unionByName(added)
             delete_insert(settled, transaction_outcomes(after), also_delete=moved, partitions=dates, run_id=run.id)
         else:

@@ -5,6 +5,7 @@ import pytest
 from ledgerlake.jobs import core, forks
 from ledgerlake.plans import headers
 from ledgerlake.runs import Run
+from ledgerlake.streaming.blocks import follow_blocks
 from tests.builders import block, delivery, march, payment, rows_of, transaction
 from tests.traffic import NO_BROADCASTS, bytes_shuffled, noise
 
@@ -71,3 +72,11 @@ def test_ids_that_stay_in_their_block_are_compared_by_digest(spark, blocks_shuff
     moved = forks.movements(before, after)
     assert blocks_shuffled(moved.collect) < 1
     assert rows_of(moved, "row_id", "action") == [("a", "withdrawn"), ("b", "moved"), ("c", "inserted")]
+
+
+def test_a_stream_shuffles_arriving_documents_once_and_no_stored_ones(warehouse_of, blocks_shuffled):
+    warehouse_of(*EARLY).rebuild("silver_blocks", FIRST)
+    warehouse = warehouse_of(*LATER)
+    responses = warehouse.inputs.stream("raw_blocks")
+    assert blocks_shuffled(lambda: follow_blocks(warehouse, responses).awaitTermination()) < 15
+    assert warehouse.rows("silver_blocks").count() == 40
