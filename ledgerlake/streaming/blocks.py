@@ -63,9 +63,12 @@ def replace_transfers(warehouse: Warehouse, run: Run) -> None:
 
 
 def _replace_blocks(table: Table, rows: DataFrame, heights: DataFrame, blocks: Table, run: Run) -> None:
-    """A changed block's old rows can only lie on a date on which the block table has changed."""
+    """A changed block's old rows can only lie on a date on which the block table has changed.
+
+    The new `rows` are unnested from stored blocks, so they already lie by date.
+    """
     dates = blocks.partitions_unseen_by(table)
-    delete_insert(table, rows, also_delete=heights, partitions=dates, run_id=run.id, absorbing=[blocks])
+    delete_insert(table, rows, also_delete=heights, partitions=dates, clustered=True, run_id=run.id, absorbing=[blocks])
 
 
 def correct_hourly_metrics(warehouse: Warehouse, run: Run, as_of: datetime | None = None) -> None:

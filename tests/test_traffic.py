@@ -5,7 +5,7 @@ import pytest
 from ledgerlake.jobs import core, forks
 from ledgerlake.plans import headers
 from ledgerlake.runs import Run
-from ledgerlake.streaming.blocks import follow_blocks
+from ledgerlake.streaming.blocks import follow_blocks, replace_transfers
 from tests.builders import block, delivery, march, payment, rows_of, transaction
 from tests.traffic import NO_BROADCASTS, bytes_shuffled, noise
 
@@ -80,3 +80,11 @@ def test_a_stream_shuffles_arriving_documents_once_and_no_stored_ones(warehouse_
     responses = warehouse.inputs.stream("raw_blocks")
     assert blocks_shuffled(lambda: follow_blocks(warehouse, responses).awaitTermination()) < 15
     assert warehouse.rows("silver_blocks").count() == 40
+
+
+def test_live_transfers_are_stored_as_they_are_decoded(warehouse_of, blocks_shuffled):
+    warehouse = warehouse_of(*EARLY, *LATER)
+    for run in (FIRST, SECOND):
+        core.load_blocks(warehouse, run)
+        assert blocks_shuffled(replace_transfers, warehouse, run) < 1
+    assert warehouse.rows("live_transfers").count() == 40
