@@ -1,5 +1,8 @@
 """How often jobs shuffle documents and message parts once no table is small enough to broadcast."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.jobs import core, forks
@@ -88,3 +91,10 @@ def test_live_transfers_are_stored_as_they_are_decoded(warehouse_of, blocks_shuf
         core.load_blocks(warehouse, run)
         assert blocks_shuffled(replace_transfers, warehouse, run) < 1
     assert warehouse.rows("live_transfers").count() == 40
+
+
+def test_stored_documents_are_densely_compressed(warehouse_of):
+    warehouse = warehouse_of(*LATER)
+    warehouse.rebuild("silver_blocks", SECOND)
+    footers = [pq.read_metadata(urlparse(url).path) for url in warehouse.rows("silver_blocks").inputFiles()]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
