@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
 from ledgerlake.jobs.ingest import OVERLAP, blocks_in, documents_in
-from ledgerlake.operators.joins import lookup, union_all
+from ledgerlake.operators.filters import KeyFilter
+from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import from_earliest_date, high_water_mark, merge
 from ledgerlake.plans import blocks, deliveries
-from ledgerlake.plans.transactions import fact_transactions, publish_transactions, settle
+from ledgerlake.plans.transactions import fact_transactions_in_place, publish_transactions, settle
 from ledgerlake.plans.worklist import missed_deliveries
 from ledgerlake.runs import Run
 from ledgerlake.session import side_by_side
@@ -116,15 +117,17 @@ def merge_late_fees(table: Table, transactions: DataFrame, fees: DataFrame, run:
     """
     mark = high_water_mark(table, overlap=OVERLAP)
     if mark is None:
-        merge(table, run.stamp(fact_transactions(transactions, fees)), check_keys=False, run_id=run.id)
+        facts = run.stamp(fact_transactions_in_place(transactions, fees))
+        merge(table, facts, check_keys=False, clustered=True, run_id=run.id)
         return
     is_new = F.col("modified_timestamp") >= timestamp(mark)
     new_rows = union_all(source.where(is_new).select("tx_id", "block_timestamp") for source in (transactions, fees))
     with staged(new_rows.groupBy("tx_id").agg(F.to_date(F.min("block_timestamp")).alias("day"))) as changes:
         earliest_date = changes.agg(F.min("day").cast("timestamp_ntz")).first()[0]
         # A higher block can carry an earlier time, so inclusions are looked up by id; fees can be cut off by date.
-        candidates = lookup(transactions, changes, "tx_id", "left_semi")
-        recent_fees = since(fees, earliest_date).withColumn("fee_is_new", is_new)
-        settled = settle(candidates, recent_fees, "fee_raw", "fee_payer", "fee_is_new")
+        # An id that passes the filter by chance has no new row, and is dropped with the other unchanged ones.
+        candidates = KeyFilter.of(changes.select("tx_id"))
+        recent_fees = candidates.passing(since(fees, earliest_date)).withColumn("fee_is_new", is_new)
+        settled = settle(candidates.passing(transactions), recent_fees, "fee_raw", "fee_payer", "fee_is_new")
         changed = publish_transactions(settled.where(is_new | F.col("fee_is_new")))
         merge(table, run.stamp(changed), check_keys=False, run_id=run.id)

@@ -98,3 +98,13 @@ def test_stored_documents_are_densely_compressed(warehouse_of):
     warehouse.rebuild("silver_blocks", SECOND)
     footers = [pq.read_metadata(urlparse(url).path) for url in warehouse.rows("silver_blocks").inputFiles()]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_late_fee_shuffles_only_its_own_transaction(warehouse_of, blocks_shuffled):
+    warehouse = warehouse_of(*EARLY)
+    core.rebuild_layers(warehouse, Run.at(march(3)), LAYERS[:2])
+    table, fees = warehouse.table("fact_transactions"), warehouse.rows("transitions_fee")
+    prompt, late = Run.at(march(3)).stamp(fees.where("block_id != 7")), SECOND.stamp(fees.where("block_id = 7"))
+    for run, loaded, fee in ((FIRST, prompt, 0), (SECOND, prompt.union(late), 1)):
+        assert blocks_shuffled(core.merge_late_fees, table, warehouse.rows("silver_transactions"), loaded, run) < 10
+        assert rows_of(table.read(), "block_id", "fee_raw") == [(n, fee if n == 7 else 1) for n in range(30)]
