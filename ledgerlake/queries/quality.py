@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs import audit, core, noncore
+from ledgerlake.jobs import audit, core, forks, noncore
 from ledgerlake.jobs.checks import run_check, run_suite, store_failures, summarize
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.prices import CANDLE_KEY
@@ -207,9 +207,15 @@ def completeness_transitions(spark: SparkSession, folder: str, as_of: datetime =
 
 
 def _audited_at(spark: SparkSession, folder: str, run_times: Sequence[datetime]) -> Warehouse:
+    """Audit at successive times. The audited tables are built once, and then kept equal to a rebuild."""
     warehouse = prepared(spark, folder)
     for run in map(Run.at, run_times):
-        audit.run_audits(warehouse.as_of(run.time).holding("silver_blocks", "silver_transactions"), run)
+        visible = warehouse.as_of(run.time)
+        if warehouse.is_view("silver_blocks"):
+            core.rebuild_layers(visible, run, (["silver_blocks"], ["silver_transactions"]))
+        else:
+            forks.roll_back_forks(visible, run)
+        audit.run_audits(visible, run)
     return warehouse
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlake.jobs import core, forks
 from ledgerlake.plans import headers
+from ledgerlake.queries import quality
 from ledgerlake.runs import Run
 from ledgerlake.streaming.blocks import follow_blocks, replace_transfers
 from tests.builders import block, delivery, march, payment, rows_of, transaction
@@ -108,3 +109,8 @@ def test_a_late_fee_shuffles_only_its_own_transaction(warehouse_of, blocks_shuff
     for run, loaded, fee in ((FIRST, prompt, 0), (SECOND, prompt.union(late), 1)):
         assert blocks_shuffled(core.merge_late_fees, table, warehouse.rows("silver_transactions"), loaded, run) < 10
         assert rows_of(table.read(), "block_id", "fee_raw") == [(n, fee if n == 7 else 1) for n in range(30)]
+
+
+def test_successive_audits_shuffle_each_document_once(warehouse_of, blocks_shuffled):
+    inputs = warehouse_of(*EARLY, *LATER).inputs
+    assert 40 < blocks_shuffled(quality.completeness_history_run, inputs.spark, inputs.folder, RUN_TIMES) < 50
