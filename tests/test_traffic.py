@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake.jobs import core, forks
 from ledgerlake.plans import headers
-from ledgerlake.queries import quality
+from ledgerlake.queries import quality, runs
 from ledgerlake.runs import Run
 from ledgerlake.streaming.blocks import follow_blocks, replace_transfers
 from tests.builders import block, delivery, march, payment, rows_of, transaction
@@ -114,3 +114,8 @@ def test_a_late_fee_shuffles_only_its_own_transaction(warehouse_of, blocks_shuff
 def test_successive_audits_shuffle_each_document_once(warehouse_of, blocks_shuffled):
     inputs = warehouse_of(*EARLY, *LATER).inputs
     assert 40 < blocks_shuffled(quality.completeness_history_run, inputs.spark, inputs.folder, RUN_TIMES) < 50
+
+
+def test_a_full_refresh_shuffles_each_document_once_and_no_message_part(warehouse_of, blocks_shuffled):
+    inputs = warehouse_of(*EARLY, *LATER).inputs
+    assert 40 < blocks_shuffled(runs.core_full_refresh, inputs.spark, inputs.folder, SECOND.time) < 50
