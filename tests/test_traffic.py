@@ -119,3 +119,8 @@ def test_successive_audits_shuffle_each_document_once(warehouse_of, blocks_shuff
 def test_a_full_refresh_shuffles_each_document_once_and_no_message_part(warehouse_of, blocks_shuffled):
     inputs = warehouse_of(*EARLY, *LATER).inputs
     assert 40 < blocks_shuffled(runs.core_full_refresh, inputs.spark, inputs.folder, SECOND.time) < 50
+
+
+def test_following_audit_failures_shuffles_each_document_once(warehouse_of, blocks_shuffled):
+    inputs = warehouse_of(*EARLY, *LATER).inputs
+    assert 40 < blocks_shuffled(quality.audit_findings_run, inputs.spark, inputs.folder, RUN_TIMES) < 50
