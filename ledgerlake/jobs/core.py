@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
-from ledgerlake.jobs.ingest import OVERLAP, blocks_in, documents_in
+from ledgerlake.jobs.ingest import OVERLAP, blocks_in
 from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import from_earliest_date, high_water_mark, merge
-from ledgerlake.plans import blocks, deliveries
+from ledgerlake.plans import deliveries
 from ledgerlake.plans.transactions import fact_transactions_in_place, publish_transactions, settle
 from ledgerlake.plans.worklist import missed_deliveries
 from ledgerlake.runs import Run
@@ -93,10 +93,11 @@ def load_missed_blocks(warehouse: Warehouse, run: Run) -> DataFrame:
     """
     warehouse.require("blocks_complete", "silver_blocks")
     table, repair = warehouse.table("silver_blocks"), Run(run.time, f"{run.id}-missed")
-    with staged(missed_deliveries(table.read(), *map(warehouse.rows, ("blocks_complete", "block_files")))) as missed:
+    with staging(dense=True) as stage:
+        missed = stage(missed_deliveries(table.read(), *map(warehouse.rows, ("blocks_complete", "block_files"))))
         files = missed.groupBy("file_name").agg(F.max("delivered_at").alias("inserted_timestamp"))
-        current = blocks.silver_blocks(documents_in(warehouse.inputs, files)).join(missed, "block_id", "left_semi")
-        merge(table, repair.stamp(current), check_keys=False, run_id=repair.id)
+        current = KeyFilter.exactly(missed, "block_id").passing(blocks_in(warehouse.inputs, files, stage))
+        merge(table, repair.stamp(current), check_keys=False, clustered=True, run_id=repair.id)
     return table.read().where(F.col("run_id") == repair.id)
 
 

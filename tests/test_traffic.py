@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake.jobs import core, forks
 from ledgerlake.plans import headers
-from ledgerlake.queries import quality, runs
+from ledgerlake.queries import incremental, quality, runs
 from ledgerlake.runs import Run
 from ledgerlake.streaming.blocks import follow_blocks, replace_transfers
 from tests.builders import block, delivery, march, payment, rows_of, transaction
@@ -124,3 +124,10 @@ def test_a_full_refresh_shuffles_each_document_once_and_no_message_part(warehous
 def test_following_audit_failures_shuffles_each_document_once(warehouse_of, blocks_shuffled):
     inputs = warehouse_of(*EARLY, *LATER).inputs
     assert 40 < blocks_shuffled(quality.audit_findings_run, inputs.spark, inputs.folder, RUN_TIMES) < 50
+
+
+def test_a_repair_shuffles_only_the_missed_documents(spark, warehouse_of, blocks_shuffled):
+    missed, repaired = bulky(50, march(5, 1), last_modified=march(2)), []
+    folder = warehouse_of(*EARLY, missed).inputs.folder
+    assert blocks_shuffled(lambda: repaired.append(incremental.late_files_repair(spark, folder, RUN_TIMES))) < 40
+    assert rows_of(*repaired, "block_id") == [(50,)]
