@@ -12,6 +12,7 @@ from ledgerlake.jobs.checks import store_failures
 from ledgerlake.operators.compare import two_way_difference
 from ledgerlake.operators.upsert import DuplicateKeyError, merge
 from ledgerlake.plans.exchange import with_swap_key
+from ledgerlake.plans.headers import block_headers, clustered_blocks
 from ledgerlake.plans.prices import CANDLE_PRICES
 from ledgerlake.queries.common import AS_OF, RUN_TIMES, prepared
 from ledgerlake.queries.exchange import with_calls
@@ -43,7 +44,9 @@ def compare_incremental_to_full(
 ) -> DataFrame:
     """Where the incrementally kept blocks, optionally filtered, have drifted from a full rebuild."""
     warehouse = _with_blocks_loaded(spark, folder, run_times)
-    rebuilt = warehouse.derive("silver_blocks").where(where or "true")
+    needs_documents = any("document" in text.lower() for text in (*columns, where or ""))
+    rebuild = clustered_blocks if needs_documents else block_headers
+    rebuilt = rebuild(warehouse.rows("raw_blocks"), warehouse.rows("block_files")).where(where or "true")
     drift = two_way_difference(warehouse.rows("silver_blocks"), rebuilt, columns, where)
     return store_failures(warehouse, Run.at(run_times[-1]), "block_drift", drift)
 

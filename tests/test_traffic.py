@@ -131,3 +131,14 @@ def test_a_repair_shuffles_only_the_missed_documents(spark, warehouse_of, blocks
     folder = warehouse_of(*EARLY, missed).inputs.folder
     assert blocks_shuffled(lambda: repaired.append(incremental.late_files_repair(spark, folder, RUN_TIMES))) < 40
     assert rows_of(*repaired, "block_id") == [(50,)]
+
+
+@pytest.mark.parametrize("column, most", [("block_hash", 40), ("document", 130)])
+def test_a_comparison_fetches_documents_only_to_compare_them(spark, warehouse_of, blocks_shuffled, column, most):
+    folder = warehouse_of(*EARLY, bulky(50, march(5))).inputs.folder
+
+    def compare():
+        drift = incremental.compare_incremental_to_full(spark, folder, [FIRST.time], ["block_id", column])
+        assert rows_of(drift, "which_diff", "block_id") == [("in_expected_not_in_actual", 50)]
+
+    assert blocks_shuffled(compare) < most
