@@ -142,3 +142,8 @@ def test_a_comparison_fetches_documents_only_to_compare_them(spark, warehouse_of
         assert rows_of(drift, "which_diff", "block_id") == [("in_expected_not_in_actual", 50)]
 
     assert blocks_shuffled(compare) < most
+
+
+def test_keeping_blocks_by_a_high_water_mark_shuffles_each_document_once(warehouse_of, blocks_shuffled):
+    inputs = warehouse_of(*EARLY, *LATER).inputs
+    assert 40 < blocks_shuffled(incremental.blocks_incremental, inputs.spark, inputs.folder, RUN_TIMES) < 50
