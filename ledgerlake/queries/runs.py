@@ -83,8 +83,7 @@ def core_incremental_run(spark: SparkSession, folder: str, run_times: Sequence[d
 
 def noncore_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the non-core job on freshly stored core tables, and give each mart's rows and span of time."""
-    facts = ["fact_blocks", "fact_transactions", "fact_transitions"]
-    warehouse = prepared(spark, folder, ["silver_blocks"], facts, ["dim_token_registrations"], as_of=as_of)
+    warehouse = prepared(spark, folder, *CORE_BELOW_NONCORE, as_of=as_of)
     noncore.run_noncore(warehouse, Run.at(as_of))
     times = {name: warehouse.rows(name).selectExpr(f"{time} as moment") for name, time in NONCORE_TIME_COLUMNS.items()}
     return per_table(times, "count(is_row) as row_count", "min(moment) as first_time", "max(moment) as last_time")

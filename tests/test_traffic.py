@@ -147,3 +147,8 @@ def test_a_comparison_fetches_documents_only_to_compare_them(spark, warehouse_of
 def test_keeping_blocks_by_a_high_water_mark_shuffles_each_document_once(warehouse_of, blocks_shuffled):
     inputs = warehouse_of(*EARLY, *LATER).inputs
     assert 40 < blocks_shuffled(incremental.blocks_incremental, inputs.spark, inputs.folder, RUN_TIMES) < 50
+
+
+def test_the_core_below_the_marts_is_built_with_one_shuffle_of_the_documents(warehouse_of, blocks_shuffled):
+    inputs = warehouse_of(*EARLY, *LATER).inputs
+    assert 40 < blocks_shuffled(runs.noncore_run, inputs.spark, inputs.folder, SECOND.time) < 50
