@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import mix
-from ledgerlake.llm.frames import ROW_KEY, join_on, keyed_texts, map_batches, row_key, stepwise, unused_name, valid_text
+from ledgerlake.llm.frames import ROW_KEY, keyed_texts, map_batches, stepwise, unused_name, valid_text
+from ledgerlake.llm.sieve import join_affected, may_be_among
 from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 1) ->
             repeats = repeats.union(stage(_near_repeats(suspects, max_edits)))
         places = F.sort_array(F.collect_set("place")).alias("removed_lines")
         removed = materialize(repeats.groupBy(*ROW_KEY).agg(places))
-    return _without_lines(join_on(documents, row_key(), removed))
+    return _without_lines(join_affected(documents, removed, "left"))
 
 
 def _anchor_width(length: Column, max_edits: int) -> Column:
@@ -70,10 +71,14 @@ def _anchors(width: Column, max_edits: int) -> list[Column]:
     return [F.xxhash64(width, F.lit(number), piece) for number, piece in pieces]
 
 
+def _lines(documents: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.split("text", "\n")).alias("place", "line")
+    return keyed_texts(documents).select("doc_id", *ROW_KEY, numbered)
+
+
 def _occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each line as 128 bits and its anchors. A pair meets at the shorter line's width, so there may be two widths."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("place", "line")
-    lines = keyed_texts(documents).select("doc_id", *ROW_KEY, numbered).withColumn("length", F.length("line"))
+    lines = _lines(documents).withColumn("length", F.length("line"))
     lines = lines.where((F.col("length") >= min_chars) & F.col("line").rlike(r"\S"))
     widths = F.array_distinct(F.array(*(_anchor_width(F.col("length") - less, max_edits) for less in (max_edits, 0))))
     anchors = F.flatten(F.transform(widths, lambda width: F.array(*_anchors(width, max_edits))))
@@ -109,10 +114,10 @@ def _suspects(firsts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*suspects.columns)).alias("wanted"))
-    found = lookup(keyed_texts(documents), wanted, ROW_KEY, "inner").withColumn("lines", F.split("text", "\n"))
-    exploded = found.select("lines", F.inline("wanted"))
-    return exploded.select(*suspects.columns, F.get("lines", "place").alias("line")).distinct()
+    """The suspects with their `line`. Nearly all other lines are dropped where their documents are read."""
+    position = [*ROW_KEY, "place"]
+    possible = _lines(documents).where(may_be_among(position, suspects.select(*position)))
+    return lookup(possible, suspects, position, "inner").select(*suspects.columns, "line").distinct()
 
 
 def _variant_keys(characters: np.ndarray, first: int, stop: int, gaps: int) -> Iterator[np.ndarray]:

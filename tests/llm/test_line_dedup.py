@@ -7,6 +7,7 @@ import pytest
 from ledgerlake.llm.line_dedup import dedup_lines, within_edits
 from tests.builders import rows_of
 from tests.llm.corpora import assert_untouched, prose, table, with_clashes
+from tests.traffic import NO_BROADCASTS, bytes_shuffled, noise
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -75,3 +76,12 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).collect() == []
+
+
+def test_texts_without_a_repeated_line_are_not_shuffled(spark, settings):
+    settings(NO_BROADCASTS)
+    unique = [(number, noise(number, 20_000)) for number in range(2, 102)]
+    documents, result = table(spark, [(0, "a line that comes twice"), (1, "a lane that comes twice"), *unique]), []
+    shuffled = bytes_shuffled(spark, lambda: result.extend(rows_of(dedup_lines(documents), "doc_id", "text")))
+    assert result == [(0, "a line that comes twice"), (1, ""), *unique]
+    assert 0 < shuffled < 10 * 20_000
