@@ -80,6 +80,17 @@ def changed_blocks(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFr
     return _with_documents(_behind(raw_blocks, changed), changed, n_heights)
 
 
+def leading_blocks(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
+    """The `clustered_blocks` whose height the `stored` blocks don't have from a later delivery. Ties stay."""
+    headers, n_heights = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
+    rivals = KeyFilter.exactly(headers, "block_id").passing(prefilter_near(stored, "block_id", headers))
+    is_beaten = F.expr(
+        "new.block_id = old.block_id and (new.delivered_at, new.file_name) < (old.delivered_at, old.file_name)"
+    )
+    leading = stage(headers.alias("new").join(rivals.alias("old"), is_beaten, "left_anti"))
+    return _with_documents(_behind(raw_blocks, leading), leading, n_heights)
+
+
 def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame, stage: Stage | None = None) -> DataFrame:
     """The rows of `silver_blocks` with a single shuffle of the documents, after which they can be stored as they lie.
 

@@ -18,7 +18,7 @@ from ledgerlake.operators.joins import lookup, prefilter, union_all
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.upsert import FOLDERS_PER_PARTITION, delete_insert, high_water_mark, merge
 from ledgerlake.plans.blocks import DELIVERY_RANK
-from ledgerlake.plans.headers import clustered_blocks
+from ledgerlake.plans.headers import clustered_blocks, leading_blocks
 from ledgerlake.plans.metrics import HOUR, tx_metrics_hourly
 from ledgerlake.plans.transactions import inclusions, transaction_outcomes
 from ledgerlake.plans.transfers import all_transfers
@@ -44,9 +44,13 @@ def follow_blocks(
         blocks = warehouse.table("silver_blocks")
         if not blocks.has_run(run.id):
             with staging(dense=True) as stage:
-                best = run.stamp(clustered_blocks(batch, registrations_of(warehouse, batch), stage))
+                files = registrations_of(warehouse, batch)
+                if blocks.exists:
+                    best = leading_blocks(batch, files, blocks.read(), stage)
+                else:
+                    best = clustered_blocks(batch, files, stage)
                 options = {"rank": DELIVERY_RANK, "replace_ties": False, "check_keys": False, "clustered": True}
-                merge(blocks, best, run_id=run.id, **options)
+                merge(blocks, run.stamp(best), run_id=run.id, **options)
         for follower in followers:
             follower(warehouse, run)
 

@@ -152,3 +152,12 @@ def test_keeping_blocks_by_a_high_water_mark_shuffles_each_document_once(warehou
 def test_the_core_below_the_marts_is_built_with_one_shuffle_of_the_documents(warehouse_of, blocks_shuffled):
     inputs = warehouse_of(*EARLY, *LATER).inputs
     assert 40 < blocks_shuffled(runs.noncore_run, inputs.spark, inputs.folder, SECOND.time) < 50
+
+
+def test_a_stream_fetches_no_document_that_a_stored_delivery_outranks(warehouse_of, blocks_shuffled):
+    warehouse_of(*LATER).rebuild("silver_blocks", SECOND)
+    warehouse = warehouse_of(*(bulky(height, march(3), "outdated") for height in range(29, 40)))
+    responses = warehouse.inputs.stream("raw_blocks")
+    assert blocks_shuffled(lambda: follow_blocks(warehouse, responses).awaitTermination()) < 2
+    expected = [(29, march(3)), *((height, march(5)) for height in range(30, 40))]
+    assert rows_of(warehouse.rows("silver_blocks"), "block_id", "delivered_at") == expected
