@@ -150,11 +150,15 @@ def _write_failures(table: Table, rows: DataFrame, checks: Mapping[str, Check],
     scans = len(others) + bool(row_checks)
     if not scans:
         return []
-    with staging() as stage:
-        if is_view and scans > 1:
+    is_stored = not is_view or scans > 1
+    with staging(dense=True) as stage:
+        if is_view and is_stored:
             unused = [name for name in BULKY_COLUMNS if not any(check.mentions(name) for check in checks.values())]
             rows = stage(rows.drop(*unused))
-        parts = [_as_json(check.failing_rows(rows, run.time), F.lit(check_id)) for check_id, check in others.items()]
+        parts = [
+            _as_json(check.failing_rows(check.suspects(rows) if is_stored else rows, run.time), F.lit(check_id))
+            for check_id, check in others.items()
+        ]
         if row_checks:
             failing = row_failures(rows, list(row_checks.values()), run.time)
             parts.append(_as_json(failing, F.get(F.lit(list(row_checks)), "check_index")))

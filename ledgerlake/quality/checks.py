@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ledgerlake.functions.times import seconds_between, timestamp
+from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.sequences import gaps_within, sequence_gaps
 
 
@@ -40,6 +41,10 @@ class Check:
     def mentions(self, column: str) -> bool:
         return column in self.columns or column in (self.where or "")
 
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """A part of the rows that has the same failing rows. It may take another scan, so it suits stored ones."""
+        return rows
+
     def failing_rows(self, rows: DataFrame, check_time: datetime) -> DataFrame:
         if self.where:
             rows = rows.withColumn("check_time", timestamp(check_time)).where(self.where).drop("check_time")
@@ -104,6 +109,11 @@ class Unique(Check):
         super().__init__(*columns, **options)
         self.measures = measures
 
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """Values are counted by digest first, so that only those which may repeat are shuffled in full."""
+        digested = rows.withColumn("_digest", F.xxhash64(*self.columns))
+        return KeyFilter.of_groups(digested, ["_digest"], "count(*) > 1").passing(digested).drop("_digest")
+
     def _find(self, rows: DataFrame, check_time: datetime) -> DataFrame:
         if len(self.columns) == 1:
             rows = rows.where(F.isnotnull(self.column_name))

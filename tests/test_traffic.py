@@ -6,7 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.jobs import core, forks
+from ledgerlake.jobs.checks import failures_table, run_suite
 from ledgerlake.plans import headers
+from ledgerlake.quality.checks import Unique
+from ledgerlake.quality.suites import Suite
 from ledgerlake.queries import incremental, quality, runs
 from ledgerlake.runs import Run
 from ledgerlake.streaming.blocks import follow_blocks, replace_transfers
@@ -161,3 +164,15 @@ def test_a_stream_fetches_no_document_that_a_stored_delivery_outranks(warehouse_
     assert blocks_shuffled(lambda: follow_blocks(warehouse, responses).awaitTermination()) < 2
     expected = [(29, march(3)), *((height, march(5)) for height in range(30, 40))]
     assert rows_of(warehouse.rows("silver_blocks"), "block_id", "delivered_at") == expected
+
+
+def test_a_suite_shuffles_only_the_values_that_may_repeat(spark, warehouse_of, blocks_shuffled):
+    warehouse, ids = warehouse_of(), [*(noise(number, BULK) for number in range(20)), "twice", "twice", None, None]
+    warehouse.table("ids").replace(spark.createDataFrame([(text, 1) for text in ids], "id string, part int"))
+    suite = Suite("repeats", {"ids": [Unique("id"), Unique("id", "part")]})
+    assert blocks_shuffled(run_suite, warehouse, FIRST, suite) < 1
+    assert rows_of(failures_table(warehouse, suite.name).read(), "failing_row") == [
+        ('{"id":"twice","part":1,"row_count":2}',),
+        ('{"id":"twice","row_count":2}',),
+        ('{"id":null,"part":1,"row_count":2}',),
+    ]
