@@ -176,3 +176,9 @@ def test_a_suite_shuffles_only_the_values_that_may_repeat(spark, warehouse_of, b
         ('{"id":"twice","row_count":2}',),
         ('{"id":null,"part":1,"row_count":2}',),
     ]
+
+
+def test_a_rebuild_leaves_superseded_documents_out_of_the_shuffle(warehouse_of, blocks_shuffled):
+    warehouse = warehouse_of(*EARLY, *(bulky(height, march(2), "superseded") for height in range(30)))
+    assert 30 < blocks_shuffled(warehouse.rebuild, "silver_blocks", FIRST) < 35
+    assert rows_of(warehouse.rows("silver_blocks"), "block_id", "delivered_at") == [(n, march(3)) for n in range(30)]
