@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.filters import KeyFilter
 from ledgerlake.operators.periods import clustered_by_date
+from ledgerlake.sources.scratch import Stage
 
 
 def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,6 +29,13 @@ def first_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return repeated.divert(rows, lambda some: clustered_by_date(first_by(some, key, order)))
 
 
+def first_of_staged(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], stage: Stage) -> DataFrame:
+    """Like `first_in_place` for any rows. They are computed once and kept by `stage`, so rereading costs little."""
+    rows = stage(rows)
+    repeated = KeyFilter.of_groups(rows, key, "count(*) > 1").staged_by(stage)
+    return repeated.divert(rows, lambda some: first_by(some, key, order))
+
+
 def greatest_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the `rank` columns, compared in turn; null is least."""
     return first_by(rows, key, [F.desc(name) for name in rank])

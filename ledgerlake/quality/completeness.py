@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import timestamp
-from ledgerlake.operators.dedupe import first_by
+from ledgerlake.operators.dedupe import first_by, first_of_staged
 from ledgerlake.operators.periods import since
 from ledgerlake.operators.sequences import expand_range, sequence_gaps
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import materialize, staging
 
 HEIGHTS_PER_PIECE = 10_000
 
@@ -75,21 +75,23 @@ def examine_transactions(chosen: Column, blocks: DataFrame, transactions: DataFr
     first, last = _time_span(blocks.where(chosen))
     order = [F.desc_nulls_first("status"), F.desc("block_id")]
     kept = first_by(since(transactions, first).where(chosen), ["tx_id"], order)
-    found = kept.groupBy("block_id").agg(F.count("*").alias("found_count"))
+    found = materialize(kept.groupBy("block_id").agg(F.count("*").alias("found_count")))
     declared = since(blocks, first).selectExpr("block_id", "block_timestamp", "tx_count as declared_count")
-    return _reconcile(declared, found, last, "transactions_impacted_count")
+    return _reconcile(declared, found, _lowest_block(found), last, "transactions_impacted_count")
 
 
 def examine_transitions(chosen: Column, blocks: DataFrame, transactions: DataFrame, calls: DataFrame) -> Findings:
     """Compare each transaction's declared count with its identified program calls."""
     first, last = _time_span(blocks.where(chosen))
     order = [F.desc("succeeded"), F.desc("block_id")]
-    kept = first_by(since(calls, first).where(chosen), ["tx_id", "transition_id"], order)
-    found = kept.groupBy("block_id", "tx_id").agg(F.count("transition_id").alias("found_count"))
+    ids = since(calls, first).where(chosen).select("block_id", "tx_id", "transition_id", "succeeded")
     declared = since(transactions, first).selectExpr(
         "block_id", "tx_id", "block_timestamp", "transition_count as declared_count"
     )
-    return _reconcile(declared, found, last, "transitions_impacted_count")
+    with staging(dense=True) as stage:
+        kept = first_of_staged(ids, ["tx_id", "transition_id"], order, stage)
+        found = kept.groupBy("block_id", "tx_id").agg(F.count("transition_id").alias("found_count"))
+        return _reconcile(declared, found, _lowest_block(kept), last, "transitions_impacted_count")
 
 
 AUDITS = {
@@ -110,12 +112,15 @@ def _time_span(blocks: DataFrame) -> tuple[datetime | None, datetime | None]:
     return tuple(blocks.agg(F.min("block_timestamp"), F.max("block_timestamp")).first())
 
 
-def _reconcile(declared: DataFrame, found: DataFrame, until: datetime | None, total_name: str) -> Findings:
-    """Test the declared counts up to a time, from the lowest block in which anything was found."""
-    found = materialize(found)
-    in_range = declared.where(F.col("block_timestamp") <= timestamp(until)).where(
-        F.col("block_id") >= found.agg(F.min("block_id")).scalar()
-    )
+def _lowest_block(rows: DataFrame) -> Column:
+    return F.lit(rows.agg(F.min("block_id")).first()[0]).cast("bigint")
+
+
+def _reconcile(
+    declared: DataFrame, found: DataFrame, lowest: Column, until: datetime | None, total_name: str
+) -> Findings:
+    """Test the declared counts up to a time, from the `lowest` block in which anything was found."""
+    in_range = declared.where(F.col("block_timestamp") <= timestamp(until)).where(F.col("block_id") >= lowest)
     key = [name for name in found.columns if name != "found_count"]
     counted = in_range.join(found, key, "left").fillna({"found_count": 0})
     compared = counted.selectExpr("*", "found_count - declared_count as difference")

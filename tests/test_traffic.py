@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlake.jobs import core, forks
+from ledgerlake.jobs import audit, core, forks
 from ledgerlake.jobs.checks import failures_table, run_suite
 from ledgerlake.plans import headers
 from ledgerlake.quality.checks import Unique
@@ -182,3 +182,14 @@ def test_a_rebuild_leaves_superseded_documents_out_of_the_shuffle(warehouse_of,
     warehouse = warehouse_of(*EARLY, *(bulky(height, march(2), "superseded") for height in range(30)))
     assert 30 < blocks_shuffled(warehouse.rebuild, "silver_blocks", FIRST) < 35
     assert rows_of(warehouse.rows("silver_blocks"), "block_id", "delivered_at") == [(n, march(3)) for n in range(30)]
+
+
+def test_the_audit_of_calls_shuffles_only_the_call_ids_that_may_repeat(warehouse_of, blocks_shuffled):
+    repeated = transaction("repeated", payment("call", "ann", "bob"))
+    single = [transaction(f"tx{number}", payment(noise(number, BULK), "ann", "bob")) for number in range(10)]
+    chain = [block(height, march(1, 0, height), paid) for height, paid in enumerate([*single, repeated, repeated])]
+    warehouse = warehouse_of(*(delivery(document, march(3)) for document in chain))
+    core.rebuild_layers(warehouse, FIRST, LAYERS[:2])
+    assert blocks_shuffled(audit.run_audit, warehouse, FIRST, "transitions") < 1
+    failures = warehouse.rows(audit.failures_table("transitions"))
+    assert rows_of(failures, "block_id", "tx_id", "difference") == [(10, "repeated", -1)]
