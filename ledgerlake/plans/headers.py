@@ -1,6 +1,8 @@
 """Choosing each height's current delivery on narrow rows, so that documents, which are most of the bytes, stay put."""
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +17,18 @@ from ledgerlake.sources.scratch import Stage, materialize
 # These columns lead from a header back to the response that it was read from.
 _RESPONSE = ("partition_key", "block_number", "file_name", "digest")
 # All that is needed of a header to choose a document and fetch it.
-_LOCATION = ("block_id", "delivered_at", *_RESPONSE)
+_LOCATION = ("block_id", "delivered_at", "n_bytes", *_RESPONSE)
 # A task stores stretches of at most this many requested heights, and so writes to few dates.
 MAX_STRETCH = 10_000
+# A task sorts its documents twice, and spills them unless they fit in memory. It gets about this much of their text.
+BYTES_PER_TASK = 64 << 20
+
+
+class _Volume(NamedTuple):
+    """How many documents were chosen, and how long they are in all."""
+
+    n_heights: int
+    n_bytes: int
 
 
 def without_documents(blocks: DataFrame) -> DataFrame:
@@ -25,7 +36,7 @@ def without_documents(blocks: DataFrame) -> DataFrame:
 
 
 def _digested(raw_blocks: DataFrame) -> DataFrame:
-    return raw_blocks.withColumn("digest", F.xxhash64("payload"))
+    return raw_blocks.withColumns({"digest": F.xxhash64("payload"), "n_bytes": F.octet_length("payload")})
 
 
 def _from_files(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
@@ -34,7 +45,7 @@ def _from_files(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
 
 
 def _headers_of(documents: DataFrame) -> DataFrame:
-    return block_versions(documents, "partition_key", "block_number", "digest")
+    return block_versions(documents, "partition_key", "block_number", "digest", "n_bytes")
 
 
 def _located_headers(
@@ -43,8 +54,8 @@ def _located_headers(
     columns: Sequence[str] = ("*",),
     stage: Stage | None = None,
     earliest: bool = False,
-) -> tuple[DataFrame, int]:
-    """The `columns` of each height's current or `earliest` header and response, and how many heights there are.
+) -> tuple[DataFrame, _Volume]:
+    """The `columns` of each height's current or `earliest` header and response, and the volume of their documents.
 
     Texts have to be compared only where the chosen file holds different documents of one height. That shows in
     their digests, and only such files are read again.
@@ -57,38 +68,38 @@ def _located_headers(
         F.expr(f"{best}(struct(delivered_at, file_name, ~digest as inverted)) as low"),
     )
     leaders = (stage or materialize)(extremes.selectExpr("high.header.*", "high.digest != ~low.inverted as is_tied"))
-    n_heights, n_tied = leaders.selectExpr("count(*)", "count_if(is_tied)").first()
+    *volume, n_tied = leaders.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)", "count_if(is_tied)").first()
     headers, tied = leaders.where("not is_tied").drop("is_tied"), leaders.where("is_tied")
     if n_tied:
         files = tied.selectExpr("file_name", "delivered_at as inserted_timestamp").distinct()
         reread = _headers_of(block_documents_of(prefilter(raw_blocks, "file_name", files.select("file_name")), files))
         winners = without_documents(choose(reread, ["block_id"], DELIVERY_RANK)).select(*columns)
         headers = headers.unionByName(winners.join(tied, "block_id", "left_semi"))
-    return headers, n_heights
+    return headers, _Volume(*volume)
 
 
 def block_headers(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
     """The rows of `silver_blocks` without their documents."""
-    return _located_headers(raw_blocks, block_files)[0].drop("partition_key", "block_number", "digest")
+    return _located_headers(raw_blocks, block_files)[0].drop("partition_key", "block_number", "digest", "n_bytes")
 
 
 def changed_blocks(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
     """The `clustered_blocks` whose document is not the one that the `stored` blocks have at that height."""
-    headers, n_heights = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
+    headers, volume = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
     digests = prefilter_near(stored, "block_id", headers).selectExpr("block_id", "xxhash64(document) as digest")
     changed = stage(headers.join(digests, ["block_id", "digest"], "left_anti"))
-    return _with_documents(_behind(raw_blocks, changed), changed, n_heights)
+    return _with_documents(_behind(raw_blocks, changed), changed, volume)
 
 
 def leading_blocks(raw_blocks: DataFrame, block_files: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
     """The `clustered_blocks` whose height the `stored` blocks don't have from a later delivery. Ties stay."""
-    headers, n_heights = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
+    headers, volume = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
     rivals = KeyFilter.exactly(headers, "block_id").passing(prefilter_near(stored, "block_id", headers))
     is_beaten = F.expr(
         "new.block_id = old.block_id and (new.delivered_at, new.file_name) < (old.delivered_at, old.file_name)"
     )
     leading = stage(headers.alias("new").join(rivals.alias("old"), is_beaten, "left_anti"))
-    return _with_documents(_behind(raw_blocks, leading), leading, n_heights)
+    return _with_documents(_behind(raw_blocks, leading), leading, volume)
 
 
 def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame, stage: Stage | None = None) -> DataFrame:
@@ -96,15 +107,15 @@ def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame, stage: Stage
 
     The headers are kept by `stage`, or else for as long as the application lasts.
     """
-    headers, n_heights = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
-    return _with_documents(_behind(raw_blocks, headers), headers, n_heights)
+    headers, volume = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
+    return _with_documents(_behind(raw_blocks, headers), headers, volume)
 
 
 def first_blocks(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
     """Like `clustered_blocks`, with each height as it was first delivered: the chain before any replacement."""
     files = block_files.groupBy("file_name").agg(F.min("registered_on").alias("registered_on"))
-    headers, n_heights = _located_headers(raw_blocks, files, _LOCATION, earliest=True)
-    return _with_documents(_behind(raw_blocks, headers), headers, n_heights)
+    headers, volume = _located_headers(raw_blocks, files, _LOCATION, earliest=True)
+    return _with_documents(_behind(raw_blocks, headers), headers, volume)
 
 
 def _behind(raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
@@ -112,16 +123,24 @@ def _behind(raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
     return KeyFilter.of(headers.select("file_name", "block_number")).passing(raw_blocks)
 
 
-def _with_documents(raw_blocks: DataFrame, headers: DataFrame, n_heights: int) -> DataFrame:
+def _dealt_by_stretch(rows: DataFrame, volume: _Volume) -> DataFrame:
+    """The rows shuffled by their `stretch`, to more tasks than the session's usual number if their volume needs it."""
+    spark, n_tasks = rows.sparkSession, ceil(volume.n_bytes / BYTES_PER_TASK)
+    width = min(MAX_STRETCH, 1 + volume.n_heights // (2 * max(n_tasks, spark.sparkContext.defaultParallelism)))
+    rows = rows.withColumn("stretch", F.expr(f"block_number div {width}"))
+    if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(n_tasks, "partition_key", "stretch")
+    return rows.repartition("partition_key", "stretch")
+
+
+def _with_documents(raw_blocks: DataFrame, headers: DataFrame, volume: _Volume) -> DataFrame:
     """The block behind each located header. Parsing it again costs less than shuffling whole headers would.
 
     Headers and responses are dealt out by stretches of heights within a partition, which also spreads the probes of
     block 0 over all partitions. Sorting then puts each header just before its response.
     """
-    width = min(MAX_STRETCH, 1 + n_heights // (2 * raw_blocks.sparkSession.sparkContext.defaultParallelism))
     wanted = headers.selectExpr(*_RESPONSE, "struct(delivered_at as inserted_timestamp) as header")
     rows = wanted.unionByName(_digested(raw_blocks), allowMissingColumns=True)
-    rows = rows.withColumn("stretch", F.expr(f"block_number div {width}"))
     in_order = Window.partitionBy("stretch", *_RESPONSE).orderBy(F.isnull("header"))
-    paired = rows.repartition("partition_key", "stretch").withColumn("header", F.lag("header").over(in_order))
+    paired = _dealt_by_stretch(rows, volume).withColumn("header", F.lag("header").over(in_order))
     return block_versions(inspect(paired.where("header is not null").select("header.*", "file_name", "payload")))

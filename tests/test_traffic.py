@@ -193,3 +193,12 @@ def test_the_audit_of_calls_shuffles_only_the_call_ids_that_may_repeat(warehouse
     assert blocks_shuffled(audit.run_audit, warehouse, FIRST, "transitions") < 1
     failures = warehouse.rows(audit.failures_table("transitions"))
     assert rows_of(failures, "block_id", "tx_id", "difference") == [(10, "repeated", -1)]
+
+
+def test_more_documents_go_to_more_tasks_than_the_session_would_use(warehouse_of, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(headers, "BYTES_PER_TASK", 2 * BULK, raising=False)
+    warehouse = warehouse_of(*EARLY, *LATER)
+    blocks = headers.clustered_blocks(warehouse.rows("raw_blocks"), warehouse.rows("block_files"))
+    heights, tasks = zip(*rows_of(blocks.selectExpr("block_id", "spark_partition_id()")))
+    assert heights == tuple(range(40)) and max(map(tasks.count, tasks)) < 10
