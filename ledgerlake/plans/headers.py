@@ -25,10 +25,11 @@ BYTES_PER_TASK = 64 << 20
 
 
 class _Volume(NamedTuple):
-    """How many documents were chosen, and how long they are in all."""
+    """How many documents were chosen, how long they are in all, and how many had to be chosen by their text."""
 
     n_heights: int
     n_bytes: int
+    n_tied: int
 
 
 def without_documents(blocks: DataFrame) -> DataFrame:
@@ -68,14 +69,14 @@ def _located_headers(
         F.expr(f"{best}(struct(delivered_at, file_name, ~digest as inverted)) as low"),
     )
     leaders = (stage or materialize)(extremes.selectExpr("high.header.*", "high.digest != ~low.inverted as is_tied"))
-    *volume, n_tied = leaders.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)", "count_if(is_tied)").first()
+    volume = _Volume(*leaders.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)", "count_if(is_tied)").first())
     headers, tied = leaders.where("not is_tied").drop("is_tied"), leaders.where("is_tied")
-    if n_tied:
+    if volume.n_tied:
         files = tied.selectExpr("file_name", "delivered_at as inserted_timestamp").distinct()
         reread = _headers_of(block_documents_of(prefilter(raw_blocks, "file_name", files.select("file_name")), files))
         winners = without_documents(choose(reread, ["block_id"], DELIVERY_RANK)).select(*columns)
         headers = headers.unionByName(winners.join(tied, "block_id", "left_semi"))
-    return headers, _Volume(*volume)
+    return headers, volume
 
 
 def block_headers(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
@@ -107,8 +108,10 @@ def clustered_blocks(raw_blocks: DataFrame, block_files: DataFrame, stage: Stage
 
     The headers are kept by `stage`, or else for as long as the application lasts.
     """
-    headers, volume = _located_headers(_from_files(raw_blocks, block_files), block_files, _LOCATION, stage)
-    return _with_documents(_behind(raw_blocks, headers), headers, volume)
+    responses = _from_files(raw_blocks, block_files)
+    headers, volume = _located_headers(responses, block_files, _LOCATION, stage)
+    # A filter of the headers would settle their ties again, and shuffle those documents twice.
+    return _with_documents(responses if volume.n_tied else _behind(raw_blocks, headers), headers, volume)
 
 
 def first_blocks(raw_blocks: DataFrame, block_files: DataFrame) -> DataFrame:
